@@ -13,7 +13,9 @@ _FIRST_SECOND = -62_135_596_800
 _LAST_SECOND = 253_402_300_799
 
 _CLOCK = r"(?:[01]\d|2[0-3])(?::?[0-5]\d(?::?[0-5]\d(?:[.,]\d+)?)?)?"
-_ISO_DATE_TIME = rf"^(?!0000)(\d{{4}}-\d\d-\d\d|\d{{8}})(?:[Tt ]{_CLOCK}(?:Z|[+-]{_CLOCK})?)?\z"
+_ANY_TIME = rf"(?:[Tt ]{_CLOCK}(?:Z|[+-]{_CLOCK})?)?\z"
+_CALENDAR_DATE = r"^(?!0000)(\d{4}-\d\d-\d\d|\d{8})" + _ANY_TIME
+_WEEK_DATE = r"^(?!0000)(\d{4}-W\d\d-[1-7]|\d{4}W\d\d[1-7])" + _ANY_TIME
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -28,9 +30,20 @@ def epoch_date(seconds: Column, time_zone: str = "UTC") -> Column:
 
 
 def written_date(text: Column | str) -> Column:
-    """The date of an ISO-8601 calendar date or date-time as it is written; an offset never shifts it."""
-    day = first_match(text, _ISO_DATE_TIME)
-    return F.regexp_replace(day, r"^(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
+    """The date of an ISO-8601 date or date-time as it is written; an offset never shifts it."""
+    day = F.regexp_replace(first_match(text, _CALENDAR_DATE), r"^(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
+    return F.coalesce(day.try_cast("date"), _week_date(first_match(text, _WEEK_DATE)))
+
+
+def _week_date(text: Column) -> Column:
+    """Week 1 is the one with 4 January in it; a week that its year does not have gives null."""
+
+    def day_of(digits: Column) -> Column:
+        january_4, week = F.make_date((digits / 1000).cast("int"), F.lit(1), F.lit(4)), (digits / 10).cast("int") % 100
+        day = F.date_add(january_4, (week - 1) * 7 + digits % 10 - 1 - F.weekday(january_4))
+        return F.when(F.weekofyear(day) == week, day)
+
+    return F.transform(F.array(F.translate(text, "-W", "").cast("int")), day_of)[0]
 
 
 def plain_date(text: Column | str) -> Column:

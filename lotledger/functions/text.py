@@ -34,7 +34,7 @@ def non_empty(text: Column | str) -> Column:
 
 def first_match(text: Column | str, pattern: str) -> Column:
     """Group 1 of the leftmost match of ``pattern``, or null."""
-    return non_empty(F.regexp_extract(text, pattern, 1))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def first_where(values: Column | str, condition: Callable[[Column], Column]) -> Column:

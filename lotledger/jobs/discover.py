@@ -43,8 +43,8 @@ def discover(
 
     def plan(scratch: Scratch) -> list[Write]:
         requests = accepted(landing.read(RUN_REQUESTS).withColumns(overrides), "discover", sites)
-        pages = scratch.stage(discovery.requested_pages(requests, landing.read(INDEX_PAGES), sites))
-        steps = scratch.stage(discovery.walk(pages))
+        items = scratch.stage(discovery.requested_items(requests, landing.read(INDEX_PAGES), sites))
+        steps = scratch.stage(discovery.walk(items))
         merged = scratch.stage(writes.merge_saves(store, discovery.saves_per_listing(steps), sites, run))
         counts = discovery.summarize(requests, steps, merged.where("id IS NULL").select("first_save.run_id"))
         counts = counts.withColumnsRenamed({"run_id": "request_id", "stop_reason": "outcome"})

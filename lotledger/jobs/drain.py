@@ -19,7 +19,7 @@ from lotledger.jobs.run import Run, count_per_site, with_summary
 from lotledger.operators.keyed import latest
 from lotledger.plans.conform import conform
 from lotledger.plans.queues import TRANSFORM_QUEUE
-from lotledger.schemas import LISTING_KEY, LISTINGS, RUN_SUMMARIES
+from lotledger.schemas import LISTING_KEY, LISTINGS, REJECTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import local_rows
 from lotledger.sources.scratch import Scratch
@@ -67,6 +67,7 @@ def drain_transform_queue(
 
     Called again with the same run id after a stop, it goes on with the same batch size and numbering.
     """
+    store.refresh()
     with Scratch(store.spark) as scratch:
         queues = {site: scratch.stage(TRANSFORM_QUEUE.numbered_batch(site, store.read(site.raw_table))) for site in sites}
         documents = {site: site.kept_documents(queue) for site, queue in queues.items()}
@@ -75,6 +76,7 @@ def drain_transform_queue(
         listings = writes.load_listings(store, loadable, run).rows
         listings = scratch.stage(listings.join(loadable.select(*LISTING_KEY, "queue_pos"), LISTING_KEY))
 
+        unreported = conformed.join(run.recorded(store, JOB, table=REJECTS), LISTING_KEY, "left_anti")
         active = _resume(conformed, run.recorded(store, JOB), sites, parts)
         while active:
             in_batch = " OR ".join(
@@ -89,7 +91,7 @@ def drain_transform_queue(
                 [
                     Write(LISTINGS, loaded),
                     *[_marks(site, queues[site].where(in_batch), loaded) for site in working],
-                    transform.failures(conformed.where(in_batch), run, JOB),
+                    transform.failures(unreported.where(in_batch), run, JOB),
                     _summary(store, active, run),
                 ]
             )

@@ -15,6 +15,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.operators.keyed import aggregate
+from lotledger.operators.layout import spread_if_small
 from lotledger.schemas import LISTINGS, Table
 from lotledger.sources.scratch import Scratch
 from lotledger.sources.store import Store, Write
@@ -50,20 +52,14 @@ def export_listings(listings: DataFrame, destination: str, months: Sequence[date
     chosen = listings.withColumn("end_month", F.expr(_END_MONTH)).where(in_scope).drop("end_month")
 
     edition = f"editions/{catalogue.version + 1:05d}-{uuid4().hex[:8]}"
-    # The site stays a column as well: a folder name cannot tell '' from null. Rebalancing gives
-    # each folder few files and still splits a busy month over many tasks.
-    foldered = chosen.selectExpr("*", "source_site AS site", "substr(string(auction_end_date), 1, 7) AS month")
-    foldered.hint("rebalance", "site", "month").write.partitionBy("site", "month").parquet(f"{catalogue.root}/{edition}")
-
-    written = spark.read.schema(LISTINGS.ddl).option("recursiveFileLookup", True).parquet(f"{catalogue.root}/{edition}")
-    folder = f"regexp_extract(min(_metadata.file_path), '({edition}/.*)/', 1) AS folder"
+    written = _write_folders(chosen, f"{catalogue.root}/{edition}")
     with Scratch(spark) as scratch:
-        found = scratch.stage(_figures(written, folder))
-        counted_once = found.drop("folder").unionByName(_figures(chosen)).groupBy(*found.columns[:-1]).count()
-        if mismatch := counted_once.where("count = 1").first():
-            raise IncompleteExportError(f"the files of {mismatch.source_site} {mismatch.end_month} differ from the table")
-        entries = catalogue.read(MANIFEST).where(~in_scope).unionByName(found)
-        catalogue.commit([Write(MANIFEST, entries, replace=True)])
+        found = scratch.stage(_figures(written, f"regexp_extract(min(_metadata.file_path), '({edition}/.*)/') AS folder"))
+        expected = _figures(chosen)
+        both = found.drop("folder").unionByName(expected).groupBy(*expected.columns).count()
+        if odd := both.where("count = 1").first():
+            raise IncompleteExportError(f"the files of {odd.source_site} {odd.end_month} differ from the table")
+        catalogue.commit([Write(MANIFEST, catalogue.read(MANIFEST).where(~in_scope).unionByName(found), replace=True)])
     return catalogue.read(MANIFEST)
 
 
@@ -74,6 +70,14 @@ def read_export(spark: SparkSession, destination: str) -> DataFrame:
     return spark.read.schema(LISTINGS.ddl).parquet(*folders)
 
 
+def _write_folders(listings: DataFrame, path: str) -> DataFrame:
+    """Write the folders and read them back. The site stays a column too: a folder name cannot tell '' from null."""
+    foldered = listings.selectExpr("*", "source_site AS site", "substr(string(auction_end_date), 1, 7) AS month")
+    # Rebalancing gives each folder few files and still splits a busy month over many tasks.
+    arranged = spread_if_small(foldered.hint("rebalance", "site", "month"), "site", "month")
+    arranged.write.partitionBy("site", "month").parquet(path)
+    return listings.sparkSession.read.schema(LISTINGS.ddl).option("recursiveFileLookup", True).parquet(path)
+
+
 def _figures(listings: DataFrame, *further: str) -> DataFrame:
-    per_month = listings.groupBy("source_site", F.expr(f"{_END_MONTH} AS end_month"))
-    return per_month.agg(*[F.expr(figure) for figure in (*_FIGURES, *further)])
+    return aggregate(listings, ["source_site", F.expr(f"{_END_MONTH} AS end_month")], *_FIGURES, *further)

@@ -16,6 +16,7 @@ from lotledger.jobs.run import Run, with_summary
 from lotledger.operators.layout import union_all
 from lotledger.plans import attempts
 from lotledger.plans.conform import conform
+from lotledger.plans.index import listing_url
 from lotledger.schemas import INGEST_LOG, LISTING_KEY, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
@@ -50,8 +51,10 @@ def transform_listings(
     """Load these listings from their kept documents, processed or not, and report those that have none."""
 
     def plan(scratch: Scratch) -> list[Write]:
-        conformed = scratch.stage(_conform_kept(store, rules, requests, sites))
-        results = union_all([conformed, *[_not_found(site, requests, conformed) for site in sites]])
+        wanted = requests.select(*LISTING_KEY).distinct()
+        conformed = scratch.stage(_conform_kept(store, rules, wanted, sites))
+        missing = wanted.join(conformed, LISTING_KEY, "left_anti")
+        results = union_all([conformed, *[_not_found(site, missing) for site in sites]])
         return [
             *transform.load_writes(store, conformed, sites, run),
             transform.failures(results, run, "transform"),
@@ -86,11 +89,8 @@ def run_listings(
 
 
 def _judge(landing: TableFolder, requests: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    wanted = requests.select(*LISTING_KEY).distinct()
-    return union_all(
-        attempts.judge_by_newest(site, site.own(wanted).withColumn("url", site.listing_url()), landing.read(site.log_table))
-        for site in sites
-    )
+    wanted = requests.select(*LISTING_KEY).distinct().withColumn("url", listing_url(sites))
+    return union_all(attempts.judge_by_newest(site, site.own(wanted), landing.read(site.log_table)) for site in sites)
 
 
 def _ingest_writes(store: Store, outcomes: DataFrame, sites: Sequence[Site], run: Run, job: str) -> list[Write]:
@@ -101,10 +101,9 @@ def _conform_kept(store: Store, rules: DataFrame, wanted: DataFrame, sites: Sequ
     return conform({site: site.kept_documents(store.read(site.raw_table, matching=wanted)) for site in sites}, rules)
 
 
-def _not_found(site: Site, requests: DataFrame, found: DataFrame) -> DataFrame:
+def _not_found(site: Site, missing: DataFrame) -> DataFrame:
     error = f"'Raw {site.document_format} record not found for listing ID: ' || source_listing_id AS error"
-    missing = site.own(requests).select(*LISTING_KEY).distinct().join(found, LISTING_KEY, "left_anti")
-    return missing.selectExpr(*LISTING_KEY, "'transform' AS stage", error)
+    return site.own(missing).selectExpr(*LISTING_KEY, "'transform' AS stage", error)
 
 
 def _transform_outcomes(conformed: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ class TokenModel:
     binary: bool
     prior_rows: float
     feature_count: int = 2**16
-    max_iterations: int = 30
+    max_iterations: int = 12
 
     def train(self, rows: DataFrame) -> Model | None:
         """Fit the model and save it at its path, which must be new. Without rows there is no model."""
@@ -61,7 +61,7 @@ class TokenModel:
         quality = known.selectExpr(*figures, *errors).first().asDict()
         if self.binary and quality["rmse_of_best_constant"]:
             quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(known)
-        Location(scored.sparkSession, f"{self.path}/quality.json").publish_text(json.dumps(quality, indent=2))
+        Location(scored.sparkSession, f"{self.path}/quality.json").write_text(json.dumps(quality, indent=2))
         return quality
 
     def saved_report(self, spark: SparkSession) -> dict[str, float | None]:

@@ -12,6 +12,8 @@ from lotledger.sources.files import Location
 
 # Spark cuts files into splits of at least this size, however many cores there are.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# More files than this count as a large input without asking for each one's size.
+_FEW_FILES = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,19 +21,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a small input out to all cores before they are parsed.
+def reads_at_most(rows: DataFrame, size: int) -> bool:
+    """Whether ``rows`` come from a few files that together have at most ``size`` bytes."""
+    files = rows.inputFiles()
+    if not 0 < len(files) <= _FEW_FILES:
+        return False
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files) <= size
+
 
-    Documents compress so well that minutes of parsing can fit in one split. An input large enough
-    to give each core a split is left alone, so no documents are shuffled at scale.
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a small input out to all cores before expensive work, by ``keys`` if given.
+
+    Documents compress so well that thousands fit in one split. An input large enough to give each
+    core a split is left alone, so no documents are shuffled at scale.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if reads_at_most(rows, cores * _SMALLEST_SPLIT_BYTES) else rows
 
 
 def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:

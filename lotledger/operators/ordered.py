@@ -13,9 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotledger.operators.keyed import aggregate
-from lotledger.sources.scratch import checkpoint
+from lotledger.operators.layout import reads_at_most
+from lotledger.sources.scratch import checkpoint, stage
 
 BLOCK_ROWS = 16_384
+# An input this small is one task's work in any case, and takes a plain window.
+ONE_TASK_BYTES = 1024 * 1024
 # Up to this many rows, a top-k merges each task's best rows in one task; beyond it, rows are numbered.
 TOP_K_ROWS = 1_000
 
@@ -68,6 +71,14 @@ def look_back(
     if previous is not None:
         measures.append(_Measure("previous", "max", f"struct({', '.join([*order, *previous])})"))
 
+    # Staged, the input has a known size, and sampling it for range bounds does not compute it twice.
+    rows = stage(rows)
+    if reads_at_most(rows, ONE_TASK_BYTES):
+        return rows.selectExpr("*", *[f"{m.combined(m.over(m.value, keys, order), 'NULL')} AS {m.name}" for m in measures])
+    return _block_by_block(rows, keys, order, measures)
+
+
+def _block_by_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: list[_Measure]) -> DataFrame:
     block_key = [*keys, "_block"]
     blocks = checkpoint(_cut_into_blocks(rows, keys, order))
     within = blocks.selectExpr("*", *[f"{m.over(m.value, block_key, order)} AS _within_{m.name}" for m in measures])

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import utc_date
+from lotledger.operators.keyed import aggregate
 from lotledger.operators.layout import spread_if_small, union_all
 from lotledger.schemas import LISTING_KEY
 from lotledger.sites import Site
 
+_BY_TIME = "struct(attempt_id, document), struct(attempted_at, attempt_id)"
 _OUTCOME = """
     CASE WHEN document IS NULL THEN 'scrape_failed' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"""
 
@@ -27,11 +29,8 @@ def history(logs: Mapping[Site, DataFrame]) -> DataFrame:
 def latest_successes(attempts: DataFrame) -> DataFrame:
     """Per listing of a :func:`history`: how many attempts it had, and its newest successful one."""
     newest = "max(struct(attempted_at, attempt_id, document_bytes)) FILTER (WHERE document_bytes IS NOT NULL)"
-    return (
-        attempts.groupBy(*LISTING_KEY)
-        .agg(F.expr("count(*) AS attempts"), F.expr(f"{newest} AS newest"))
-        .selectExpr(*LISTING_KEY, "attempts", "newest.attempt_id", "newest.attempted_at", "newest.document_bytes")
-    )
+    per_listing = aggregate(attempts, LISTING_KEY, "count(*) AS attempts", f"{newest} AS newest")
+    return per_listing.select(*LISTING_KEY, "attempts", "newest.attempt_id", "newest.attempted_at", "newest.document_bytes")
 
 
 def verdict_per_attempt(site: Site, log: DataFrame) -> DataFrame:
@@ -47,16 +46,8 @@ def judge_by_newest(site: Site, candidates: DataFrame, log: DataFrame) -> DataFr
 
     Gives the key, url, outcome, attempt_id, reason, and for an accepted candidate the document.
     """
-    newest = "max_by(struct(attempt_id, document), struct(attempted_at, attempt_id))"
-    # Reducing before joining leaves a much-fetched listing one row. The optimizer moves the semi
-    # join ahead of the reduction only where the candidates are few enough to broadcast.
-    fetched = (
-        site.attempts(log)
-        .groupBy(*LISTING_KEY)
-        .agg(F.expr(f"{newest} FILTER (WHERE document IS NOT NULL) AS newest"))
-        .join(candidates, LISTING_KEY, "left_semi")
-        .selectExpr(*LISTING_KEY, "newest.*", "true AS tried")
-    )
+    newest = aggregate(site.attempts(log), LISTING_KEY, f"max_by({_BY_TIME}) FILTER (WHERE document IS NOT NULL) AS try")
+    fetched = _of_candidates(newest, candidates).selectExpr(*LISTING_KEY, "try.*", "true AS tried")
     return _outcomes(site, candidates.join(fetched, LISTING_KEY, "left"))
 
 
@@ -65,28 +56,28 @@ def judge_day_by_day(site: Site, candidates: DataFrame, log: DataFrame) -> DataF
 
     Gives the columns of :func:`judge_by_newest`, ``decided_on``, and ``failed_days`` before it.
     """
-    daily = (
-        site.attempts(log)
-        .groupBy(*LISTING_KEY, utc_date("attempted_at").alias("day"))
-        .agg(F.expr("min_by(struct(attempt_id, document), struct(attempted_at, attempt_id)) AS earliest"))
-        .join(candidates, LISTING_KEY, "left_semi")
-    )
+    day = utc_date("attempted_at").alias("day")
+    daily = _of_candidates(aggregate(site.attempts(log), [*LISTING_KEY, day], f"min_by({_BY_TIME}) AS try"), candidates)
     # A listing now has one row per calendar day at most, which bounds the window.
-    first_success = f"min(IF(earliest.document IS NULL, NULL, day)) OVER (PARTITION BY {', '.join(LISTING_KEY)})"
-    tries = (
-        daily.withColumn("decided_on", F.expr(first_success))
-        .where("decided_on IS NULL OR day <= decided_on")
-        .groupBy(*LISTING_KEY, "decided_on")
-        .agg(
-            F.expr("count_if(earliest.document IS NULL) AS failed_days"),
-            F.expr("any_value(earliest) FILTER (WHERE day = decided_on) AS deciding"),
-        )
-        .selectExpr(*LISTING_KEY, "decided_on", "failed_days", "deciding.*", "true AS tried")
-    )
+    first_success = f"min(IF(try.document IS NULL, NULL, day)) OVER (PARTITION BY {', '.join(LISTING_KEY)})"
+    tries = aggregate(
+        daily.withColumn("decided_on", F.expr(first_success)).where("decided_on IS NULL OR day <= decided_on"),
+        [*LISTING_KEY, "decided_on"],
+        "count_if(try.document IS NULL) AS failed_days",
+        "any_value(try) FILTER (WHERE day = decided_on) AS deciding",
+    ).selectExpr(*LISTING_KEY, "decided_on", "failed_days", "deciding.*", "true AS tried")
     tried = candidates.join(tries, LISTING_KEY, "left").fillna(0, ["failed_days"])
     return _outcomes(site, tried, "decided_on", "failed_days")
 
 
+def _of_candidates(reduced_log: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Joining after the reduction keeps a much-fetched listing out of the join.
+
+    The optimizer moves a semi join ahead of the reduction only where it can broadcast the candidates.
+    """
+    return reduced_log.join(candidates, LISTING_KEY, "left_semi")
+
+
 def _outcomes(site: Site, candidates: DataFrame, *kept: str) -> DataFrame:
     url = F.coalesce(F.expr("nullif(url, '')"), site.listing_url())
     return site.judge(candidates.withColumn("url", url)).selectExpr(

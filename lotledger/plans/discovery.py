@@ -11,16 +11,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from lotledger.operators.keyed import aggregate
 from lotledger.operators.ordered import look_back
 from lotledger.plans import index
+from lotledger.plans.index import PAGE_KEY
 from lotledger.schemas import LISTING_KEY
 from lotledger.sites import SITES, Site
 
 REQUEST_KEY = ["run_id", "source_site"]
 # Saves take effect in this order, across requests too.
-SAVE_ORDER = ["requested_at", "run_id", "page", "pos"]
+_SAVE_ORDER = "requested_at, run_id, page, pos"
 
 _OUTCOME = """
     CASE WHEN pos IS NULL THEN NULL
@@ -30,26 +31,29 @@ _OUTCOME = """
          ELSE 'saved' END"""
 
 
-def requested_pages(requests: DataFrame, pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """The read pages of routed discover requests, each with its request's time, cutoff and limit.
+def requested_items(requests: DataFrame, pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """The items on the pages of routed discover requests, each with the ``outcome`` that it has if reached.
 
-    ``valid_at`` lists the positions of a page's valid items and ``stale_at`` is that of its first stale one.
+    That is 'invalid', 'undated', 'stale' or 'saved', and null for the row that stands for a bad page.
     """
     options = requests.select(*REQUEST_KEY, "requested_at", "cutoff", "row_limit")
     wanted = pages.where("page >= 1").drop("fetched_at").join(options, REQUEST_KEY)
-    return index.read_pages(wanted, sites).selectExpr(
-        "*",
-        "array_compact(transform(items, (item, i) -> IF(item.source_listing_id IS NULL, NULL, i + 1))) AS valid_at",
-        "array_min(transform(items, (item, i) -> IF(item.auction_end_date < cutoff, i + 1, NULL))) AS stale_at",
-    )
+    return index.read_items(wanted, sites).selectExpr("* EXCEPT (cutoff)", f"{_OUTCOME} AS outcome")
+
 
+def page_tallies(items: DataFrame, *further_measures: str) -> DataFrame:
+    """All that a walk has to know of a page: its state, and where its valid items and first stale one are."""
+    return aggregate(
+        items,
+        [*PAGE_KEY, "state", "row_limit"],
+        "sort_array(collect_list(pos) FILTER (WHERE outcome != 'invalid')) AS valid_at",
+        "min(pos) FILTER (WHERE outcome = 'stale') AS stale_at",
+        *further_measures,
+    )
 
-def reached_pages(pages: DataFrame) -> DataFrame:
-    """Of :func:`requested_pages`, those that a walk comes to, as run_id, page and the last position taken.
 
-    ``last_pos`` is null where the whole page is taken. The bad page that ends a walk is included.
-    """
-    tallies = pages.selectExpr(*index.PAGE_KEY, "state", "row_limit", "valid_at", "stale_at")
+def reached_pages(tallies: DataFrame) -> DataFrame:
+    """The pages that a walk comes to, a bad one that ends it included, with ``last_pos`` if it ends within them."""
     totals = {
         "ok_before": "int(state = 'ok')",
         "valid_before": "array_size(valid_at)",
@@ -58,56 +62,46 @@ def reached_pages(pages: DataFrame) -> DataFrame:
     return (
         look_back(tallies, ["run_id"], ["page"], sums=totals)
         .where("ok_before = page - 1 AND stale_before = 0 AND (row_limit IS NULL OR valid_before < row_limit)")
-        .selectExpr(*index.PAGE_KEY, "least(stale_at, get(valid_at, int(row_limit - valid_before - 1))) AS last_pos")
+        .selectExpr(*PAGE_KEY, "least(stale_at, get(valid_at, int(row_limit - valid_before - 1))) AS last_pos")
     )
 
 
-def walk(pages: DataFrame, reached: DataFrame | None = None) -> DataFrame:
-    """One row per item reached, with its ``outcome``: 'invalid', 'undated', 'stale' or 'saved'.
+def walk(items: DataFrame, reached: DataFrame | None = None) -> DataFrame:
+    """Those of the staged :func:`requested_items` that are reached.
 
-    The bad page that ends a walk gives one row with its ``state`` and a null pos and outcome.
-    ``reached`` may narrow the walk to some of the :func:`reached_pages`.
+    Pass the :func:`reached_pages` as ``reached`` if the items are only some of their requests'.
     """
-    taken = pages.join(reached_pages(pages) if reached is None else reached, index.PAGE_KEY).selectExpr(
-        *REQUEST_KEY,
-        "page",
-        "requested_at",
-        "cutoff",
-        "state",
-        "IF(last_pos IS NULL, items, slice(items, 1, last_pos)) AS items",
-    )
-    steps = index.one_row_per_item(taken, keep_empty=True)
-    return steps.withColumn("outcome", F.expr(_OUTCOME)).drop("cutoff", "ref")
+    if reached is None:
+        reached = reached_pages(page_tallies(items))
+    return items.join(reached, PAGE_KEY).where("last_pos IS NULL OR pos <= last_pos").drop("last_pos")
 
 
 def saves_per_listing(steps: DataFrame) -> DataFrame:
     """Per saved listing: ``saves``, ``first_save``, and ``last_save`` with the title and date that it leaves."""
-    order = ", ".join(SAVE_ORDER)
-    return (
-        steps.where("outcome = 'saved'")
-        .groupBy(*LISTING_KEY)
-        .agg(
-            F.expr("count(*) AS saves"),
-            F.expr(f"min(struct({order})) AS first_save"),
-            F.expr(f"max(struct({order}, title, auction_end_date)) AS last_save"),
-        )
+    return aggregate(
+        steps.where("outcome = 'saved'"),
+        LISTING_KEY,
+        "count(*) AS saves",
+        f"min(struct({_SAVE_ORDER})) AS first_save",
+        f"max(struct({_SAVE_ORDER}, title, auction_end_date)) AS last_save",
     )
 
 
 def summarize(requests: DataFrame, steps: DataFrame, new_listings: DataFrame) -> DataFrame:
     """Per request: its counters and why it stopped. ``new_listings`` has the run_id of each first save."""
-    counts = steps.groupBy("run_id").agg(
-        F.expr("count_if(outcome != 'invalid') AS inspected"),
-        F.expr("count_if(outcome = 'saved') AS saved"),
-        F.expr("count_if(outcome IN ('invalid', 'undated')) AS failed"),
-        F.expr("count_if(outcome = 'stale') AS stale"),
-        F.expr("max(nullif(state, 'ok')) AS bad_page"),
+    counts = aggregate(
+        steps,
+        ["run_id"],
+        "count_if(outcome != 'invalid') AS inspected",
+        "count_if(outcome = 'saved') AS saved",
+        "count_if(outcome IN ('invalid', 'undated')) AS failed",
+        "count_if(outcome = 'stale') AS stale",
+        "max(nullif(state, 'ok')) AS bad_page",
     )
-    new = new_listings.groupBy("run_id").agg(F.expr("count(*) AS newly_discovered"))
     return (
         requests.select(*REQUEST_KEY, "row_limit")
         .join(counts, "run_id", "left")
-        .join(new, "run_id", "left")
+        .join(aggregate(new_listings, ["run_id"], "count(*) AS newly_discovered"), "run_id", "left")
         .fillna(0, ["inspected", "saved", "failed", "newly_discovered"])
         .selectExpr(
             *REQUEST_KEY,

@@ -9,56 +9,45 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import variant
 from lotledger.functions.text import non_empty, strip
-from lotledger.operators.layout import evaluate_once, spread_if_small, union_all
+from lotledger.operators.layout import evaluate_once, union_all
 from lotledger.sites import SITES, Site
 
 PAGE_KEY = ["run_id", "page"]
+CANDIDATE_FIELDS = ["source_listing_id", "title", "auction_end_date"]
 
 
-def read_pages(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """Each distinct page of these sites, with ``state`` and ``items`` in place of status and body.
+def page_profile(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """Per distinct page: its state, how many items it lists, and what its first and last one call themselves."""
 
-    The state is 'failed', 'invalid', 'empty' or 'ok'. An item is a struct of ref, source_listing_id,
-    title and auction_end_date, of which the last three are null if the item is not a valid candidate.
-    """
-    return union_all(_read_site_pages(pages, site) for site in sites).dropDuplicates(PAGE_KEY)
+    def profile(site: Site) -> DataFrame:
+        ref_key = site.index_format.ref_key
+        first, last = (variant.as_label(F.expr(f"try_element_at(items, {end}).{ref_key}")) for end in (1, -1))
+        return _with_items(site.own(pages), site, [ref_key]).select(
+            *PAGE_KEY,
+            "source_site",
+            "state",
+            F.array_size("items").alias("item_count"),
+            first.alias("first_ref"),
+            last.alias("last_ref"),
+        )
 
+    return union_all(map(profile, sites)).distinct()
 
-def _read_site_pages(pages: DataFrame, site: Site) -> DataFrame:
-    key = site.index_format.list_key
-    shape = f"struct<{key}: array<{variant.object_shape(site.index_format.item_keys)}>>"
-    elements = variant.parse_json("body", shape)[key]
-    if site.index_format.list_is_optional:
-        lacks_list = variant.parse_json("body", f"struct<{key}: string>") == F.expr(f"struct(string(NULL) AS {key})")
-        elements = F.coalesce(elements, F.when(lacks_list, F.array()))
-    read = F.transform(elements, lambda item: site.read_index_item(item).withField("title", item["title"]))
-    items = F.when(F.expr(site.answered), F.transform(read, _candidate))
-    state = F.expr(
-        f"""CASE WHEN array_size(items) > 0 THEN 'ok'
-                 WHEN array_size(items) = 0 THEN 'empty'
-                 WHEN {site.answered} THEN 'invalid'
-                 ELSE 'failed' END"""
-    )
-    parsed = evaluate_once(spread_if_small(site.own(pages)).withColumn("items", items), "items")
-    return parsed.withColumn("state", state).drop("status", "body")
-
-
-def _candidate(item: Column) -> Column:
-    listing_id, end_date = item["source_listing_id"], item["auction_end_date"]
-    valid = listing_id.isNotNull() & (item["undated"] | end_date.isNotNull())
-    return F.struct(
-        item["ref"].alias("ref"),
-        F.when(valid, listing_id).alias("source_listing_id"),
-        F.when(valid, strip(non_empty(variant.as_string(item["title"])))).alias("title"),
-        F.when(valid, end_date).alias("auction_end_date"),
-    )
+
+def read_items(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """One row per item of each distinct page, with state, pos and the CANDIDATE_FIELDS for status and body.
+
+    These fields are null for an item that is not a valid candidate. A page whose state is not 'ok'
+    has no items, and gives one row with a null pos.
+    """
+    return union_all(_site_items(site.own(pages).dropDuplicates(PAGE_KEY), site) for site in sites)
 
 
-def one_row_per_item(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-    """Replace ``items`` by pos, counted from 1, and the item's fields."""
-    others = [column for column in pages.columns if column != "items"]
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    return pages.selectExpr(*others, f"{explode}(items) AS (pos, item)").selectExpr(*others, "pos + 1 AS pos", "item.*")
+def candidates(pages: DataFrame, site: Site) -> DataFrame:
+    """Every item on a site's readable pages as a candidate, or flagged as not valid."""
+    items = read_items(pages, [site]).where("pos IS NOT NULL").withColumn("url", site.listing_url())
+    valid = "source_listing_id IS NOT NULL AS valid"
+    return items.selectExpr(*PAGE_KEY, "pos", valid, "source_listing_id", "url", "title", "auction_end_date")
 
 
 def listing_url(sites: Sequence[Site]) -> Column:
@@ -66,26 +55,35 @@ def listing_url(sites: Sequence[Site]) -> Column:
     return F.coalesce(*[F.when(F.col("source_site") == site.name, site.listing_url()) for site in sites])
 
 
-def page_profile(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """Per landed page: its state, how many items it lists, and its first and last one."""
-    return read_pages(pages.drop("fetched_at"), sites).selectExpr(
-        *PAGE_KEY,
-        "source_site",
-        "state",
-        "array_size(items) AS item_count",
-        "try_element_at(items, 1).ref AS first_ref",
-        "try_element_at(items, -1).ref AS last_ref",
+def _with_items(pages: DataFrame, site: Site, item_keys: Sequence[str]) -> DataFrame:
+    """Add ``items``, with the JSON values of these keys, and ``state``: 'failed', 'invalid', 'empty' or 'ok'."""
+    key = site.index_format.list_key
+    items = variant.parse_json("body", f"struct<{key}: array<{variant.object_shape(item_keys)}>>")[key]
+    if site.index_format.list_is_optional:
+        without_list = F.expr(f"struct(string(NULL) AS {key})")
+        items = F.coalesce(items, F.when(variant.parse_json("body", f"struct<{key}: string>") == without_list, F.array()))
+    state = F.expr(
+        f"""CASE WHEN array_size(items) > 0 THEN 'ok'
+                 WHEN array_size(items) = 0 THEN 'empty'
+                 WHEN {site.answered} THEN 'invalid'
+                 ELSE 'failed' END"""
     )
-
-
-def candidates(pages: DataFrame, site: Site) -> DataFrame:
-    """Every item on a site's readable pages as a candidate, or flagged as not valid."""
-    return one_row_per_item(read_pages(pages, [site])).select(
-        *PAGE_KEY,
-        "pos",
-        F.expr("source_listing_id IS NOT NULL AS valid"),
-        "source_listing_id",
-        site.listing_url().alias("url"),
-        "title",
-        "auction_end_date",
+    parsed = pages.withColumn("items", F.when(F.expr(site.answered), items))
+    return evaluate_once(parsed, "items").withColumn("state", state)
+
+
+def _site_items(pages: DataFrame, site: Site) -> DataFrame:
+    ref_key, end_key = site.index_format.ref_key, site.index_format.end_key
+    page_columns = [*pages.drop("status", "body").columns, "state"]
+    listed = _with_items(pages, site, [ref_key, "title", end_key])
+    items = listed.selectExpr(*page_columns, "posexplode_outer(items) AS (pos, item)").withColumns(
+        {
+            "source_listing_id": site.index_listing_id(f"item.{ref_key}"),
+            "title": strip(non_empty(variant.as_string("item.title"))),
+            "auction_end_date": site.index_end_date(f"item.{end_key}"),
+            "undated": variant.is_blank(f"item.{end_key}"),
+        }
     )
+    valid = "source_listing_id IS NOT NULL AND (undated OR auction_end_date IS NOT NULL)"
+    fields = [f"IF({valid}, {field}, NULL) AS {field}" for field in CANDIDATE_FIELDS]
+    return evaluate_once(items.selectExpr(*page_columns, "pos + 1 AS pos", *fields), "source_listing_id")

@@ -43,7 +43,7 @@ def discovery_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index items that each discover request reaches, and what becomes of them."""
     data = Workspace(spark, data_dir)
     wanted = requests.accepted(data.read(RUN_REQUESTS), "discover")
-    steps = discovery.walk(stage(discovery.requested_pages(wanted, data.read(INDEX_PAGES))))
+    steps = discovery.walk(stage(discovery.requested_items(wanted, data.read(INDEX_PAGES))))
     return steps.where("pos IS NOT NULL").select("run_id", "page", "pos", *LISTING_KEY, "auction_end_date", "outcome")
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.jobs import export, requested, setup
 from lotledger.jobs.daily import run_daily
 from lotledger.jobs.run import counter_columns
+from lotledger.operators.keyed import join_group_values
 from lotledger.plans.requests import accepted
 from lotledger.queries.loading import LISTING_COLUMNS
 from lotledger.queries.workspace import Workspace
 from lotledger.reports import health
-from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RUN_REQUESTS, STORED_TABLES
+from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RUN_REQUESTS, STORED_TABLES, Table
 from lotledger.sources.scratch import new_folder
 
 _REQUEST = ["request_id AS run_id", *LISTING_KEY]
@@ -23,10 +24,8 @@ def ingest_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 'ingest' request with its outcome, and its listing's candidate and raw row afterwards."""
     data = Workspace(spark, data_dir)
     summaries = requested.ingest_listings(data.store, data, accepted(data.read(RUN_REQUESTS), "ingest"), data.run)
-    return (
-        summaries.join(data.store.read(DISCOVERED_LISTINGS), LISTING_KEY, "left")
-        .join(data.raw_states(), LISTING_KEY, "left")
-        .selectExpr(*_REQUEST, *_OUTCOME, "eligible", "ingested_at", "raw_url", "raw_created_at", "processed")
+    return _with_stored_state(data, summaries, DISCOVERED_LISTINGS, "eligible", "ingested_at").selectExpr(
+        *_REQUEST, *_OUTCOME, "eligible", "ingested_at", "raw_url", "raw_created_at", "processed"
     )
 
 
@@ -36,7 +35,7 @@ def transform_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = accepted(data.read(RUN_REQUESTS), "transform")
     summaries = requested.transform_listings(data.store, data.rules, requests, data.run)
     flags = counter_columns(requested.TRANSFORM_FLAGS, "boolean")
-    return _with_loaded_state(data, summaries).selectExpr(
+    return _with_stored_state(data, summaries, LISTINGS, "sale_price", "created_at", "updated_at").selectExpr(
         *_REQUEST, *flags, "reason AS error", "processed", "sale_price", "created_at", "updated_at"
     )
 
@@ -47,13 +46,17 @@ def run_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = accepted(data.read(RUN_REQUESTS), "run")
     summaries = requested.run_listings(data.store, data, data.rules, requests, data.run)
     flags = counter_columns(requested.INGEST_FLAGS | requested.TRANSFORM_FLAGS, "boolean")
-    return _with_loaded_state(data, summaries).selectExpr(
+    return _with_stored_state(data, summaries, LISTINGS, "sale_price", "updated_at").selectExpr(
         *_REQUEST, *_OUTCOME, *flags, "processed", "sale_price", "updated_at"
     )
 
 
-def _with_loaded_state(data: Workspace, summaries: DataFrame) -> DataFrame:
-    return summaries.join(data.raw_states(), LISTING_KEY, "left").join(data.store.read(LISTINGS), LISTING_KEY, "left")
+def _with_stored_state(data: Workspace, summaries: DataFrame, table: Table, *columns: str) -> DataFrame:
+    """Add to each request its listing's raw row and these columns of ``table``."""
+    wanted = summaries.select(*LISTING_KEY).distinct()
+    stored = data.store.read(table).select(*LISTING_KEY, *columns)
+    states = wanted.join(data.raw_states(), LISTING_KEY, "left").join(stored, LISTING_KEY, "left")
+    return join_group_values(summaries, states, LISTING_KEY)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from lotledger.schemas import (
     LISTING_KEY,
     LISTINGS,
     RESPONSE_LOG,
-    RUN_REQUESTS,
 )
 from lotledger.sites import SITE1, SITE2, SITES, Site
 from lotledger.sources.store import Store
@@ -25,7 +24,7 @@ def stream_discovery(spark: SparkSession, data_dir: str, **options: object) -> D
     """Each listing that the streamed index pages save, as discovered_listings holds it afterwards."""
     data = Workspace(spark, data_dir)
     pages = data.stream(INDEX_PAGES, **options)
-    discovery.stream_discovery(data.store, pages, data.read(RUN_REQUESTS), data.run).awaitTermination()
+    discovery.stream_discovery(data.store, pages, data, data.run).awaitTermination()
     saved = data.store.read(discovery.LISTING_SAVES).join(data.store.read(DISCOVERED_LISTINGS), LISTING_KEY)
     return saved.selectExpr(
         *LISTING_KEY, "saves", "last_save.run_id AS last_run_id", "url", "title", "auction_end_date", "is_new", "eligible"

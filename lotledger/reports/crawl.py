@@ -51,7 +51,7 @@ def retry_report(attempts: DataFrame) -> DataFrame:
 def sightings(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """Per listing on any readable index page: how often it was seen, and how often its title or end date changed."""
     order = ["fetched_at", "run_id", "page", "pos"]
-    items = index.one_row_per_item(index.read_pages(pages, sites)).where("source_listing_id IS NOT NULL")
+    items = index.read_items(pages, sites).where("source_listing_id IS NOT NULL")
     watched = ["title", "auction_end_date"]
     compared = look_back(items.select(*LISTING_KEY, *order, *watched), LISTING_KEY, order, previous=watched)
     return aggregate(

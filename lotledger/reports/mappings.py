@@ -61,15 +61,16 @@ def suggest_rules(listings: DataFrame, rules: DataFrame, generic_makes: int = 5,
 
     The words of a make's spellings are clustered: a word joins one that is a slip of the pen away
     and ``rarity`` times as common. Words that ``generic_makes`` makes share are trim levels and are
-    ignored. Each unmapped spelling then votes for its word of the largest cluster. The proposal is an
-    'alias' or 'misspelling' of the model that this cluster's listings mostly have, or a 'new model'.
+    ignored. Each unmapped spelling then votes for its word of the largest cluster, preferring words
+    that are some listing's whole model to generation codes, which never are. The proposal is an
+    'alias' or 'misspelling' of the model that the cluster's listings mostly have, or a 'new model'.
     """
     spelt = with_canonical_model(listings, rules).withColumn("spelling", tidy("model_raw"))
     spellings = aggregate(spelt, ["make_key", "spelling", "model"], "count(*) AS listings")
     words = stage(_words(spellings))
     clusters = _cluster(stage(_vocabulary(words, generic_makes)), rarity)
     choices = join_group_values(words.where("model IS NULL").drop("model", "written"), clusters, _WORD_KEY)
-    votes = latest(choices, ["make_key", "spelling"], ["centre.support", F.length("word"), "word"])
+    votes = latest(choices, ["make_key", "spelling"], ["centre.stands_alone", "centre.support", F.length("word"), "word"])
     proposals = aggregate(
         votes,
         [*_WORD_KEY, "written", "centre"],
@@ -101,12 +102,14 @@ def _words(spellings: DataFrame) -> DataFrame:
 def _vocabulary(words: DataFrame, generic_makes: int) -> DataFrame:
     """Per make and distinctive word: its listings, its usual form, and the model that most of them have."""
     usual = "max_by(written, struct(listings, written)) AS written"
-    per_model = aggregate(words, [*_WORD_KEY, "model"], "sum(listings) AS listings", usual)
+    alone = "any(spelling = written) AS stands_alone"
+    per_model = aggregate(words, [*_WORD_KEY, "model"], "sum(listings) AS listings", usual, alone)
     vocabulary = aggregate(
         per_model,
         _WORD_KEY,
         "sum(listings) AS support",
         usual,
+        "any(stands_alone) AS stands_alone",
         "IF(2 * max(listings) > sum(listings), max_by(model, listings), NULL) AS model",
     )
     generic = aggregate(vocabulary, ["word"], "count(*) AS makes").where(f"makes >= {generic_makes}")
@@ -125,7 +128,7 @@ def _cluster(vocabulary: DataFrame, rarity: int) -> DataFrame:
     forms = vocabulary.selectExpr(
         *_WORD_KEY,
         "written",
-        "struct(support, word, written, model) AS entry",
+        "struct(support, word, written, model, stands_alone) AS entry",
         f"explode(array_union(array(word), {shortened})) AS form",
     )
     commonest = aggregate(forms, ["make_key", "form"], "max(entry) AS rival")

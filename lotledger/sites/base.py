@@ -14,10 +14,11 @@ from lotledger.schemas import Table
 
 @dataclass(frozen=True)
 class IndexFormat:
-    """Where an index page keeps its items, and which of their keys matter."""
+    """The key under which an index page lists its items, and the keys of an item's name and end time."""
 
     list_key: str
-    item_keys: tuple[str, ...]
+    ref_key: str
+    end_key: str
     list_is_optional: bool
 
 
@@ -63,12 +64,12 @@ class Site(ABC):
         """The canonical address of a listing."""
 
     @abstractmethod
-    def read_index_item(self, item: Column) -> Column:
-        """From a struct of the item's JSON values, a struct of ref, source_listing_id, undated, auction_end_date.
+    def index_listing_id(self, ref: Column | str) -> Column:
+        """The listing id from the JSON value that names an index item, or null."""
 
-        ``ref`` is what the item calls itself. ``undated`` tells an item that states no end from one
-        whose end cannot be read.
-        """
+    @abstractmethod
+    def index_end_date(self, end: Column | str) -> Column:
+        """The date from the JSON value that gives an index item's end time, or null."""
 
     @abstractmethod
     def attempts(self, log: DataFrame) -> DataFrame:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from lotledger.functions import variant
 from lotledger.functions.rules import Rule, first_failing
 from lotledger.functions.urls import parameter_values, query_parameters
+from lotledger.operators.keyed import aggregate
 from lotledger.operators.layout import evaluate_once
 
 VISIT_KEY = ["visit_id", "source_listing_id"]
+_FIRST_RESPONSE = "min_by(response, response.seq) AS response"
 
 
 def _keep_wanted(log: DataFrame, wanted: Column) -> DataFrame:
@@ -24,9 +26,7 @@ def _keep_wanted(log: DataFrame, wanted: Column) -> DataFrame:
 
 def merge_visits(parts: DataFrame) -> DataFrame:
     """Combine parts of visits, given as VISIT_KEY, visited_at and response, in any order or repeated."""
-    return parts.groupBy(*VISIT_KEY).agg(
-        F.expr("min(visited_at) AS visited_at"), F.expr("min_by(response, response.seq) AS response")
-    )
+    return aggregate(parts, VISIT_KEY, "min(visited_at) AS visited_at", _FIRST_RESPONSE)
 
 
 def _state(*further_rules: Rule) -> Column:
@@ -70,8 +70,7 @@ def index_captures(log: DataFrame, api_url: str) -> DataFrame:
         ("auction_count IS NULL", "no list"),
     )
     return (
-        candidates.groupBy("visit_id")
-        .agg(F.expr("min_by(response, response.seq) AS response"))
+        aggregate(candidates, ["visit_id"], _FIRST_RESPONSE)
         .withColumn("auction_count", F.array_size(auctions))
         .withColumn("state", state)
         .selectExpr(

@@ -44,9 +44,15 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(r"(/?)([^\s/]+)(.*)", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
 
+def _decode(text: str) -> str:
+    """Decode entities. A character number too long for Python to read is out of range like any large one."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _TagReader(dict):
     """Maps a tag's source text to (effect, name, roles, attributes); most tags recur on every page."""
 
@@ -54,7 +60,7 @@ class _TagReader(dict):
         slash, name, rest = _TAG.match(source).groups()
         name = name.lower()
         found = _ATTRIBUTE.findall(rest)
-        attributes = {key.lower(): unescape("".join(value)) for key, *value in found}
+        attributes = {key.lower(): _decode("".join(value)) for key, *value in found}
         classes = set(attributes.get("class", "").split())
         roles = {role for role, tag, needed in _ROLES if tag in (None, name) and needed <= classes}
         closes_itself = rest.endswith("/") and not (found and found[-1][3].endswith("/"))
@@ -108,7 +114,7 @@ class _Page:
     def around_phrase(self, phrase: str, role: str) -> int | None:
         """The nearest element of a role around the first text that holds ``phrase``."""
         for place, text in enumerate([self._lead, *self.texts], -1):
-            if phrase in text or ("&#" in text and phrase in unescape(text)):
+            if phrase in text or ("&#" in text and phrase in _decode(text)):
                 return self.around(place, role)
         return None
 
@@ -118,7 +124,7 @@ class _Page:
     def text(self, element: int | None) -> str | None:
         if element is None:
             return None
-        pieces = [unescape(text).strip() for text in self.texts[element : self.ends[element]]]
+        pieces = [_decode(text).strip() for text in self.texts[element : self.ends[element]]]
         return " ".join(filter(None, pieces))
 
 

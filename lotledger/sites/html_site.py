@@ -48,7 +48,7 @@ class HtmlSite(Site):
     excluded_categories: tuple[str, ...] = EXCLUDED_CATEGORIES
     time_zone: str = "UTC"
 
-    index_format = IndexFormat("items", ("url", "title", "timestamp_end"), list_is_optional=True)
+    index_format = IndexFormat("items", "url", "timestamp_end", list_is_optional=True)
     ok_statuses = (200, 399)
     log_table = FETCH_LOG
     raw_table = RAW_LISTING_HTML
@@ -57,15 +57,11 @@ class HtmlSite(Site):
     def listing_url(self, listing_id: Column | str = "source_listing_id") -> Column:
         return F.concat(F.lit(f"https://{self.host}/listing/"), listing_id, F.lit("/"))
 
-    def read_index_item(self, item: Column) -> Column:
-        path = path_on_host(variant.as_string(item["url"]), self.host)
-        end = item["timestamp_end"]
-        return F.struct(
-            variant.as_label(item["url"]).alias("ref"),
-            first_match(path, r"^listing/([^/]+)/?\z").alias("source_listing_id"),
-            variant.is_blank(end).alias("undated"),
-            epoch_date(variant.as_whole(end, truncate=True)).alias("auction_end_date"),
-        )
+    def index_listing_id(self, ref: Column | str) -> Column:
+        return first_match(path_on_host(variant.as_string(ref), self.host), r"^listing/([^/]+)/?\z")
+
+    def index_end_date(self, end: Column | str) -> Column:
+        return epoch_date(variant.as_whole(end, truncate=True))
 
     def attempts(self, log: DataFrame) -> DataFrame:
         return self.own(log).selectExpr(

@@ -28,7 +28,7 @@ class JsonSite(Site):
     excluded_models: tuple[str, ...] = EXCLUDED_MODELS
     excluded_makes: tuple[str, ...] = EXCLUDED_MAKES
 
-    index_format = IndexFormat("auctions", ("id", "title", "auction_end"), list_is_optional=False)
+    index_format = IndexFormat("auctions", "id", "auction_end", list_is_optional=False)
     ok_statuses = (200, 299)
     log_table = RESPONSE_LOG
     raw_table = RAW_LISTING_JSON
@@ -41,14 +41,11 @@ class JsonSite(Site):
     def listing_url(self, listing_id: Column | str = "source_listing_id") -> Column:
         return F.concat(F.lit(f"https://{self.host}/auctions/"), listing_id)
 
-    def read_index_item(self, item: Column) -> Column:
-        ref, end = variant.as_label(item["id"]), item["auction_end"]
-        return F.struct(
-            ref.alias("ref"),
-            non_empty(strip(ref)).alias("source_listing_id"),
-            variant.is_blank(end).alias("undated"),
-            written_date(strip(variant.as_string(end))).alias("auction_end_date"),
-        )
+    def index_listing_id(self, ref: Column | str) -> Column:
+        return non_empty(strip(variant.as_label(ref)))
+
+    def index_end_date(self, end: Column | str) -> Column:
+        return written_date(strip(variant.as_string(end)))
 
     def attempts(self, log: DataFrame) -> DataFrame:
         return self.attempts_of_visits(captures.listing_visits(log, self.api_url))

@@ -32,17 +32,31 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create this file in one step with its whole content; FileExistsError if it is there."""
-        draft = self._new_path(self._path.getParent(), f"_draft-{uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Create this file, which must not exist yet."""
+        self._write(self._path, text)
+
+    def claim(self, text: str) -> None:
+        """Create this file together with its folder in one step; FileExistsError if someone else has.
+
+        A finished folder is renamed into place, because unlike a file it never replaces one that
+        is there. Of several who try at once, one wins wherever renaming is atomic.
+        """
+        folder = self._path.getParent()
+        draft = folder.suffix(f".draft-{uuid4().hex}")
+        self._write(self._new_path(draft, self._path.getName()), text)
+        if not self.exists():
+            self._file_system.rename(draft, folder)
+        self._file_system.delete(draft, True)
+        if self.read_text() != text:
+            raise FileExistsError(str(self))
+
+    def _write(self, path: object, text: str) -> None:
+        stream = self._file_system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft, self._path):
-            self._file_system.delete(draft, False)
-            raise FileExistsError(str(self))
 
 
 class OwnFolder(Location):

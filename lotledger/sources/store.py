@@ -9,8 +9,10 @@ overwritten or removed; folders that no manifest needs are left to the storage's
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -25,10 +27,12 @@ from lotledger.sources.scratch import Scratch
 
 # Beyond this many folders, a table's changes are merged into one so that reads stay cheap.
 MAX_FOLDERS = 32
+# How often a step is worked out anew because other jobs keep committing first.
+MAX_ATTEMPTS = 10
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job committed first. Nothing was published; open the store again and repeat the job."""
+    """Another job committed first. Nothing was published; refresh the store and repeat the job."""
 
 
 @dataclass(frozen=True)
@@ -47,15 +51,28 @@ class Write:
 
 
 class Store:
-    """The tables under ``root`` as of the newest commit, for one writer at a time."""
+    """The tables under ``root``, as of the last commit that this object has made or seen."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare_session(spark)
         self.root = str(Location(spark, root))
-        self.version = self._newest_version()
-        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
-        self._folders: dict[str, list[str]] = manifest.get("folders", {})
-        self._steps: dict[str, int] = manifest.get("steps", {})
+        self.version = 0
+        self._folders: dict[str, list[str]] = {}
+        self._steps: dict[str, int] = {}
+        self._one_step_at_a_time = threading.Lock()
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest commit. Versions have no gaps, so a growing stride finds it without a listing."""
+        newest, stride = self.version, 1
+        while stride:
+            if self._manifest(newest + stride).exists():
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        if newest > self.version:
+            manifest = json.loads(self._manifest(newest).read_text())
+            self.version, self._folders, self._steps = newest, manifest["folders"], manifest["steps"]
 
     def has(self, table: Table) -> bool:
         return table.name in self._folders
@@ -67,20 +84,14 @@ class Store:
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of a table; none if it was never written.
 
-        With ``matching``, only those whose key columns equal a row's there. A small batch is then
-        broadcast to the scan, and the table itself is not shuffled.
+        With ``matching``, which should not repeat a key, only those whose key columns equal a row's
+        there. A small batch is then broadcast to the scan, and the table itself is not shuffled.
         """
-        folders = self._folders.get(table.name, [])
-        rows = self._scan(table, folders)
-        if matching is not None:
-            shared = [column for column in table.key if column in matching.columns]
-            rows = rows.join(matching, shared, "left_semi")
-        return self._current(table, rows, folders[1:])
+        return _live(table, self._newest(table, self._folders.get(table.name, []), matching))
 
     def changed_since(self, table: Table, version: int) -> DataFrame:
         """The current rows that were written after the store had this version."""
-        folders = self._folders.get(table.name, [])
-        return self._current(table, self._scan(table, folders).where(f"_version > {version}"), folders[1:])
+        return _live(table, self._newest(table, self._folders.get(table.name, [])).where(f"_version > {version}"))
 
     def highest_id(self, table: Table) -> Column:
         """A scalar subquery for the highest id in the table, or 0."""
@@ -113,10 +124,19 @@ class Store:
         self._publish(folders, {**self._steps, step: batch_id} if step else self._steps)
 
     def commit_once(self, step: str, plan: Callable[[Scratch], Sequence[Write]], batch_id: int = 0) -> None:
-        """Commit the writes that ``plan`` works out, unless the step is done: a restart then skips it."""
-        if not self.is_done(step, batch_id):
-            with Scratch(self.spark) as scratch:
-                self.commit(plan(scratch), step, batch_id)
+        """Commit the writes that ``plan`` works out from the newest state, unless the step is done.
+
+        A restart thereby skips the step. If another job commits meanwhile, the plan is made again.
+        """
+        with self._one_step_at_a_time:
+            for _ in range(MAX_ATTEMPTS):
+                self.refresh()
+                if self.is_done(step, batch_id):
+                    return
+                with Scratch(self.spark) as scratch, suppress(ConcurrentWriteError):
+                    self.commit(plan(scratch), step, batch_id)
+                    return
+        raise ConcurrentWriteError(f"other jobs kept committing to {self.root} before {step} could")
 
     def compact(self, tables: Iterable[Table]) -> None:
         """Rewrite tables as one folder each, after which reading them needs no join."""
@@ -129,18 +149,24 @@ class Store:
         rows = self.spark.read.schema(f"{table.ddl}, _version bigint, _deleted boolean").parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _current(self, table: Table, rows: DataFrame, changes: list[str]) -> DataFrame:
-        return self._newest(table, rows, changes).where("_deleted IS NULL").selectExpr(*table.columns)
+    def _newest(self, table: Table, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        """The last version of each key in these folders, deletion marks included."""
 
-    def _newest(self, table: Table, rows: DataFrame, changes: list[str]) -> DataFrame:
-        """Drop the rows whose key has a later version in the folders ``changes``."""
-        if not (table.key and changes):
-            return rows
-        later = self._scan(table, changes).selectExpr(
+        def wanted(some_folders: list[str]) -> DataFrame:
+            rows = self._scan(table, some_folders)
+            if matching is None:
+                return rows
+            return rows.join(matching, [column for column in table.key if column in matching.columns], "left_semi")
+
+        if len(folders) < 2 or not table.key:
+            return wanted(folders)
+        later = self._scan(table, folders[1:]).selectExpr(
             *[f"{column} AS later_{column}" for column in table.key], "_version AS later_version"
         )
         same_key = " AND ".join(f"{column} = later_{column}" for column in table.key)
-        return rows.join(later, F.expr(f"{same_key} AND coalesce(_version, 0) < later_version"), "left_anti")
+        superseded = F.expr(f"{same_key} AND coalesce(_version, 0) < later_version")
+        # Nothing supersedes the last folder, so documents that were just ingested need no join.
+        return wanted(folders[:-1]).join(later, superseded, "left_anti").unionByName(wanted(folders[-1:]))
 
     def _write(self, write: Write) -> str:
         table, version = write.table, f"{self.version + 1}L AS _version"
@@ -156,8 +182,7 @@ class Store:
         if len(folders) <= MAX_FOLDERS:
             return folders
         first, *changes = folders
-        merged = self._newest(table, self._scan(table, changes), changes[1:])
-        return [first, self._save(table, merged.hint("rebalance"))]
+        return [first, self._save(table, self._newest(table, changes).hint("rebalance"))]
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
@@ -166,24 +191,18 @@ class Store:
 
     def _publish(self, folders: dict[str, list[str]], steps: dict[str, int]) -> None:
         try:
-            self._manifest(self.version + 1).publish_text(json.dumps({"folders": folders, "steps": steps}))
+            self._manifest(self.version + 1).claim(json.dumps({"folders": folders, "steps": steps}))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} has moved past version {self.version}") from error
         self.version += 1
         self._folders, self._steps = folders, steps
 
     def _manifest(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_manifests/{version:08d}.json")
+        return Location(self.spark, f"{self.root}/_manifests/{version:08d}/manifest.json")
 
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so doubling and halving a stride finds the last without a listing."""
-        version, stride = 0, 1
-        while stride:
-            if self._manifest(version + stride).exists():
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
+
+def _live(table: Table, versions: DataFrame) -> DataFrame:
+    return versions.where("_deleted IS NULL").selectExpr(*table.columns)
 
 
 def _checked_columns(table: Table) -> list[str]:

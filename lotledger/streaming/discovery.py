@@ -15,24 +15,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import writes
 from lotledger.jobs.run import Run
+from lotledger.operators.keyed import aggregate
 from lotledger.operators.layout import union_all
 from lotledger.plans import discovery
 from lotledger.plans.index import PAGE_KEY
 from lotledger.plans.requests import accepted
-from lotledger.schemas import LISTING_KEY, REJECTS, Table
+from lotledger.schemas import LISTING_KEY, REJECTS, RUN_REQUESTS, Table
 from lotledger.sites import SITES, Site
+from lotledger.sources.folder import TableFolder
 from lotledger.sources.scratch import Scratch
 from lotledger.sources.store import Store, Write
 from lotledger.streaming import sink
 
-NAME = "discovery"
 _SAVE = "requested_at: timestamp, run_id: bigint, page: int, pos: int"
+_ITEM = "struct(source_site, requested_at, pos, source_listing_id, title, auction_end_date, outcome)"
 
+# A page's tallies, and until it is applied its items.
 CRAWL_PAGES = Table(
     "crawl_pages",
-    """run_id bigint, page int, source_site string, requested_at timestamp, cutoff date, row_limit int, state string,
-       items array<struct<ref: string, source_listing_id: string, title: string, auction_end_date: date>>,
-       valid_at array<int>, stale_at int, applied boolean""",
+    """run_id bigint, page int, state string, row_limit int, valid_at array<int>, stale_at int,
+       items array<struct<source_site: string, requested_at: timestamp, pos: int, source_listing_id: string,
+                          title: string, auction_end_date: date, outcome: string>>""",
     key=PAGE_KEY,
 )
 LISTING_SAVES = Table(
@@ -46,52 +49,48 @@ LISTING_SAVES = Table(
 def stream_discovery(
     store: Store,
     pages: DataFrame,
-    requests: DataFrame,
+    landing: TableFolder,
     run: Run,
     sites: Sequence[Site] = SITES,
     *,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Walk the stream ``pages`` for the discover requests among ``requests``, which precede their pages."""
-    discover_requests = accepted(requests, "discover", sites)
+    """Walk the stream ``pages`` for the discover requests in ``landing``, which must land before their pages."""
 
     def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        arrived = scratch.stage(discovery.requested_pages(discover_requests, batch, sites))
+        requests = accepted(landing.read(RUN_REQUESTS), "discover", sites)
+        items = discovery.requested_items(requests, batch, sites)
+        arrived = scratch.stage(discovery.page_tallies(items, f"collect_list({_ITEM}) AS items"))
         earlier = store.read(CRAWL_PAGES, matching=arrived.select("run_id").distinct())
-        fresh = arrived.join(earlier, PAGE_KEY, "left_anti").selectExpr("*", "false AS applied", "true AS fresh")
-        known = union_all([earlier, fresh])
-        waiting = known.where("NOT applied")
-        reached = discovery.reached_pages(known)
+        known = union_all([earlier, arrived.join(earlier, PAGE_KEY, "left_anti").selectExpr("*", "true AS fresh")])
+        waiting, reached = known.where("items IS NOT NULL"), discovery.reached_pages(known.drop("items"))
 
-        steps = scratch.stage(discovery.walk(waiting, reached))
+        steps = scratch.stage(discovery.walk(waiting.selectExpr(*PAGE_KEY, "state", "inline(items)"), reached))
         merged = scratch.stage(writes.merge_saves(store, _all_saves(store, steps), sites, run))
         return [
             writes.save_candidates(store, merged),
             Write(LISTING_SAVES, merged.withColumn("is_new", F.expr("coalesce(is_new, id IS NULL)"))),
             _page_states(waiting, reached),
-            run.record(REJECTS, f"stream-{NAME}", discovery.problems(steps)),
+            run.record(REJECTS, "stream-discovery", discovery.problems(steps)),
         ]
 
-    return sink.start(pages, store, NAME, plan, interval)
+    return sink.start(pages, store, "discovery", plan, interval)
 
 
 def _all_saves(store: Store, steps: DataFrame) -> DataFrame:
     """The saves of the listings that these steps touch, those of earlier batches included."""
     saves = discovery.saves_per_listing(steps)
-    return (
-        union_all([saves, store.read(LISTING_SAVES, matching=saves)])
-        .groupBy(*LISTING_KEY)
-        .agg(
-            F.expr("sum(saves) AS saves"),
-            F.expr("min(first_save) AS first_save"),
-            F.expr("max(last_save) AS last_save"),
-            F.expr("any(is_new) AS is_new"),
-        )
+    return aggregate(
+        union_all([saves, store.read(LISTING_SAVES, matching=saves)]),
+        LISTING_KEY,
+        "sum(saves) AS saves",
+        "min(first_save) AS first_save",
+        "max(last_save) AS last_save",
+        "any(is_new) AS is_new",
     )
 
 
 def _page_states(waiting: DataFrame, reached: DataFrame) -> Write:
-    """Remember new pages, and note which are applied now; of those, only the tallies are still needed."""
+    """Remember the new pages, and forget the items of those that are applied now."""
     flagged = waiting.join(reached.selectExpr(*PAGE_KEY, "true AS reached"), PAGE_KEY, "left")
-    states = {"applied": F.expr("reached IS NOT NULL"), "items": F.expr("IF(reached, NULL, items)")}
-    return Write(CRAWL_PAGES, flagged.where("fresh OR reached").withColumns(states))
+    return Write(CRAWL_PAGES, flagged.where("fresh OR reached").withColumn("items", F.expr("IF(reached, NULL, items)")))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import writes
 from lotledger.jobs.run import Run
+from lotledger.operators.keyed import aggregate
 from lotledger.operators.layout import spread_if_small, union_all
 from lotledger.schemas import LISTING_KEY, Table
 from lotledger.sites import SITE1, SITE2, HtmlSite, JsonSite, Site, captures
@@ -53,7 +54,10 @@ def stream_fetches(
     def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
         fetched = spread_if_small(site.attempts(batch).where("document IS NOT NULL"))
         judged = scratch.stage(_judged(site, fetched))
-        return _ingest_writes(store, site, judged, judged, run, scratch)
+        attempts = judged.drop("document").distinct()
+        verdicts = scratch.stage(_verdicts(store, attempts))
+        kept = judged.join(_to_keep(verdicts, "attempt_id"), _ATTEMPT_KEY).dropDuplicates(_ATTEMPT_KEY)
+        return _ingest_writes(store, site, attempts, verdicts, kept, run)
 
     return sink.start(fetch_log, store, f"ingest-{site.name}", plan, interval)
 
@@ -71,14 +75,16 @@ def stream_visits(
         parts = scratch.stage(captures.listing_visits(batch, site.api_url))
         earlier = site.own(store.read(BROWSER_VISITS, matching=parts))
         visits = scratch.stage(captures.merge_visits(union_all([parts, earlier])))
-        judged = scratch.stage(_judged(site, site.attempts_of_visits(visits)).drop("document"))
-        untouched = site.own(store.read(BROWSER_VISITS, matching=visits.select("source_listing_id").distinct()))
-        payloads = union_all([visits, untouched.join(visits, captures.VISIT_KEY, "left_anti")]).selectExpr(
-            f"'{site.name}' AS source_site", "source_listing_id", "visit_id AS attempt_id", "response.body AS document"
-        )
+        attempts = scratch.stage(_judged(site, site.attempts_of_visits(visits)).drop("document"))
+        verdicts = scratch.stage(_verdicts(store, attempts))
+
+        wanted = _to_keep(verdicts, "visit_id")
+        fallbacks = store.read(BROWSER_VISITS, matching=wanted.join(visits, captures.VISIT_KEY, "left_anti"))
+        kept = union_all([visits.join(wanted, captures.VISIT_KEY), fallbacks])
+        kept = scratch.stage(kept.selectExpr(*LISTING_KEY, "response.body AS document"))
         return [
             Write(BROWSER_VISITS, visits.withColumn("source_site", F.lit(site.name))),
-            *_ingest_writes(store, site, judged, payloads, run, scratch),
+            *_ingest_writes(store, site, attempts, verdicts, kept, run),
         ]
 
     return sink.start(response_log, store, f"ingest-{site.name}", plan, interval)
@@ -95,23 +101,21 @@ def _judged(site: Site, attempts: DataFrame) -> DataFrame:
     )
 
 
+def _to_keep(verdicts: DataFrame, attempt_name: str) -> DataFrame:
+    """The attempts whose documents are to take the place of the kept ones."""
+    return verdicts.where("ingested").selectExpr(*LISTING_KEY, f"kept_attempt_id AS {attempt_name}")
+
+
 def _ingest_writes(
-    store: Store, site: Site, judged: DataFrame, documents: DataFrame, run: Run, scratch: Scratch
+    store: Store, site: Site, attempts: DataFrame, verdicts: DataFrame, kept: DataFrame, run: Run
 ) -> list[Write]:
-    """Bring the listings of the ``judged`` attempts up to date; ``documents`` has any that is to be kept now."""
-    attempts = judged.select(*JUDGED_ATTEMPTS.columns).distinct()
-    verdicts = scratch.stage(_verdicts(store, attempts))
     standing, withdrawn = verdicts.where("documents > 0"), verdicts.where("documents = 0 AND was_known")
-
-    to_keep = verdicts.where("ingested").selectExpr(*LISTING_KEY, "kept_attempt_id AS attempt_id")
-    kept = documents.join(to_keep, _ATTEMPT_KEY).select(*LISTING_KEY, "document").dropDuplicates(LISTING_KEY)
-    kept = scratch.stage(kept.withColumn("url", site.listing_url()))
-    emptied = verdicts.where("kept_changed AND NOT ingested")
+    documents = writes.keep_documents(store, site, kept.withColumn("url", site.listing_url()), run)
     return [
         Write(JUDGED_ATTEMPTS, attempts),
         Write(LISTING_VERDICTS, standing, deleted=withdrawn),
         writes.record_verdicts(store, verdicts.where("documents > 0 OR was_known"), run),
-        replace(writes.keep_documents(store, site, kept, run), deleted=emptied),
+        replace(documents, deleted=verdicts.where("kept_changed AND NOT ingested")),
     ]
 
 
@@ -120,14 +124,12 @@ def _verdicts(store: Store, attempts: DataFrame) -> DataFrame:
     touched = attempts.select(*LISTING_KEY).distinct()
     earlier = store.read(JUDGED_ATTEMPTS, matching=touched).join(attempts, _ATTEMPT_KEY, "left_anti")
     attempt = "struct(attempted_at, attempt_id, eligible, reason, fingerprint)"
-    current = (
-        attempts.unionByName(earlier)
-        .groupBy(*LISTING_KEY)
-        .agg(
-            F.expr("count(eligible) AS documents"),
-            F.expr(f"max({attempt}) FILTER (WHERE eligible IS NOT NULL) AS newest"),
-            F.expr(f"max({attempt}) FILTER (WHERE eligible) AS kept"),
-        )
+    current = aggregate(
+        attempts.unionByName(earlier),
+        LISTING_KEY,
+        "count(eligible) AS documents",
+        f"max({attempt}) FILTER (WHERE eligible IS NOT NULL) AS newest",
+        f"max({attempt}) FILTER (WHERE eligible) AS kept",
     )
     before = store.read(LISTING_VERDICTS, matching=touched).selectExpr(
         *LISTING_KEY, "struct(kept_attempt_id AS attempt_id, kept_fingerprint AS fingerprint) AS before"

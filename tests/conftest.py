@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from lotledger.operators import ordered
 from lotledger.session import build_session
 from lotledger.sources.store import Store
 from tests import awkward_data
@@ -32,7 +33,6 @@ def spark():
         # Short runs on small data are over before the optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -59,3 +59,11 @@ def data_dir(request, test_data, tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Make small inputs take the path of large ones, with groups that span many blocks."""
+    monkeypatch.setattr(ordered, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 2)
+    monkeypatch.setattr(ordered, "TOP_K_ROWS", 0)

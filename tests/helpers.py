@@ -15,10 +15,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.schemas import Table
+from lotledger.sources.store import Store
 
 _JSON_COLUMNS = ("listing_details_raw", "raw_json")
 
 
+class Stopped(Exception):
+    """Stands for the loss of the process."""
+
+
+def stop_before_publishing(store: Store, commits: int) -> Store:
+    """The same store, opened so that after this many commits the next one writes its files and then stops."""
+    stopping = Store(store.spark, store.root)
+    publish, last_version = stopping._publish, stopping.version + commits
+
+    def publish_or_stop(*manifest: object) -> None:
+        if stopping.version == last_version:
+            raise Stopped
+        publish(*manifest)
+
+    stopping._publish = publish_or_stop
+    return stopping
+
+
 def june(day: int, hour: int = 0, minute: int = 0) -> datetime:
     return datetime(2026, 6, day, hour, minute, tzinfo=UTC)
 
