@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCHEME = "[a-z][a-z0-9+.-]*:"
+_STRAY_PERCENT = "%(?![0-9A-Fa-f]{2})"
 
 
 def path_on_host(link: Column | str, host: str) -> Column:
@@ -35,10 +36,15 @@ def _follow_segment(path: Column, segment: Column) -> Column:
     )
 
 
+def percent_decode(text: Column) -> Column:
+    """Decode part of a path, where '+' is no space and a '%' that starts no escape stays."""
+    return F.url_decode(F.regexp_replace(F.regexp_replace(text, _STRAY_PERCENT, "%25"), r"\+", "%2B"))
+
+
 def query_parameters(url: Column | str) -> Column:
     """The decoded (name, value) pairs of a url's query in order, without those of empty value."""
     query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-    escaped = F.regexp_replace(query, "%(?![0-9A-Fa-f]{2})", "%25")
+    escaped = F.regexp_replace(query, _STRAY_PERCENT, "%25")
     pair = F.lit("(?:^|&)([^&=]*)=([^&]+)")
     return F.zip_with(
         F.regexp_extract_all(escaped, pair, 1),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import variant
 from lotledger.functions.text import first_match
+from lotledger.functions.urls import percent_decode
 from lotledger.schemas import Table
 from lotledger.session import prepare_session
 from lotledger.sources.scratch import Scratch
@@ -28,7 +29,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     reader = prepare_session(spark).read.schema("body string").options(wholetext=True, recursiveFileLookup=True)
     files = reader.format("text").load(folder).selectExpr("body", "_metadata.file_path AS path")
     # Spark reports the path as a URI, which encodes the folder name once more.
-    site = F.try_url_decode(F.url_decode(F.get(F.regexp_extract_all("path", F.lit(".*/site=([^/]*)/")), 0)))
+    site = percent_decode(percent_decode(first_match("path", "^.*/site=([^/]*)/")))
     return files.select(
         first_match("path", r"/run-(-?\d+)-page-[^/]*\z").try_cast("bigint").alias("run_id"),
         first_match("path", r"-page-(-?\d+)\.json\z").try_cast("int").alias("page"),

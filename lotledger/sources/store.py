@@ -123,8 +123,8 @@ class Store:
             folders[write.table.name] = self._merge_if_many(write.table, [*kept, folder])
         self._publish(folders, {**self._steps, step: batch_id} if step else self._steps)
 
-    def commit_once(self, step: str, plan: Callable[[Scratch], Sequence[Write]], batch_id: int = 0) -> None:
-        """Commit the writes that ``plan`` works out from the newest state, unless the step is done.
+    def commit_once(self, step: str, plan: Callable[[Scratch], Sequence[Write]], batch_id: int = 0) -> bool:
+        """Commit the writes that ``plan`` works out from the newest state; False if the step was done before.
 
         A restart thereby skips the step. If another job commits meanwhile, the plan is made again.
         """
@@ -132,10 +132,10 @@ class Store:
             for _ in range(MAX_ATTEMPTS):
                 self.refresh()
                 if self.is_done(step, batch_id):
-                    return
+                    return False
                 with Scratch(self.spark) as scratch, suppress(ConcurrentWriteError):
                     self.commit(plan(scratch), step, batch_id)
-                    return
+                    return True
         raise ConcurrentWriteError(f"other jobs kept committing to {self.root} before {step} could")
 
     def compact(self, tables: Iterable[Table]) -> None:

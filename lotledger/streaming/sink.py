@@ -19,14 +19,11 @@ def start(rows: DataFrame, store: Store, name: str, plan: BatchPlan, interval: s
     With an ``interval`` such as '1 minute' the query keeps running; without, it ends when it has
     taken everything that has landed. Its checkpoint lies in the store, under ``name``.
     """
-    step = f"stream/{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if store.is_done(step, batch_id):
+        if not store.commit_once(f"stream/{name}", lambda scratch: plan(batch, scratch), batch_id):
             # Stateful operators upstream commit their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-        else:
-            store.commit_once(step, lambda scratch: plan(batch, scratch), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
