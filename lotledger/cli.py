@@ -18,7 +18,9 @@ from lotledger.sources.store import Store
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lotledger", description="Keep a table of completed vehicle auctions current.")
+    parser = argparse.ArgumentParser(
+        prog="lotledger", description="Keep a table of completed vehicle auctions current."
+    )
     parser.add_argument("--store", required=True, help="the folder of the stored tables")
     parser.add_argument("--landing", default=".", help="the folder of the landed input and the lookup tables")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the run time, with its offset (default: now)")
@@ -33,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
         discover.add_argument("--scrape-date", type=date.fromisoformat)
         discover.add_argument("--max-candidates", type=int)
         for command in LISTING_COMMANDS:
-            commands.add_parser(command).add_argument("--listing-id", dest="listing_ids", action="append", required=True)
+            commands.add_parser(command).add_argument(
+                "--listing-id", dest="listing_ids", action="append", required=True
+            )
         for command in QUEUE_COMMANDS:
             commands.add_parser(command).add_argument("--batch-size", type=int)
     return parser

@@ -99,13 +99,8 @@ def as_whole(value: Column | str, *, truncate: bool = False) -> Column:
 
 
 def type_name(value: Column | str) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
-    initial = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(initial == '"', "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial == "n", "null")
-        .when(initial.isin("t", "f"), "boolean")
-        .when(initial.isNotNull(), "number")
+    """The type of a value that is present: 'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+    by_initial = F.expr(
+        """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
     )
+    return F.coalesce(F.try_element_at(by_initial, F.substring(F.to_json(value), 1, 1)), F.lit("number"))

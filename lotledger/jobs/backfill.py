@@ -14,7 +14,7 @@ from lotledger.plans.conform import conform
 from lotledger.plans.models import with_canonical_model
 from lotledger.schemas import LISTING_KEY, LISTINGS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 
 REBUILD_JOB = "rebuild"
@@ -29,9 +29,9 @@ def rebuild_listings(
     purged, so choose a target of its own unless that is wanted. Returns a summary per site.
     """
 
-    def plan(scratch: Scratch) -> list[Write]:
+    def plan() -> list[Write]:
         documents = {site: site.kept_documents(source.read(site.raw_table)) for site in sites}
-        conformed = scratch.stage(conform(documents, rules))
+        conformed = stage(conform(documents, rules))
         fresh = {"id": F.lit(None).cast("bigint"), "created_at": run.time, "updated_at": run.time}
         listings = fill_ids(conformed.where("stage IS NULL").withColumns(fresh), LISTING_KEY, F.lit(0))
         summary = with_summary(count_per_site(conformed, sites, transform.COUNTERS), "Rebuild", transform.COUNTERS)

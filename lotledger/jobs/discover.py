@@ -15,7 +15,7 @@ from lotledger.plans.requests import accepted
 from lotledger.schemas import INDEX_PAGES, REJECTS, RUN_REQUESTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 
 JOB = "discover"
@@ -41,11 +41,11 @@ def discover(
     options = {"scrape_date": _as_date(scrape_date), "max_candidates": max_candidates}
     overrides = {name: F.lit(value) for name, value in options.items() if value is not None}
 
-    def plan(scratch: Scratch) -> list[Write]:
+    def plan() -> list[Write]:
         requests = accepted(landing.read(RUN_REQUESTS).withColumns(overrides), "discover", sites)
-        items = scratch.stage(discovery.requested_items(requests, landing.read(INDEX_PAGES), sites))
-        steps = scratch.stage(discovery.walk(items))
-        merged = scratch.stage(writes.merge_saves(store, discovery.saves_per_listing(steps), sites, run))
+        items = stage(discovery.requested_items(requests, landing.read(INDEX_PAGES), sites))
+        steps = stage(discovery.walk(items))
+        merged = stage(writes.merge_saves(store, discovery.saves_per_listing(steps), sites, run))
         counts = discovery.summarize(requests, steps, merged.where("id IS NULL").select("first_save.run_id"))
         counts = counts.withColumnsRenamed({"run_id": "request_id", "stop_reason": "outcome"})
         journal = [

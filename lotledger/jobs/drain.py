@@ -22,7 +22,7 @@ from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.schemas import LISTING_KEY, LISTINGS, REJECTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import local_rows
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import scratch_space, stage
 from lotledger.sources.store import Store, Write
 
 JOB = "drain"
@@ -68,13 +68,13 @@ def drain_transform_queue(
     Called again with the same run id after a stop, it goes on with the same batch size and numbering.
     """
     store.refresh()
-    with Scratch(store.spark) as scratch:
-        queues = {site: scratch.stage(TRANSFORM_QUEUE.numbered_batch(site, store.read(site.raw_table))) for site in sites}
+    with scratch_space(store.spark):
+        queues = {site: stage(TRANSFORM_QUEUE.numbered_batch(site, store.read(site.raw_table))) for site in sites}
         documents = {site: site.kept_documents(queue) for site, queue in queues.items()}
-        conformed = scratch.stage(conform(documents, rules, keep=["queue_pos"]))
+        conformed = stage(conform(documents, rules, keep=["queue_pos"]))
         loadable = conformed.where("stage IS NULL")
         listings = writes.load_listings(store, loadable, run).rows
-        listings = scratch.stage(listings.join(loadable.select(*LISTING_KEY, "queue_pos"), LISTING_KEY))
+        listings = stage(listings.join(loadable.select(*LISTING_KEY, "queue_pos"), LISTING_KEY))
 
         unreported = conformed.join(run.recorded(store, JOB, table=REJECTS), LISTING_KEY, "left_anti")
         active = _resume(conformed, run.recorded(store, JOB), sites, parts)
@@ -101,7 +101,9 @@ def drain_transform_queue(
 
 def _resume(conformed: DataFrame, summaries: DataFrame, sites: Sequence[Site], parts: int) -> dict[str, _Progress]:
     """The progress of each site that has not finished, from the summaries that this run has recorded."""
-    last_batches = latest(summaries.select("source_site", "counters"), ["source_site"], [F.expr("counters['batch_no']")])
+    last_batches = latest(
+        summaries.select("source_site", "counters"), ["source_site"], [F.expr("counters['batch_no']")]
+    )
     backlogs = count_per_site(conformed, sites, {"waiting": "true"}).join(last_batches, "source_site", "left")
     active = {}
     for name, waiting, last in backlogs.collect():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotledger.operators.keyed import aggregate
 from lotledger.operators.layout import spread_if_small
 from lotledger.schemas import LISTINGS, Table
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import scratch_space, stage
 from lotledger.sources.store import Store, Write
 
 MANIFEST = Table(
@@ -53,8 +53,8 @@ def export_listings(listings: DataFrame, destination: str, months: Sequence[date
 
     edition = f"editions/{catalogue.version + 1:05d}-{uuid4().hex[:8]}"
     written = _write_folders(chosen, f"{catalogue.root}/{edition}")
-    with Scratch(spark) as scratch:
-        found = scratch.stage(_figures(written, f"regexp_extract(min(_metadata.file_path), '({edition}/.*)/') AS folder"))
+    with scratch_space(spark):
+        found = stage(_figures(written, f"regexp_extract(min(_metadata.file_path), '({edition}/.*)/') AS folder"))
         expected = _figures(chosen)
         both = found.drop("folder").unionByName(expected).groupBy(*expected.columns).count()
         if odd := both.where("count = 1").first():

@@ -18,7 +18,7 @@ from lotledger.plans.queues import INGEST_QUEUE
 from lotledger.schemas import DISCOVERED_LISTINGS, INGEST_LOG, LISTING_KEY, REJECTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 
 JOB = "ingest-discovered"
@@ -50,9 +50,9 @@ def ingest_discovered(
     """
     job = job_name(JOB, dry_run)
 
-    def plan(scratch: Scratch) -> list[Write]:
+    def plan() -> list[Write]:
         outcomes = _judge_queues(store, landing, sites, attempts.judge_by_newest, batch_size)
-        outcomes = scratch.stage(outcomes.drop("document") if dry_run else outcomes)
+        outcomes = stage(outcomes.drop("document") if dry_run else outcomes)
         journal = [_summary(outcomes, sites, run, job), rejects(outcomes, run, job)]
         return journal if dry_run else [*journal, *outcome_writes(store, outcomes, sites, run, job)]
 
@@ -67,8 +67,8 @@ def catch_up(store: Store, landing: TableFolder, run: Run, sites: Sequence[Site]
     succeeds, and decided for good by that document.
     """
 
-    def plan(scratch: Scratch) -> list[Write]:
-        outcomes = scratch.stage(_judge_queues(store, landing, sites, attempts.judge_day_by_day))
+    def plan() -> list[Write]:
+        outcomes = stage(_judge_queues(store, landing, sites, attempts.judge_day_by_day))
         journal = [_summary(outcomes, sites, run, CATCH_UP_JOB), rejects(outcomes, run, CATCH_UP_JOB)]
         return [*journal, *outcome_writes(store, outcomes, sites, run, CATCH_UP_JOB)]
 
@@ -91,8 +91,10 @@ def outcome_writes(store: Store, outcomes: DataFrame, sites: Sequence[Site], run
 
 def rejects(outcomes: DataFrame, run: Run, job: str) -> Write:
     """The candidates that were turned away, at stage 'scrape' or 'eligibility'."""
-    stage = "IF(outcome = 'rejected', 'eligibility', 'scrape') AS stage"
-    return run.record(REJECTS, job, outcomes.where("outcome != 'accepted'").selectExpr(*LISTING_KEY, stage, "reason"))
+    turned_away = outcomes.where("outcome != 'accepted'").selectExpr(
+        *LISTING_KEY, "IF(outcome = 'rejected', 'eligibility', 'scrape') AS stage", "reason"
+    )
+    return run.record(REJECTS, job, turned_away)
 
 
 def _judge_queues(

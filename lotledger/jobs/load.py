@@ -21,14 +21,14 @@ from lotledger.schemas import (
     QUARANTINED_DECISIONS,
 )
 from lotledger.sites import SITES, Site
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import scratch_space, stage
 from lotledger.sources.store import Store, Write
 
 
 def check_changes(store: Store, changes: DataFrame) -> None:
     """Sort staged listing records into checked_changes, typed like listings, and quarantined_changes."""
-    with Scratch(store.spark) as scratch:
-        checked = scratch.stage(conform.with_violation(changes.dropDuplicates(["change_id"])))
+    with scratch_space(store.spark):
+        checked = stage(conform.with_violation(changes.dropDuplicates(["change_id"])))
         store.commit([Write(CHECKED_CHANGES, conform.valid_changes(checked)), quarantine(checked)])
 
 
@@ -37,9 +37,9 @@ def load_changes(
 ) -> None:
     """Merge each listing's newest valid staged record into listings, and mark its document processed."""
 
-    def plan(scratch: Scratch) -> list[Write]:
+    def plan() -> list[Write]:
         checked = conform.with_violation(changes)
-        newest = scratch.stage(with_model_normalized(conform.newest_changes(checked), rules))
+        newest = stage(with_model_normalized(conform.newest_changes(checked), rules))
         return [
             writes.load_listings(store, newest, run),
             *writes.mark_processed(store, sites, newest),
@@ -62,8 +62,8 @@ def apply_decisions(store: Store, decisions: DataFrame, run: Run) -> None:
     """
     refused = ~decisions["eligible"] & (F.coalesce(strip("reason"), F.lit("")) == "")
 
-    def plan(scratch: Scratch) -> list[Write]:
-        newest = scratch.stage(latest(decisions.where(~refused), LISTING_KEY, ["decided_at", "decision_id"]))
+    def plan() -> list[Write]:
+        newest = stage(latest(decisions.where(~refused), LISTING_KEY, ["decided_at", "decision_id"]))
         return [
             writes.record_verdicts(store, newest.withColumn("ingested", F.lit(False)), run),
             Write(APPLIED_DECISIONS, newest),

@@ -20,7 +20,7 @@ from lotledger.plans.index import listing_url
 from lotledger.schemas import INGEST_LOG, LISTING_KEY, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 
 # How far a listing got, by its outcome.
@@ -37,8 +37,8 @@ def ingest_listings(
 ) -> DataFrame:
     """Judge these listings anew. Verdicts reach known candidates only; any accepted document is kept."""
 
-    def plan(scratch: Scratch) -> list[Write]:
-        outcomes = scratch.stage(_judge(landing, requests, sites))
+    def plan() -> list[Write]:
+        outcomes = stage(_judge(landing, requests, sites))
         return [*_ingest_writes(store, outcomes, sites, run, "ingest"), _summaries(requests, outcomes, run, "ingest")]
 
     store.commit_once(run.step("ingest", sites), plan)
@@ -50,9 +50,9 @@ def transform_listings(
 ) -> DataFrame:
     """Load these listings from their kept documents, processed or not, and report those that have none."""
 
-    def plan(scratch: Scratch) -> list[Write]:
+    def plan() -> list[Write]:
         wanted = requests.select(*LISTING_KEY).distinct()
-        conformed = scratch.stage(_conform_kept(store, rules, wanted, sites))
+        conformed = stage(_conform_kept(store, rules, wanted, sites))
         missing = wanted.join(conformed, LISTING_KEY, "left_anti")
         results = union_all([conformed, *[_not_found(site, missing) for site in sites]])
         return [
@@ -70,12 +70,12 @@ def run_listings(
 ) -> DataFrame:
     """Ingest these listings, then load those accepted from the documents that were just kept."""
 
-    def plan_ingest(scratch: Scratch) -> list[Write]:
-        return _ingest_writes(store, scratch.stage(_judge(landing, requests, sites)), sites, run, "run")
+    def plan_ingest() -> list[Write]:
+        return _ingest_writes(store, stage(_judge(landing, requests, sites)), sites, run, "run")
 
-    def plan_transform(scratch: Scratch) -> list[Write]:
+    def plan_transform() -> list[Write]:
         ingested = run.recorded(store, "run", table=INGEST_LOG).select(*LISTING_KEY, "outcome", "reason")
-        conformed = scratch.stage(_conform_kept(store, rules, ingested.where("outcome = 'accepted'"), sites))
+        conformed = stage(_conform_kept(store, rules, ingested.where("outcome = 'accepted'"), sites))
         outcomes = ingested.where("outcome != 'accepted'").unionByName(_transform_outcomes(conformed))
         return [
             *transform.load_writes(store, conformed, sites, run),

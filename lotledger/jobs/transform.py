@@ -16,7 +16,7 @@ from lotledger.plans.conform import conform
 from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.schemas import LISTING_KEY, REJECTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 
 JOB = "transform-discovered"
@@ -43,9 +43,9 @@ def transform_discovered(
     """
     job = job_name(JOB, dry_run)
 
-    def plan(scratch: Scratch) -> list[Write]:
+    def plan() -> list[Write]:
         batches = {site: TRANSFORM_QUEUE.batch(site, store.read(site.raw_table), batch_size) for site in sites}
-        conformed = scratch.stage(conform({site: site.kept_documents(raw) for site, raw in batches.items()}, rules))
+        conformed = stage(conform({site: site.kept_documents(raw) for site, raw in batches.items()}, rules))
         summary = with_summary(count_per_site(conformed, sites, COUNTERS), "Transform-discovered", COUNTERS)
         journal = [run.record(RUN_SUMMARIES, job, summary), failures(conformed, run, job)]
         return journal if dry_run else [*journal, *load_writes(store, conformed, sites, run)]

@@ -42,7 +42,9 @@ def save_candidates(store: Store, merged: DataFrame) -> Write:
 
 def record_verdicts(store: Store, verdicts: DataFrame, run: Run) -> Write:
     """Set the verdict of known candidates from ``eligible`` and ``reason``; ``ingested`` stamps ingested_at."""
-    changes = verdicts.selectExpr(*LISTING_KEY, "eligible", "IF(eligible, NULL, reason) AS eligibility_reason", "ingested")
+    changes = verdicts.selectExpr(
+        *LISTING_KEY, "eligible", "IF(eligible, NULL, reason) AS eligibility_reason", "ingested"
+    )
     rows = updated_rows(store.read(DISCOVERED_LISTINGS, matching=verdicts), changes, LISTING_KEY)
     ingested_at = F.when(rows["ingested"], run.time).otherwise(rows["ingested_at"])
     return Write(DISCOVERED_LISTINGS, rows.withColumn("ingested_at", ingested_at))
@@ -53,7 +55,8 @@ def keep_documents(store: Store, site: Site, documents: DataFrame, run: Run) ->
     documents = site.own(documents)
     headers = _upserted(store, site.raw_table, documents.selectExpr(*LISTING_KEY, "url", "false AS processed"), run)
     bodies = documents.selectExpr(*LISTING_KEY, f"document AS {site.raw_column}")
-    return Write(site.raw_table, bodies.join(headers.drop(site.raw_column), LISTING_KEY))
+    # Ids are found without the documents, and the outer join keeps these from being broadcast.
+    return Write(site.raw_table, bodies.join(headers.drop(site.raw_column), LISTING_KEY, "left"))
 
 
 def load_listings(store: Store, listings: DataFrame, run: Run) -> Write:

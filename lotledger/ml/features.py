@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions import variant
-from lotledger.functions.text import fold
+from lotledger.functions.text import first_match, fold
 from lotledger.functions.vehicles import slug_year
 from lotledger.plans.models import with_canonical_model
 
@@ -31,7 +31,7 @@ def _each(prefix: Column, values: Column) -> Column:
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(_WORD), 0)
 
 
 def _steps(name: str, value: str, first: int, last: int, step: int) -> Column:
@@ -73,7 +73,8 @@ def with_price_tokens(listings: DataFrame, rules: DataFrame, cutoff: date) -> Da
 
 def with_title_tokens(candidates: DataFrame) -> DataFrame:
     """Add ``tokens`` from what is known before a fetch: the title, the listing id and the site."""
-    years = {"slug_year": slug_year("source_listing_id"), "title_year": F.regexp_substr("title", F.lit(r"\b(?:18|19|20)\d\d\b"))}
+    title_year = first_match("title", r"\b((?:18|19|20)\d\d)\b")
+    years = {"slug_year": slug_year("source_listing_id"), "title_year": title_year}
     tokens = F.concat(
         _tokens(slug="source_site || '/' || (slug_year IS NULL)"),
         _steps("year", "coalesce(slug_year, int(title_year), 2000)", 1926, 2026, 10),

@@ -68,4 +68,5 @@ class TokenModel:
         return json.loads(Location(spark, f"{self.path}/quality.json").read_text())
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        return HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.feature_count, binary=True).transform(rows)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.feature_count, binary=True)
+        return hashing.transform(rows)

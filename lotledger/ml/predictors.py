@@ -32,7 +32,7 @@ def sale_model(path: str) -> TokenModel:
 
 def rejection_model(path: str) -> TokenModel:
     """Predicts a rejection from :func:`features.with_title_tokens`."""
-    return TokenModel(path, binary=True, prior_rows=3)
+    return TokenModel(path, binary=True, prior_rows=10)
 
 
 def predict_prices(listings: DataFrame, rules: DataFrame, cutoff: date, model_path: str) -> DataFrame:

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from lotledger.sources.files import Location
+from lotledger.sources.files import reads_at_most
 
 # Spark cuts files into splits of at least this size, however many cores there are.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-# More files than this count as a large input without asking for each one's size.
-_FEW_FILES = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,14 +18,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def reads_at_most(rows: DataFrame, size: int) -> bool:
-    """Whether ``rows`` come from a few files that together have at most ``size`` bytes."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
-        return False
-    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files) <= size
-
-
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows of a small input out to all cores before expensive work, by ``keys`` if given.
 

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotledger.operators.keyed import aggregate
-from lotledger.operators.layout import reads_at_most
-from lotledger.sources.scratch import checkpoint, stage
+from lotledger.sources.files import reads_at_most
+from lotledger.sources.scratch import stage
 
 BLOCK_ROWS = 16_384
 # An input this small is one task's work in any case, and takes a plain window.
@@ -74,13 +74,14 @@ def look_back(
     # Staged, the input has a known size, and sampling it for range bounds does not compute it twice.
     rows = stage(rows)
     if reads_at_most(rows, ONE_TASK_BYTES):
-        return rows.selectExpr("*", *[f"{m.combined(m.over(m.value, keys, order), 'NULL')} AS {m.name}" for m in measures])
+        windows = [f"{m.combined(m.over(m.value, keys, order), 'NULL')} AS {m.name}" for m in measures]
+        return rows.selectExpr("*", *windows)
     return _block_by_block(rows, keys, order, measures)
 
 
 def _block_by_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: list[_Measure]) -> DataFrame:
     block_key = [*keys, "_block"]
-    blocks = checkpoint(_cut_into_blocks(rows, keys, order))
+    blocks = stage(_cut_into_blocks(rows, keys, order))
     within = blocks.selectExpr("*", *[f"{m.over(m.value, block_key, order)} AS _within_{m.name}" for m in measures])
     totals = aggregate(blocks, block_key, *[f"{m.function}({m.value}) AS {m.name}" for m in measures])
     block_count = _Measure("_blocks", "sum", "1", whole_group=True).over("1", keys, ["_block"])

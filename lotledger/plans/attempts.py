@@ -30,7 +30,9 @@ def latest_successes(attempts: DataFrame) -> DataFrame:
     """Per listing of a :func:`history`: how many attempts it had, and its newest successful one."""
     newest = "max(struct(attempted_at, attempt_id, document_bytes)) FILTER (WHERE document_bytes IS NOT NULL)"
     per_listing = aggregate(attempts, LISTING_KEY, "count(*) AS attempts", f"{newest} AS newest")
-    return per_listing.select(*LISTING_KEY, "attempts", "newest.attempt_id", "newest.attempted_at", "newest.document_bytes")
+    return per_listing.select(
+        *LISTING_KEY, "attempts", "newest.attempt_id", "newest.attempted_at", "newest.document_bytes"
+    )
 
 
 def verdict_per_attempt(site: Site, log: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def judge_by_newest(site: Site, candidates: DataFrame, log: DataFrame) -> DataFr
 
     Gives the key, url, outcome, attempt_id, reason, and for an accepted candidate the document.
     """
-    newest = aggregate(site.attempts(log), LISTING_KEY, f"max_by({_BY_TIME}) FILTER (WHERE document IS NOT NULL) AS try")
+    newest = aggregate(
+        site.attempts(log), LISTING_KEY, f"max_by({_BY_TIME}) FILTER (WHERE document IS NOT NULL) AS try"
+    )
     fetched = _of_candidates(newest, candidates).selectExpr(*LISTING_KEY, "try.*", "true AS tried")
     return _outcomes(site, candidates.join(fetched, LISTING_KEY, "left"))
 

@@ -61,7 +61,9 @@ def _with_items(pages: DataFrame, site: Site, item_keys: Sequence[str]) -> DataF
     items = variant.parse_json("body", f"struct<{key}: array<{variant.object_shape(item_keys)}>>")[key]
     if site.index_format.list_is_optional:
         without_list = F.expr(f"struct(string(NULL) AS {key})")
-        items = F.coalesce(items, F.when(variant.parse_json("body", f"struct<{key}: string>") == without_list, F.array()))
+        items = F.coalesce(
+            items, F.when(variant.parse_json("body", f"struct<{key}: string>") == without_list, F.array())
+        )
     state = F.expr(
         f"""CASE WHEN array_size(items) > 0 THEN 'ok'
                  WHEN array_size(items) = 0 THEN 'empty'

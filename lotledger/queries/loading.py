@@ -17,7 +17,7 @@ from lotledger.schemas import (
     LISTINGS,
     QUARANTINED_CHANGES,
 )
-from lotledger.sites import SITE1, SITE2, SITES, Site
+from lotledger.sites import SITE1, SITE2, Site
 
 LISTING_COLUMNS = [*LISTING_KEY, "id", *LISTING_FIELDS, "created_at", "updated_at"]
 

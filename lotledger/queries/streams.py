@@ -1,10 +1,13 @@
-"""The streaming jobs, each run until it has taken everything in the folder."""
+"""The streaming jobs, each run until it has taken everything in the folder.
+
+``options`` go to the file source: maxBytesPerTrigger, for one, bounds the size of a micro-batch.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.queries.workspace import Workspace
+from lotledger.queries.workspace import AS_OF, Workspace
 from lotledger.schemas import (
     DISCOVERED_LISTINGS,
     FETCH_LOG,
@@ -18,30 +21,33 @@ from lotledger.schemas import (
 from lotledger.sites import SITE1, SITE2, SITES, Site
 from lotledger.sources.store import Store
 from lotledger.streaming import discovery, ingest, listings, monitors
+from lotledger.streaming.sink import Sink
 
 
 def stream_discovery(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
     """Each listing that the streamed index pages save, as discovered_listings holds it afterwards."""
     data = Workspace(spark, data_dir)
     pages = data.stream(INDEX_PAGES, **options)
-    discovery.stream_discovery(data.store, pages, data, data.run).awaitTermination()
+    query = discovery.stream_discovery(Sink(data.store, as_of=AS_OF), pages, data)
+    query.awaitTermination()
     saved = data.store.read(discovery.LISTING_SAVES).join(data.store.read(DISCOVERED_LISTINGS), LISTING_KEY)
-    return saved.selectExpr(
-        *LISTING_KEY, "saves", "last_save.run_id AS last_run_id", "url", "title", "auction_end_date", "is_new", "eligible"
-    )
+    candidate = ["url", "title", "auction_end_date", "is_new", "eligible"]
+    return saved.selectExpr(*LISTING_KEY, "saves", "last_save.run_id AS last_run_id", *candidate)
 
 
 def stream_ingest_site1(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
     """Each listing's verdict and kept page after streaming the fetch log into an empty store."""
     data = Workspace(spark, data_dir)
-    ingest.stream_fetches(data.empty_store, data.stream(FETCH_LOG, **options), data.run).awaitTermination()
+    query = ingest.stream_fetches(Sink(data.empty_store, as_of=AS_OF), data.stream(FETCH_LOG, **options))
+    query.awaitTermination()
     return _verdicts(data.empty_store, SITE1, "fetch_id")
 
 
 def stream_ingest_site2(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
     """Each listing's verdict and kept payload after streaming the response log into an empty store."""
     data = Workspace(spark, data_dir)
-    ingest.stream_visits(data.empty_store, data.stream(RESPONSE_LOG, **options), data.run).awaitTermination()
+    query = ingest.stream_visits(Sink(data.empty_store, as_of=AS_OF), data.stream(RESPONSE_LOG, **options))
+    query.awaitTermination()
     return _verdicts(data.empty_store, SITE2, "visit_id")
 
 
@@ -65,7 +71,8 @@ def stream_transform(spark: SparkSession, data_dir: str, **options: object) -> D
     data = Workspace(spark, data_dir)
     before = data.store.version
     raw = {site: data.stream(site.raw_table, **options) for site in SITES}
-    listings.stream_documents(data.store, raw, data.rules, data.run).awaitTermination()
+    query = listings.stream_documents(Sink(data.store, as_of=AS_OF), raw, data.rules)
+    query.awaitTermination()
     return data.store.changed_since(LISTINGS, before).selectExpr(*LISTING_KEY, *LISTING_FIELDS, "created_at")
 
 
@@ -73,7 +80,8 @@ def stream_load_listings(spark: SparkSession, data_dir: str, **options: object)
     """The listings that streaming the staged records writes, each with the record that won."""
     data = Workspace(spark, data_dir)
     before = data.store.version
-    listings.stream_changes(data.store, data.stream(LISTING_CHANGES, **options), data.rules, data.run).awaitTermination()
+    query = listings.stream_changes(Sink(data.store, as_of=AS_OF), data.stream(LISTING_CHANGES, **options), data.rules)
+    query.awaitTermination()
     written = data.store.changed_since(LISTINGS, before).join(data.store.read(listings.LOADED_VERSIONS), LISTING_KEY)
     return written.selectExpr(*LISTING_KEY, "change_id", *LISTING_FIELDS, "created_at")
 
@@ -81,12 +89,14 @@ def stream_load_listings(spark: SparkSession, data_dir: str, **options: object)
 def stream_fetch_health(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
     """The hourly fetch figures after streaming the fetch log."""
     data = Workspace(spark, data_dir)
-    monitors.stream_fetch_health(data.empty_store, data.stream(FETCH_LOG, **options)).awaitTermination()
+    query = monitors.stream_fetch_health(Sink(data.empty_store, as_of=AS_OF), data.stream(FETCH_LOG, **options))
+    query.awaitTermination()
     return data.empty_store.read(monitors.FETCH_HEALTH)
 
 
 def stream_market_totals(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
     """The monthly totals per make after streaming the staged records."""
     data = Workspace(spark, data_dir)
-    monitors.stream_market_totals(data.empty_store, data.stream(LISTING_CHANGES, **options)).awaitTermination()
+    query = monitors.stream_market_totals(Sink(data.empty_store, as_of=AS_OF), data.stream(LISTING_CHANGES, **options))
+    query.awaitTermination()
     return data.empty_store.read(monitors.MARKET_TOTALS)

@@ -33,8 +33,9 @@ def price_corrections(changes: DataFrame, listings: DataFrame) -> DataFrame:
     """Every valid staged change whose price or sale status differs from the version before, or from the stored row."""
     valid = conform.valid_changes(conform.with_violation(changes))
     versions = valid.select(*LISTING_KEY, *conform.VERSION_ORDER, "sale_price", "sold").distinct()
+    changed = changes.selectExpr("source_site", "listing_id AS source_listing_id").distinct()
+    stored = listings.join(changed, LISTING_KEY, "left_semi")
     # With no time of its own, the stored row sorts first among the versions of its listing.
-    stored = listings.join(changes.selectExpr("source_site", "listing_id AS source_listing_id").distinct(), LISTING_KEY, "left_semi")
     timeline = union_all([versions, stored.select(*LISTING_KEY, "sale_price", "sold")])
     return (
         look_back(timeline, LISTING_KEY, conform.VERSION_ORDER, previous=["sale_price", "sold"])

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import variant
 from lotledger.operators.keyed import aggregate
-from lotledger.operators.layout import evaluate_once, spread_if_small
+from lotledger.operators.layout import spread_if_small
 from lotledger.operators.ordered import look_back
 from lotledger.plans import index
 from lotledger.schemas import LISTING_KEY
 from lotledger.sites import SITES, Site
-from lotledger.sources.scratch import checkpoint
+from lotledger.sources.scratch import stage
 
 # The objects of a payload whose keys are profiled, by their names in the profile.
 _PROFILED_OBJECTS = {"root": "$", "listing": "$.listing", "stats": "$.stats"}
+_MERGED_SPANS = ("sum(documents) AS documents", "min(first_at) AS first_at", "max(last_at) AS last_at")
 # Sketches are merged in this many groups first, so that no task merges those of all others.
 _SKETCH_GROUPS = 256
 
@@ -52,8 +53,8 @@ def sightings(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """Per listing on any readable index page: how often it was seen, and how often its title or end date changed."""
     order = ["fetched_at", "run_id", "page", "pos"]
     items = index.read_items(pages, sites).where("source_listing_id IS NOT NULL")
-    watched = ["title", "auction_end_date"]
-    compared = look_back(items.select(*LISTING_KEY, *order, *watched), LISTING_KEY, order, previous=watched)
+    watched = {"title": "title_changes", "auction_end_date": "date_changes"}
+    compared = look_back(items.select(*LISTING_KEY, *order, *watched), LISTING_KEY, order, previous=list(watched))
     return aggregate(
         compared,
         LISTING_KEY,
@@ -61,8 +62,10 @@ def sightings(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
         "count(DISTINCT run_id) AS runs",
         "min(fetched_at) AS first_seen_at",
         "max(fetched_at) AS last_seen_at",
-        "count_if(previous IS NOT NULL AND title IS DISTINCT FROM previous.title) AS title_changes",
-        "count_if(previous IS NOT NULL AND auction_end_date IS DISTINCT FROM previous.auction_end_date) AS date_changes",
+        *[
+            f"count_if(previous IS NOT NULL AND {column} IS DISTINCT FROM previous.{column}) AS {counter}"
+            for column, counter in watched.items()
+        ],
         f"max_by(title, struct({', '.join(order)})) AS last_title",
     )
 
@@ -79,12 +82,14 @@ def hot_addresses(responses: DataFrame, share: float = 0.005) -> DataFrame:
         "substring_index(substring_index(url, '?', 1), '#', 1) AS address",
     )
     sketches = aggregate(
-        addresses, ["sketch_group"], f"approx_top_k_accumulate(address, {tracked}) AS sketch", "count(*) AS responses"
+        addresses, ["sketch_group"], f"approx_top_k_accumulate(address, {tracked}) AS sketch", "count(*) AS rows"
     )
-    return (
-        aggregate(sketches, [F.lit("all")], f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(responses) AS total")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (address, responses)", "total AS total_responses")
-        .where(f"responses >= {0.75 * share} * total_responses")
+    merged = aggregate(
+        sketches, [F.lit("all")], f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS rows"
+    )
+    frequent = f"inline(approx_top_k_estimate(sketch, {reported})) AS (address, responses)"
+    return merged.selectExpr(frequent, "rows AS total_responses").where(
+        f"responses >= {0.75 * share} * total_responses"
     )
 
 
@@ -95,37 +100,17 @@ def key_profile(documents: DataFrame) -> DataFrame:
     the start, and one that the newest lacks is absent to the end. So only the keys of these two
     documents have to be looked for in the others, and counts of absence follow by subtraction.
     """
-    overall = aggregate(
-        documents,
-        [],
-        "count(*) AS documents",
-        "min(created_at) AS first_at",
-        "max(created_at) AS last_at",
-        "min_by(document, struct(created_at, id)) AS oldest",
-        "max_by(document, struct(created_at, id)) AS newest",
-    )
-    watched = F.array_union(*[_typed_keys(F.try_parse_json(end))["key"] for end in ("oldest", "newest")])
-    overall = checkpoint(overall.select(F.struct("documents", "first_at", "last_at").alias("span"), watched.alias("keys")))
-
-    parsed = evaluate_once(spread_if_small(documents).withColumn("payload", F.try_parse_json("document")), "payload")
-    keys = {"present": _typed_keys("payload"), "watched": overall.select("keys").scalar()}
-    keyed = evaluate_once(parsed.withColumns(keys), *keys)
-    absent = F.transform(
-        F.array_except("watched", "present.key"),
-        lambda key: F.struct(key.alias("key"), F.lit("absent").alias("json_type")),
-    )
-    seen = checkpoint(
-        aggregate(
-            keyed.select("created_at", F.inline(F.concat("present", absent))),
-            ["key", "json_type"],
-            "count(*) AS documents",
-            "min(created_at) AS first_at",
-            "max(created_at) AS last_at",
-        )
-    )
-    return seen.where("json_type != 'absent'").unionByName(_absences(seen, overall)).selectExpr(
-        "key.*", "json_type", "documents", "first_at", "last_at"
-    )
+    parsed = spread_if_small(documents).withColumn("payload", F.try_parse_json("document"))
+    spans = ["count(*) AS documents", "min(created_at) AS first_at", "max(created_at) AS last_at"]
+    # Most documents have the same keys and types as many others, so from here on each such shape is one row.
+    shapes = stage(aggregate(parsed, [_typed_keys("payload").alias("present")], *spans))
+
+    watched = shapes.selectExpr("array_union(min_by(present.key, first_at), max_by(present.key, last_at))").scalar()
+    absent = "transform(array_except(watched, present.key), key -> struct(key AS key, 'absent' AS json_type))"
+    entries = shapes.withColumn("watched", watched).selectExpr("*", f"inline(concat(present, {absent}))")
+    seen = stage(aggregate(entries, ["key", "json_type"], *_MERGED_SPANS))
+    profile = seen.where("json_type != 'absent'").unionByName(_absences(seen, shapes))
+    return profile.select("key.*", "json_type", "documents", "first_at", "last_at")
 
 
 def _typed_keys(payload: Column | str) -> Column:
@@ -144,7 +129,7 @@ def _typed_keys(payload: Column | str) -> Column:
     return F.concat(*[keys_of(parent, path) for parent, path in _PROFILED_OBJECTS.items()])
 
 
-def _absences(seen: DataFrame, overall: DataFrame) -> DataFrame:
+def _absences(seen: DataFrame, shapes: DataFrame) -> DataFrame:
     per_key = aggregate(
         seen,
         ["key"],
@@ -153,7 +138,7 @@ def _absences(seen: DataFrame, overall: DataFrame) -> DataFrame:
         "max(last_at) FILTER (WHERE json_type = 'absent') AS last_at",
     )
     return (
-        per_key.withColumn("span", overall.select("span").scalar())
+        per_key.withColumn("span", shapes.selectExpr(f"struct({', '.join(_MERGED_SPANS)})").scalar())
         .where("present < span.documents")
         .selectExpr(
             "key",

@@ -70,7 +70,9 @@ def suggest_rules(listings: DataFrame, rules: DataFrame, generic_makes: int = 5,
     words = stage(_words(spellings))
     clusters = _cluster(stage(_vocabulary(words, generic_makes)), rarity)
     choices = join_group_values(words.where("model IS NULL").drop("model", "written"), clusters, _WORD_KEY)
-    votes = latest(choices, ["make_key", "spelling"], ["centre.stands_alone", "centre.support", F.length("word"), "word"])
+    votes = latest(
+        choices, ["make_key", "spelling"], ["centre.stands_alone", "centre.support", F.length("word"), "word"]
+    )
     proposals = aggregate(
         votes,
         [*_WORD_KEY, "written", "centre"],
@@ -133,6 +135,7 @@ def _cluster(vocabulary: DataFrame, rarity: int) -> DataFrame:
     )
     commonest = aggregate(forms, ["make_key", "form"], "max(entry) AS rival")
     # Codes of equal length, such as 'K5' and 'K7', are different models however rare one is.
-    is_slip = f"rival.support >= {rarity} * entry.support AND (length(word) != length(rival.word) OR word NOT RLIKE '[0-9]')"
+    is_no_code = "length(word) != length(rival.word) OR word NOT RLIKE '[0-9]'"
+    is_slip = f"rival.support >= {rarity} * entry.support AND ({is_no_code})"
     compared = join_group_values(forms, commonest, ["make_key", "form"])
     return aggregate(compared, [*_WORD_KEY, "written"], f"max(IF({is_slip}, rival, entry)) AS centre")

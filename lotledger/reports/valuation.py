@@ -116,7 +116,12 @@ def _trailing_sales(dated: DataFrame, day_key: list[str], years_apart: int) -> D
     """
     figures = {"sales": "sum", "turnover": "sum", "lowest": "min", "highest": "max"}
     daily = aggregate(
-        dated, day_key, "count(price) AS sales", "sum(price) AS turnover", "min(price) AS lowest", "max(price) AS highest"
+        dated,
+        day_key,
+        "count(price) AS sales",
+        "sum(price) AS turnover",
+        "min(price) AS lowest",
+        "max(price) AS highest",
     )
     lent = (
         daily.selectExpr("*", f"explode(sequence(-{years_apart}, {years_apart})) AS years_off")

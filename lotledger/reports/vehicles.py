@@ -64,9 +64,9 @@ def identity_groups(listings: DataFrame, relisting_days: int = 90) -> DataFrame:
         "id", "source_site", "vin_key", *_LOOK_ALIKE_KEY, "unix_date(auction_end_date) AS day"
     )
     # All listings of a chassis number become one node, so only relistings are left as links.
-    identified = keyed.where("vin_key IS NOT NULL")
-    vehicles = join_group_values(identified, aggregate(identified, VEHICLE_KEY, "min(id) AS node"), VEHICLE_KEY)
-    nodes = stage(vehicles.unionByName(keyed.where("vin_key IS NULL").selectExpr("*", "id AS node")))
+    keyed = keyed.selectExpr("*", "coalesce(vin_key, '#' || id) AS vehicle")
+    vehicle_key = ["make_key", "vehicle"]
+    nodes = stage(join_group_values(keyed, aggregate(keyed, vehicle_key, "min(id) AS node"), vehicle_key))
 
     components = connected_components(_relisting_links(nodes, relisting_days))
     members = nodes.join(components, "node", "left").selectExpr(

@@ -8,6 +8,7 @@ imports only the standard library, so that it can travel to the executors inside
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
@@ -34,13 +35,14 @@ _CHILDLESS = {*"area base br col embed hr img input link meta param source track
 
 _MARKUP = re.compile(
     r"""<(?:
-        ( (?: (script|style)(?=[\s/>]) | /?[a-z] )          # a tag, whose quoted values may hold '>',
-          (?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*+ ) >
-        (?(2) (?: (?<=/>) | (.*?) (?:</\2\s*>|\Z) ))         # with the content of a script or style,
-      | !--.*?(?:-->|\Z)                                     # or a comment,
-      | [!?/a-z][^>]*>?                                      # a declaration, or a tag that is cut off
+        ( (?: /[a-zA-Z] | (?=[sS]) ((?i:script|style)) (?=[\s/>]) | [a-zA-Z] )     # a tag,
+          [^>=]*+ (?: = (?: \s*"[^"]*" | \s*'[^']*' )? [^>=]*+ )*+ ) >             # with any '>' in quoted values,
+        (?(2) (?: (?<=/>)                                                          # and unless it closes itself,
+                | ( [^<]*+ (?: <(?!/(?i:\2)\s*>) [^<]*+ )*+ ) (?:<[^>]*>)? ))      # all of a script or style;
+      | !--.*?(?:-->|\Z)                                                           # or a comment;
+      | [!?/a-zA-Z][^>]*>?                                                         # or a declaration or cut tag
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(r"(/?)([^\s/]+)(.*)", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -50,7 +52,7 @@ _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
 def _decode(text: str) -> str:
     """Decode entities. A character number too long for Python to read is out of range like any large one."""
-    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
 
 class _TagReader(dict):
@@ -74,8 +76,8 @@ class _Page:
 
     def __init__(self, html: str, tags: _TagReader):
         parts = _MARKUP.split(html)
-        self._tags, self._sources = tags, parts[1::4]
-        self._lead, self.scripts, self.texts = parts[0], parts[3::4], parts[4::4]
+        self._tags, self._sources, self.scripts = tags, parts[1::4], parts[3::4]
+        self._lead, *self.texts = [(_decode(text) if "&" in text else text).strip() for text in parts[::4]]
         self.ends = ends = [len(self._sources)] * len(self._sources)
         self.elements: dict[str, list[int]] = defaultdict(list)
         stack: list[tuple[str, int]] = []
@@ -109,12 +111,16 @@ class _Page:
         return [] if outer is None else [one for one in self.elements[role] if outer < one < self.ends[outer]]
 
     def around(self, place: int, role: str) -> int | None:
-        return next((one for one in reversed(self.elements[role]) if one <= place < self.ends[one]), None)
+        elements = self.elements[role]
+        for at in range(bisect(elements, place) - 1, -1, -1):
+            if place < self.ends[elements[at]]:
+                return elements[at]
+        return None
 
     def around_phrase(self, phrase: str, role: str) -> int | None:
         """The nearest element of a role around the first text that holds ``phrase``."""
         for place, text in enumerate([self._lead, *self.texts], -1):
-            if phrase in text or ("&#" in text and phrase in _decode(text)):
+            if phrase in text:
                 return self.around(place, role)
         return None
 
@@ -122,10 +128,7 @@ class _Page:
         return None if element is None else self._tags[self._sources[element]][3].get(name)
 
     def text(self, element: int | None) -> str | None:
-        if element is None:
-            return None
-        pieces = [_decode(text).strip() for text in self.texts[element : self.ends[element]]]
-        return " ".join(filter(None, pieces))
+        return None if element is None else " ".join(filter(None, self.texts[element : self.ends[element]]))
 
 
 def _labels(page: _Page) -> list[dict]:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# More files than this count as a large input without asking for each one's size.
+_FEW_FILES = 32
 
 
 class Location:
@@ -67,3 +71,12 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+
+
+def reads_at_most(rows: DataFrame, size: int) -> bool:
+    """Whether ``rows`` come from a few files that together have at most ``size`` bytes."""
+    # DataFrame.inputFiles would fetch the names of a large table's files one by one.
+    files = rows._jdf.inputFiles()
+    if not 0 < len(files) <= _FEW_FILES:
+        return False
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files) <= size

@@ -10,7 +10,7 @@ from lotledger.functions.text import first_match
 from lotledger.functions.urls import percent_decode
 from lotledger.schemas import Table
 from lotledger.session import prepare_session
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import scratch_space, stage
 from lotledger.sources.store import Store, Write
 
 LANDED_PAGES = Table(
@@ -43,7 +43,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_page_files(store: Store, folder: str) -> None:
     """Replace the table landed_pages by the folder's files, and list those that are no JSON object."""
-    with Scratch(store.spark) as scratch:
-        pages = scratch.stage(read_page_files(store.spark, folder))
+    with scratch_space(store.spark):
+        pages = stage(read_page_files(store.spark, folder))
         broken = pages.where("NOT is_json_object")
         store.commit([Write(LANDED_PAGES, pages, replace=True), Write(BROKEN_FILES, broken, replace=True)])

@@ -3,62 +3,54 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.sources.files import OwnFolder
 
+_open_space: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_space", default=None)
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it out, and gets one here."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lotledger-"))
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lotledger-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, so that every later use sees the same rows in the same partitions."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return f"{shared_folder(spark)}/lotledger/{purpose}-{uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :meth:`Scratch.stage`, for rows that a lazy result goes on reading; they are not removed."""
-    return Scratch(rows.sparkSession).stage(rows)
-
+    """Compute ``rows`` now into a Parquet table in the shared folder, and read them from there.
 
-class Scratch:
-    """A new folder for the intermediate tables of one job, removed when its ``with`` block ends."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = OwnFolder(spark, shared_folder(spark))
-
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as Parquet and read them back.
-
-        Several outputs can then share one pass over expensive input, each reading only its own
-        columns, and the planner knows the true size when it decides whether to broadcast them.
-        """
-        path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+    Several outputs can then share one pass over expensive input, each reading only its own columns,
+    and the planner knows the true size when it decides whether to broadcast. Outside of a
+    :func:`scratch_space` the table stays, because a lazy result may go on reading it.
+    """
+    spark, parent = _open_space.get() or (rows.sparkSession, None)
+    path = f"{parent}/{uuid4().hex}" if parent else new_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Whatever is staged within this block is read through ``spark``, and removed when the block ends."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/lotledger")
+    token = _open_space.set((spark, str(folder)))
+    try:
+        yield
+    finally:
+        _open_space.reset(token)
+        folder.remove()

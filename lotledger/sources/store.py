@@ -19,11 +19,12 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotledger.schemas import Table
 from lotledger.session import prepare_session
 from lotledger.sources.files import Location
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import scratch_space
 
 # Beyond this many folders, a table's changes are merged into one so that reads stay cheap.
 MAX_FOLDERS = 32
@@ -123,7 +124,7 @@ class Store:
             folders[write.table.name] = self._merge_if_many(write.table, [*kept, folder])
         self._publish(folders, {**self._steps, step: batch_id} if step else self._steps)
 
-    def commit_once(self, step: str, plan: Callable[[Scratch], Sequence[Write]], batch_id: int = 0) -> bool:
+    def commit_once(self, step: str, plan: Callable[[], Sequence[Write]], batch_id: int = 0) -> bool:
         """Commit the writes that ``plan`` works out from the newest state; False if the step was done before.
 
         A restart thereby skips the step. If another job commits meanwhile, the plan is made again.
@@ -133,8 +134,8 @@ class Store:
                 self.refresh()
                 if self.is_done(step, batch_id):
                     return False
-                with Scratch(self.spark) as scratch, suppress(ConcurrentWriteError):
-                    self.commit(plan(scratch), step, batch_id)
+                with scratch_space(self.spark), suppress(ConcurrentWriteError):
+                    self.commit(plan(), step, batch_id)
                     return True
         raise ConcurrentWriteError(f"other jobs kept committing to {self.root} before {step} could")
 
@@ -145,9 +146,12 @@ class Store:
             self.commit([Write(table, self.read(table), replace=True) for table in changed])
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = StructType(list(table.schema)).add("_version", "long").add("_deleted", "boolean")
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
+        # Attached folders are listed by their URI, the store's own relative to it, so that it can be moved.
         paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(f"{table.ddl}, _version bigint, _deleted boolean").parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _newest(self, table: Table, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
         """The last version of each key in these folders, deletion marks included."""

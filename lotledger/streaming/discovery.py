@@ -23,9 +23,9 @@ from lotledger.plans.requests import accepted
 from lotledger.schemas import LISTING_KEY, REJECTS, RUN_REQUESTS, Table
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
-from lotledger.streaming import sink
+from lotledger.streaming.sink import Sink
 
 _SAVE = "requested_at: timestamp, run_id: bigint, page: int, pos: int"
 _ITEM = "struct(source_site, requested_at, pos, source_listing_id, title, auction_end_date, outcome)"
@@ -47,26 +47,21 @@ LISTING_SAVES = Table(
 
 
 def stream_discovery(
-    store: Store,
-    pages: DataFrame,
-    landing: TableFolder,
-    run: Run,
-    sites: Sequence[Site] = SITES,
-    *,
-    interval: str | None = None,
+    sink: Sink, pages: DataFrame, landing: TableFolder, sites: Sequence[Site] = SITES
 ) -> StreamingQuery:
     """Walk the stream ``pages`` for the discover requests in ``landing``, which must land before their pages."""
+    store = sink.store
 
-    def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
+    def plan(batch: DataFrame, run: Run) -> list[Write]:
         requests = accepted(landing.read(RUN_REQUESTS), "discover", sites)
         items = discovery.requested_items(requests, batch, sites)
-        arrived = scratch.stage(discovery.page_tallies(items, f"collect_list({_ITEM}) AS items"))
+        arrived = stage(discovery.page_tallies(items, f"collect_list({_ITEM}) AS items"))
         earlier = store.read(CRAWL_PAGES, matching=arrived.select("run_id").distinct())
         known = union_all([earlier, arrived.join(earlier, PAGE_KEY, "left_anti").selectExpr("*", "true AS fresh")])
         waiting, reached = known.where("items IS NOT NULL"), discovery.reached_pages(known.drop("items"))
 
-        steps = scratch.stage(discovery.walk(waiting.selectExpr(*PAGE_KEY, "state", "inline(items)"), reached))
-        merged = scratch.stage(writes.merge_saves(store, _all_saves(store, steps), sites, run))
+        steps = stage(discovery.walk(waiting.selectExpr(*PAGE_KEY, "state", "inline(items)"), reached))
+        merged = stage(writes.merge_saves(store, _all_saves(store, steps), sites, run))
         return [
             writes.save_candidates(store, merged),
             Write(LISTING_SAVES, merged.withColumn("is_new", F.expr("coalesce(is_new, id IS NULL)"))),
@@ -74,7 +69,7 @@ def stream_discovery(
             run.record(REJECTS, "stream-discovery", discovery.problems(steps)),
         ]
 
-    return sink.start(pages, store, "discovery", plan, interval)
+    return sink.start("discovery", pages, plan)
 
 
 def _all_saves(store: Store, steps: DataFrame) -> DataFrame:

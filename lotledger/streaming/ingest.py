@@ -19,9 +19,9 @@ from lotledger.operators.keyed import aggregate
 from lotledger.operators.layout import spread_if_small, union_all
 from lotledger.schemas import LISTING_KEY, Table
 from lotledger.sites import SITE1, SITE2, HtmlSite, JsonSite, Site, captures
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
-from lotledger.streaming import sink
+from lotledger.streaming.sink import Sink
 
 _ATTEMPT_KEY = [*LISTING_KEY, "attempt_id"]
 
@@ -46,48 +46,43 @@ BROWSER_VISITS = Table(
 )
 
 
-def stream_fetches(
-    store: Store, fetch_log: DataFrame, run: Run, site: HtmlSite = SITE1, *, interval: str | None = None
-) -> StreamingQuery:
+def stream_fetches(sink: Sink, fetch_log: DataFrame, site: HtmlSite = SITE1) -> StreamingQuery:
     """Ingest every page that the stream ``fetch_log`` delivers, whether or not its listing was discovered."""
+    store = sink.store
 
-    def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
+    def plan(batch: DataFrame, run: Run) -> list[Write]:
         fetched = spread_if_small(site.attempts(batch).where("document IS NOT NULL"))
-        judged = scratch.stage(_judged(site, fetched))
+        judged = stage(_judged(site, fetched))
         attempts = judged.drop("document").distinct()
-        verdicts = scratch.stage(_verdicts(store, attempts))
-        kept = judged.join(_to_keep(verdicts, "attempt_id"), _ATTEMPT_KEY).dropDuplicates(_ATTEMPT_KEY)
+        verdicts = stage(_verdicts(store, attempts))
+        kept = judged.join(_to_keep(verdicts, "attempt_id"), _ATTEMPT_KEY, "left_semi").dropDuplicates(_ATTEMPT_KEY)
         return _ingest_writes(store, site, attempts, verdicts, kept, run)
 
-    return sink.start(fetch_log, store, f"ingest-{site.name}", plan, interval)
+    return sink.start(f"ingest-{site.name}", fetch_log, plan)
 
 
-def stream_visits(
-    store: Store, response_log: DataFrame, run: Run, site: JsonSite = SITE2, *, interval: str | None = None
-) -> StreamingQuery:
+def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -> StreamingQuery:
     """Assemble browser visits from the stream ``response_log`` and ingest their payloads.
 
     A late response can replace the one that a visit was judged by, and even undo its success. The
     listing then falls back on its other visits, which is why their payloads are remembered.
     """
+    store = sink.store
 
-    def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        parts = scratch.stage(captures.listing_visits(batch, site.api_url))
+    def plan(batch: DataFrame, run: Run) -> list[Write]:
+        parts = stage(captures.listing_visits(batch, site.api_url))
         earlier = site.own(store.read(BROWSER_VISITS, matching=parts))
-        visits = scratch.stage(captures.merge_visits(union_all([parts, earlier])))
-        attempts = scratch.stage(_judged(site, site.attempts_of_visits(visits)).drop("document"))
-        verdicts = scratch.stage(_verdicts(store, attempts))
+        visits = stage(captures.merge_visits(union_all([parts, earlier])).withColumn("source_site", F.lit(site.name)))
+        attempts = stage(_judged(site, site.attempts_of_visits(visits)).drop("document"))
+        verdicts = stage(_verdicts(store, attempts))
 
         wanted = _to_keep(verdicts, "visit_id")
         fallbacks = store.read(BROWSER_VISITS, matching=wanted.join(visits, captures.VISIT_KEY, "left_anti"))
-        kept = union_all([visits.join(wanted, captures.VISIT_KEY), fallbacks])
-        kept = scratch.stage(kept.selectExpr(*LISTING_KEY, "response.body AS document"))
-        return [
-            Write(BROWSER_VISITS, visits.withColumn("source_site", F.lit(site.name))),
-            *_ingest_writes(store, site, attempts, verdicts, kept, run),
-        ]
-
-    return sink.start(response_log, store, f"ingest-{site.name}", plan, interval)
+        kept = union_all([visits.join(wanted, captures.VISIT_KEY, "left_semi"), fallbacks])
+        kept = stage(kept.selectExpr(*LISTING_KEY, "response.body AS document"))
+        return [Write(BROWSER_VISITS, visits), *_ingest_writes(store, site, attempts, verdicts, kept, run)]
+
+    return sink.start(f"ingest-{site.name}", response_log, plan)
 
 
 def _judged(site: Site, attempts: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import load, transform, writes
@@ -17,9 +16,9 @@ from lotledger.plans.models import with_model_normalized
 from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.schemas import LISTING_KEY, Table
 from lotledger.sites import Site
-from lotledger.sources.scratch import Scratch
-from lotledger.sources.store import Store, Write
-from lotledger.streaming import sink
+from lotledger.sources.scratch import stage
+from lotledger.sources.store import Write
+from lotledger.streaming.sink import Sink
 
 LOADED_VERSIONS = Table(
     "loaded_versions",
@@ -28,18 +27,17 @@ LOADED_VERSIONS = Table(
 )
 
 
-def stream_documents(
-    store: Store, raw: Mapping[Site, DataFrame], rules: DataFrame, run: Run, *, interval: str | None = None
-) -> StreamingQuery:
+def stream_documents(sink: Sink, raw: Mapping[Site, DataFrame], rules: DataFrame) -> StreamingQuery:
     """Load the unprocessed documents in each site's stream of raw rows.
 
     The streams run as one query, so listings has one writer. Each document is kept in the store's
     raw table, processed if it was loaded and otherwise waiting for the batch job.
     """
+    store = sink.store
 
-    def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        arrived = scratch.stage(latest(batch, LISTING_KEY, ["created_at", "id"]))
-        conformed = scratch.stage(conform.conform({site: site.own(arrived) for site in raw}, rules))
+    def plan(batch: DataFrame, run: Run) -> list[Write]:
+        arrived = stage(latest(batch, LISTING_KEY, ["created_at", "id"]))
+        conformed = stage(conform.conform({site: site.own(arrived) for site in raw}, rules))
         marked = arrived.join(conformed.selectExpr(*LISTING_KEY, "stage IS NULL AS processed"), LISTING_KEY)
         return [
             writes.load_listings(store, conformed.where("stage IS NULL"), run),
@@ -48,19 +46,18 @@ def stream_documents(
         ]
 
     waiting = [site.kept_documents(TRANSFORM_QUEUE.batch(site, rows)).drop("processed") for site, rows in raw.items()]
-    return sink.start(union_all(waiting), store, "transform", plan, interval)
+    return sink.start("transform", union_all(waiting), plan)
 
 
-def stream_changes(
-    store: Store, changes: DataFrame, rules: DataFrame, run: Run, *, interval: str | None = None
-) -> StreamingQuery:
+def stream_changes(sink: Sink, changes: DataFrame, rules: DataFrame) -> StreamingQuery:
     """Merge a stream of staged records into listings. A late, older version never overwrites a newer one."""
+    store = sink.store
 
-    def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
-        checked = scratch.stage(conform.with_violation(batch))
+    def plan(batch: DataFrame, run: Run) -> list[Write]:
+        checked = stage(conform.with_violation(batch))
         newest = conform.newest_changes(checked)
-        loaded = store.read(LOADED_VERSIONS, matching=newest)
-        winners = scratch.stage(with_model_normalized(newer_than(newest, loaded, LISTING_KEY, conform.VERSION_ORDER), rules))
+        newer = newer_than(newest, store.read(LOADED_VERSIONS, matching=newest), LISTING_KEY, conform.VERSION_ORDER)
+        winners = stage(with_model_normalized(newer, rules))
         return [writes.load_listings(store, winners, run), Write(LOADED_VERSIONS, winners), load.quarantine(checked)]
 
-    return sink.start(changes, store, "load", plan, interval)
+    return sink.start("load", changes, plan)

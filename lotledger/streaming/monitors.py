@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.text import fold
+from lotledger.jobs.run import Run
 from lotledger.operators.keyed import latest, newer_than
 from lotledger.operators.layout import union_all
 from lotledger.plans import conform
 from lotledger.schemas import LISTING_KEY, Table
 from lotledger.sites import SITE1
-from lotledger.sources.scratch import Scratch
+from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
-from lotledger.streaming import sink
+from lotledger.streaming.sink import Sink
 
 _HOUR_KEY = ["source_site", "hour_start"]
 _MONTH_KEY = ["make_key", "end_month"]
@@ -51,8 +52,9 @@ _FETCH_COUNTERS = {
 }
 
 
-def stream_fetch_health(store: Store, fetch_log: DataFrame, *, interval: str | None = None) -> StreamingQuery:
+def stream_fetch_health(sink: Sink, fetch_log: DataFrame) -> StreamingQuery:
     """Keep fetch_health current: per site and UTC hour, how many fetches there were and how they ended."""
+    store = sink.store
     fetches = fetch_log.selectExpr(
         "fetch_id",
         *LISTING_KEY,
@@ -60,9 +62,9 @@ def stream_fetch_health(store: Store, fetch_log: DataFrame, *, interval: str | N
         *[f"{condition} AS {name}" for name, condition in _FETCH_COUNTERS.items()],
     ).dropDuplicates(["fetch_id"])
 
-    def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
+    def plan(batch: DataFrame, run: Run) -> list[Write]:
         counts = [F.expr(f"count_if({name}) AS {name}") for name in _FETCH_COUNTERS]
-        per_listing = scratch.stage(batch.groupBy(*FETCHED_LISTINGS.key).agg(*counts))
+        per_listing = stage(batch.groupBy(*FETCHED_LISTINGS.key).agg(*counts))
         seen = store.read(FETCHED_LISTINGS, matching=per_listing)
         unseen = per_listing.select(*FETCHED_LISTINGS.key).join(seen, FETCHED_LISTINGS.key, "left_anti")
         differences = union_all([per_listing, unseen.withColumn("listing_count", F.lit(1))])
@@ -72,29 +74,30 @@ def stream_fetch_health(store: Store, fetch_log: DataFrame, *, interval: str | N
             Write(FETCHED_LISTINGS, unseen),
         ]
 
-    return sink.start(fetches, store, "fetch-health", plan, interval)
+    return sink.start("fetch-health", fetches, plan)
 
 
-def stream_market_totals(store: Store, changes: DataFrame, *, interval: str | None = None) -> StreamingQuery:
+def stream_market_totals(sink: Sink, changes: DataFrame) -> StreamingQuery:
     """Keep market_totals current: per make and month, over the newest valid version of each staged listing.
 
     A replaced version is subtracted from its own make and month, and a group left empty is removed.
     """
+    store = sink.store
 
-    def plan(batch: DataFrame, scratch: Scratch) -> list[Write]:
+    def plan(batch: DataFrame, run: Run) -> list[Write]:
         groups = {"make_key": fold("make"), "end_month": F.trunc("auction_end_date", "month")}
         versions = conform.valid_changes(conform.with_violation(batch)).withColumns(groups)
-        newest = scratch.stage(latest(versions.select(*COUNTED_VERSIONS.columns), LISTING_KEY, conform.VERSION_ORDER))
+        newest = stage(latest(versions.select(*COUNTED_VERSIONS.columns), LISTING_KEY, conform.VERSION_ORDER))
         counted = store.read(COUNTED_VERSIONS, matching=newest)
         winners = newer_than(newest, counted, LISTING_KEY, conform.VERSION_ORDER)
         replaced = counted.join(winners.select(*LISTING_KEY), LISTING_KEY, "left_semi")
-        totals = scratch.stage(_added(store, MARKET_TOTALS, _shares(winners, 1).unionByName(_shares(replaced, -1))))
+        totals = stage(_added(store, MARKET_TOTALS, _shares(winners, 1).unionByName(_shares(replaced, -1))))
         return [
             Write(MARKET_TOTALS, totals.where("listing_count > 0"), deleted=totals.where("listing_count = 0")),
             Write(COUNTED_VERSIONS, winners),
         ]
 
-    return sink.start(changes, store, "market-totals", plan, interval)
+    return sink.start("market-totals", changes, plan)
 
 
 def _shares(versions: DataFrame, sign: int) -> DataFrame:

@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotledger.sources.scratch import Scratch
+from lotledger.jobs.run import Run
 from lotledger.sources.store import Store, Write
 
-BatchPlan = Callable[[DataFrame, Scratch], Sequence[Write]]
 
-
-def start(rows: DataFrame, store: Store, name: str, plan: BatchPlan, interval: str | None) -> StreamingQuery:
-    """Commit what ``plan`` makes of each micro-batch. A batch that is replayed after a stop is skipped.
+@dataclass(frozen=True)
+class Sink:
+    """Where and when a stream commits.
 
     With an ``interval`` such as '1 minute' the query keeps running; without, it ends when it has
-    taken everything that has landed. Its checkpoint lies in the store, under ``name``.
+    taken everything that has landed. Each micro-batch is a run at the current time, or at ``as_of``.
     """
 
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if not store.commit_once(f"stream/{name}", lambda scratch: plan(batch, scratch), batch_id):
-            # Stateful operators upstream commit their state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
+    store: Store
+    interval: str | None = None
+    as_of: datetime | None = None
+
+    def start(self, name: str, rows: DataFrame, plan: Callable[[DataFrame, Run], Sequence[Write]]) -> StreamingQuery:
+        """Commit what ``plan`` makes of each micro-batch, but not again if the batch is replayed after a stop."""
+
+        def commit_batch(batch: DataFrame, batch_id: int) -> None:
+            run = Run(self.as_of or datetime.now(UTC), f"{name}-{batch_id}")
+            if not self.store.commit_once(f"stream/{name}", lambda: plan(batch, run), batch_id):
+                # Stateful operators upstream commit their state only if the batch is read to its end.
+                batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")
-    return writer.foreachBatch(commit_batch).trigger(**trigger).start()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.option("checkpointLocation", f"{self.store.root}/_streams/{name}")
+        return writer.foreachBatch(commit_batch).trigger(**trigger).start()

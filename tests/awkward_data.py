@@ -29,7 +29,7 @@ from tests.samples import (
 
 _FIRST_ID = 9_000_000
 _PRODUCT = '{"@type": "Product", "name": "%s", "offers": {"price": 7}}'
-_NOT_JSON = ["", " ", '{"a": 1} x', '{"a": 1}{"b": 2}', "1, 2", '{"a": 1}]', "NaN", "{'a': 1}", '{"a": ', "﻿{}"]
+_NOT_JSON = ["", " ", '{"a": 1} x', '{"a": 1}{"b": 2}', "1, 2", '{"a": 1}]', "NaN", "{'a': 1}", '{"a": ', "\ufeff{}"]
 _END_TIMES = [
     *["2026-06-15", "20260615", "20260615T101500Z", "2026-06-15 10:15", "2026-06-15T10:15:00,5+0530", "2026-06-15T10"],
     *["2026-02-30", "2026-06-15T25:00:00", "2026-6-15", "0000-01-01", " 2026-06-15", "2026-06-15\n", "2026-06-15T"],
@@ -48,15 +48,25 @@ PAGES = [
     page(script='{"@type": "Thing", "@type": "Product", "name": 5, "offers": [{"price": 3}]}'),
     *[page(details=(DETAILS[0], line, DETAILS[2])) for line in _MILEAGE_LINES],
     *[page(details=(line, *DETAILS[1:])) for line in ("chassis:&nbsp;ab1oq", "Chassis: OQ", "No Chassis: AB1", "")],
-    *[page(details=(*DETAILS[:2], line)) for line in ("Column-Shift 3-Speed Automatic", "Gearboxes", "Automated Manual Gearbox")],
+    *[
+        page(details=(*DETAILS[:2], line))
+        for line in ("Column-Shift 3-Speed Automatic", "Gearboxes", "Automated Manual Gearbox")
+    ],
     page(details=()),
     page(details=("Chassis: <a href='/?a=1&b=>'>AB1</a><!-- 5 miles -->2", "a < b<ul><li>Gearbox</ul>")),
     page(groups=group("Make", "") + '<strong class="group-title-label">Make</strong> Loose'),
     page(groups=f'<a class="group-link">Before {group("Make", "Inner")}</a>' + group("Category", "Hot&nbsp; RODS")),
-    page(groups='<a class="x group-link">A <strong class="group-title-label">Make</strong> B</a>' + group("Category", "Open")),
+    page(
+        groups='<a class="x group-link">A <strong class="group-title-label">Make</strong> B</a>' + group(
+            "Category", "Open"
+        )
+    ),
     *[page(country=country) for country in ("", "usa", " USA&nbsp;", "<b>US</b>A")],
     *[page(availability=text) for text in ("WITHDRAWN", "Sold for 1, Bid to 2", "sold for")],
-    *[page(end=f'<span class="date-localize date" data-timestamp="{value}"/>') for value in ("", " -1 ", "1.5", 10**12)],
+    *[
+        page(end=f'<span class="date-localize date" data-timestamp="{value}"/>')
+        for value in ("", " -1 ", "1.5", 10**12)
+    ],
     page(end='<span class="date date-localize" data-timestamp="86400"</span>'),
     page(end="<span class='date date-localize' data-timestamp></span>"),
     page(price=0, extra="<p>Winning Bid outside a row</p>"),
@@ -64,11 +74,17 @@ PAGES = [
     *["", "plain text", "<div><p>"],
 ]
 PAYLOADS = [
-    *[payload(year=year) for year in (1945.9, 1946.5, 1947.5, " 1994 ", "+1994", "19_94", "1994.0", True, None, OMIT, 10**25)],
+    *[
+        payload(year=year)
+        for year in (1945.9, 1946.5, 1947.5, " 1994 ", "+1994", "19_94", "1994.0", True, None, OMIT, 10**25)
+    ],
     *[payload(mileage=mileage) for mileage in (0, -1, 2.5, "12", "1,200", False, [1], 2**31, 2**63, OMIT)],
-    *[payload(mileage=None, mileage_text=text) for text in ("", "1 mile", "~7.5K Miles", "9" * 20 + " miles", 5, OMIT)],
+    *[
+        payload(mileage=None, mileage_text=text)
+        for text in ("", "1 mile", "~7.5K\u00a0Miles", "9" * 20 + " miles", 5, OMIT)
+    ],
     *[payload(transmission=code) for code in (1, 1.0, "1", True, 3, None, OMIT)],
-    *[payload(model=model) for model in (" Golf  CART ", "Custom Cab", 757, 757.0, 10**22, None, ["kart"], OMIT)],
+    *[payload(model=model) for model in (" Golf\u00a0 CART ", "Custom Cab", 757, 757.0, 10**22, None, ["kart"], OMIT)],
     *[payload(make=make) for make in ("OTHER", "", " éclavier", None, 5, {"a": 1}, OMIT)],
     *[payload(is_not_car=flag) for flag in (True, "true", 1)],
     *[payload(status=status) for status in (" Canceled", "canceled", "", 1, None, OMIT)],
@@ -80,9 +96,26 @@ PAYLOADS = [
     *["null", "[]", "7", '"text"', "{}", '{"listing": [], "stats": 3}', '{"listing": {}}'],
 ]
 _LINKS = [
-    *["listing/rel-a", "./listing/rel-b/", "../listing/rel-c", "/x/../listing/rel-d/?q#f", "//SITE1.example/listing/Abc"],
-    *["ftp://site1.example/listing/ftp", "https://site1.example:443/listing/port/", "https://u@site1.example/listing/user/"],
-    *["https://site1xexample/listing/dot/", "/listing/a b%zz/", "/listing//", "/listing/a//", "/Listing/a/", "/listing/.."],
+    *[
+        "listing/rel-a",
+        "./listing/rel-b/",
+        "../listing/rel-c",
+        "/x/../listing/rel-d/?q#f",
+        "//SITE1.example/listing/Abc",
+    ],
+    *[
+        "ftp://site1.example/listing/ftp",
+        "https://site1.example:443/listing/port/",
+        "https://u@site1.example/listing/user/",
+    ],
+    *[
+        "https://site1xexample/listing/dot/",
+        "/listing/a b%zz/",
+        "/listing//",
+        "/listing/a//",
+        "/Listing/a/",
+        "/listing/..",
+    ],
     *[" /listing/padded", "https://site1.example?/listing/query", "mailto:/listing/mail", "", None, 7],
 ]
 _QUERIES = [
@@ -95,18 +128,29 @@ _QUERIES = [
 
 
 def _crawls() -> tuple[list[dict], list[dict]]:
-    site1 = [{"url": link, "title": " t ", "timestamp_end": JUNE_15} for link in _LINKS]
-    site1 += [item(f"end-{n}", end) for n, end in enumerate([None, "", " ", f" {JUNE_15}", JUNE_15 + 0.5, True, 10**12, [1]])]
+    site1 = [{"url": link, "title": " t\u00a0", "timestamp_end": JUNE_15} for link in _LINKS]
+    site1 += [
+        item(f"end-{n}", end) for n, end in enumerate([None, "", " ", f" {JUNE_15}", JUNE_15 + 0.5, True, 10**12, [1]])
+    ]
     site1 += [item("retitled", title=title) for title in ("a", "", " ", 5, "a")] + [None, 3, [], "x"]
-    site2 = [{"id": given, "auction_end": "2026-06-15"} for given in (5, -5, 5.0, 10**22, " Ab ", "ab", " ", True, None)]
+    site2 = [
+        {"id": given, "auction_end": "2026-06-15"} for given in (5, -5, 5.0, 10**22, "\u00a0Ab ", "ab", " ", True, None)
+    ]
     site2 += [{"id": f"end-{n}", "title": "t", "auction_end": end} for n, end in enumerate(_END_TIMES)]
     good, stale = [item("w1"), None, item("w2", None), item("w3")], item("old", 86400)
     runs = [
         ("site1", None, {1: site1}),
         ("site2", None, {1: site2}),
-        *[("site1", limit, {1: [*good, None], 2: [None, item("w4"), stale, item("w5")], 3: good}) for limit in (0, 2, 3, 4, 5, 6)],
+        *[
+            ("site1", limit, {1: [*good, None], 2: [None, item("w4"), stale, item("w5")], 3: good})
+            for limit in (0, 2, 3, 4, 5, 6)
+        ],
         *[("site1", None, pages) for pages in ({0: good, 2: good}, {1: good, 3: good}, {1: [None], 2: [], 3: good})],
-        *[(site, None, {1: body}) for site in ("site1", "site2") for body in ("{}", '{"items": null}', '{"items": ""}', "null")],
+        *[
+            (site, None, {1: body})
+            for site in ("site1", "site2")
+            for body in ("{}", '{"items": null}', '{"items": ""}', "null")
+        ],
         *[("site1", None, {1: body}) for body in ('{"items": [1]} x', '{"items": 1, "items": [{"url": 7}]}')],
     ]
     requests, pages = [], []
@@ -123,14 +167,29 @@ def _listings() -> list[dict]:
     chain = [{"mileage": 4321, "auction_end_date": start + timedelta(days=90 * step)} for step in (3, 0, 6, 1, 5, 2, 4)]
     rows = [
         *chain,
-        *[chain[0] | {"vin": vin} for vin in ("CHAIN0001", " chain0002 ")],
+        *[chain[0] | {"vin": vin} for vin in ("CHAIN0001", " chain0002\u00a0")],
         *[{"vin": vin, "mileage": 777} for vin in ("CHAIN0001", "CHAIN0003", "CHAIN-004X")],
         {"mileage": 4321, "auction_end_date": start - timedelta(days=91)},
-        *[{"vin": "BACK00001", "mileage": miles, "tmu": tmu} for miles, tmu in ((9, False), (99, True), (10, False), (8, False))],
-        *[{"make": " odd  MAKE", "model_raw": model} for model in ("k7_s", "(K7)", "K7i", "1K7", "é K7é", "a\t+b", " ", None)],
-        *[{"make": "Odd Make", "model_raw": "K7", "sale_price": price} for price in (0, 2**31 - 1, 2**31 - 1, 5000, 80000)],
-        *[{"make": "", "listing_details_raw": details} for details in ('["Odd", " odd", 5, ""]', '"Odd"', "null", "{}")],
-        *[{"listing_details_raw": '{"highlighted_points": ["ODD", ["x"]]}', "source_site": site} for site in ("", "a/b=c", " ", "%41")],
+        *[
+            {"vin": "BACK00001", "mileage": miles, "tmu": tmu}
+            for miles, tmu in ((9, False), (99, True), (10, False), (8, False))
+        ],
+        *[
+            {"make": "\u00a0odd  MAKE", "model_raw": model}
+            for model in ("k7_s", "(K7)", "K7i", "1K7", "é K7é", "a\t+b", " ", None)
+        ],
+        *[
+            {"make": "Odd Make", "model_raw": "K7", "sale_price": price}
+            for price in (0, 2**31 - 1, 2**31 - 1, 5000, 80000)
+        ],
+        *[
+            {"make": "", "listing_details_raw": details}
+            for details in ('["Odd", " odd", 5, ""]', '"Odd"', "null", "{}")
+        ],
+        *[
+            {"listing_details_raw": '{"highlighted_points": ["ODD", ["x"]]}', "source_site": site}
+            for site in ("", "a/b=c", " ", "%41")
+        ],
     ]
     return [stored(row_id, "site1", f"odd-{row_id}") | row for row_id, row in enumerate(rows, _FIRST_ID)]
 
@@ -142,7 +201,11 @@ def _changes() -> list[dict]:
         *[{"listing_details_raw": text} for text in (*_NOT_JSON, "null", ' {"a": 1, "a": 2} ')],
         *[{"year": year, "sale_price": year} for year in (1885, 1886, 2100, 2101, 2**40)],
         *[{column: value} for column in ("mileage", "sale_price") for value in (-1, 0, 2**31 - 1, 2**31)],
-        *[{"transmission": "Manual"}, {"listing_id": None, "url": None}, {"source_site": "", "listing_id": "", "make": ""}],
+        *[
+            {"transmission": "Manual"},
+            {"listing_id": None, "url": None},
+            {"source_site": "", "listing_id": "", "make": ""},
+        ],
     ]
     return [change(change_id) | row for change_id, row in enumerate(rows, _FIRST_ID)] * 2
 
@@ -152,7 +215,9 @@ def _additions() -> dict[str, list[dict]]:
     slugs = [f"1994-odd-{n}" for n in range(len(PAGES))] + ["1994", "1945-a", "19945-a", "x-1994", "0001-a", "2101-a"]
     html = dict(zip(slugs, [*PAGES, *[page()] * 6]))
     kept = {f"odd{n}X": text for n, text in enumerate(PAYLOADS)}
-    captured = kept | {f"cut{n}X": text for n, text in enumerate([*_NOT_JSON, '{"listing": 1, "listing": {"year": 2000}}'])}
+    captured = kept | {
+        f"cut{n}X": text for n, text in enumerate([*_NOT_JSON, '{"listing": 1, "listing": {"year": 2000}}'])
+    }
     keys = [("site1", slug) for slug in html] + [("site2", listing_id) for listing_id in captured]
     requests, index_pages = _crawls()
     requests += [
@@ -162,7 +227,7 @@ def _additions() -> dict[str, list[dict]]:
     ]
     retries = [(june(3, 23, 59), 500), (june(4), 429), (june(4), 200), (june(5), 302), (june(6), 404), (june(6), None)]
     decision = {"source_site": "site1", "source_listing_id": "1994", "eligible": False, "decided_at": june(3)}
-    rule = {"make": "Odd make ", "model_normalized": "K7"}
+    rule = {"make": "Odd\u00a0make ", "model_normalized": "K7"}
     return {
         "run_requests": requests,
         "index_pages": index_pages,
@@ -170,14 +235,25 @@ def _additions() -> dict[str, list[dict]]:
         + [fetch(next(ids), "1994-retried", page(), fetched_at=at, status=status) for at, status in retries] * 2,
         "response_log": [response(next(ids), 1, listing_id, body) for listing_id, body in captured.items()]
         + [response(next(ids), 1, None, '{"auctions": [1, null]}', url=f"{API}?{query}") for query in _QUERIES]
-        + [response(next(ids), 1, None, body, url=f"{API}?{_QUERIES[0]}") for body in ("null", '{"auctions": {}}', "[] x")],
-        "eligibility_decisions": [decision | {"decision_id": next(ids), "reason": why} for why in (" why ", " \t", None)],
+        + [
+            response(next(ids), 1, None, body, url=f"{API}?{_QUERIES[0]}")
+            for body in ("null", '{"auctions": {}}', "[] x")
+        ],
+        "eligibility_decisions": [
+            decision | {"decision_id": next(ids), "reason": why} for why in (" why ", "\u00a0\t", None)
+        ],
         "listing_changes": _changes(),
         "discovered_listings": [stored(next(ids), *key, url="") for key in [*keys, ("site1", "1994-retried")]],
-        "raw_listing_html": [stored(next(ids), "site1", slug, raw_html=body, created_at=june(30)) for slug, body in html.items()],
-        "raw_listing_json": [stored(next(ids), "site2", key, raw_json=body, created_at=june(30)) for key, body in kept.items()],
+        "raw_listing_html": [
+            stored(next(ids), "site1", slug, raw_html=body, created_at=june(30)) for slug, body in html.items()
+        ],
+        "raw_listing_json": [
+            stored(next(ids), "site2", key, raw_json=body, created_at=june(30)) for key, body in kept.items()
+        ],
         "listings": _listings(),
-        "model_mappings": [rule | {"rule_id": next(ids), "token": token} for token in ("a\t+", "A +B", "K7", " ", "\\E(")],
+        "model_mappings": [
+            rule | {"rule_id": next(ids), "token": token} for token in ("a\t+", "A +B", "K7", " ", "\\E(")
+        ],
         "exclusion_terms": [{"term_id": next(ids), "applies_to": "model", "term": "golf\tcart"}],
     }
 

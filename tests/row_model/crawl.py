@@ -63,7 +63,12 @@ def index_pages(folder):
         if site == "site1" and isinstance(body, dict) and items is None:
             items = []
         state = first_true(
-            [(not _answered(site, row), "failed"), (not isinstance(items, list), "invalid"), (items, "ok"), (True, "empty")]
+            [
+                (not _answered(site, row), "failed"),
+                (not isinstance(items, list), "invalid"),
+                (items, "ok"),
+                (True, "empty"),
+            ]
         )
         items = items if state == "ok" else []
         refs = [values.label(dig(item, "url" if site == "site1" else "id")) for item in items] or [None]
@@ -116,7 +121,9 @@ def walks(folder):
                 break
             day = item["auction_end_date"]
             stop = "cutoff" if day and day < request["cutoff"] else None
-            outcome = first_true([(not item["valid"], "invalid"), (not day, "undated"), (stop, "stale"), (True, "saved")])
+            outcome = first_true(
+                [(not item["valid"], "invalid"), (not day, "undated"), (stop, "stale"), (True, "saved")]
+            )
             steps.append(item | {"outcome": outcome})
             room -= item["valid"]
         yield request, steps, stop or ("limit" if room <= 0 else page["state"] if page else "missing")
@@ -176,7 +183,9 @@ def attempts(folder):
     found = defaultdict(list)
     for row in distinct(folder, "fetch_log", "fetch_id"):
         if row["source_site"] == "site1":
-            found[key_of(row)].append((row["fetched_at"], row["fetch_id"], row["body"] if _answered("site1", row) else None))
+            found[key_of(row)].append(
+                (row["fetched_at"], row["fetch_id"], row["body"] if _answered("site1", row) else None)
+            )
     for visit in listing_captures(folder):
         found["site2", visit["source_listing_id"]].append((visit["visited_at"], visit["visit_id"], visit["payload"]))
     return {key: sorted(tries) for key, tries in found.items()}

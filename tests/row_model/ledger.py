@@ -107,7 +107,11 @@ class Ledger:
             candidate["ingested_at"] = NOW
             kept = self.raw.setdefault(key, named(key) | {"id": 0, "created_at": NOW})
             kept.update(url=url or URLS[key[0]].format(key[1]), document=document, processed=False)
-        return named(key) | {"outcome": "rejected" if reason else "accepted", "attempt_id": attempt_id, "reason": reason}
+        return named(key) | {
+            "outcome": "rejected" if reason else "accepted",
+            "attempt_id": attempt_id,
+            "reason": reason,
+        }
 
     def ingest_all(self):
         return [self.ingest(key, self.candidates[key]["url"]) for key in self.undecided()]
@@ -134,7 +138,9 @@ class Ledger:
         """What the tables hold for a listing, with nulls where they hold nothing."""
         candidate, raw, listing = (table.get(key, {}) for table in (self.candidates, self.raw, self.listings))
         return {
-            **{name: candidate.get(name) for name in ("discovered_at", "eligible", "eligibility_reason", "ingested_at")},
+            **{
+                name: candidate.get(name) for name in ("discovered_at", "eligible", "eligibility_reason", "ingested_at")
+            },
             **{name: listing.get(name) for name in ("sale_price", "created_at", "updated_at")},
             "raw_url": raw.get("url"),
             "raw_created_at": raw.get("created_at"),

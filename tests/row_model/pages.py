@@ -119,7 +119,12 @@ def product(page):
     found = first(record for record in records if dig(record, "@type") == "Product")
     name = values.string(dig(found, "name")) or None
     title = re.search(r"\d{4}\s+.+", name or page["meta_title"] or "")
-    return {"record": found, "has_product": found is not None, "product_name": name, "title": title and title[0].strip()}
+    return {
+        "record": found,
+        "has_product": found is not None,
+        "product_name": name,
+        "title": title and title[0].strip(),
+    }
 
 
 def _line(page, pattern):
@@ -131,7 +136,12 @@ def mileage(page):
     figure = values.odometer(line or "", "miles")
     tmu = line is None or any(word in line.lower() for word in ("tmu", "unknown", "miles shown"))
     failed = not tmu if figure is None else values.int64(figure) is None
-    return {"line": line, "mileage": values.int64(figure), "tmu": tmu, "error": "Could not parse mileage" if failed else None}
+    return {
+        "line": line,
+        "mileage": values.int64(figure),
+        "tmu": tmu,
+        "error": "Could not parse mileage" if failed else None,
+    }
 
 
 def chassis(page):

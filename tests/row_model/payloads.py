@@ -28,7 +28,9 @@ def vehicle(payload):
         "make": values.label(get("make")),
         "model_raw": values.label(get("model")),
         "year": _whole(get("year")),
-        "mileage": values.int64(values.odometer(get("mileage_text"), "miles?")) if from_text else _whole(get("mileage")),
+        "mileage": values.int64(
+            values.odometer(get("mileage_text"), "miles?")
+        ) if from_text else _whole(get("mileage")),
         "tmu": from_text,
         "vin": values.label(get("vin")),
         "transmission": first_true([(code == 1, "automatic"), (code == 2, "manual")]),
@@ -36,7 +38,9 @@ def vehicle(payload):
 
 
 def sale(payload):
-    amount = first([dig(payload, "stats", "sale_amount"), dig(payload, "stats", "current_bid", "amount", default=ABSENT)])
+    amount = first(
+        [dig(payload, "stats", "sale_amount"), dig(payload, "stats", "current_bid", "amount", default=ABSENT)]
+    )
     status, day = string(dig(payload, "status")), values.iso_date(dig(payload, "stats", "auction_end"))
     error = first_true(
         [

@@ -46,7 +46,9 @@ def payload(*, status: object = "sold", stats: dict | None = None, **listing: ob
     vehicle |= {"transmission_details": "5-Speed", "exterior_color": "Red", "interior_color": None}
     vehicle |= {"highlighted_points": ["Roof Rack"], "sections": {"story": "Text", "flaws": [{"note": None}]}}
     result = {"sale_amount": 21500, "current_bid": {"amount": 21000}, "auction_end": "2026-06-15T23:30:00-07:00"}
-    return json.dumps(_given({"status": status, "listing": _given(vehicle | listing), "stats": _given(result | (stats or {}))}))
+    return json.dumps(
+        _given({"status": status, "listing": _given(vehicle | listing), "stats": _given(result | (stats or {}))})
+    )
 
 
 def _given(entries: dict) -> dict:
@@ -55,7 +57,12 @@ def _given(entries: dict) -> dict:
 
 def stored(row_id: int, site: str, listing_id: str, **columns: object) -> dict:
     """A valid row for any of the four stored tables, each of which takes the columns that it has."""
-    row = {"id": row_id, "source_site": site, "source_listing_id": listing_id, "url": f"https://{site}.example/{listing_id}"}
+    row = {
+        "id": row_id,
+        "source_site": site,
+        "source_listing_id": listing_id,
+        "url": f"https://{site}.example/{listing_id}",
+    }
     row |= dict.fromkeys(["discovered_at", "last_seen_at", "created_at", "updated_at"], june(1))
     row |= {"raw_html": page(), "raw_json": payload(), "processed": False}
     row |= {"make": "Varnholt", "model_raw": "W2", "year": 1994, "tmu": False, "sale_price": 20000, "sold": True}

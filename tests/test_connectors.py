@@ -23,7 +23,9 @@ from tests.samples import stored
 
 def test_exporting_a_month_again_replaces_only_its_folders(spark, tmp_path):
     may = {"auction_end_date": date(2026, 5, 31)}
-    untouched = [stored(n, site, "a", model_raw=' "é" \n', vin="") for n, site in enumerate(["site1", "", "a/b=c %41*"])]
+    untouched = [
+        stored(n, site, "a", model_raw=' "é" \n', vin="") for n, site in enumerate(["site1", "", "a/b=c %41*"])
+    ]
     first = frame(spark, LISTINGS.ddl, [*untouched, stored(7, "site1", "b", **may), stored(8, "site2", "gone", **may)])
     second = frame(spark, LISTINGS.ddl, [*untouched, stored(7, "site1", "b", sale_price=1, **may)])
 
@@ -56,7 +58,8 @@ def database(spark, tmp_path):
     """An embedded database in this process's memory, with one row in each table."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     embedded = Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=2)
-    embedded.create({table: frame(spark, table.ddl, [stored(1, "site2", "known")]) for table in STORED_TABLES})
+    embedded.create(STORED_TABLES)
+    embedded.upsert({table: frame(spark, table.ddl, [stored(1, "site2", "known")]) for table in STORED_TABLES})
     return embedded
 
 

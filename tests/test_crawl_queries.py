@@ -29,14 +29,18 @@ def test_rows_are_read_like_the_model(spark, data_dir, query, model):
     assert_same(query(spark, data_dir), model(data_dir))
 
 
-@pytest.mark.parametrize(("query", "site"), [(discovery.candidates_site1, "site1"), (discovery.candidates_site2, "site2")])
+@pytest.mark.parametrize(
+    ("query", "site"), [(discovery.candidates_site1, "site1"), (discovery.candidates_site2, "site2")]
+)
 def test_candidates(spark, data_dir, query, site):
     pages = [page for page in crawl.index_pages(data_dir) if page["source_site"] == site]
     assert_same(query(spark, data_dir), [item for page in pages for item in page["items"]])
 
 
 def test_walk(spark, data_dir):
-    assert_same(discovery.discovery_walk(spark, data_dir), [step for _, steps, _ in crawl.walks(data_dir) for step in steps])
+    assert_same(
+        discovery.discovery_walk(spark, data_dir), [step for _, steps, _ in crawl.walks(data_dir) for step in steps]
+    )
 
 
 def test_discovery_summary(spark, data_dir):
@@ -61,7 +65,9 @@ def test_latest_documents(spark, data_dir):
     for key, tries in crawl.attempts(data_dir).items():
         at, attempt_id, document = (crawl.successes(tries) or [(None, None, None)])[-1]
         size = None if document is None else len(document.encode())
-        expected.append(named(key) | {"attempts": len(tries), "attempt_id": attempt_id, "attempted_at": at, "document_bytes": size})
+        expected.append(
+            named(key) | {"attempts": len(tries), "attempt_id": attempt_id, "attempted_at": at, "document_bytes": size}
+        )
     assert_same(ingest.latest_documents(spark, data_dir), expected)
 
 
@@ -71,7 +77,9 @@ def test_eligibility(spark, data_dir, query, site):
     for key, tries in crawl.attempts(data_dir).items():
         for _, attempt_id, document in crawl.successes(tries) * (key[0] == site):
             reason = rejection(key, document)
-            expected.append(named(key) | {"fetch_id": attempt_id, "visit_id": attempt_id, "eligible": not reason, "reason": reason})
+            expected.append(
+                named(key) | {"fetch_id": attempt_id, "visit_id": attempt_id, "eligible": not reason, "reason": reason}
+            )
     assert_same(query(spark, data_dir), expected)
 
 
@@ -112,7 +120,9 @@ def test_sightings(spark, data_dir):
 def test_hot_addresses_keep_their_error_bounds(spark, data_dir):
     counts = Counter(re.split("[?#]", row["url"])[0] for row in read_rows(data_dir, "response_log"))
     total, reported = counts.total(), collect(operations.approx_hot_urls(spark, data_dir))
-    assert {row["address"] for row in reported} >= {address for address, count in counts.items() if count >= 0.005 * total}
+    assert {row["address"] for row in reported} >= {
+        address for address, count in counts.items() if count >= 0.005 * total
+    }
     for row in reported:
         assert row["total_responses"] == total
         assert counts[row["address"]] >= 0.0025 * total

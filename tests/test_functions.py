@@ -17,11 +17,19 @@ def _json(function, **options):
 
 
 CASES = {
-    "fold": (text.fold, {" Alta \tVERRANE\n": "alta verrane", "ÉCLAVIER": "éclavier", " ": "", None: None}),
-    "strip": (text.strip, {"  a  b　": "a  b", "車": "車"}),
+    "fold": (text.fold, {" Alta\u00a0\tVERRANE\n": "alta verrane", "ÉCLAVIER": "éclavier", " ": "", None: None}),
+    "strip": (text.strip, {"\u00a0 a  b\u3000": "a  b", "車": "車"}),
     "whole token": (
         lambda column: text.delimit_tokens(column).contains(text.delimit_tokens(F.lit("RX-7"))),
-        {"rx-7": True, "(RX-7)": True, "FD_RX-7/R1": True, "éRX-7é": True, "RX-70": False, "CRX-7": False, "RX 7": False},
+        {
+            "rx-7": True,
+            "(RX-7)": True,
+            "FD_RX-7/R1": True,
+            "éRX-7é": True,
+            "RX-70": False,
+            "CRX-7": False,
+            "RX 7": False,
+        },
     ),
     "written date": (
         dates.written_date,

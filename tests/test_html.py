@@ -13,10 +13,24 @@ from tests.samples import group, page
 
 _PIECES = [
     *["<div class='item'>", "</div>", "<ul>", "</UL>", "<li>", "</li>", "<tr>", "</tr>", "<br>", "<p/>", "</span>"],
-    *["<strong>", "</strong>", "<strong>Listing Details</strong>", "Winning Bid", " text ", "&nbsp;", "a &amp; b", "1 < 2"],
+    *[
+        "<strong>",
+        "</strong>",
+        "<strong>Listing Details</strong>",
+        "Winning Bid",
+        " text ",
+        "&nbsp;",
+        "a &amp; b",
+        "1 < 2",
+    ],
     *['<span class="show-country-name x">', "<B CLASS=listing-available-info>", "</b>", "<a href=/x/>", "</a>"],
     *['<span class="date date-localize" data-timestamp="1"</span>', '<span title="a>b" class="date-localize">'],
-    *["<!-- <li> -->", "<script>'<li>'</script>", '<script type="application/ld+json">{}</script>', "<style>a{}</style>"],
+    *[
+        "<!-- <li> -->",
+        "<script>'<li>'</script>",
+        '<script type="application/ld+json">{}</script>',
+        "<style>a{}</style>",
+    ],
 ]
 
 
@@ -41,7 +55,7 @@ def test_a_page_may_be_cut_anywhere():
 
 
 def test_an_endless_character_number_is_no_error():
-    assert scan_pages([page(country="&#" + "9" * 5000 + ";")])[0]["country"] == "�"
+    assert scan_pages([page(country="&#" + "9" * 5000 + ";")])[0]["country"] == "\ufffd"
 
 
 def test_facts_at_the_end_of_a_long_deep_page_are_found():
@@ -49,7 +63,13 @@ def test_facts_at_the_end_of_a_long_deep_page_are_found():
 
 
 def test_extra_attributes(spark):
-    stated = ("40-Liter Fuel Tank", "327ci V8", "Refinished in Harbor Red", "Plum Leather Upholstery", "Clean Ohio Title")
+    stated = (
+        "40-Liter Fuel Tank",
+        "327ci V8",
+        "Refinished in Harbor Red",
+        "Plum Leather Upholstery",
+        "Clean Ohio Title",
+    )
     seller = '<div class="item"><strong>Private Party or Dealer</strong>: Dealer</div>'
     documents = {
         "stated": page(details=(*stated, "All-Wheel Drive"), groups=group("Category", "Convertibles"), extra=seller),

@@ -44,7 +44,9 @@ def test_discover(spark, data_dir, model, query, site):
 )
 def test_ingest(spark, data_dir, model, query, site):
     outcomes = [row | dict.fromkeys(["fetch_id", "visit_id"], row["attempt_id"]) for row in model.ingest_all()]
-    assert_same(query(spark, data_dir), [row | model.state(key_of(row)) for row in outcomes if row["source_site"] == site])
+    assert_same(
+        query(spark, data_dir), [row | model.state(key_of(row)) for row in outcomes if row["source_site"] == site]
+    )
 
 
 @pytest.mark.parametrize(
@@ -89,8 +91,12 @@ def test_run_requested(spark, data_dir, model):
 def test_catch_up(spark, data_dir, model):
     expected = []
     for key in model.undecided():
-        row = named(key) | dict.fromkeys(["decided_on", "attempt_id", "eligible", "eligibility_reason"]) | {"failed_days": 0}
-        for day, ((_, attempt_id, document), *_) in crawl.grouped(model.attempts.get(key, []), lambda one: one[0].date()).items():
+        row = named(key) | dict.fromkeys(
+            ["decided_on", "attempt_id", "eligible", "eligibility_reason"]
+        ) | {"failed_days": 0}
+        for day, ((_, attempt_id, document), *_) in crawl.grouped(
+            model.attempts.get(key, []), lambda one: one[0].date()
+        ).items():
             if document is not None:
                 reason = ledger.rejection(key, document)
                 row.update(decided_on=day, attempt_id=attempt_id, eligible=not reason, eligibility_reason=reason)
@@ -128,7 +134,12 @@ def expected_rejects(model):
         if row["outcome"] == "rejected":
             rejects.append(row | {"stage": "eligibility"})
         elif row["outcome"] == "scrape_failed":
-            rejects.append(row | {"stage": "scrape", "reason": "fetch failed" if key_of(row) in model.attempts else "never fetched"})
+            rejects.append(
+                row | {
+                    "stage": "scrape",
+                    "reason": "fetch failed" if key_of(row) in model.attempts else "never fetched",
+                }
+            )
     return rejects
 
 
@@ -186,7 +197,12 @@ def test_price_corrections(spark, data_dir, model):
     expected = []
     for key, versions in ledger.valid_versions(data_dir).items():
         for old, new in pairwise([model.listings[key], *versions] if key in model.listings else versions):
-            sides = {"old_price": old["sale_price"], "new_price": new["sale_price"], "old_sold": old["sold"], "new_sold": new["sold"]}
+            sides = {
+                "old_price": old["sale_price"],
+                "new_price": new["sale_price"],
+                "old_sold": old["sold"],
+                "new_sold": new["sold"],
+            }
             if (old["sale_price"], old["sold"]) != (new["sale_price"], new["sold"]):
                 expected.append(new | named(key) | sides)
     assert_same(operations.price_corrections(spark, data_dir), expected)

@@ -42,9 +42,16 @@ def landing(spark, tmp_path):
     folder = tmp_path / "landing"
     items = [item("1994-good"), None, item("1994-abroad"), item("1994-unreadable"), item("1994-down", JUNE_15 - 86400)]
     auctions = [{"id": "Ab", "auction_end": "2026-06-15"}]
-    bodies = {"1994-good": page(), "1994-abroad": page(country="CAN"), "1994-unreadable": page(details=()), "1994-down": None}
+    bodies = {
+        "1994-good": page(),
+        "1994-abroad": page(country="CAN"),
+        "1994-unreadable": page(details=()),
+        "1994-down": None,
+    }
     write_table(folder, RUN_REQUESTS, [request(1, "site1", "discover"), request(2, "site2", "discover")])
-    write_table(folder, INDEX_PAGES, [index_page(1, 1, items), index_page(1, 2, "{"), index_page(2, 1, auctions, "site2")])
+    write_table(
+        folder, INDEX_PAGES, [index_page(1, 1, items), index_page(1, 2, "{"), index_page(2, 1, auctions, "site2")]
+    )
     write_table(folder, FETCH_LOG, [fetch(number, *entry) for number, entry in enumerate(bodies.items())])
     write_table(folder, RESPONSE_LOG, [response(1, 1, "Ab", payload(make="porsche", model="991 911 Carrera"))])
     return TableFolder(spark, folder)
@@ -134,7 +141,9 @@ def test_every_command_from_the_command_line(spark, store, landing, capsys):
         "selected=1 transformed_and_loaded=1 transform_failed=0 load_failed=0"
     ]
     assert lines("site2 ingest --listing-id ab") == ["listing_id=ab accepted=false raw_stored=false"]
-    assert lines("site2 run --listing-id Ab") == ["listing_id=Ab accepted=true raw_stored=true transformed=true loaded=true"]
+    assert lines("site2 run --listing-id Ab") == [
+        "listing_id=Ab accepted=true raw_stored=true transformed=true loaded=true"
+    ]
     assert lines("site2 transform --listing-id Ab --listing-id ab") == [
         "listing_id=Ab transformed=true loaded=true",
         "listing_id=ab transformed=false loaded=false",
@@ -181,8 +190,16 @@ def test_a_rejection_without_a_reason_is_quarantined(spark, store):
 
 
 def test_the_model_backfill_writes_nulls_too(spark, store):
-    models = [("BMW", "E46 m3", "M3"), ("BMW", "M340i", None), ("Mercedes-Benz ", "W124 E-Class", "E-Class"), ("Audi", "911", None)]
-    rows = [stored(n, "site1", str(n), make=make, model_raw=raw, model_normalized="old") for n, (make, raw, _) in enumerate(models)]
+    models = [
+        ("BMW", "E46 m3", "M3"),
+        ("BMW", "M340i", None),
+        ("Mercedes-Benz ", "W124 E-Class", "E-Class"),
+        ("Audi", "911", None),
+    ]
+    rows = [
+        stored(n, "site1", str(n), make=make, model_raw=raw, model_normalized="old")
+        for n, (make, raw, _) in enumerate(models)
+    ]
     put(store, LISTINGS, *rows)
     backfill.normalize_models(store, built_in_rules(spark))
     assert set(tuples(store.read(LISTINGS), "make", "model_raw", "model_normalized")) == set(models)

@@ -20,7 +20,9 @@ pytestmark = pytest.mark.usefixtures("tiny_blocks")
 def _skewed_rows(count):
     chance = random.Random(7)
     keys = ["hot"] * 10 + list("abcdefghij")
-    return [(chance.choice(keys), at, chance.choice([None, -3, 0, 5, 8])) for at in chance.sample(range(-200, 200), count)]
+    return [
+        (chance.choice(keys), at, chance.choice([None, -3, 0, 5, 8])) for at in chance.sample(range(-200, 200), count)
+    ]
 
 
 @pytest.mark.parametrize("order_type", ["int", "bigint"])
@@ -75,7 +77,9 @@ def test_components_follow_a_long_shuffled_chain(spark):
 
 def test_keyed_changes(spark):
     stored = frame(spark, "key string, at int, value string, born int", [("a", 5, "old", 1), ("b", 5, "old", 1)])
-    log = frame(spark, "key string, at int, value string", [("a", 6, "x"), ("a", 7, None), ("b", 4, "x"), ("c", 1, "x")])
+    log = frame(
+        spark, "key string, at int, value string", [("a", 6, "x"), ("a", 7, None), ("b", 4, "x"), ("c", 1, "x")]
+    )
     changes, columns = latest(log, ["key"], ["at"]), ("key", "value", "born")
     upserted = upserted_rows(stored, changes, ["key"], on_insert={"born": F.lit(9)})
     assert tuples(upserted, *columns) == [("a", None, 1), ("b", "x", 1), ("c", "x", 9)]
