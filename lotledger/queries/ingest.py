@@ -86,11 +86,16 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each undecided candidate after catching up on missed daily runs."""
+    """For each undecided candidate, the try that decides it when missed daily runs are caught up on."""
     data = Workspace(spark, data_dir)
-    tries = ingest.catch_up(data.store, data, data.run).select(*LISTING_KEY, "failed_days", "decided_on", "attempt_id")
-    verdicts = data.store.read(DISCOVERED_LISTINGS).select(*LISTING_KEY, "eligible", "eligibility_reason")
-    return tries.join(verdicts, LISTING_KEY)
+    return ingest.catch_up(data.store, data, data.run).selectExpr(
+        *LISTING_KEY,
+        "failed_days",
+        "decided_on",
+        "attempt_id",
+        "nullif(outcome, 'scrape_failed') = 'accepted' AS eligible",
+        "IF(outcome = 'rejected', reason, NULL) AS eligibility_reason",
+    )
 
 
 def apply_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -243,7 +243,10 @@ def _additions() -> dict[str, list[dict]]:
             decision | {"decision_id": next(ids), "reason": why} for why in (" why ", "\u00a0\t", None)
         ],
         "listing_changes": _changes(),
-        "discovered_listings": [stored(next(ids), *key, url="") for key in [*keys, ("site1", "1994-retried")]],
+        "discovered_listings": [
+            stored(next(ids), *key, url="", eligibility_reason="left over")
+            for key in [*keys, ("site1", "1994-retried")]
+        ],
         "raw_listing_html": [
             stored(next(ids), "site1", slug, raw_html=body, created_at=june(30)) for slug, body in html.items()
         ],

@@ -67,3 +67,24 @@ def tiny_blocks(monkeypatch):
     monkeypatch.setattr(ordered, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(ordered, "BLOCK_ROWS", 2)
     monkeypatch.setattr(ordered, "TOP_K_ROWS", 0)
+
+
+@pytest.fixture
+def set_conf(spark):
+    """A function that changes SQL settings until the end of the test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def interpreted(set_conf):
+    """For tests of many small commits, in which compiling a plan takes longer than running it."""
+    set_conf({"spark.sql.codegen.wholeStage": False, "spark.sql.codegen.factoryMode": "NO_CODEGEN"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from decimal import Decimal
+from functools import cache
 from html.parser import HTMLParser
 
 from tests.row_model import values
@@ -75,6 +76,7 @@ class _TreeBuilder(HTMLParser):
             self.open_text.data += data
 
 
+@cache
 def fragments(html):
     builder = _TreeBuilder()
     builder.feed(html)

@@ -83,14 +83,14 @@ def slug_year(listing_id):
 
 
 def matching_rules(rules, make, model):
-    model = fold(model) or ""
+    make, model = fold(make), fold(model) or ""
 
     def stands_alone(token):
         starts = [at for at in range(len(model)) if model.startswith(token, at)]
         neighbours = [model[:at][-1:] + model[at + len(token) :][:1] for at in starts]
         return any(not re.search("[a-z0-9]", both) for both in neighbours)
 
-    matches = [rule for rule in rules if fold(rule["make"]) == fold(make) and stands_alone(rule["token"].lower())]
+    matches = [rule for rule in rules if fold(rule["make"]) == make and stands_alone(rule["token"].lower())]
     return sorted(matches, key=lambda rule: rule["rule_id"])
 
 

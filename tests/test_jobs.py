@@ -12,6 +12,7 @@ from lotledger.jobs.daily import run_daily
 from lotledger.jobs.discover import discover
 from lotledger.jobs.dispatch import RefusedRequest, run_job
 from lotledger.jobs.drain import drain_transform_queue
+from lotledger.jobs.ingest import catch_up
 from lotledger.jobs.run import Run
 from lotledger.plans.models import built_in_rules
 from lotledger.schemas import (
@@ -36,6 +37,8 @@ from lotledger.sources.store import Store, Write
 from tests.helpers import Stopped, collect, frame, june, stop_before_publishing, tuples, write_table
 from tests.samples import JUNE_15, change, fetch, index_page, item, page, payload, request, response, stored
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 @pytest.fixture
 def landing(spark, tmp_path):
@@ -92,6 +95,18 @@ def test_a_stopped_daily_run_is_finished_once_and_the_next_changes_no_listing(sp
     assert set(tuples(store.read(DISCOVERED_LISTINGS), "discovered_at", "last_seen_at")) == {(june(21), june(22))}
 
 
+def test_catching_up_stores_verdicts_and_documents(store, landing):
+    put(
+        store,
+        DISCOVERED_LISTINGS,
+        *[stored(n, "site1", f"1994-{name}") for n, name in enumerate(["abroad", "down", "good"])],
+    )
+    catch_up(store, landing, Run(june(9)), [SITE1])
+    verdicts = tuples(store.read(DISCOVERED_LISTINGS), "id", "eligible", "eligibility_reason", "ingested_at")
+    assert verdicts == [(0, False, "listing outside US", None), (1, None, None, None), (2, True, None, june(9))]
+    assert tuples(store.read(RAW_LISTING_HTML), "raw_html", "processed") == [(page(), False)]
+
+
 def test_discover_options_override_the_requests(store, landing):
     def stop(**options):
         summaries = discover(store, landing, Run(), [SITE1], dry_run=True, **options)

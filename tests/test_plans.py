@@ -31,20 +31,6 @@ def explain(capsys):
     return physical_plan
 
 
-@pytest.fixture
-def set_conf(spark):
-    changed = []
-
-    def set_for_this_test(**settings):
-        for name, value in settings.items():
-            changed.append(f"spark.sql.{name.replace('_', '.')}")
-            spark.conf.set(changed[-1], value)
-
-    yield set_for_this_test
-    for name in changed:
-        spark.conf.unset(name)
-
-
 def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -89,10 +75,12 @@ def test_looking_up_a_small_batch_does_not_shuffle_the_table(spark, folder, expl
 
 def test_a_hot_key_is_split_where_group_values_are_too_many_to_broadcast(spark, explain, set_conf):
     set_conf(
-        autoBroadcastJoinThreshold=-1,
-        shuffle_partitions=32,
-        adaptive_advisoryPartitionSizeInBytes="16k",
-        adaptive_skewJoin_skewedPartitionThresholdInBytes="16k",
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
     )
     rows = spark.range(0, 60_000, 1, 4).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     joined = join_group_values(rows, aggregate(rows, ["key"], "count(*) AS size"), ["key"])
