@@ -59,5 +59,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         summaries = run_daily(Store(spark, store_path), TableFolder(spark, landing_path), run)
     else:
         summaries = run_job(spark, target, store_path=store_path, landing_path=landing_path, run=run, **options)
-    for summary in summaries.select("source_site", "summary_line").toLocalIterator():
-        print(f"{summary.source_site}: {summary.summary_line}")
+    for site, line, reason in summaries.select("source_site", "summary_line", "reason").toLocalIterator():
+        print(f"{site}: {line} ({reason})" if reason else f"{site}: {line}")

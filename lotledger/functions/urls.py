@@ -24,8 +24,7 @@ def path_on_host(link: Column | str, host: str) -> Column:
     absolute = rf"(?:{_SCHEME})?//{re.escape(host)}/"
     relative = rf"(?:https:)?+(?!//|{_SCHEME})/?"
     path = F.regexp_extract(cleaned, rf"(?i)^(?:{absolute}|{relative})([^?#]*)", 1)
-    resolved = F.substr(F.aggregate(F.split(path, "/"), F.lit(""), _follow_segment), F.lit(2))
-    return F.when(path.contains("."), resolved).otherwise(path)
+    return F.substr(F.aggregate(F.split(path, "/"), F.lit(""), _follow_segment), F.lit(2))
 
 
 def _follow_segment(path: Column, segment: Column) -> Column:

@@ -95,12 +95,18 @@ def as_whole(value: Column | str, *, truncate: bool = False) -> Column:
     """
     text = as_text(value)
     number = parse_decimal(text) if truncate else F.bround(parse_decimal(text))
-    return F.when(is_number(value), number.try_cast("bigint")).otherwise(parse_integer(text))
+    return (
+        F.when(F.schema_of_variant(value) == "BIGINT", get(value, shape="bigint"))
+        .when(is_number(value), number.try_cast("bigint"))
+        .otherwise(parse_integer(text))
+    )
 
 
 def type_name(value: Column | str) -> Column:
     """The type of a value that is present: 'object', 'array', 'string', 'number', 'boolean' or 'null'."""
-    by_initial = F.expr(
-        """map('{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
+    by_initial = F.expr("""map('[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')""")
+    return F.coalesce(
+        F.when(get(value, shape="struct<>").isNotNull(), "object"),
+        F.try_element_at(by_initial, F.substring(F.to_json(value), 1, 1)),
+        F.lit("number"),
     )
-    return F.coalesce(F.try_element_at(by_initial, F.substring(F.to_json(value), 1, 1)), F.lit("number"))

@@ -50,10 +50,17 @@ def record_verdicts(store: Store, verdicts: DataFrame, run: Run) -> Write:
     return Write(DISCOVERED_LISTINGS, rows.withColumn("ingested_at", ingested_at))
 
 
-def keep_documents(store: Store, site: Site, documents: DataFrame, run: Run) -> Write:
-    """Store each ``document`` under its key and url, replacing an earlier one and waiting for transform."""
+def keep_documents(store: Store, site: Site, documents: DataFrame, run: Run, loaded: DataFrame | None = None) -> Write:
+    """Store each ``document`` under its key and url, replacing an earlier one.
+
+    It waits for transform, unless its key is among those already ``loaded`` from it.
+    """
     documents = site.own(documents)
-    headers = _upserted(store, site.raw_table, documents.selectExpr(*LISTING_KEY, "url", "false AS processed"), run)
+    changes = documents.selectExpr(*LISTING_KEY, "url", "false AS processed")
+    if loaded is not None:
+        marks = loaded.selectExpr(*LISTING_KEY, "true AS processed")
+        changes = changes.drop("processed").join(marks, LISTING_KEY, "left").fillna(False, ["processed"])
+    headers = _upserted(store, site.raw_table, changes, run)
     bodies = documents.selectExpr(*LISTING_KEY, f"document AS {site.raw_column}")
     # Ids are found without the documents, and the outer join keeps these from being broadcast.
     return Write(site.raw_table, bodies.join(headers.drop(site.raw_column), LISTING_KEY, "left"))

@@ -19,11 +19,8 @@ _OUTCOME = """
 
 
 def history(logs: Mapping[Site, DataFrame]) -> DataFrame:
-    """Each distinct attempt in the sites' logs, with ``document_bytes``, null for a failure, for its document."""
-    attempts = union_all(site.attempts(log) for site, log in logs.items())
-    return attempts.selectExpr(
-        *LISTING_KEY, "attempt_id", "attempted_at", "bigint(octet_length(document)) AS document_bytes"
-    ).distinct()
+    """Each distinct attempt in the sites' logs, without its document; document_bytes is null for a failure."""
+    return union_all(site.attempts(log) for site, log in logs.items()).drop("document").distinct()
 
 
 def latest_successes(attempts: DataFrame) -> DataFrame:

@@ -33,9 +33,7 @@ def pending_candidates(spark: SparkSession, data_dir: str, batch_size: int | Non
 def listing_capture_site2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing payload of each browser visit to a site2 listing, or why there is none."""
     visits = captures.listing_visits(Workspace(spark, data_dir).read(RESPONSE_LOG), SITE2.api_url)
-    return captures.with_capture_state(visits).select(
-        *captures.VISIT_KEY, "visited_at", "response.seq", "response.status", "state", "payload"
-    )
+    return visits.select(*captures.VISIT_KEY, "visited_at", "seq", "status", "state", "payload")
 
 
 def latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,9 @@ class Site(ABC):
 
     @abstractmethod
     def attempts(self, log: DataFrame) -> DataFrame:
-        """Each try to fetch a listing: the listing key, attempt_id, attempted_at and document.
+        """Each try to fetch a listing: the listing key, attempt_id, attempted_at, document and document_bytes.
 
-        The document is null if the try failed. A try that was logged twice may come twice.
+        The last two are null if the try failed. A try that was logged twice may come twice.
         """
 
     @abstractmethod

@@ -1,10 +1,14 @@
 """Finding the one response that matters among everything a browser saw during a visit.
 
-Only the first response with the wanted address counts, even if a later one is better.
+Only the first response with the wanted address counts, even if a later one is better. Responses are
+examined where they are read, so that only what is asked for afterwards is shuffled, and never the
+bodies of photos and scripts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,70 +19,62 @@ from lotledger.operators.keyed import aggregate
 from lotledger.operators.layout import evaluate_once
 
 VISIT_KEY = ["visit_id", "source_listing_id"]
-_FIRST_RESPONSE = "min_by(response, response.seq) AS response"
 
 
-def _keep_wanted(log: DataFrame, wanted: Column) -> DataFrame:
-    """Each response as a visit of its own. Bodies of photos and scripts go no further than this."""
-    response = F.when(wanted, F.struct("seq", "status", "body")).alias("response")
-    return evaluate_once(log.select(*VISIT_KEY, F.expr("captured_at AS visited_at"), response), "response")
+def listing_visits(log: DataFrame, api_url: str) -> DataFrame:
+    """Per visit to a listing: visited_at, and seq, status and state of its first response at the listing's address.
+
+    Where the state is 'ok' there are also payload and payload_bytes.
+    """
+    wanted = F.startswith("url", F.concat(F.lit(f"{api_url}/"), "source_listing_id"))
+    responses = log.where("source_listing_id IS NOT NULL").withColumn("state", F.when(wanted, _state()))
+    parts = _with_findings(responses, payload="body", payload_bytes="bigint(octet_length(body))")
+    return merge_visits(parts.withColumnRenamed("captured_at", "visited_at"))
 
 
 def merge_visits(parts: DataFrame) -> DataFrame:
-    """Combine parts of visits, given as VISIT_KEY, visited_at and response, in any order or repeated."""
-    return aggregate(parts, VISIT_KEY, "min(visited_at) AS visited_at", _FIRST_RESPONSE)
+    """Combine :func:`listing_visits` of parts of a log, which may overlap, into those of the whole."""
+    first_response = _of_first_response(["status", "payload", "payload_bytes"])
+    return aggregate(parts, VISIT_KEY, "min(visited_at) AS visited_at", *first_response)
+
+
+def index_captures(log: DataFrame, api_url: str) -> DataFrame:
+    """Per visit to the index, the completed-auctions response and the signature needed to page on from it."""
+    parameters = F.when(F.col("url").startswith(api_url), query_parameters("url"))
+    wanted = parameter_values("parameters", "status") == F.array(F.lit("closed"))
+    auctions = variant.parse_json("body", "struct<auctions: array<struct<>>>")["auctions"]
+    findings = {
+        "request_timestamp": F.get(parameter_values("parameters", "timestamp"), 0),
+        "signature": F.get(parameter_values("parameters", "signature"), 0),
+        "auction_count": F.when(wanted, F.array_size(auctions)),
+    }
+    state = _state(("request_timestamp IS NULL OR signature IS NULL", "unsigned"), ("auction_count IS NULL", "no list"))
+    responses = (
+        log.where("source_listing_id IS NULL")
+        .withColumn("parameters", parameters)
+        .withColumns(findings)
+        .withColumn("state", F.when(wanted, state))
+    )
+    parts = _with_findings(responses, **{name: name for name in findings})
+    return aggregate(parts, ["visit_id"], *_of_first_response(findings))
 
 
 def _state(*further_rules: Rule) -> Column:
     return first_failing(
-        ("response IS NULL", "not found"),
-        ("coalesce(response.status, 0) NOT BETWEEN 200 AND 299", "failed"),
-        (~variant.is_json("response.body"), "invalid json"),
+        ("coalesce(status, 0) NOT BETWEEN 200 AND 299", "failed"),
+        (~variant.is_json("body"), "invalid json"),
         *further_rules,
         F.lit("ok"),
     )
 
 
-def listing_visits(log: DataFrame, api_url: str) -> DataFrame:
-    """One row per visit to a listing: when it began, and its first response under the listing's address."""
-    wanted = F.startswith("url", F.concat(F.lit(f"{api_url}/"), "source_listing_id"))
-    return merge_visits(_keep_wanted(log.where("source_listing_id IS NOT NULL"), wanted))
-
+def _with_findings(responses: DataFrame, **findings: str) -> DataFrame:
+    """Keep ``seq`` only for wanted responses, which have a state, and add the SQL ``findings`` for good ones."""
+    columns = {name: F.expr(f"IF(state = 'ok', {value}, NULL)") for name, value in findings.items()}
+    columns["seq"] = F.expr("IF(state IS NULL, NULL, seq)")
+    return evaluate_once(responses.withColumns(columns), *columns)
 
-def with_capture_state(visits: DataFrame) -> DataFrame:
-    """Add ``state``, and ``payload`` where it is 'ok'."""
-    checked = evaluate_once(visits.withColumn("state", _state()), "state")
-    return checked.withColumn("payload", F.expr("IF(state = 'ok', response.body, NULL)"))
 
-
-def index_captures(log: DataFrame, api_url: str) -> DataFrame:
-    """Per visit to the index, the completed-auctions response and the signature needed to page on from it."""
-    parameters = F.when(F.col("url").startswith(api_url), query_parameters("url"))
-    responses = log.where("source_listing_id IS NULL").withColumn("parameters", parameters)
-    response = F.struct(
-        "seq",
-        "status",
-        "body",
-        F.get(parameter_values("parameters", "timestamp"), 0).alias("timestamp"),
-        F.get(parameter_values("parameters", "signature"), 0).alias("signature"),
-    )
-    wanted = parameter_values("parameters", "status") == F.array(F.lit("closed"))
-    candidates = evaluate_once(responses.select("visit_id", F.when(wanted, response).alias("response")), "response")
-    auctions = variant.parse_json("response.body", "struct<auctions: array<struct<>>>")["auctions"]
-    state = _state(
-        ("response.timestamp IS NULL OR response.signature IS NULL", "unsigned"),
-        ("auction_count IS NULL", "no list"),
-    )
-    return (
-        aggregate(candidates, ["visit_id"], _FIRST_RESPONSE)
-        .withColumn("auction_count", F.array_size(auctions))
-        .withColumn("state", state)
-        .selectExpr(
-            "visit_id",
-            "response.seq",
-            "state",
-            "IF(state = 'ok', response.timestamp, NULL) AS request_timestamp",
-            "IF(state = 'ok', response.signature, NULL) AS signature",
-            "IF(state = 'ok', auction_count, NULL) AS auction_count",
-        )
-    )
+def _of_first_response(columns: Iterable[str]) -> list[str]:
+    picked = [f"min_by({column}, seq) AS {column}" for column in columns]
+    return ["min(seq) AS seq", "coalesce(min_by(state, seq), 'not found') AS state", *picked]

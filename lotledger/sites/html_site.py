@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +59,10 @@ class HtmlSite(Site):
         return F.concat(F.lit(f"https://{self.host}/listing/"), listing_id, F.lit("/"))
 
     def index_listing_id(self, ref: Column | str) -> Column:
-        return first_match(path_on_host(variant.as_string(ref), self.host), r"^listing/([^/]+)/?\z")
+        link = variant.as_string(ref)
+        # Nearly all links are canonical, and are spared being resolved.
+        canonical = first_match(link, rf"^https://{re.escape(self.host)}/listing/([\w-]+)/\z")
+        return F.coalesce(canonical, first_match(path_on_host(link, self.host), r"^listing/([^/]+)/?\z"))
 
     def index_end_date(self, end: Column | str) -> Column:
         return epoch_date(variant.as_whole(end, truncate=True))
@@ -69,6 +73,7 @@ class HtmlSite(Site):
             "fetch_id AS attempt_id",
             "fetched_at AS attempted_at",
             f"IF({self.answered}, body, NULL) AS document",
+            f"IF({self.answered}, bigint(octet_length(body)), NULL) AS document_bytes",
         )
 
     def judge(self, documents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lotledger.functions.dates import written_date
 from lotledger.functions.numbers import integer_text
 from lotledger.functions.rules import first_failing, naming
 from lotledger.functions.text import fold, non_empty, strip
-from lotledger.schemas import RAW_LISTING_JSON, RESPONSE_LOG
+from lotledger.schemas import LISTING_KEY, RAW_LISTING_JSON, RESPONSE_LOG
 from lotledger.sites import captures, json_fields
 from lotledger.sites.base import IndexFormat, Site
 
@@ -52,12 +52,12 @@ class JsonSite(Site):
 
     def attempts_of_visits(self, visits: DataFrame) -> DataFrame:
         """Like :meth:`attempts`, for visits that are already assembled."""
-        return captures.with_capture_state(visits).select(
-            F.lit(self.name).alias("source_site"),
-            "source_listing_id",
-            F.expr("visit_id AS attempt_id"),
-            F.expr("visited_at AS attempted_at"),
-            F.expr("payload AS document"),
+        return visits.withColumn("source_site", F.lit(self.name)).selectExpr(
+            *LISTING_KEY,
+            "visit_id AS attempt_id",
+            "visited_at AS attempted_at",
+            "payload AS document",
+            "payload_bytes AS document_bytes",
         )
 
     def judge(self, documents: DataFrame) -> DataFrame:

@@ -149,9 +149,12 @@ class Store:
         schema = StructType(list(table.schema)).add("_version", "long").add("_deleted", "boolean")
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
-        # Attached folders are listed by their URI, the store's own relative to it, so that it can be moved.
-        paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        # The store's own folders are listed relative to it. An attached one is a URI and comes first;
+        # it gets a scan of its own because it may be partitioned.
+        if ":" not in folders[0]:
+            return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
+        attached = self.spark.read.schema(schema).parquet(folders[0])
+        return attached.unionByName(self._scan(table, folders[1:])) if folders[1:] else attached
 
     def _newest(self, table: Table, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
         """The last version of each key in these folders, deletion marks included."""

@@ -41,7 +41,7 @@ LISTING_VERDICTS = Table(
 BROWSER_VISITS = Table(
     "browser_visits",
     """source_site string, visit_id bigint, source_listing_id string, visited_at timestamp,
-       response struct<seq: bigint, status: int, body: string>""",
+       seq bigint, status int, state string, payload string, payload_bytes bigint""",
     key=["source_site", *captures.VISIT_KEY],
 )
 
@@ -79,7 +79,7 @@ def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -
         wanted = _to_keep(verdicts, "visit_id")
         fallbacks = store.read(BROWSER_VISITS, matching=wanted.join(visits, captures.VISIT_KEY, "left_anti"))
         kept = union_all([visits.join(wanted, captures.VISIT_KEY, "left_semi"), fallbacks])
-        kept = stage(kept.selectExpr(*LISTING_KEY, "response.body AS document"))
+        kept = stage(kept.selectExpr(*LISTING_KEY, "payload AS document"))
         return [Write(BROWSER_VISITS, visits), *_ingest_writes(store, site, attempts, verdicts, kept, run)]
 
     return sink.start(f"ingest-{site.name}", response_log, plan)

@@ -38,10 +38,10 @@ def stream_documents(sink: Sink, raw: Mapping[Site, DataFrame], rules: DataFrame
     def plan(batch: DataFrame, run: Run) -> list[Write]:
         arrived = stage(latest(batch, LISTING_KEY, ["created_at", "id"]))
         conformed = stage(conform.conform({site: site.own(arrived) for site in raw}, rules))
-        marked = arrived.join(conformed.selectExpr(*LISTING_KEY, "stage IS NULL AS processed"), LISTING_KEY)
+        loaded = conformed.where("stage IS NULL")
         return [
-            writes.load_listings(store, conformed.where("stage IS NULL"), run),
-            *[Write(site.raw_table, site.own(marked).withColumnRenamed("document", site.raw_column)) for site in raw],
+            writes.load_listings(store, loaded, run),
+            *[writes.keep_documents(store, site, arrived, run, loaded) for site in raw],
             transform.failures(conformed, run, "stream-transform"),
         ]
 

@@ -88,3 +88,10 @@ def set_conf(spark):
 def interpreted(set_conf):
     """For tests of many small commits, in which compiling a plan takes longer than running it."""
     set_conf({"spark.sql.codegen.wholeStage": False, "spark.sql.codegen.factoryMode": "NO_CODEGEN"})
+
+
+@pytest.fixture(params=["one window", "many blocks"])
+def either_size(request):
+    """Run a test on the path of small inputs and on that of large ones."""
+    if request.param == "many blocks":
+        request.getfixturevalue("tiny_blocks")

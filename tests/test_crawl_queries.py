@@ -37,6 +37,7 @@ def test_candidates(spark, data_dir, query, site):
     assert_same(query(spark, data_dir), [item for page in pages for item in page["items"]])
 
 
+@pytest.mark.usefixtures("either_size")
 def test_walk(spark, data_dir):
     assert_same(
         discovery.discovery_walk(spark, data_dir), [step for _, steps, _ in crawl.walks(data_dir) for step in steps]
@@ -83,6 +84,7 @@ def test_eligibility(spark, data_dir, query, site):
     assert_same(query(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_retry_report(spark, data_dir):
     expected = []
     for key, tries in crawl.attempts(data_dir).items():
@@ -99,6 +101,7 @@ def test_retry_report(spark, data_dir):
     assert_same(operations.fetch_retry_report(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_sightings(spark, data_dir):
     items = [item for page in crawl.index_pages(data_dir) for item in page["items"] if item["valid"]]
     expected = [

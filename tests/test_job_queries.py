@@ -32,6 +32,7 @@ def assert_table(actual, expected, site=None):
 
 
 @pytest.mark.parametrize(("query", "site"), [(discovery.discover_site1, "site1"), (discovery.discover_site2, "site2")])
+@pytest.mark.usefixtures("tiny_blocks")
 def test_discover(spark, data_dir, model, query, site):
     model.discover()
     ids = assert_table(query(spark, data_dir), model.candidates, site)
@@ -193,6 +194,7 @@ def test_load(spark, data_dir, model):
     assert_table(loading.load_listings(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_price_corrections(spark, data_dir, model):
     expected = []
     for key, versions in ledger.valid_versions(data_dir).items():

@@ -155,13 +155,13 @@ def test_every_command_from_the_command_line(spark, store, landing, capsys):
     assert lines("site1 transform-discovered --batch-size 5") == [
         "selected=1 transformed_and_loaded=1 transform_failed=0 load_failed=0"
     ]
-    assert lines("site2 ingest --listing-id ab") == ["listing_id=ab accepted=false raw_stored=false"]
+    assert lines("site2 ingest --listing-id ab") == ["listing_id=ab accepted=false raw_stored=false (never fetched)"]
     assert lines("site2 run --listing-id Ab") == [
         "listing_id=Ab accepted=true raw_stored=true transformed=true loaded=true"
     ]
     assert lines("site2 transform --listing-id Ab --listing-id ab") == [
         "listing_id=Ab transformed=true loaded=true",
-        "listing_id=ab transformed=false loaded=false",
+        "listing_id=ab transformed=false loaded=false (Raw JSON record not found for listing ID: ab)",
     ]
     assert lines("compact") == []
     store.refresh()

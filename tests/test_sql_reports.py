@@ -52,3 +52,9 @@ def test_report_equals_its_sql(spark, data_dir, database, name):
     report = REPORTS[name](spark, data_dir)
     assert report.columns == expected.column_names
     assert_same(report, expected.to_pylist())
+
+
+@pytest.mark.usefixtures("tiny_blocks")
+@pytest.mark.parametrize("name", ["model_price_summary", "pending_candidates", "vehicle_history"])
+def test_report_equals_its_sql_when_groups_span_many_blocks(spark, data_dir, database, name):
+    test_report_equals_its_sql(spark, data_dir, database, name)
