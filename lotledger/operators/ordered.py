@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotledger.operators.keyed import aggregate
-from lotledger.sources.files import reads_at_most
+from lotledger.sources.files import input_bytes
 from lotledger.sources.scratch import stage
 
 BLOCK_ROWS = 16_384
@@ -73,7 +73,7 @@ def look_back(
 
     # Staged, the input has a known size, and sampling it for range bounds does not compute it twice.
     rows = stage(rows)
-    if reads_at_most(rows, ONE_TASK_BYTES):
+    if input_bytes(rows) <= ONE_TASK_BYTES:
         windows = [f"{m.combined(m.over(m.value, keys, order), 'NULL')} AS {m.name}" for m in measures]
         return rows.selectExpr("*", *windows)
     return _block_by_block(rows, keys, order, measures)

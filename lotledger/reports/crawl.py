@@ -88,9 +88,8 @@ def hot_addresses(responses: DataFrame, share: float = 0.005) -> DataFrame:
         sketches, [F.lit("all")], f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS rows"
     )
     frequent = f"inline(approx_top_k_estimate(sketch, {reported})) AS (address, responses)"
-    return merged.selectExpr(frequent, "rows AS total_responses").where(
-        f"responses >= {0.75 * share} * total_responses"
-    )
+    estimates = merged.selectExpr(frequent, "rows AS total_responses")
+    return estimates.where(f"responses >= {0.75 * share} * total_responses")
 
 
 def key_profile(documents: DataFrame) -> DataFrame:

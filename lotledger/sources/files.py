@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -73,10 +74,10 @@ class OwnFolder(Location):
         self._file_system.delete(self._path, True)
 
 
-def reads_at_most(rows: DataFrame, size: int) -> bool:
-    """Whether ``rows`` come from a few files that together have at most ``size`` bytes."""
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files that ``rows`` come from; infinite if they are many or there are none."""
     # DataFrame.inputFiles would fetch the names of a large table's files one by one.
     files = rows._jdf.inputFiles()
     if not 0 < len(files) <= _FEW_FILES:
-        return False
-    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files) <= size
+        return math.inf
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)

@@ -24,7 +24,8 @@ BROKEN_FILES = Table("broken_files", "path string NOT NULL, body_bytes bigint NO
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at ``site=<site>/.../run-<run_id>-page-<page>.json``, however deep and however broken.
 
-    The site is percent-encoded in its folder name. What a path does not tell is null.
+    The site is percent-encoded in its folder name. What a path does not tell is null. Spark passes
+    over empty files, and those whose names start with a dot or an underscore.
     """
     reader = prepare_session(spark).read.schema("body string").options(wholetext=True, recursiveFileLookup=True)
     files = reader.format("text").load(folder).selectExpr("body", "_metadata.file_path AS path")
