@@ -78,13 +78,14 @@ class HtmlSite(Site):
 
     def judge(self, documents: DataFrame) -> DataFrame:
         year = slug_year("source_listing_id")
+        home = "US" if self.country == "USA" else self.country
         excluded = first_where(
             html_fields.group_values("Category"), lambda value: fold(value).isin(*self.excluded_categories)
         )
         reason = first_failing(
             (year.isNull(), "listing ID year missing"),
             self.too_old(year),
-            (~F.col("page.country").eqNullSafe(self.country), "listing outside US"),
+            (~F.col("page.country").eqNullSafe(self.country), f"listing outside {home}"),
             ("contains(lower(page.availability), 'withdrawn')", "listing withdrawn"),
             naming("excluded category: ", excluded),
         )
