@@ -6,16 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What the jobs rely on to hold at scale. Any session gets these, unless it has made a choice of its own.
+RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that remembers every fetch id keeps them on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Documents are long, and a Python worker holds several times the batch that it is given.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
+# These have to be given when the session starts.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
     # One job generates more classes than the default cache holds, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
@@ -32,10 +36,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the one setting that results depend on: a repeated JSON key keeps its last value.
+    """Apply RUNTIME_DEFAULTS, and the one setting that results depend on: a repeated JSON key keeps its last value.
 
     Opening a table folder or a store does this, so only callers who hand their own DataFrames
     to the plans have to call it.
     """
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
