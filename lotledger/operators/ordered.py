@@ -13,12 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lotledger.operators.keyed import aggregate
-from lotledger.sources.files import input_bytes
 from lotledger.sources.scratch import stage
 
 BLOCK_ROWS = 16_384
-# An input this small is one task's work in any case, and takes a plain window.
-ONE_TASK_BYTES = 1024 * 1024
 # Up to this many rows, a top-k merges each task's best rows in one task; beyond it, rows are numbered.
 TOP_K_ROWS = 1_000
 
@@ -71,15 +68,6 @@ def look_back(
     if previous is not None:
         measures.append(_Measure("previous", "max", f"struct({', '.join([*order, *previous])})"))
 
-    # Staged, the input has a known size, and sampling it for range bounds does not compute it twice.
-    rows = stage(rows)
-    if input_bytes(rows) <= ONE_TASK_BYTES:
-        windows = [f"{m.combined(m.over(m.value, keys, order), 'NULL')} AS {m.name}" for m in measures]
-        return rows.selectExpr("*", *windows)
-    return _block_by_block(rows, keys, order, measures)
-
-
-def _block_by_block(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: list[_Measure]) -> DataFrame:
     block_key = [*keys, "_block"]
     blocks = stage(_cut_into_blocks(rows, keys, order))
     within = blocks.selectExpr("*", *[f"{m.over(m.value, block_key, order)} AS _within_{m.name}" for m in measures])
@@ -100,7 +88,8 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     if len(order) == 1 and dict(rows.dtypes)[order[0]] == "int":
         # Distinct 32-bit integers fall into few enough blocks by value alone, which saves the sort.
         return rows.selectExpr("*", f"coalesce(floor({order[0]} / {BLOCK_ROWS}), {-(2**32)}) AS _block")
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # Staged, the input is not computed a second time when it is sampled for the range bounds.
+    in_order = stage(rows).repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     return in_order.selectExpr("*", f"monotonically_increasing_id() DIV {BLOCK_ROWS} AS _block")
 
 

@@ -45,6 +45,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,8 +65,7 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Make small inputs take the path of large ones, with groups that span many blocks."""
-    monkeypatch.setattr(ordered, "ONE_TASK_BYTES", 0)
+    """Make the groups of small inputs span many blocks, as those of large ones do."""
     monkeypatch.setattr(ordered, "BLOCK_ROWS", 2)
     monkeypatch.setattr(ordered, "TOP_K_ROWS", 0)
 
@@ -90,8 +91,8 @@ def interpreted(set_conf):
     set_conf({"spark.sql.codegen.wholeStage": False, "spark.sql.codegen.factoryMode": "NO_CODEGEN"})
 
 
-@pytest.fixture(params=["one window", "many blocks"])
+@pytest.fixture(params=["one block", "many blocks"])
 def either_size(request):
-    """Run a test on the path of small inputs and on that of large ones."""
+    """Run a test with groups that fit into one block, and with groups that do not."""
     if request.param == "many blocks":
         request.getfixturevalue("tiny_blocks")
