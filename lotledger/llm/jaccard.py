@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm import arrays
-from lotledger.llm.blocking import BLOCK_BYTES, Postings, into_tiles, map_tiles, neighbourhoods, shared_postings, tile_sides
+from lotledger.llm.blocking import (
+    BLOCK_BYTES,
+    Postings,
+    into_tiles,
+    map_tiles,
+    neighbourhoods,
+    shared_postings,
+    tile_sides,
+)
 from lotledger.llm.execution import in_slices, settle
 from lotledger.llm.links import SUMMARY_DDL, summarize_links, with_classes
 from lotledger.llm.shingles import ordered_sets, rarity_order

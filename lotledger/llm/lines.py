@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm import arrays
-from lotledger.llm.blocking import BLOCK_BYTES, Postings, into_tiles, map_tiles, neighbourhoods, shared_postings, tile_sides
+from lotledger.llm.blocking import (
+    BLOCK_BYTES,
+    Postings,
+    into_tiles,
+    map_tiles,
+    neighbourhoods,
+    shared_postings,
+    tile_sides,
+)
 from lotledger.llm.edit_distance import MAX_EDITS, Strings, segment_keys, within_edits
 from lotledger.llm.execution import in_slices, let, packed_row, settle, unpacked_row
 from lotledger.operators.keyed import aggregate
