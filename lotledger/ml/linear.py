@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from lotledger.sources.files import Location
 
+# Spark asks for a limit. This one is out of reach, so a fit runs until it meets its tolerance.
+_NO_LIMIT = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class TokenModel:
@@ -29,7 +32,7 @@ class TokenModel:
     binary: bool
     prior_rows: float
     feature_count: int = 2**16
-    max_iterations: int = 12
+    tolerance: float = 1e-4
 
     def train(self, rows: DataFrame) -> Model | None:
         """Fit the model and save it at its path, which must be new. Without rows there is no model."""
@@ -38,7 +41,7 @@ class TokenModel:
             return None
         regression = LogisticRegression(family="binomial") if self.binary else LinearRegression(solver="l-bfgs")
         regression.setRegParam(self.prior_rows / count).setStandardization(False)
-        fitted = regression.setMaxIter(self.max_iterations).setTol(1e-4).fit(self._hashed(rows))
+        fitted = regression.setMaxIter(_NO_LIMIT).setTol(self.tolerance).fit(self._hashed(rows))
         fitted.save(f"{self.path}/model")
         return fitted
 
@@ -53,12 +56,15 @@ class TokenModel:
         score = vector_to_array(F.col("probability"))[1] if self.binary else F.col("prediction")
         return fitted.transform(self._hashed(rows)).select(*rows.columns, score.alias("score"))
 
-    def report(self, scored: DataFrame) -> dict[str, float | None]:
-        """Measure the scores of the rows that have a label, and save the figures beside the model."""
+    def report(self, fitted: Model | None, scored: DataFrame) -> dict[str, float | None]:
+        """Measure the fit and the scores of the rows that have a label, and save the figures beside the model."""
         known = scored.where("label IS NOT NULL AND score IS NOT NULL")
         figures = ["count(*) AS rows", "avg(label) AS mean_label", "avg(score) AS mean_score"]
         errors = ["sqrt(avg(pow(score - label, 2))) AS rmse", "stddev_pop(label) AS rmse_of_best_constant"]
         quality = known.selectExpr(*figures, *errors).first().asDict()
+        losses = fitted.summary.objectiveHistory if fitted else []
+        quality["iterations"] = max(len(losses) - 1, 0)
+        quality["converged"] = len(losses) < 2 or losses[-2] - losses[-1] <= self.tolerance * losses[0]
         if self.binary and quality["rmse_of_best_constant"]:
             quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(known)
         Location(scored.sparkSession, f"{self.path}/quality.json").write_text(json.dumps(quality, indent=2))

@@ -61,5 +61,5 @@ def _train_and_score(model: TokenModel, rows: DataFrame, is_past: Column, *kept:
     examples = stage(rows.select("id", *kept, "tokens", "label", is_past.alias("is_past")))
     fitted = model.train(examples.where("is_past AND label IS NOT NULL"))
     scored = stage(model.score(fitted, examples.where("NOT is_past")).drop("tokens"))
-    _log.info("model at %s on newer rows: %s", model.path, model.report(scored))
+    _log.info("model at %s on newer rows: %s", model.path, model.report(fitted, scored))
     return scored

@@ -13,8 +13,6 @@ from lotledger.sources.scratch import stage
 
 # A word of a model name, such as 'Roadster', 'RX-7' or '2.4+'.
 _WORD = r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*+\+?"
-# Longer words are not names, and are not searched for slips of the pen.
-_LONGEST_NAME = 64
 _WORD_KEY = ["make_key", "word"]
 
 
@@ -123,15 +121,14 @@ def _cluster(vocabulary: DataFrame, rarity: int) -> DataFrame:
 
     Two words one edit apart become equal when a character is dropped from either or both. Each word
     is compared only with the commonest word of each such shortened form, never with all others.
+    The forms travel as hashes, so a long word does not make long rows of them.
     """
-    shortened = f"""
-        transform(sequence(1, IF(length(word) > {_LONGEST_NAME}, 1, length(word))),
-                  i -> left(word, i - 1) || substr(word, i + 1))"""
+    shortened = "transform(sequence(1, length(word)), i -> xxhash64(left(word, i - 1) || substr(word, i + 1)))"
     forms = vocabulary.selectExpr(
         *_WORD_KEY,
         "written",
         "struct(support, word, written, model, stands_alone) AS entry",
-        f"explode(array_union(array(word), {shortened})) AS form",
+        f"explode(array_union(array(xxhash64(word)), {shortened})) AS form",
     )
     commonest = aggregate(forms, ["make_key", "form"], "max(entry) AS rival")
     # Codes of equal length, such as 'K5' and 'K7', are different models however rare one is.
