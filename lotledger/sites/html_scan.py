@@ -76,7 +76,7 @@ class _Page:
 
     def __init__(self, html: str, tags: _TagReader):
         parts = _MARKUP.split(html)
-        self._tags, self._sources, self.scripts = tags, parts[1::4], parts[3::4]
+        self._tags, self._sources, self.scripts, self._raw_texts = tags, parts[1::4], parts[3::4], parts[4::4]
         self._lead, *self.texts = [(_decode(text) if "&" in text else text).strip() for text in parts[::4]]
         self.ends = ends = [len(self._sources)] * len(self._sources)
         self.elements: dict[str, list[int]] = defaultdict(list)
@@ -124,6 +124,14 @@ class _Page:
                 return self.around(place, role)
         return None
 
+    def holds_one_text(self, element: int) -> bool:
+        """Whether an element holds one text and nothing else, not even white space, but elements around it."""
+        places = [place for place in range(element, self.ends[element]) if self._raw_texts[place]]
+        return len(places) == 1 and all(
+            source is not None and (self._tags[source][0] == _CLOSES or inner <= places[0] < self.ends[inner])
+            for inner, source in enumerate(self._sources[element : self.ends[element]], element)
+        )
+
     def attribute(self, element: int | None, name: str) -> str | None:
         return None if element is None else self._tags[self._sources[element]][3].get(name)
 
@@ -142,7 +150,7 @@ def _labels(page: _Page) -> list[dict]:
 
 def _detail_lines(page: _Page) -> list[str]:
     for heading in page.elements["strong"]:
-        if page.ends[heading] == heading + 1 and "Listing Details" in page.text(heading):
+        if "Listing Details" in page.text(heading) and page.holds_one_text(heading):
             lists = page.inside(page.around(heading, "item"), "ul")
             return [page.text(line) for line in page.inside(lists[0], "li")] if lists else []
     return []

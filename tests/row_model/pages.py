@@ -41,6 +41,12 @@ class Node:
     def up(self, selectors):
         return first(node for node in self.ancestors if node.is_a(selectors))
 
+    @property
+    def only_text(self):
+        if self.name == "#text":
+            return self.data
+        return self.children[0].only_text if len(self.children) == 1 else ""
+
     @property
     def text(self):
         return " ".join(piece.data.strip() for piece in self.find("#text") if piece.data.strip())
@@ -87,11 +93,7 @@ def fragments(html):
     for node in root.find("strong.group-title-label"):
         group = node.up("button.group-title") or node.up("a.group-link")
         groups.append((node.text, group.text.removeprefix(node.text).strip() if group else ""))
-    heading = first(
-        node
-        for node in root.find("strong")
-        if [child.name for child in node.children] == ["#text"] and "Listing Details" in node.text
-    )
+    heading = first(node for node in root.find("strong") if "Listing Details" in node.only_text)
     box = heading and heading.up("div.item")
     bullets = box and first(box.find("ul"))
     bid = first(piece for piece in root.find("#text") if "Winning Bid" in piece.data)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -82,3 +83,20 @@ def test_extra_attributes(spark):
         "unclosed": ("1.3-Liter Triple", None, None, "Fjord Gray", "Oat", None, None),
         "silent": (None,) * 7,
     }
+
+
+@pytest.mark.parametrize(
+    ("content", "counts"),
+    [
+        ("<a><b>Listing Details</b></a>", True),
+        ("<b> Listing Details ", True),
+        (" <b>Listing Details</b>", False),
+        ("<a><b>Listing Details</b> </a>", False),
+        ("<b>Listing Details</b><br>", False),
+        ("<i></i><b>Listing Details</b>", False),
+        ("<b>Listing Details<!-- --></b>", False),
+    ],
+)
+def test_the_heading_may_be_wrapped_in_elements_that_hold_nothing_else(content, counts):
+    html = f"<div class=item><strong>{content}</strong><ul><li>line</li></ul></div>"
+    assert scan_pages([html])[0]["details"] == pages.fragments(html)["details"] == ["line"] * counts
