@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators.keyed import aggregate
-from lotledger.operators.layout import spread_if_small
 from lotledger.schemas import LISTINGS, Table
 from lotledger.sources.scratch import scratch_space, stage
 from lotledger.sources.store import Store, Write
@@ -74,7 +73,7 @@ def _write_folders(listings: DataFrame, path: str) -> DataFrame:
     """Write the folders and read them back. The site stays a column too: a folder name cannot tell '' from null."""
     foldered = listings.selectExpr("*", "source_site AS site", "substr(string(auction_end_date), 1, 7) AS month")
     # Rebalancing gives each folder few files and still splits a busy month over many tasks.
-    arranged = spread_if_small(foldered.hint("rebalance", "site", "month"), "site", "month")
+    arranged = foldered.hint("rebalance", "site", "month")
     arranged.write.partitionBy("site", "month").parquet(path)
     return listings.sparkSession.read.schema(LISTINGS.ddl).option("recursiveFileLookup", True).parquet(path)
 

@@ -11,7 +11,7 @@ from lotledger.functions import variant
 from lotledger.functions.dates import plain_date
 from lotledger.functions.rules import first_failing
 from lotledger.operators.keyed import latest
-from lotledger.operators.layout import evaluate_once, spread_if_small, union_all
+from lotledger.operators.layout import evaluate_once, union_all
 from lotledger.plans.models import with_model_normalized
 from lotledger.schemas import LISTING_FIELDS, LISTING_KEY, LISTINGS
 from lotledger.sites import Site
@@ -48,7 +48,7 @@ def conform(documents: Mapping[Site, DataFrame], rules: DataFrame, keep: Sequenc
 
 
 def _checked_fields(site: Site, documents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    bodies = spread_if_small(documents.select(*LISTING_KEY, *keep, "document"))
+    bodies = documents.select(*LISTING_KEY, *keep, "document")
     violation = first_violation(_STATED_FIELDS, {"mileage": F.col("mileage_unreadable")})
     results = ["transform_error", "error", *_STATED_FIELDS]
     checked = (

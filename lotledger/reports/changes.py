@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lotledger.functions.text import fold
 from lotledger.operators.keyed import aggregate
-from lotledger.operators.layout import spread_if_small, union_all
+from lotledger.operators.layout import union_all
 from lotledger.operators.ordered import look_back
 from lotledger.plans import conform
 from lotledger.schemas import LISTING_FIELDS, LISTING_KEY
@@ -55,7 +55,7 @@ def price_corrections(changes: DataFrame, listings: DataFrame) -> DataFrame:
 def rescreen(documents: Mapping[Site, DataFrame], terms: DataFrame, listings: DataFrame) -> DataFrame:
     """The kept documents that an exclusion list would reject, with the reason and whether they are loaded."""
     values = union_all(
-        site.screened_values(spread_if_small(rows)).selectExpr(*LISTING_KEY, "posexplode(screened) AS (place, found)")
+        site.screened_values(rows).selectExpr(*LISTING_KEY, "posexplode(screened) AS (place, found)")
         for site, rows in documents.items()
     )
     excluded = values.select("*", "found.applies_to", fold("found.value").alias("term")).join(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import variant
 from lotledger.operators.keyed import aggregate
-from lotledger.operators.layout import spread_if_small
 from lotledger.operators.ordered import look_back
 from lotledger.plans import index
 from lotledger.schemas import LISTING_KEY
@@ -99,7 +98,7 @@ def key_profile(documents: DataFrame) -> DataFrame:
     the start, and one that the newest lacks is absent to the end. So only the keys of these two
     documents have to be looked for in the others, and counts of absence follow by subtraction.
     """
-    parsed = spread_if_small(documents).withColumn("payload", F.try_parse_json("document"))
+    parsed = documents.withColumn("payload", F.try_parse_json("document"))
     spans = ["count(*) AS documents", "min(created_at) AS first_at", "max(created_at) AS last_at"]
     # Most documents have the same keys and types as many others, so from here on each such shape is one row.
     shapes = stage(aggregate(parsed, [_typed_keys("payload").alias("present")], *spans))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.functions import variant
 from lotledger.functions.text import fold
 from lotledger.operators.keyed import aggregate, join_group_values
-from lotledger.operators.layout import evaluate_once, spread_if_small
+from lotledger.operators.layout import evaluate_once
 
 # The price of an unsold listing is only its highest bid, and a price of 0 is a parsing artefact.
 IS_SALE = "sold AND sale_price > 0"
@@ -105,7 +105,7 @@ def equipment_prices(listings: DataFrame, min_sales: int = 5) -> DataFrame:
     """Per detail line that enough sales share: their mean price, also relative to that of their makes."""
     sold = sales(listings)
     make_prices = aggregate(sold, ["make_key"], "avg(sale_price) AS make_price")
-    parsed = spread_if_small(sold).withColumn("details", F.try_parse_json("listing_details_raw"))
+    parsed = sold.withColumn("details", F.try_parse_json("listing_details_raw"))
     lines = F.coalesce(*[variant.get("details", path, "array<variant>") for path in ("$", "$.highlighted_points")])
     features = F.array_distinct(F.transform(lines, lambda line: fold(variant.as_string(line))))
     mentions = join_group_values(evaluate_once(parsed, "details"), make_prices, ["make_key"]).select(

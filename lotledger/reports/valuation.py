@@ -10,6 +10,7 @@ from lotledger.operators.layout import evaluate_once
 from lotledger.operators.quantiles import describe
 from lotledger.plans.models import with_canonical_model
 from lotledger.reports.market import IS_SALE, PRICE_IF_SALE
+from lotledger.sources.scratch import stage
 
 MODEL_KEY = ["make_key", "model"]
 
@@ -101,7 +102,7 @@ def comparable_sales(listings: DataFrame, rules: DataFrame, years_apart: int = 2
         "sale_price",
         f"{PRICE_IF_SALE} AS price",
     )
-    day_key = [*MODEL_KEY, "year", "period", "day"]
+    dated, day_key = stage(dated), [*MODEL_KEY, "year", "period", "day"]
     return join_group_values(dated, _trailing_sales(dated, day_key, years_apart), day_key).selectExpr(
         "id", "comparable_count", "mean_price", "min_price", "max_price", "sale_price / mean_price AS price_ratio"
     )
