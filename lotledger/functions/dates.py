@@ -24,9 +24,12 @@ def utc_date(instant: Column | str) -> Column:
 
 
 def epoch_date(seconds: Column, time_zone: str = "UTC") -> Column:
-    """The date of epoch seconds in a time zone; null outside the years 1 to 9999."""
+    """The date of epoch seconds in a time zone; null if it, or that in UTC, is outside the years 1 to 9999."""
     instant = F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
-    return utc_date(instant if time_zone == "UTC" else F.from_utc_timestamp(instant, time_zone))
+    if time_zone == "UTC":
+        return utc_date(instant)
+    on_the_clock = F.from_utc_timestamp(instant, time_zone)
+    return utc_date(F.when(F.unix_seconds(on_the_clock).between(_FIRST_SECOND, _LAST_SECOND), on_the_clock))
 
 
 def written_date(text: Column | str) -> Column:

@@ -124,13 +124,24 @@ def with_sale(pages: DataFrame, time_zone: str = "UTC") -> DataFrame:
             """CASE WHEN contains(page.availability, 'Bid to') THEN false
                     WHEN contains(page.availability, 'Sold for') THEN true END"""
         ),
-        "auction_end_date": epoch_date(parse_integer("page.end_timestamp"), time_zone),
     }
     error = first_failing(
         ("sale_price IS NULL", "Could not parse sale price"),
         ("sold IS NULL", "Could not parse sold status"),
+        F.col("date_error"),
+    )
+    return with_end_date(pages, time_zone).withColumns(fields).withColumn("sale_error", error)
+
+
+def with_end_date(pages: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Add auction_end_date, the day in that zone on which the auction ended, or else ``date_error``."""
+    error = first_failing(
         ("NOT page.has_date_tag", "Could not find sale date"),
         ("coalesce(page.end_timestamp, '') = ''", "Sale date missing data-timestamp"),
         ("auction_end_date IS NULL", "Could not parse sale date"),
     )
-    return pages.withColumns(fields).withColumn("sale_error", error)
+    return pages.withColumn("auction_end_date", end_date(time_zone)).withColumn("date_error", error)
+
+
+def end_date(time_zone: str = "UTC") -> Column:
+    return epoch_date(parse_integer("page.end_timestamp"), time_zone)

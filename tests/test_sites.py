@@ -7,10 +7,11 @@ from datetime import date
 from lotledger.plans import index
 from lotledger.plans.conform import conform
 from lotledger.plans.models import built_in_rules
-from lotledger.schemas import INDEX_PAGES
+from lotledger.queries.documents import sale_date_by_zone
+from lotledger.schemas import INDEX_PAGES, RAW_LISTING_HTML
 from lotledger.sites import HtmlSite, JsonSite
-from tests.helpers import frame, tuples
-from tests.samples import group, index_page, item, page, payload
+from tests.helpers import frame, tuples, write_table
+from tests.samples import group, index_page, item, page, payload, stored
 
 OVERSEAS = HtmlSite(
     "overseas", "far.example", min_year=1990, country="NZL", excluded_categories=("vans",), time_zone="Pacific/Auckland"
@@ -50,3 +51,19 @@ def test_a_json_site_has_its_own_exclusions(spark):
     site = JsonSite("strict", "strict.example", excluded_models=(), excluded_makes=("varnholt",))
     judged = site.judge(documents(spark, site, {"a": payload(), "b": payload(make="Kestrune", model="Kart")}))
     assert tuples(judged, "source_listing_id", "reason") == [("a", "excluded make: Varnholt"), ("b", None)]
+
+
+def test_the_day_changes_at_the_midnight_in_force_in_the_zone(spark, tmp_path):
+    summer, winter, year_1 = 1_781_506_800, 1_767_254_400, -62_135_596_800
+    cases = {
+        summer - 1: (date(2026, 6, 14), date(2026, 6, 15), -1, None),
+        summer: (date(2026, 6, 15), date(2026, 6, 15), 0, None),
+        winter - 1: (date(2025, 12, 31), date(2026, 1, 1), -1, None),
+        winter: (date(2026, 1, 1), date(2026, 1, 1), 0, None),
+        year_1: (None, None, None, "Could not parse sale date"),
+        "": (None, None, None, "Sale date missing data-timestamp"),
+    }
+    tags = {str(end): f'<span class="date date-localize" data-timestamp="{end}"></span>' for end in cases}
+    write_table(tmp_path, RAW_LISTING_HTML, [stored(0, "site1", end, raw_html=page(end=tags[end])) for end in tags])
+    found = tuples(sale_date_by_zone(spark, str(tmp_path)), "*")
+    assert set(found) == {(str(end), *result) for end, result in cases.items()}
