@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import utc_date
 from lotledger.operators.keyed import aggregate
-from lotledger.operators.layout import spread_if_small, union_all
+from lotledger.operators.layout import union_all
 from lotledger.schemas import LISTING_KEY
 from lotledger.sites import Site
+from lotledger.sources.scratch import stage
 
-_BY_TIME = "struct(attempt_id, document), struct(attempted_at, attempt_id)"
+_ATTEMPT_KEY = ["attempt_id", "source_listing_id"]
+_TRY = "struct(attempted_at, attempt_id, document_bytes IS NOT NULL AS succeeded)"
 _OUTCOME = """
     CASE WHEN document IS NULL THEN 'scrape_failed' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"""
 
@@ -34,7 +36,7 @@ def latest_successes(attempts: DataFrame) -> DataFrame:
 
 def verdict_per_attempt(site: Site, log: DataFrame) -> DataFrame:
     """Judge every successful attempt: attempt_id, source_listing_id, eligible and reason."""
-    fetched = spread_if_small(site.attempts(log).where("document IS NOT NULL"))
+    fetched = site.attempts(log).where("document IS NOT NULL")
     # Copies are dropped last: judging the few twice costs less than shuffling every document.
     verdicts = site.judge(fetched).select("attempt_id", "source_listing_id", "reason").distinct()
     return verdicts.selectExpr("attempt_id", "source_listing_id", "reason IS NULL AS eligible", "reason")
@@ -45,11 +47,10 @@ def judge_by_newest(site: Site, candidates: DataFrame, log: DataFrame) -> DataFr
 
     Gives the key, url, outcome, attempt_id, reason, and for an accepted candidate the document.
     """
-    newest = aggregate(
-        site.attempts(log), LISTING_KEY, f"max_by({_BY_TIME}) FILTER (WHERE document IS NOT NULL) AS try"
-    )
-    fetched = _of_candidates(newest, candidates).selectExpr(*LISTING_KEY, "try.*", "true AS tried")
-    return _outcomes(site, candidates.join(fetched, LISTING_KEY, "left"))
+    candidates = stage(candidates)
+    newest = aggregate(site.attempts(log), LISTING_KEY, f"max({_TRY}) FILTER (WHERE document_bytes IS NOT NULL) AS try")
+    fetched = _of_candidates(newest, candidates).selectExpr(*LISTING_KEY, "try.attempt_id", "true AS tried")
+    return _outcomes(site, candidates.join(fetched, LISTING_KEY, "left"), log)
 
 
 def judge_day_by_day(site: Site, candidates: DataFrame, log: DataFrame) -> DataFrame:
@@ -57,18 +58,18 @@ def judge_day_by_day(site: Site, candidates: DataFrame, log: DataFrame) -> DataF
 
     Gives the columns of :func:`judge_by_newest`, ``decided_on``, and ``failed_days`` before it.
     """
-    day = utc_date("attempted_at").alias("day")
-    daily = _of_candidates(aggregate(site.attempts(log), [*LISTING_KEY, day], f"min_by({_BY_TIME}) AS try"), candidates)
+    candidates, day = stage(candidates), utc_date("attempted_at").alias("day")
+    daily = _of_candidates(aggregate(site.attempts(log), [*LISTING_KEY, day], f"min({_TRY}) AS try"), candidates)
     # A listing now has one row per calendar day at most, which bounds the window.
-    first_success = f"min(IF(try.document IS NULL, NULL, day)) OVER (PARTITION BY {', '.join(LISTING_KEY)})"
+    first_success = f"min(IF(try.succeeded, day, NULL)) OVER (PARTITION BY {', '.join(LISTING_KEY)})"
     tries = aggregate(
         daily.withColumn("decided_on", F.expr(first_success)).where("decided_on IS NULL OR day <= decided_on"),
         [*LISTING_KEY, "decided_on"],
-        "count_if(try.document IS NULL) AS failed_days",
-        "any_value(try) FILTER (WHERE day = decided_on) AS deciding",
-    ).selectExpr(*LISTING_KEY, "decided_on", "failed_days", "deciding.*", "true AS tried")
+        "count_if(NOT try.succeeded) AS failed_days",
+        "max(try.attempt_id) FILTER (WHERE day = decided_on) AS attempt_id",
+    ).withColumn("tried", F.lit(True))
     tried = candidates.join(tries, LISTING_KEY, "left").fillna(0, ["failed_days"])
-    return _outcomes(site, tried, "decided_on", "failed_days")
+    return _outcomes(site, tried, log, "decided_on", "failed_days")
 
 
 def _of_candidates(reduced_log: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -76,12 +77,14 @@ def _of_candidates(reduced_log: DataFrame, candidates: DataFrame) -> DataFrame:
 
     The optimizer moves a semi join ahead of the reduction only where it can broadcast the candidates.
     """
-    return reduced_log.join(candidates, LISTING_KEY, "left_semi")
+    return reduced_log.join(candidates, "source_listing_id", "left_semi")
 
 
-def _outcomes(site: Site, candidates: DataFrame, *kept: str) -> DataFrame:
-    url = F.coalesce(F.expr("nullif(url, '')"), site.listing_url())
-    return site.judge(candidates.withColumn("url", url)).selectExpr(
+def _outcomes(site: Site, chosen: DataFrame, log: DataFrame, *kept: str) -> DataFrame:
+    """Judge each candidate by its chosen attempt. Only now do documents move, and by a key that is never hot."""
+    chosen = stage(chosen.withColumn("url", F.coalesce(F.expr("nullif(url, '')"), site.listing_url())))
+    documents = site.attempts(log).select(*_ATTEMPT_KEY, "document").join(chosen, _ATTEMPT_KEY, "left_semi")
+    return site.judge(chosen.join(documents.dropDuplicates(_ATTEMPT_KEY), _ATTEMPT_KEY, "left")).selectExpr(
         *LISTING_KEY,
         "url",
         f"{_OUTCOME} AS outcome",

@@ -37,8 +37,8 @@ def requested_items(requests: DataFrame, pages: DataFrame, sites: Sequence[Site]
     That is 'invalid', 'undated', 'stale' or 'saved', and null for the row that stands for a bad page.
     """
     options = requests.select(*REQUEST_KEY, "requested_at", "cutoff", "row_limit")
-    wanted = pages.where("page >= 1").drop("fetched_at").join(options, REQUEST_KEY)
-    return index.read_items(wanted, sites).selectExpr("* EXCEPT (cutoff)", f"{_OUTCOME} AS outcome")
+    items = index.read_items(pages.where("page >= 1").drop("fetched_at"), sites)
+    return items.join(options, REQUEST_KEY).selectExpr("* EXCEPT (cutoff)", f"{_OUTCOME} AS outcome")
 
 
 def page_tallies(items: DataFrame, *further_measures: str) -> DataFrame:

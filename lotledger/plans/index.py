@@ -38,9 +38,9 @@ def read_items(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """One row per item of each distinct page, with state, pos and the CANDIDATE_FIELDS for status and body.
 
     These fields are null for an item that is not a valid candidate. A page whose state is not 'ok'
-    has no items, and gives one row with a null pos.
+    has no items, and gives one row with a null pos. Copies are dropped last, so no page body is shuffled.
     """
-    return union_all(_site_items(site.own(pages).dropDuplicates(PAGE_KEY), site) for site in sites)
+    return union_all(_site_items(site.own(pages), site) for site in sites).distinct()
 
 
 def candidates(pages: DataFrame, site: Site) -> DataFrame:
