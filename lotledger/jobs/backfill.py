@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.jobs import transform
 from lotledger.jobs.run import Run, count_per_site, with_summary
-from lotledger.operators.keyed import fill_ids
+from lotledger.operators.keyed import fill_ids, updated_rows
 from lotledger.plans.conform import conform
 from lotledger.plans.models import with_canonical_model
 from lotledger.schemas import LISTING_KEY, LISTINGS, RUN_SUMMARIES
@@ -28,12 +28,13 @@ def rebuild_listings(
     The new table appears only when it is complete. It lacks the listings whose documents have been
     purged, so choose a target of its own unless that is wanted. Returns a summary per site.
     """
+    run = run.with_options(sites, source.root)
 
     def plan() -> list[Write]:
         documents = {site: site.kept_documents(source.read(site.raw_table)) for site in sites}
         conformed = stage(conform(documents, rules))
         fresh = {"id": F.lit(None).cast("bigint"), "created_at": run.time, "updated_at": run.time}
-        listings = fill_ids(conformed.where("stage IS NULL").withColumns(fresh), LISTING_KEY, F.lit(0))
+        listings = fill_ids(conformed.where("stage IS NULL").withColumns(fresh), LISTING_KEY, 0)
         summary = with_summary(count_per_site(conformed, sites, transform.COUNTERS), "Rebuild", transform.COUNTERS)
         return [
             Write(LISTINGS, listings, replace=True),
@@ -41,7 +42,7 @@ def rebuild_listings(
             run.record(RUN_SUMMARIES, REBUILD_JOB, summary),
         ]
 
-    target.commit_once(run.step(REBUILD_JOB, sites), plan)
+    target.commit_once(run.step(REBUILD_JOB), plan)
     return run.recorded(target, REBUILD_JOB)
 
 
@@ -50,8 +51,9 @@ def normalize_models(store: Store, rules: DataFrame) -> DataFrame:
 
     Only changed rows are written. Returns per listing the deciding rule, and whether it changed.
     """
-    named = with_canonical_model(store.read(LISTINGS), rules).withColumns(
-        {"changed": F.expr("model IS DISTINCT FROM model_normalized"), "model_normalized": F.col("model")}
-    )
-    store.commit([Write(LISTINGS, named.where("changed"))])
-    return named.select("id", "make_key", "rule_id", "model_normalized", "changed")
+    matched = with_canonical_model(store.read(LISTINGS), rules)
+    outcome = ["model AS model_normalized", "model IS DISTINCT FROM model_normalized AS changed"]
+    named = stage(matched.selectExpr(*LISTING_KEY, "id", "make_key", "rule_id", *outcome))
+    changes = named.where("changed").select(*LISTING_KEY, "model_normalized")
+    store.commit([Write(LISTINGS, updated_rows(store.read(LISTINGS), changes, LISTING_KEY))])
+    return named.drop(*LISTING_KEY)

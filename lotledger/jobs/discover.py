@@ -41,6 +41,7 @@ def discover(
     job = job_name(JOB, dry_run)
     options = {"scrape_date": _as_date(scrape_date), "max_candidates": max_candidates}
     overrides = {name: F.lit(value) for name, value in options.items() if value is not None}
+    run = run.with_options(sites, landing.root, options)
 
     def plan() -> list[Write]:
         requests = accepted(landing.read(RUN_REQUESTS).withColumns(overrides), "discover", sites)
@@ -55,7 +56,7 @@ def discover(
         ]
         return journal if dry_run else [*journal, writes.save_candidates(store, merged)]
 
-    store.commit_once(run.step(job, sites), plan)
+    store.commit_once(run.step(job), plan)
     return run.recorded(store, job)
 
 

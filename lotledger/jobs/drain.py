@@ -18,7 +18,6 @@ from lotledger.jobs import transform, writes
 from lotledger.jobs.run import Run, count_per_site, with_summary
 from lotledger.operators.keyed import latest
 from lotledger.plans.conform import conform
-from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.schemas import LISTING_KEY, LISTINGS, REJECTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import local_rows
@@ -69,8 +68,7 @@ def drain_transform_queue(
     """
     store.refresh()
     with scratch_space(store.spark):
-        queues = {site: stage(TRANSFORM_QUEUE.numbered_batch(site, store.read(site.raw_table))) for site in sites}
-        documents = {site: site.kept_documents(queue) for site, queue in queues.items()}
+        documents = {site: transform.waiting_documents(store, site, numbered=True) for site in sites}
         conformed = stage(conform(documents, rules, keep=["queue_pos"]))
         loadable = conformed.where("stage IS NULL")
         listings = writes.load_listings(store, loadable, run).rows
@@ -90,7 +88,7 @@ def drain_transform_queue(
             store.commit(
                 [
                     Write(LISTINGS, loaded),
-                    *[_marks(site, queues[site].where(in_batch), loaded) for site in working],
+                    *[Write(site.raw_table.marks, site.own(loaded)) for site in working],
                     transform.failures(unreported.where(in_batch), run, JOB),
                     _summary(store, active, run),
                 ]
@@ -114,10 +112,6 @@ def _resume(conformed: DataFrame, summaries: DataFrame, sites: Sequence[Site], p
     return active
 
 
-def _marks(site: Site, documents: DataFrame, loaded: DataFrame) -> Write:
-    return Write(site.raw_table, documents.join(loaded, LISTING_KEY, "left_semi").withColumn("processed", F.lit(True)))
-
-
 def _summary(store: Store, active: dict[str, _Progress], run: Run) -> Write:
     counters = {counter: [getattr(progress, counter) for progress in active.values()] for counter in COUNTERS}
     ddl = ", ".join(["source_site string", *[f"{counter} bigint" for counter in COUNTERS]])

@@ -48,7 +48,7 @@ def ingest_discovered(
 
     Returns a summary per site. A ``dry_run`` records summaries and rejects but decides nothing.
     """
-    job = job_name(JOB, dry_run)
+    job, run = job_name(JOB, dry_run), run.with_options(sites, landing.root, batch_size)
 
     def plan() -> list[Write]:
         outcomes = _judge_queues(store, landing, sites, attempts.judge_by_newest, batch_size)
@@ -56,7 +56,7 @@ def ingest_discovered(
         journal = [_summary(outcomes, sites, run, job), rejects(outcomes, run, job)]
         return journal if dry_run else [*journal, *outcome_writes(store, outcomes, sites, run, job)]
 
-    store.commit_once(run.step(job, sites), plan)
+    store.commit_once(run.step(job), plan)
     return run.recorded(store, job)
 
 
@@ -66,13 +66,14 @@ def catch_up(store: Store, landing: TableFolder, run: Run, sites: Sequence[Site]
     Each undecided candidate ends as it would have with a run per day: tried once a day until a fetch
     succeeds, and decided for good by that document.
     """
+    run = run.with_options(sites, landing.root)
 
     def plan() -> list[Write]:
         outcomes = stage(_judge_queues(store, landing, sites, attempts.judge_day_by_day))
         journal = [_summary(outcomes, sites, run, CATCH_UP_JOB), rejects(outcomes, run, CATCH_UP_JOB)]
         return [*journal, *outcome_writes(store, outcomes, sites, run, CATCH_UP_JOB)]
 
-    store.commit_once(run.step(CATCH_UP_JOB, sites), plan)
+    store.commit_once(run.step(CATCH_UP_JOB), plan)
     return run.recorded(store, CATCH_UP_JOB, table=INGEST_LOG)
 
 

@@ -36,9 +36,10 @@ def load_changes(
     store: Store, changes: DataFrame, rules: DataFrame, run: Run, sites: Sequence[Site] = SITES
 ) -> None:
     """Merge each listing's newest valid staged record into listings, and mark its document processed."""
+    run = run.with_options(sites, changes.select("change_id"))
 
     def plan() -> list[Write]:
-        checked = conform.with_violation(changes)
+        checked = stage(conform.with_violation(changes))
         newest = stage(with_model_normalized(conform.newest_changes(checked), rules))
         return [
             writes.load_listings(store, newest, run),
@@ -61,6 +62,7 @@ def apply_decisions(store: Store, decisions: DataFrame, run: Run) -> None:
     applied_decisions keeps which decision stands for each listing.
     """
     refused = ~decisions["eligible"] & (F.coalesce(strip("reason"), F.lit("")) == "")
+    run = run.with_options(decisions.select("decision_id"))
 
     def plan() -> list[Write]:
         newest = stage(latest(decisions.where(~refused), LISTING_KEY, ["decided_at", "decision_id"]))

@@ -29,6 +29,8 @@ INGEST_FLAGS = {
     "raw_stored": "outcome NOT IN ('scrape_failed', 'rejected')",
 }
 TRANSFORM_FLAGS = {"transformed": "outcome IN ('load_failed', 'loaded')", "loaded": "outcome = 'loaded'"}
+# A rejection is an answer, not a failure.
+FAILED = "outcome IN ('scrape_failed', 'transform_failed', 'load_failed')"
 _FLAGS = {"ingest": INGEST_FLAGS, "transform": TRANSFORM_FLAGS, "run": INGEST_FLAGS | TRANSFORM_FLAGS}
 
 
@@ -36,12 +38,13 @@ def ingest_listings(
     store: Store, landing: TableFolder, requests: DataFrame, run: Run, sites: Sequence[Site] = SITES
 ) -> DataFrame:
     """Judge these listings anew. Verdicts reach known candidates only; any accepted document is kept."""
+    run = run.with_options(sites, landing.root, requests.select("run_id", *LISTING_KEY))
 
     def plan() -> list[Write]:
         outcomes = stage(_judge(landing, requests, sites))
         return [*_ingest_writes(store, outcomes, sites, run, "ingest"), _summaries(requests, outcomes, run, "ingest")]
 
-    store.commit_once(run.step("ingest", sites), plan)
+    store.commit_once(run.step("ingest"), plan)
     return run.recorded(store, "ingest")
 
 
@@ -49,6 +52,7 @@ def transform_listings(
     store: Store, rules: DataFrame, requests: DataFrame, run: Run, sites: Sequence[Site] = SITES
 ) -> DataFrame:
     """Load these listings from their kept documents, processed or not, and report those that have none."""
+    run = run.with_options(sites, requests.select("run_id", *LISTING_KEY))
 
     def plan() -> list[Write]:
         wanted = requests.select(*LISTING_KEY).distinct()
@@ -61,7 +65,7 @@ def transform_listings(
             _summaries(requests, _transform_outcomes(results), run, "transform"),
         ]
 
-    store.commit_once(run.step("transform", sites), plan)
+    store.commit_once(run.step("transform"), plan)
     return run.recorded(store, "transform")
 
 
@@ -69,6 +73,7 @@ def run_listings(
     store: Store, landing: TableFolder, rules: DataFrame, requests: DataFrame, run: Run, sites: Sequence[Site] = SITES
 ) -> DataFrame:
     """Ingest these listings, then load those accepted from the documents that were just kept."""
+    run = run.with_options(sites, landing.root, requests.select("run_id", *LISTING_KEY))
 
     def plan_ingest() -> list[Write]:
         return _ingest_writes(store, stage(_judge(landing, requests, sites)), sites, run, "run")
@@ -83,8 +88,8 @@ def run_listings(
             _summaries(requests, outcomes, run, "run"),
         ]
 
-    store.commit_once(run.step("run-ingest", sites), plan_ingest)
-    store.commit_once(run.step("run-transform", sites), plan_transform)
+    store.commit_once(run.step("run-ingest"), plan_ingest)
+    store.commit_once(run.step("run-transform"), plan_transform)
     return run.recorded(store, "run")
 
 

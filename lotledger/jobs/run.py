@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -21,11 +22,13 @@ from lotledger.sources.store import Store, Write
 class Run:
     """One run of one or more jobs. Every timestamp that it writes is ``as_of``.
 
-    Starting a job again with the same ``id`` finishes that run: steps that are done are skipped.
+    Starting a job again with the same ``id`` and options finishes that run: steps that are done are
+    skipped. With other options it is another request, which is carried out and recorded on its own.
     """
 
     as_of: datetime = field(default_factory=lambda: datetime.now(UTC))
     id: str = field(default_factory=lambda: uuid4().hex)
+    options_digest: str = ""
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:
@@ -35,22 +38,34 @@ class Run:
     def time(self) -> Column:
         return F.lit(self.as_of)
 
-    def step(self, job: str, sites: Iterable[Site] = ()) -> str:
-        """The name under which the store remembers that this run has done a job."""
-        return "/".join([self.id, job, *sorted(site.name for site in sites)])
+    def with_options(self, *options: object) -> Run:
+        """This run for one request. A DataFrame among the options counts by its rows, anything else by its repr."""
+        described = [_content(option) if isinstance(option, DataFrame) else option for option in options]
+        plain = [sorted(map(repr, option)) if isinstance(option, list | tuple) else option for option in described]
+        return replace(self, options_digest=hashlib.sha256(repr(plain).encode()).hexdigest()[:16])
+
+    def step(self, job: str) -> str:
+        """The name under which the store remembers that this run has done a job with these options."""
+        return f"{self.id}/{job}/{self.options_digest}"
 
     def record(self, table: Table, job: str, rows: DataFrame) -> Write:
         """Append ``rows`` to a log table under this run; columns that they lack are null."""
         lacking = {column: F.lit(None) for column in table.columns if column not in rows.columns}
-        stamp = {"run_id": F.lit(self.id), "job": F.lit(job), "recorded_at": self.time}
-        return Write(table, rows.withColumns({**lacking, **stamp}))
+        stamp = {"run_id": self.id, "job": job, "options_digest": self.options_digest, "recorded_at": self.as_of}
+        return Write(table, rows.withColumns(lacking | {name: F.lit(value) for name, value in stamp.items()}))
 
     def recorded(self, store: Store, *jobs: str, table: Table = RUN_SUMMARIES) -> DataFrame:
-        """What this run has appended to a log table, for the named jobs or for all."""
+        """What this run, or this request of it, has appended to a log table, for the named jobs or for all."""
         rows = store.read(table).where(F.col("run_id") == self.id)
+        if self.options_digest:
+            rows = rows.where(F.col("options_digest") == self.options_digest)
         return rows.where(F.col("job").isin(*jobs)) if jobs else rows
 
 
+def _content(rows: DataFrame) -> str:
+    return str(rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(28)))").first()[0])
+
+
 def job_name(job: str, dry_run: bool) -> str:
     """A dry run is recorded under a name of its own, so that it never passes for the real one."""
     return f"{job} (dry run)" if dry_run else job

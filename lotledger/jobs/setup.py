@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from lotledger.jobs.run import Run
 from lotledger.operators.keyed import fill_ids
@@ -14,8 +13,6 @@ from lotledger.operators.layout import union_all
 from lotledger.schemas import STORED_TABLES, Table
 from lotledger.sources.store import Store, Write
 
-_FALSE_BY_DEFAULT = ("tmu", "processed")
-
 
 class DuplicateKeyError(ValueError):
     """An import would give a listing or an id a second row. Nothing was imported."""
@@ -38,16 +35,9 @@ def import_rows(store: Store, tables: Mapping[Table, DataFrame], run: Run) -> No
 
 
 def _with_defaults(store: Store, table: Table, rows: DataFrame, run: Run) -> DataFrame:
-    defaults = {}
-    for column in table.schema:
-        if column.name in rows.columns:
-            continue
-        if column.name in _FALSE_BY_DEFAULT:
-            defaults[column.name] = F.lit(False)
-        elif column.dataType == TimestampType() and not column.nullable:
-            defaults[column.name] = run.time
-        else:
-            defaults[column.name] = F.lit(None).cast(column.dataType)
+    values = {"CURRENT_TIMESTAMP": run.time, "FALSE": F.lit(False), None: F.lit(None)}
+    lacking = [column for column in table.schema if column.name not in rows.columns]
+    defaults = {column.name: values[table.defaults.get(column.name)].cast(column.dataType) for column in lacking}
     complete = rows.withColumns(defaults).selectExpr(*table.columns)
     return fill_ids(complete, table.key, store.highest_id(table)) if "id" in defaults else complete
 

@@ -41,19 +41,26 @@ def transform_discovered(
 
     Returns a summary per site. A ``dry_run`` records summaries and failures but loads nothing.
     """
-    job = job_name(JOB, dry_run)
+    job, run = job_name(JOB, dry_run), run.with_options(sites, batch_size)
 
     def plan() -> list[Write]:
-        batches = {site: TRANSFORM_QUEUE.batch(site, store.read(site.raw_table), batch_size) for site in sites}
-        conformed = stage(conform({site: site.kept_documents(raw) for site, raw in batches.items()}, rules))
+        conformed = stage(conform({site: waiting_documents(store, site, batch_size) for site in sites}, rules))
         summary = with_summary(count_per_site(conformed, sites, COUNTERS), "Transform-discovered", COUNTERS)
         journal = [run.record(RUN_SUMMARIES, job, summary), failures(conformed, run, job)]
         return journal if dry_run else [*journal, *load_writes(store, conformed, sites, run)]
 
-    store.commit_once(run.step(job, sites), plan)
+    store.commit_once(run.step(job), plan)
     return run.recorded(store, job)
 
 
+def waiting_documents(store: Store, site: Site, batch_size: int | None = None, numbered: bool = False) -> DataFrame:
+    """A site's next batch, if ``numbered`` with ``queue_pos``. It is chosen by keys, so no other document moves."""
+    choose = TRANSFORM_QUEUE.numbered_batch if numbered else TRANSFORM_QUEUE.batch
+    batch = stage(choose(site, store.read(site.raw_table), batch_size).drop(site.raw_column))
+    documents = site.kept_documents(store.read(site.raw_table, matching=batch).where(TRANSFORM_QUEUE.waiting))
+    return documents.join(batch.select(*LISTING_KEY, "queue_pos"), LISTING_KEY) if numbered else documents
+
+
 def load_writes(store: Store, conformed: DataFrame, sites: Sequence[Site], run: Run) -> list[Write]:
     """The listings among staged conformed documents, and the marks on their documents."""
     loaded = conformed.where("stage IS NULL")

@@ -73,11 +73,11 @@ def load_listings(store: Store, listings: DataFrame, run: Run) -> Write:
 
 
 def mark_processed(store: Store, sites: Iterable[Site], loaded: DataFrame) -> list[Write]:
-    """Take the documents of loaded listings off the transform queue."""
+    """Take the documents of loaded listings off the transform queue. Only their keys are read and written."""
     writes = []
     for site in sites:
         waiting = store.read(site.raw_table, matching=site.own(loaded)).where("processed = false")
-        writes.append(Write(site.raw_table, waiting.withColumn("processed", F.lit(True))))
+        writes.append(Write(site.raw_table.marks, waiting))
     return writes
 
 

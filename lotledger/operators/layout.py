@@ -1,38 +1,18 @@
-"""Steering where and how often Spark evaluates expensive per-row work."""
+"""Stacking DataFrames, and steering how often Spark evaluates expensive per-row work."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from lotledger.sources.files import input_bytes
-
-# Spark cuts files into splits of at least this size, however many cores there are.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-# This much of a compressed file, some hundred documents, is worth a task of its own.
-_BYTES_PER_TASK = 128 * 1024
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows of a small input out to more cores before expensive work, by ``keys`` if given.
-
-    Documents compress so well that thousands fit in one split. An input large enough to give each
-    core a split is left alone, so no documents are shuffled at scale.
-    """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    if not _BYTES_PER_TASK < size < cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(min(cores, math.ceil(size / _BYTES_PER_TASK)), *keys)
-
-
 def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the optimizer from copying the expressions of ``columns`` into later operators.
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotledger.operators.keyed import aggregate
+from lotledger.operators.layout import union_all
 from lotledger.queries.workspace import AS_OF, Workspace
 from lotledger.schemas import (
     DISCOVERED_LISTINGS,
@@ -21,6 +23,7 @@ from lotledger.schemas import (
 from lotledger.sites import SITE1, SITE2, SITES, Site
 from lotledger.sources.store import Store
 from lotledger.streaming import discovery, ingest, listings, monitors
+from lotledger.streaming.full_run import run_streams
 from lotledger.streaming.sink import Sink
 
 
@@ -100,3 +103,17 @@ def stream_market_totals(spark: SparkSession, data_dir: str, **options: object)
     query = monitors.stream_market_totals(Sink(data.empty_store, as_of=AS_OF), data.stream(LISTING_CHANGES, **options))
     query.awaitTermination()
     return data.empty_store.read(monitors.MARKET_TOTALS)
+
+
+def stream_full_run(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+    """Where every listing stands in the four stored tables after all streams and a transform have run on them."""
+    data = Workspace(spark, data_dir)
+    run_streams(data.store, data, data.run, **options)
+    shown = {
+        DISCOVERED_LISTINGS: ["title", "eligible", "eligibility_reason"],
+        SITE1.raw_table: ["processed AS html_processed", "bigint(octet_length(raw_html)) AS html_bytes"],
+        SITE2.raw_table: ["processed AS json_processed", "bigint(octet_length(raw_json)) AS json_bytes"],
+        LISTINGS: ["sale_price", "sold", "updated_at"],
+    }
+    parts = union_all(data.store.read(table).selectExpr(*LISTING_KEY, *columns) for table, columns in shown.items())
+    return aggregate(parts, LISTING_KEY, *[f"max({name}) AS {name}" for name in parts.drop(*LISTING_KEY).columns])

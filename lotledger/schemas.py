@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 LISTING_KEY = ["source_site", "source_listing_id"]
 
@@ -18,6 +18,8 @@ class Table:
     ``key`` identifies a row; a table without one is a log that only grows. ``checks`` maps a
     column to an SQL condition that its non-null values must meet. ``sort_by`` is the order of rows
     within compacted files, which lets a work queue skip the row groups that hold no waiting row.
+    ``mark`` names a boolean column that is set by adding the row's key to the narrow log ``marks``,
+    so that a long row is not written again for it.
     """
 
     name: str
@@ -25,11 +27,23 @@ class Table:
     key: list[str] = field(default_factory=list)
     checks: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
+    mark: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @cached_property
+    def marks(self) -> Table:
+        return Table(f"{self.name}_marks", StructType([self.schema[column] for column in self.key]).toDDL())
+
+    @property
+    def defaults(self) -> dict[str, str]:
+        """The SQL values of the required columns that a new row may leave out."""
+        times = [column.name for column in self.schema if column.dataType == TimestampType() and not column.nullable]
+        flags = [column for column in self.columns if column in ("tmu", "processed")]
+        return dict.fromkeys(times, "CURRENT_TIMESTAMP") | dict.fromkeys(flags, "FALSE")
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
@@ -114,12 +128,14 @@ RAW_LISTING_HTML = Table(
     f"{_IDENTITY}, raw_html string NOT NULL, created_at timestamp NOT NULL, processed boolean NOT NULL",
     key=LISTING_KEY,
     sort_by=("source_site", "processed"),
+    mark="processed",
 )
 RAW_LISTING_JSON = Table(
     "raw_listing_json",
     f"{_IDENTITY}, raw_json string NOT NULL, created_at timestamp NOT NULL, processed boolean NOT NULL",
     key=LISTING_KEY,
     sort_by=("source_site", "processed"),
+    mark="processed",
 )
 LISTINGS = Table(
     "listings",
@@ -136,7 +152,8 @@ LISTINGS = Table(
     },
     sort_by=("source_site", "auction_end_date"),
 )
-STORED_TABLES = (DISCOVERED_LISTINGS, RAW_LISTING_HTML, RAW_LISTING_JSON, LISTINGS)
+RAW_TABLES = (RAW_LISTING_HTML, RAW_LISTING_JSON)
+STORED_TABLES = (DISCOVERED_LISTINGS, *RAW_TABLES, LISTINGS)
 
 # The columns of a listing that come from its document, and that a load overwrites.
 LISTING_FIELDS = [
@@ -157,7 +174,7 @@ LISTING_FIELDS = [
 
 # What the jobs record about their runs. None of these holds a fetched document.
 
-_RUN = "run_id string NOT NULL, job string NOT NULL, recorded_at timestamp NOT NULL"
+_RUN = "run_id string NOT NULL, job string NOT NULL, options_digest string, recorded_at timestamp NOT NULL"
 
 RUN_SUMMARIES = Table(
     "run_summaries",
@@ -173,6 +190,10 @@ INGEST_LOG = Table(
     f"""{_RUN}, source_site string NOT NULL, source_listing_id string NOT NULL, outcome string NOT NULL,
         reason string, attempt_id bigint, decided_on date, failed_days bigint""",
 )
+REPAIR_LOG = Table(
+    "repair_log",
+    f"{_RUN}, table_name string NOT NULL, id bigint NOT NULL, source_site string, source_listing_id string",
+)
 QUARANTINED_CHANGES = Table(
     "quarantined_changes", f"{LISTING_CHANGES.ddl}, violation string NOT NULL", key=["change_id"]
 )

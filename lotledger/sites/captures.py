@@ -29,13 +29,8 @@ def listing_visits(log: DataFrame, api_url: str) -> DataFrame:
     wanted = F.startswith("url", F.concat(F.lit(f"{api_url}/"), "source_listing_id"))
     responses = log.where("source_listing_id IS NOT NULL").withColumn("state", F.when(wanted, _state()))
     parts = _with_findings(responses, payload="body", payload_bytes="bigint(octet_length(body))")
-    return merge_visits(parts.withColumnRenamed("captured_at", "visited_at"))
-
-
-def merge_visits(parts: DataFrame) -> DataFrame:
-    """Combine :func:`listing_visits` of parts of a log, which may overlap, into those of the whole."""
     first_response = _of_first_response(["status", "payload", "payload_bytes"])
-    return aggregate(parts, VISIT_KEY, "min(visited_at) AS visited_at", *first_response)
+    return aggregate(parts, VISIT_KEY, "min(captured_at) AS visited_at", *first_response)
 
 
 def index_captures(log: DataFrame, api_url: str) -> DataFrame:

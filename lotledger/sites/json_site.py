@@ -48,16 +48,18 @@ class JsonSite(Site):
         return written_date(strip(variant.as_string(end)))
 
     def attempts(self, log: DataFrame) -> DataFrame:
-        return self.attempts_of_visits(captures.listing_visits(log, self.api_url))
+        return self.attempts_so_far(log).drop("seq")
 
-    def attempts_of_visits(self, visits: DataFrame) -> DataFrame:
-        """Like :meth:`attempts`, for visits that are already assembled."""
+    def attempts_so_far(self, log: DataFrame) -> DataFrame:
+        """Like :meth:`attempts` for a part of the log, with the ``seq`` of the deciding response, if there is one."""
+        visits = captures.listing_visits(log, self.api_url)
         return visits.withColumn("source_site", F.lit(self.name)).selectExpr(
             *LISTING_KEY,
             "visit_id AS attempt_id",
             "visited_at AS attempted_at",
             "payload AS document",
             "payload_bytes AS document_bytes",
+            "seq",
         )
 
     def judge(self, documents: DataFrame) -> DataFrame:

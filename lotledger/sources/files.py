@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import math
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-# More files than this count as a large input without asking for each one's size.
-_FEW_FILES = 32
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -28,7 +23,8 @@ class Location:
         return self._file_system.exists(self._path)
 
     def size(self) -> int:
-        return self._file_system.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -72,12 +68,3 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
-
-
-def input_bytes(rows: DataFrame) -> float:
-    """The size of the files that ``rows`` come from; infinite if they are many or there are none."""
-    # DataFrame.inputFiles would fetch the names of a large table's files one by one.
-    files = rows._jdf.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
-        return math.inf
-    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)

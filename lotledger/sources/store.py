@@ -26,8 +26,8 @@ from lotledger.session import prepare_session
 from lotledger.sources.files import Location
 from lotledger.sources.scratch import scratch_space
 
-# Beyond this many folders, a table's changes are merged into one so that reads stay cheap.
-MAX_FOLDERS = 32
+# This many of a table's newest folders are merged into one, if they are of like size, so that reads stay cheap.
+MERGE_FOLDERS = 12
 # How often a step is worked out anew because other jobs keep committing first.
 MAX_ATTEMPTS = 10
 
@@ -60,6 +60,9 @@ class Store:
         self.version = 0
         self._folders: dict[str, list[str]] = {}
         self._steps: dict[str, int] = {}
+        self._folder_bytes: dict[str, int] = {}
+        # Per table, the highest id in use and the version up to which its folders were searched for it.
+        self._highest_ids: dict[str, tuple[int, int]] = {}
         self._one_step_at_a_time = threading.Lock()
         self.refresh()
 
@@ -74,6 +77,7 @@ class Store:
         if newest > self.version:
             manifest = json.loads(self._manifest(newest).read_text())
             self.version, self._folders, self._steps = newest, manifest["folders"], manifest["steps"]
+            self._folder_bytes, self._highest_ids = manifest.get("bytes", {}), manifest.get("highest_ids", {})
 
     def has(self, table: Table) -> bool:
         return table.name in self._folders
@@ -88,16 +92,23 @@ class Store:
         With ``matching``, which should not repeat a key, only those whose key columns equal a row's
         there. A small batch is then broadcast to the scan, and the table itself is not shuffled.
         """
-        return _live(table, self._newest(table, self._folders.get(table.name, []), matching))
+        return _live(table, self._current(table, matching))
 
     def changed_since(self, table: Table, version: int) -> DataFrame:
-        """The current rows that were written after the store had this version."""
-        return _live(table, self._newest(table, self._folders.get(table.name, [])).where(f"_version > {version}"))
+        """The current rows that were written or marked after the store had this version."""
+        return _live(table, self._current(table).where(f"_version > {version}"))
 
-    def highest_id(self, table: Table) -> Column:
-        """A scalar subquery for the highest id in the table, or 0."""
-        rows = self._scan(table, self._folders.get(table.name, []))
-        return rows.selectExpr("greatest(max(id), 0)").scalar()
+    def highest_id(self, table: Table) -> int:
+        """The highest id that the table is known to have used, or 0. Only folders not searched before are read."""
+        highest, searched = self._highest_ids.get(table.name, (0, -1))
+        if unseen := [folder for folder in self._folders.get(table.name, []) if _written_at(folder) > searched]:
+            highest = max(highest, self._scan(table, unseen).agg(F.max("id")).first()[0] or 0)
+        self._highest_ids[table.name] = (highest, self.version)
+        return highest
+
+    def reserve_ids(self, table: Table, highest: int = 0) -> None:
+        """Never give out the table's present ids again, nor any up to ``highest``. The next commit records this."""
+        self._highest_ids[table.name] = (max(self.highest_id(table), highest), self.version)
 
     def create(self, tables: Iterable[Table]) -> None:
         """Add those of these tables that do not exist yet, empty."""
@@ -108,7 +119,9 @@ class Store:
     def attach(self, paths: Mapping[Table, str]) -> None:
         """Take existing Parquet data as the content of tables, without copying or ever changing it."""
         attached = {table.name: [str(Location(self.spark, path))] for table, path in paths.items()}
-        self._publish({**self._folders, **attached}, self._steps)
+        for table in paths:
+            self._highest_ids.pop(table.name, None)
+        self._publish({**self._folders, **attached, **_no_marks(paths)}, self._steps)
 
     def commit(self, writes: Sequence[Write], step: str | None = None, batch_id: int = 0) -> None:
         """Write all parts side by side, then publish them together with the mark that ``step`` is done.
@@ -118,10 +131,10 @@ class Store:
         write_part = inheritable_thread_target(self.spark)(self._write)
         with ThreadPoolExecutor() as pool:
             written = list(pool.map(write_part, writes))
-        folders = dict(self._folders)
+        folders = self._folders | _no_marks(write.table for write in writes if write.replace)
         for write, folder in zip(writes, written):
             kept = [] if write.replace else folders.get(write.table.name, [])
-            folders[write.table.name] = self._merge_if_many(write.table, [*kept, folder])
+            folders[write.table.name] = self._merge_alike(write.table, [*kept, folder])
         self._publish(folders, {**self._steps, step: batch_id} if step else self._steps)
 
     def commit_once(self, step: str, plan: Callable[[], Sequence[Write]], batch_id: int = 0) -> bool:
@@ -141,7 +154,7 @@ class Store:
 
     def compact(self, tables: Iterable[Table]) -> None:
         """Rewrite tables as one folder each, after which reading them needs no join."""
-        changed = [table for table in tables if len(self._folders.get(table.name, [])) > 1]
+        changed = [table for table in tables if self._folders.get(table.name, [])[1:] or self._mark_folders(table)]
         if changed:
             self.commit([Write(table, self.read(table), replace=True) for table in changed])
 
@@ -156,24 +169,30 @@ class Store:
         attached = self.spark.read.schema(schema).parquet(folders[0])
         return attached.unionByName(self._scan(table, folders[1:])) if folders[1:] else attached
 
+    def _mark_folders(self, table: Table) -> list[str]:
+        return self._folders.get(table.marks.name, []) if table.mark else []
+
+    def _current(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The newest rows with their marks. A mark holds for the version of the row that it was made for."""
+        rows = self._newest(table, self._folders.get(table.name, []), matching)
+        if not self._mark_folders(table):
+            return rows
+        marks = _as_later(table, _matching(table, self._scan(table.marks, self._mark_folders(table)), matching))
+        marked = rows.join(marks, _is_later(table), "left")
+        changes = {table.mark: f"{table.mark} OR later_version IS NOT NULL", "_version": "nvl(later_version, _version)"}
+        return marked.withColumns({name: F.expr(value) for name, value in changes.items()})
+
     def _newest(self, table: Table, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
-        """The last version of each key in these folders, deletion marks included."""
+        """The last version of each key in these folders, deletions included."""
 
         def wanted(some_folders: list[str]) -> DataFrame:
-            rows = self._scan(table, some_folders)
-            if matching is None:
-                return rows
-            return rows.join(matching, [column for column in table.key if column in matching.columns], "left_semi")
+            return _matching(table, self._scan(table, some_folders), matching)
 
         if len(folders) < 2 or not table.key:
             return wanted(folders)
-        later = self._scan(table, folders[1:]).selectExpr(
-            *[f"{column} AS later_{column}" for column in table.key], "_version AS later_version"
-        )
-        same_key = " AND ".join(f"{column} = later_{column}" for column in table.key)
-        superseded = F.expr(f"{same_key} AND coalesce(_version, 0) < later_version")
+        later = _as_later(table, wanted(folders[1:]))
         # Nothing supersedes the last folder, so documents that were just ingested need no join.
-        return wanted(folders[:-1]).join(later, superseded, "left_anti").unionByName(wanted(folders[-1:]))
+        return wanted(folders[:-1]).join(later, _is_later(table), "left_anti").unionByName(wanted(folders[-1:]))
 
     def _write(self, write: Write) -> str:
         table, version = write.table, f"{self.version + 1}L AS _version"
@@ -185,11 +204,23 @@ class Store:
             rows = rows.sortWithinPartitions(*table.sort_by)
         return self._save(table, rows)
 
-    def _merge_if_many(self, table: Table, folders: list[str]) -> list[str]:
-        if len(folders) <= MAX_FOLDERS:
-            return folders
-        first, *changes = folders
-        return [first, self._save(table, self._newest(table, changes).hint("rebalance"))]
+    def _merge_alike(self, table: Table, folders: list[str]) -> list[str]:
+        """Merge the newest folders once they are many and none holds over a third of their bytes.
+
+        A row that is rewritten so lands in a folder about three times as large, which happens to it only
+        a few times, and small commits never cause a large one to be rewritten.
+        """
+        own = [folder for folder in folders if ":" not in folder]
+        for start in range(len(own) - MERGE_FOLDERS + 1):
+            sizes = [self._bytes(folder) for folder in own[start:]]
+            if 3 * max(sizes) <= sum(sizes):
+                return [*folders[: -len(sizes)], self._save(table, self._newest(table, own[start:]).hint("rebalance"))]
+        return folders
+
+    def _bytes(self, folder: str) -> int:
+        if folder not in self._folder_bytes:
+            self._folder_bytes[folder] = Location(self.spark, f"{self.root}/{folder}").size()
+        return self._folder_bytes[folder]
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
@@ -197,8 +228,11 @@ class Store:
         return folder
 
     def _publish(self, folders: dict[str, list[str]], steps: dict[str, int]) -> None:
+        in_use = {folder for listed in folders.values() for folder in listed}
+        self._folder_bytes = {folder: size for folder, size in self._folder_bytes.items() if folder in in_use}
+        manifest = {"folders": folders, "steps": steps, "bytes": self._folder_bytes, "highest_ids": self._highest_ids}
         try:
-            self._manifest(self.version + 1).claim(json.dumps({"folders": folders, "steps": steps}))
+            self._manifest(self.version + 1).claim(json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} has moved past version {self.version}") from error
         self.version += 1
@@ -208,6 +242,30 @@ class Store:
         return Location(self.spark, f"{self.root}/_manifests/{version:08d}/manifest.json")
 
 
+def _written_at(folder: str) -> int:
+    """The version that a folder's name begins with, or 0 for an attached one."""
+    return 0 if ":" in folder else int(folder.rpartition("/")[2].partition("-")[0])
+
+
+def _no_marks(tables: Iterable[Table]) -> dict[str, list[str]]:
+    return {table.marks.name: [] for table in tables if table.mark}
+
+
+def _matching(table: Table, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    if keys is None:
+        return rows
+    return rows.join(keys, [column for column in table.key if column in keys.columns], "left_semi")
+
+
+def _as_later(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*[f"{column} AS later_{column}" for column in table.key], "_version AS later_version")
+
+
+def _is_later(table: Table) -> Column:
+    same_key = " AND ".join(f"{column} = later_{column}" for column in table.key)
+    return F.expr(f"{same_key} AND coalesce(_version, 0) < later_version")
+
+
 def _live(table: Table, versions: DataFrame) -> DataFrame:
     return versions.where("_deleted IS NULL").selectExpr(*table.columns)
 

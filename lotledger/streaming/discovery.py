@@ -1,8 +1,8 @@
 """Keeping discovered_listings current while index pages land.
 
-A page waits in crawl_pages until all earlier pages of its request have arrived. From then on its
-part of the walk is final, so it is applied once. listing_saves remembers each listing's last save,
-so that a page which arrives late does not overwrite a newer one.
+A page waits in early_pages until its request has landed, and in crawl_pages until all earlier pages
+of that request have. From then on its part of the walk is final, so it is applied once. listing_saves
+remembers each listing's last save, so that a page which arrives late does not overwrite a newer one.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import writes
 from lotledger.jobs.run import Run
-from lotledger.operators.keyed import aggregate
+from lotledger.operators.keyed import aggregate, join_group_values
 from lotledger.operators.layout import union_all
 from lotledger.plans import discovery
 from lotledger.plans.index import PAGE_KEY
 from lotledger.plans.requests import accepted
-from lotledger.schemas import LISTING_KEY, REJECTS, RUN_REQUESTS, Table
+from lotledger.schemas import INDEX_PAGES, LISTING_KEY, REJECTS, RUN_REQUESTS, Table
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
 from lotledger.sources.scratch import stage
@@ -30,7 +30,8 @@ from lotledger.streaming.sink import Sink
 _SAVE = "requested_at: timestamp, run_id: bigint, page: int, pos: int"
 _ITEM = "struct(source_site, requested_at, pos, source_listing_id, title, auction_end_date, outcome)"
 
-# A page's tallies, and until it is applied its items.
+EARLY_PAGES = Table("early_pages", INDEX_PAGES.ddl, key=PAGE_KEY)
+# A page's tallies, and its items until it is applied or out of reach.
 CRAWL_PAGES = Table(
     "crawl_pages",
     """run_id bigint, page int, state string, row_limit int, valid_at array<int>, stale_at int,
@@ -49,14 +50,19 @@ LISTING_SAVES = Table(
 def stream_discovery(
     sink: Sink, pages: DataFrame, landing: TableFolder, sites: Sequence[Site] = SITES
 ) -> StreamingQuery:
-    """Walk the stream ``pages`` for the discover requests in ``landing``, which must land before their pages."""
+    """Walk the stream ``pages`` for the discover requests in ``landing``.
+
+    A page that comes before its request is taken up by the first batch after the request has landed.
+    """
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
-        requests = accepted(landing.read(RUN_REQUESTS), "discover", sites)
-        items = discovery.requested_items(requests, batch, sites)
+        requests = landing.read(RUN_REQUESTS)
+        early = batch.join(requests, "run_id", "left_anti").dropDuplicates(PAGE_KEY)
+        claimed = store.read(EARLY_PAGES, matching=requests)
+        items = discovery.requested_items(accepted(requests, "discover", sites), batch.unionByName(claimed), sites)
         arrived = stage(discovery.page_tallies(items, f"collect_list({_ITEM}) AS items"))
-        earlier = store.read(CRAWL_PAGES, matching=arrived.select("run_id").distinct())
+        earlier = store.read(CRAWL_PAGES, matching=stage(arrived.select("run_id").distinct()))
         known = union_all([earlier, arrived.join(earlier, PAGE_KEY, "left_anti").selectExpr("*", "true AS fresh")])
         waiting, reached = known.where("items IS NOT NULL"), discovery.reached_pages(known.drop("items"))
 
@@ -65,7 +71,8 @@ def stream_discovery(
         return [
             writes.save_candidates(store, merged),
             Write(LISTING_SAVES, merged.withColumn("is_new", F.expr("coalesce(is_new, id IS NULL)"))),
-            _page_states(waiting, reached),
+            Write(EARLY_PAGES, early, deleted=claimed),
+            _page_states(known, reached),
             run.record(REJECTS, "stream-discovery", discovery.problems(steps)),
         ]
 
@@ -85,7 +92,10 @@ def _all_saves(store: Store, steps: DataFrame) -> DataFrame:
     )
 
 
-def _page_states(waiting: DataFrame, reached: DataFrame) -> Write:
-    """Remember the new pages, and forget the items of those that are applied now."""
-    flagged = waiting.join(reached.selectExpr(*PAGE_KEY, "true AS reached"), PAGE_KEY, "left")
-    return Write(CRAWL_PAGES, flagged.where("fresh OR reached").withColumn("items", F.expr("IF(reached, NULL, items)")))
+def _page_states(known: DataFrame, reached: DataFrame) -> Write:
+    """Remember the new pages, and forget the items of those that are applied now or lie past the end of their walk."""
+    flagged = known.join(reached.withColumn("reached", F.lit(True)), PAGE_KEY, "left")
+    ends = flagged.where("reached AND (last_pos IS NOT NULL OR state != 'ok')").selectExpr("run_id", "true AS ended")
+    waiting = join_group_values(flagged.where("items IS NOT NULL"), ends, ["run_id"], "left")
+    changed = waiting.where("fresh OR reached OR ended")
+    return Write(CRAWL_PAGES, changed.withColumn("items", F.expr("IF(reached OR ended, NULL, items)")))

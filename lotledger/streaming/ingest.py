@@ -2,48 +2,50 @@
 
 Each listing keeps the verdict on its newest document, and its newest accepted document: a later
 rejection changes the verdict but removes nothing. Both are derived from a table of the listing's
-judged attempts, so the order of arrival does not matter.
+judged attempts, so the order of arrival does not matter. The tables that every batch looks up hold
+no documents.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import writes
 from lotledger.jobs.run import Run
-from lotledger.operators.keyed import aggregate
-from lotledger.operators.layout import spread_if_small, union_all
-from lotledger.schemas import LISTING_KEY, Table
-from lotledger.sites import SITE1, SITE2, HtmlSite, JsonSite, Site, captures
+from lotledger.operators.keyed import aggregate, updated_rows
+from lotledger.operators.layout import union_all
+from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, RAW_LISTING_JSON, Table
+from lotledger.sites import SITE1, SITE2, HtmlSite, JsonSite, Site
 from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 from lotledger.streaming.sink import Sink
 
 _ATTEMPT_KEY = [*LISTING_KEY, "attempt_id"]
+_PAYLOAD = [*_ATTEMPT_KEY, "fingerprint"]
 
-# ``eligible`` is null for an attempt that has failed so far.
+# ``eligible`` is null for an attempt that has failed so far. ``seq`` is the response that a visit is judged by.
 JUDGED_ATTEMPTS = Table(
     "judged_attempts",
-    """source_site string, source_listing_id string, attempt_id bigint, attempted_at timestamp,
+    """source_site string, source_listing_id string, attempt_id bigint, attempted_at timestamp, seq bigint,
        eligible boolean, reason string, fingerprint string""",
     key=_ATTEMPT_KEY,
 )
+# The ``earlier_`` columns are what the candidate held before the stream overwrote it.
 LISTING_VERDICTS = Table(
     "listing_verdicts",
     """source_site string, source_listing_id string, documents bigint, attempt_id bigint, eligible boolean,
-       reason string, kept_attempt_id bigint, kept_fingerprint string""",
+       reason string, kept_attempt_id bigint, kept_fingerprint string,
+       earlier_verdict struct<eligible: boolean, reason: string>, earlier_ingested_at timestamp""",
     key=LISTING_KEY,
 )
-BROWSER_VISITS = Table(
-    "browser_visits",
-    """source_site string, visit_id bigint, source_listing_id string, visited_at timestamp,
-       seq bigint, status int, state string, payload string, payload_bytes bigint""",
-    key=["source_site", *captures.VISIT_KEY],
+# These two are read only by a batch in which a late response changes which payload is kept.
+ACCEPTED_PAYLOADS = Table(
+    "accepted_payloads",
+    "source_site string, source_listing_id string, attempt_id bigint, fingerprint string, document string",
 )
+DISPLACED_PAYLOADS = Table("displaced_payloads", RAW_LISTING_JSON.ddl, key=LISTING_KEY)
 
 
 def stream_fetches(sink: Sink, fetch_log: DataFrame, site: HtmlSite = SITE1) -> StreamingQuery:
@@ -51,12 +53,11 @@ def stream_fetches(sink: Sink, fetch_log: DataFrame, site: HtmlSite = SITE1) ->
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
-        fetched = spread_if_small(site.attempts(batch).where("document IS NOT NULL"))
+        fetched = site.attempts(batch).where("document IS NOT NULL").withColumn("seq", F.lit(0))
         judged = stage(_judged(site, fetched))
         attempts = judged.drop("document").distinct()
         verdicts = stage(_verdicts(store, attempts))
-        kept = judged.join(_to_keep(verdicts, "attempt_id"), _ATTEMPT_KEY, "left_semi").dropDuplicates(_ATTEMPT_KEY)
-        return _ingest_writes(store, site, attempts, verdicts, kept, run)
+        return [*_verdict_writes(store, attempts, verdicts, run), _keep(store, site, judged, verdicts, run)]
 
     return sink.start(f"ingest-{site.name}", fetch_log, plan)
 
@@ -65,22 +66,25 @@ def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -
     """Assemble browser visits from the stream ``response_log`` and ingest their payloads.
 
     A late response can replace the one that a visit was judged by, and even undo its success. The
-    listing then falls back on its other visits, which is why their payloads are remembered.
+    listing then falls back on its other visits, or else on the verdict and document that it had before.
     """
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
-        parts = stage(captures.listing_visits(batch, site.api_url))
-        earlier = site.own(store.read(BROWSER_VISITS, matching=parts))
-        visits = stage(captures.merge_visits(union_all([parts, earlier])).withColumn("source_site", F.lit(site.name)))
-        attempts = stage(_judged(site, site.attempts_of_visits(visits)).drop("document"))
+        judged = stage(_judged(site, site.attempts_so_far(batch)))
+        parts = judged.drop("document").unionByName(store.read(JUDGED_ATTEMPTS, matching=judged))
+        first_response = [f"min_by({name}, seq) AS {name}" for name in ("seq", "eligible", "reason", "fingerprint")]
+        attempts = stage(aggregate(parts, _ATTEMPT_KEY, "min(attempted_at) AS attempted_at", *first_response))
         verdicts = stage(_verdicts(store, attempts))
 
-        wanted = _to_keep(verdicts, "visit_id")
-        fallbacks = store.read(BROWSER_VISITS, matching=wanted.join(visits, captures.VISIT_KEY, "left_anti"))
-        kept = union_all([visits.join(wanted, captures.VISIT_KEY, "left_semi"), fallbacks])
-        kept = stage(kept.selectExpr(*LISTING_KEY, "payload AS document"))
-        return [Write(BROWSER_VISITS, visits), *_ingest_writes(store, site, attempts, verdicts, kept, run)]
+        payloads = accepted = judged.where("document IS NOT NULL")
+        if store.has(ACCEPTED_PAYLOADS) and not _to_keep(verdicts).subtract(accepted.select(*_PAYLOAD)).isEmpty():
+            payloads = union_all([accepted, store.read(ACCEPTED_PAYLOADS)])
+        return [
+            Write(ACCEPTED_PAYLOADS, accepted),
+            *_verdict_writes(store, attempts, verdicts, run),
+            *_reversibly(store, _keep(store, site, payloads, verdicts, run), verdicts),
+        ]
 
     return sink.start(f"ingest-{site.name}", response_log, plan)
 
@@ -89,6 +93,7 @@ def _judged(site: Site, attempts: DataFrame) -> DataFrame:
     return site.judge(attempts).selectExpr(
         *_ATTEMPT_KEY,
         "attempted_at",
+        "seq",
         "IF(document IS NULL, NULL, reason IS NULL) AS eligible",
         "IF(document IS NULL, NULL, reason) AS reason",
         "md5(document) AS fingerprint",
@@ -96,27 +101,10 @@ def _judged(site: Site, attempts: DataFrame) -> DataFrame:
     )
 
 
-def _to_keep(verdicts: DataFrame, attempt_name: str) -> DataFrame:
-    """The attempts whose documents are to take the place of the kept ones."""
-    return verdicts.where("ingested").selectExpr(*LISTING_KEY, f"kept_attempt_id AS {attempt_name}")
-
-
-def _ingest_writes(
-    store: Store, site: Site, attempts: DataFrame, verdicts: DataFrame, kept: DataFrame, run: Run
-) -> list[Write]:
-    standing, withdrawn = verdicts.where("documents > 0"), verdicts.where("documents = 0 AND was_known")
-    documents = writes.keep_documents(store, site, kept.withColumn("url", site.listing_url()), run)
-    return [
-        Write(JUDGED_ATTEMPTS, attempts),
-        Write(LISTING_VERDICTS, standing, deleted=withdrawn),
-        writes.record_verdicts(store, verdicts.where("documents > 0 OR was_known"), run),
-        replace(documents, deleted=verdicts.where("kept_changed AND NOT ingested")),
-    ]
-
-
 def _verdicts(store: Store, attempts: DataFrame) -> DataFrame:
     """The new LISTING_VERDICTS row of each listing among ``attempts``, and how it differs from the old one."""
-    touched = attempts.select(*LISTING_KEY).distinct()
+    # Staged, these are broadcast if they are few; if not, the join can split a hot listing.
+    touched = stage(attempts.select(*LISTING_KEY).distinct())
     earlier = store.read(JUDGED_ATTEMPTS, matching=touched).join(attempts, _ATTEMPT_KEY, "left_anti")
     attempt = "struct(attempted_at, attempt_id, eligible, reason, fingerprint)"
     current = aggregate(
@@ -126,11 +114,14 @@ def _verdicts(store: Store, attempts: DataFrame) -> DataFrame:
         f"max({attempt}) FILTER (WHERE eligible IS NOT NULL) AS newest",
         f"max({attempt}) FILTER (WHERE eligible) AS kept",
     )
-    before = store.read(LISTING_VERDICTS, matching=touched).selectExpr(
-        *LISTING_KEY, "struct(kept_attempt_id AS attempt_id, kept_fingerprint AS fingerprint) AS before"
+    before = store.read(LISTING_VERDICTS, matching=touched).selectExpr(*LISTING_KEY, "struct(*) AS before")
+    candidates = store.read(DISCOVERED_LISTINGS, matching=touched).selectExpr(
+        *LISTING_KEY, "struct(eligible, eligibility_reason AS reason) AS stored", "ingested_at"
     )
-    kept_changed = "NOT (kept.attempt_id <=> before.attempt_id AND kept.fingerprint <=> before.fingerprint)"
-    return current.join(before, LISTING_KEY, "left").selectExpr(
+    own_verdict = "before IS NOT NULL AND stored <=> struct(before.eligible, before.reason)"
+    kept_changed = "NOT (kept.attempt_id <=> before.kept_attempt_id AND kept.fingerprint <=> before.kept_fingerprint)"
+    compared = current.join(before, LISTING_KEY, "left").join(candidates, LISTING_KEY, "left")
+    return compared.selectExpr(
         *LISTING_KEY,
         "documents",
         "newest.attempt_id",
@@ -138,7 +129,60 @@ def _verdicts(store: Store, attempts: DataFrame) -> DataFrame:
         "newest.reason",
         "kept.attempt_id AS kept_attempt_id",
         "kept.fingerprint AS kept_fingerprint",
-        "before IS NOT NULL AS was_known",
-        f"{kept_changed} AS kept_changed",
+        f"IF({own_verdict}, before.earlier_verdict, stored) AS earlier_verdict",
+        "IF(before.kept_attempt_id IS NULL, ingested_at, before.earlier_ingested_at) AS earlier_ingested_at",
+        "before.kept_fingerprint AS own_fingerprint",
+        "documents = 0 AND before IS NOT NULL AS withdrawn",
         f"{kept_changed} AND kept IS NOT NULL AS ingested",
+        f"{kept_changed} AND kept IS NULL AS undone",
     )
+
+
+def _verdict_writes(store: Store, attempts: DataFrame, verdicts: DataFrame, run: Run) -> list[Write]:
+    changes = verdicts.where("documents > 0 OR withdrawn").selectExpr(
+        *LISTING_KEY,
+        "IF(withdrawn, earlier_verdict.eligible, eligible) AS eligible",
+        "IF(withdrawn, earlier_verdict.reason, reason) AS eligibility_reason",
+        "ingested",
+        "undone",
+        "earlier_ingested_at",
+    )
+    candidates = updated_rows(store.read(DISCOVERED_LISTINGS, matching=changes), changes, LISTING_KEY)
+    ingested_at = F.when(F.col("ingested"), run.time).otherwise(F.expr("IF(undone, earlier_ingested_at, ingested_at)"))
+    return [
+        Write(JUDGED_ATTEMPTS, attempts),
+        Write(LISTING_VERDICTS, verdicts.where("documents > 0"), deleted=verdicts.where("withdrawn")),
+        Write(DISCOVERED_LISTINGS, candidates.withColumn("ingested_at", ingested_at)),
+    ]
+
+
+def _to_keep(verdicts: DataFrame) -> DataFrame:
+    """The documents that are to take the place of the kept ones."""
+    return verdicts.where("ingested").select(*LISTING_KEY, "kept_attempt_id", "kept_fingerprint").toDF(*_PAYLOAD)
+
+
+def _keep(store: Store, site: Site, documents: DataFrame, verdicts: DataFrame, run: Run) -> Write:
+    kept = documents.join(_to_keep(verdicts), _PAYLOAD, "left_semi").dropDuplicates(LISTING_KEY)
+    return writes.keep_documents(store, site, kept.withColumn("url", site.listing_url()), run)
+
+
+def _reversibly(store: Store, kept: Write, verdicts: DataFrame) -> list[Write]:
+    """Set aside the foreign documents that ``kept`` displaces, and put them back where the stream's own is undone.
+
+    A document that another job has stored since is not the stream's to undo, and stays.
+    """
+
+    def stored_where(condition: str) -> DataFrame:
+        chosen = verdicts.where(condition).select(*LISTING_KEY, "own_fingerprint")
+        rows = store.read(kept.table, matching=chosen).join(chosen, LISTING_KEY)
+        return rows.withColumn("is_own", F.expr("md5(raw_json) <=> own_fingerprint"))
+
+    displaced = stored_where("ingested").where("NOT is_own")
+    if verdicts.where("undone").isEmpty():
+        return [kept, Write(DISPLACED_PAYLOADS, displaced)]
+    undone = stage(stored_where("undone").where("is_own").select(*LISTING_KEY))
+    restored = store.read(DISPLACED_PAYLOADS, matching=undone)
+    return [
+        Write(kept.table, union_all([kept.rows, restored]), deleted=undone.join(restored, LISTING_KEY, "left_anti")),
+        Write(DISPLACED_PAYLOADS, displaced, deleted=verdicts.where("undone")),
+    ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +15,7 @@ from lotledger.plans import conform
 from lotledger.plans.models import with_model_normalized
 from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.schemas import LISTING_KEY, Table
-from lotledger.sites import Site
+from lotledger.sites import SITES, Site
 from lotledger.sources.scratch import stage
 from lotledger.sources.store import Write
 from lotledger.streaming.sink import Sink
@@ -36,8 +36,10 @@ def stream_documents(sink: Sink, raw: Mapping[Site, DataFrame], rules: DataFrame
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
-        arrived = stage(latest(batch, LISTING_KEY, ["created_at", "id"]))
-        conformed = stage(conform.conform({site: site.own(arrived) for site in raw}, rules))
+        version = ["created_at", "id"]
+        all_versions = conform.conform({site: site.own(batch) for site in raw}, rules, keep=version)
+        conformed = stage(latest(all_versions, LISTING_KEY, version))
+        arrived = batch.join(conformed, [*LISTING_KEY, *version], "left_semi").dropDuplicates(LISTING_KEY)
         loaded = conformed.where("stage IS NULL")
         return [
             writes.load_listings(store, loaded, run),
@@ -49,8 +51,11 @@ def stream_documents(sink: Sink, raw: Mapping[Site, DataFrame], rules: DataFrame
     return sink.start("transform", union_all(waiting), plan)
 
 
-def stream_changes(sink: Sink, changes: DataFrame, rules: DataFrame) -> StreamingQuery:
-    """Merge a stream of staged records into listings. A late, older version never overwrites a newer one."""
+def stream_changes(sink: Sink, changes: DataFrame, rules: DataFrame, sites: Sequence[Site] = SITES) -> StreamingQuery:
+    """Merge a stream of staged records into listings, and mark their documents processed.
+
+    A late, older version never overwrites a newer one.
+    """
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
@@ -58,6 +63,11 @@ def stream_changes(sink: Sink, changes: DataFrame, rules: DataFrame) -> Streamin
         newest = conform.newest_changes(checked)
         newer = newer_than(newest, store.read(LOADED_VERSIONS, matching=newest), LISTING_KEY, conform.VERSION_ORDER)
         winners = stage(with_model_normalized(newer, rules))
-        return [writes.load_listings(store, winners, run), Write(LOADED_VERSIONS, winners), load.quarantine(checked)]
+        return [
+            writes.load_listings(store, winners, run),
+            *writes.mark_processed(store, sites, winners),
+            Write(LOADED_VERSIONS, winners),
+            load.quarantine(checked),
+        ]
 
     return sink.start("load", changes, plan)

@@ -89,6 +89,6 @@ def test_keyed_changes(spark):
 
 def test_new_ids_are_unique_and_above_the_stored_ones(spark):
     rows = spark.range(50_000).selectExpr("id AS key", "IF(id % 5 = 0, id, NULL) AS id")
-    filled = fill_ids(rows, ["key"], F.lit(50_000))
+    filled = fill_ids(rows, ["key"], 50_000)
     figures = ["count(DISTINCT id)", "count_if(id = key)", "count_if(id > 50000)"]
     assert tuples(filled, *figures) == [(50_000, 10_000, 40_000)]
