@@ -74,6 +74,25 @@ def test_a_run_is_synced_into_the_database(spark, store, database):
         assert_same(database.read(table), collect(store.read(table)))
 
 
+def test_only_waiting_documents_leave_the_database(spark, store, database):
+    done = frame(spark, RAW_LISTING_JSON.ddl, [stored(9, "site2", "done", processed=True)])
+    database.upsert({RAW_LISTING_JSON: done})
+    with synced(database, store, [RAW_LISTING_JSON]):
+        assert tuples(store.read(RAW_LISTING_JSON), "id") == [(1,)]
+        assert store.highest_id(RAW_LISTING_JSON) == 9
+    waiting = database.read(RAW_LISTING_JSON).where("processed = false")
+    assert "*Not(EqualTo(processed,true))" in waiting._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_database_has_the_defaults_and_checks(spark, database):
+    columns = '"id", "source_site", "source_listing_id", "url", "raw_json", "created_at"'
+    insert = f"INSERT INTO raw_listing_json ({columns}) VALUES (2, 'site2', 'b', '', '[]', CURRENT_TIMESTAMP)"
+    database._execute([insert])
+    assert tuples(database.read(RAW_LISTING_JSON), "processed") == [(False,)] * 2
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.upsert({LISTINGS: frame(spark, LISTINGS.ddl, [stored(2, "site2", "b", transmission="other")])})
+
+
 def test_a_failed_upsert_changes_no_table(spark, database):
     marked = frame(spark, RAW_LISTING_JSON.ddl, [stored(1, "site2", "known", processed=True)])
     taken_id = frame(spark, LISTINGS.ddl, [stored(1, "site2", "other")])
