@@ -1,3 +1,3 @@
 from lotledger.cli import main
 
-main()
+raise SystemExit(main())

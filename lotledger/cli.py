@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
+from pyspark.sql import DataFrame
+
+from lotledger.jobs import requested, upkeep
 from lotledger.jobs.daily import run_daily
 from lotledger.jobs.dispatch import run_job
 from lotledger.jobs.run import Run
 from lotledger.plans.requests import LISTING_COMMANDS, QUEUE_COMMANDS
 from lotledger.schemas import STORED_TABLES
 from lotledger.session import build_session
-from lotledger.sites import SITES
+from lotledger.sites import SITE1, SITE2, SITES
 from lotledger.sources.folder import TableFolder
 from lotledger.sources.store import Store
+from lotledger.streaming.full_run import run_streams
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -25,9 +30,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--landing", default=".", help="the folder of the landed input and the lookup tables")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the run time, with its offset (default: now)")
     parser.add_argument("--run-id", help="repeat the id of a stopped run to finish it")
+    parser.add_argument("--time-zone", default="UTC", help=f"the zone in which {SITE1.name} end times become dates")
     targets = parser.add_subparsers(dest="target", required=True)
     targets.add_parser("daily", help="discover, ingest and transform for all sites")
     targets.add_parser("compact", help="fold the changes of the stored tables into them")
+    targets.add_parser("stream", help="take all that has landed since the last time, then transform")
+    targets.add_parser("repair", help="requeue what was accepted but not ingested, or processed but not loaded")
+    archive = targets.add_parser("archive", help="move old documents of loaded listings to another store")
+    archive.add_argument("--to", required=True, help="the folder of the archive")
+    archive.add_argument("--retention-days", type=int, default=upkeep.RETENTION.days)
     for site in SITES:
         commands = targets.add_parser(site.name, help=f"one job for {site.host}").add_subparsers(dest="command")
         commands.required = True
@@ -43,21 +54,38 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print its summary lines."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name and print its summary lines. Gives 1 if a named listing failed, else 0."""
     options = {name: value for name, value in vars(_parser().parse_args(arguments)).items() if value is not None}
     target, store_path, landing_path = (options.pop(name) for name in ("target", "store", "landing"))
     fresh = Run()
     run = Run(options.pop("as_of", fresh.as_of), options.pop("run_id", fresh.id))
+    sites = (replace(SITE1, time_zone=options.pop("time_zone")), SITE2)
 
     spark = build_session()
-    if target == "compact":
-        Store(spark, store_path).compact(STORED_TABLES)
-        return
+    store, landing = Store(spark, store_path), TableFolder(spark, landing_path)
     print(f"Run {run.id}", flush=True)
-    if target == "daily":
-        summaries = run_daily(Store(spark, store_path), TableFolder(spark, landing_path), run)
-    else:
-        summaries = run_job(spark, target, store_path=store_path, landing_path=landing_path, run=run, **options)
-    for site, line, reason in summaries.select("source_site", "summary_line", "reason").toLocalIterator():
+    match target:
+        case "compact":
+            store.compact(STORED_TABLES)
+        case "archive":
+            upkeep.archive_documents(store, Store(spark, options["to"]), run, timedelta(options["retention_days"]))
+        case "repair":
+            print(f"Repair summary: requeued={upkeep.repair(store, run).count()}")
+        case "daily":
+            return _report(run_daily(store, landing, run, sites))
+        case "stream":
+            return _report(run_streams(store, landing, run, *sites))
+        case _:
+            paths = {"store_path": store_path, "landing_path": landing_path}
+            return _report(run_job(spark, target, run=run, known_sites=sites, **paths, **options))
+    return 0
+
+
+def _report(summaries: DataFrame) -> int:
+    exit_status = 0
+    shown = summaries.selectExpr("source_site", "summary_line", "reason", requested.FAILED)
+    for site, line, reason, failed in shown.toLocalIterator():
         print(f"{site}: {line} ({reason})" if reason else f"{site}: {line}")
+        exit_status = 1 if failed else exit_status
+    return exit_status

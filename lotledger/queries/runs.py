@@ -1,39 +1,41 @@
-"""Jobs that span stages or tables: requests for named listings, the daily run, set-up and export."""
+"""Jobs that span stages or tables: requests for named listings, the daily run, set-up, upkeep and export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.jobs import export, requested, setup
+from lotledger.jobs import export, requested, setup, upkeep
 from lotledger.jobs.daily import run_daily
 from lotledger.jobs.run import counter_columns
 from lotledger.operators.keyed import join_group_values
-from lotledger.plans.requests import accepted
+from lotledger.operators.layout import union_all
+from lotledger.plans.queues import INGEST_QUEUE, TRANSFORM_QUEUE
+from lotledger.plans.requests import LISTING_COMMANDS, accepted
 from lotledger.queries.loading import LISTING_COLUMNS
 from lotledger.queries.workspace import Workspace
 from lotledger.reports import health
-from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RUN_REQUESTS, STORED_TABLES, Table
+from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RAW_TABLES, RUN_REQUESTS, STORED_TABLES, Table
+from lotledger.sites import SITES, Site
 from lotledger.sources.scratch import new_folder
 
 _REQUEST = ["request_id AS run_id", *LISTING_KEY]
 # A failed fetch has an outcome that says it all.
-_OUTCOME = ["outcome", "IF(outcome = 'scrape_failed', NULL, reason) AS reason"]
+_REASON = "IF(outcome = 'scrape_failed', NULL, reason) AS reason"
 
 
 def ingest_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 'ingest' request with its outcome, and its listing's candidate and raw row afterwards."""
     data = Workspace(spark, data_dir)
-    summaries = requested.ingest_listings(data.store, data, accepted(data.read(RUN_REQUESTS), "ingest"), data.run)
+    summaries = _carry_out(data, "ingest")
     return _with_stored_state(data, summaries, DISCOVERED_LISTINGS, "eligible", "ingested_at").selectExpr(
-        *_REQUEST, *_OUTCOME, "eligible", "ingested_at", "raw_url", "raw_created_at", "processed"
+        *_REQUEST, "outcome", _REASON, "eligible", "ingested_at", "raw_url", "raw_created_at", "processed"
     )
 
 
 def transform_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 'transform' request with its outcome, and its listing's raw row and loaded row afterwards."""
     data = Workspace(spark, data_dir)
-    requests = accepted(data.read(RUN_REQUESTS), "transform")
-    summaries = requested.transform_listings(data.store, data.rules, requests, data.run)
+    summaries = _carry_out(data, "transform")
     flags = counter_columns(requested.TRANSFORM_FLAGS, "boolean")
     return _with_stored_state(data, summaries, LISTINGS, "sale_price", "created_at", "updated_at").selectExpr(
         *_REQUEST, *flags, "reason AS error", "processed", "sale_price", "created_at", "updated_at"
@@ -43,14 +45,37 @@ def transform_requested(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 'run' request with how far its listing got, and its raw row and loaded row afterwards."""
     data = Workspace(spark, data_dir)
-    requests = accepted(data.read(RUN_REQUESTS), "run")
-    summaries = requested.run_listings(data.store, data, data.rules, requests, data.run)
+    summaries = _carry_out(data, "run")
     flags = counter_columns(requested.INGEST_FLAGS | requested.TRANSFORM_FLAGS, "boolean")
     return _with_stored_state(data, summaries, LISTINGS, "sale_price", "updated_at").selectExpr(
-        *_REQUEST, *_OUTCOME, *flags, "processed", "sale_price", "updated_at"
+        *_REQUEST, "outcome", _REASON, *flags, "processed", "sale_price", "updated_at"
     )
 
 
+def request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary line of each request for a named listing, or why it failed. Each command has its own trial store."""
+    summaries = union_all(_carry_out(Workspace(spark, data_dir), command) for command in LISTING_COMMANDS)
+    return summaries.selectExpr(
+        "request_id AS run_id",
+        "source_site",
+        "job AS command",
+        "source_listing_id",
+        f"{requested.FAILED} AS failed",
+        _REASON,
+        f"IF({requested.FAILED}, NULL, summary_line) AS summary_line",
+    )
+
+
+def _carry_out(data: Workspace, command: str) -> DataFrame:
+    """Run the landed requests of one command on the trial store, and return their summaries."""
+    requests = accepted(data.read(RUN_REQUESTS), command)
+    if command == "ingest":
+        return requested.ingest_listings(data.store, data, requests, data.run)
+    if command == "transform":
+        return requested.transform_listings(data.store, data.rules, requests, data.run)
+    return requested.run_listings(data.store, data, data.rules, requests, data.run)
+
+
 def _with_stored_state(data: Workspace, summaries: DataFrame, table: Table, *columns: str) -> DataFrame:
     """Add to each request its listing's raw row and these columns of ``table``."""
     wanted = summaries.select(*LISTING_KEY).distinct()
@@ -73,6 +98,38 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.table_profile({table: data.empty_store.read(table) for table in STORED_TABLES})
 
 
+def archive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row after the old ones were archived, and whether it now lies in the archive."""
+    data = Workspace(spark, data_dir)
+    upkeep.archive_documents(data.store, data.empty_store, data.run)
+
+    def described(site: Site, rows: DataFrame, archived: bool) -> DataFrame:
+        return rows.selectExpr(
+            f"'{site.raw_table.name}' AS table_name",
+            f"* EXCEPT ({site.raw_column})",
+            f"{archived} AS archived",
+            f"bigint(octet_length({site.raw_column})) AS document_bytes",
+        )
+
+    kept = [described(site, data.store.read(site.raw_table), False) for site in SITES]
+    moved = [described(site, data.empty_store.read(upkeep.ARCHIVE_TABLES[site.raw_table]), True) for site in SITES]
+    return union_all([*kept, *moved])
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingest and transform queues of all sites after a repair, and which rows it put there."""
+    data = Workspace(spark, data_dir)
+    repaired = upkeep.repair(data.store, data.run).selectExpr("table_name", "id", "true AS requeued")
+    queues = {DISCOVERED_LISTINGS: INGEST_QUEUE, **dict.fromkeys(RAW_TABLES, TRANSFORM_QUEUE)}
+    waiting = union_all(
+        data.store.read(table)
+        .where(queue.waiting)
+        .selectExpr(f"'{table.name}' AS table_name", "id", *LISTING_KEY, f"{queue.since} AS waiting_since")
+        for table, queue in queues.items()
+    )
+    return waiting.join(repaired, ["table_name", "id"], "left").fillna(False, ["requeued"])
+
+
 def export_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all listings by site and month, and return the figures of the manifest."""
     listings = Workspace(spark, data_dir).read(LISTINGS)

@@ -134,14 +134,31 @@ def test_a_refused_request_writes_nothing(spark, tmp_path, source, command, list
     assert not list(tmp_path.iterdir())
 
 
+def test_under_one_run_id_another_request_runs_and_a_repeated_one_does_not(spark, store, landing):
+    put(store, RAW_LISTING_JSON, *[stored(number, "site2", name) for number, name in enumerate("ABCDE")])
+    shared = {"store_path": store.root, "landing_path": landing.root, "run": Run(id="2026-07-01")}
+
+    def answer(source, command, **options):
+        summaries = run_job(spark, source, command, **shared, **options)
+        return tuples(summaries, "source_site", "source_listing_id", "counters['selected']")
+
+    for name in "ABA":
+        assert answer("site2", "transform", listing_ids=[name]) == [("site2", name, None)]
+    for size in (1, 2, 1):
+        assert answer("site2", "transform-discovered", batch_size=size) == [("site2", None, size)]
+    assert answer("site1", "transform-discovered", batch_size=1) == [("site1", None, 0)]
+    store.refresh()
+    assert store.read(LISTINGS).count() == store.read(RUN_SUMMARIES).count() == 5
+
+
 def test_a_run_time_needs_a_zone():
     with pytest.raises(ValueError, match="time zone"):
         Run(datetime(2026, 6, 1))
 
 
 def test_every_command_from_the_command_line(spark, store, landing, capsys):
-    def lines(command):
-        cli.main(["--store", store.root, "--landing", landing.root, *command.split()])
+    def lines(command, exit_status=0):
+        assert cli.main(["--store", store.root, "--landing", landing.root, *command.split()]) == exit_status
         return sorted(line.partition(" summary: ")[2] for line in capsys.readouterr().out.splitlines()[1:])
 
     assert lines("site1 discover --max-candidates 0") == ["inspected=0 new=0 existing_or_updated=0 failed=0"]
@@ -155,11 +172,12 @@ def test_every_command_from_the_command_line(spark, store, landing, capsys):
     assert lines("site1 transform-discovered --batch-size 5") == [
         "selected=1 transformed_and_loaded=1 transform_failed=0 load_failed=0"
     ]
-    assert lines("site2 ingest --listing-id ab") == ["listing_id=ab accepted=false raw_stored=false (never fetched)"]
+    assert lines("site1 ingest --listing-id 1994-abroad")[0].endswith("(listing outside US)")
+    assert lines("site2 ingest --listing-id ab", 1) == ["listing_id=ab accepted=false raw_stored=false (never fetched)"]
     assert lines("site2 run --listing-id Ab") == [
         "listing_id=Ab accepted=true raw_stored=true transformed=true loaded=true"
     ]
-    assert lines("site2 transform --listing-id Ab --listing-id ab") == [
+    assert lines("site2 transform --listing-id Ab --listing-id ab", 1) == [
         "listing_id=Ab transformed=true loaded=true",
         "listing_id=ab transformed=false loaded=false (Raw JSON record not found for listing ID: ab)",
     ]
