@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from lotledger.schemas import Table
 from lotledger.sources.store import Store
+from tests.query_columns import QUERY_COLUMNS
 
 _JSON_COLUMNS = ("listing_details_raw", "raw_json")
 
@@ -77,11 +78,23 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in collect(rows.selectExpr(*columns))), key=repr)
 
 
+def typed_columns(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+
+
 def assert_same(actual: DataFrame | list[dict], expected: Iterable[dict], ignore: Iterable[str] = ()) -> None:
-    """Compare in any order, on the columns of ``actual``: JSON as values and floats up to rounding."""
-    actual = collect(actual) if isinstance(actual, DataFrame) else actual
+    """Compare in any order: JSON as values and floats up to rounding. Something must be expected.
+
+    No expected column may be missing, unless ``actual`` has exactly the columns and types of a query.
+    The row model knows more about a row than any one query returns.
+    """
     expected = list(expected)
-    columns = [column for column in (actual or expected or [{}])[0] if column not in ignore]
+    assert expected, "an empty expectation proves nothing"
+    is_whole_query = isinstance(actual, DataFrame) and typed_columns(actual) in QUERY_COLUMNS.values()
+    actual = collect(actual) if isinstance(actual, DataFrame) else actual
+    columns = [column for column in (actual or expected)[0] if column not in ignore]
+    missing = expected[0].keys() - {*columns, *ignore}
+    assert is_whole_query or not missing, f"missing columns {missing}"
     got, wanted = _comparable(actual, columns), _comparable(expected, columns)
     for got_row, wanted_row in zip(got, wanted):
         differing = {

@@ -10,7 +10,7 @@ from operator import itemgetter
 import pytest
 
 from lotledger.queries import discovery, ingest, loading, operations, runs
-from tests.helpers import assert_same, collect, read_rows
+from tests.helpers import assert_same, collect, frame, read_rows, typed_columns
 from tests.row_model import crawl, ledger, pages, values
 from tests.row_model.crawl import key_of
 from tests.row_model.ledger import named
@@ -27,7 +27,8 @@ def assert_table(actual, expected, site=None):
     highest = max(row["id"] or 0 for row in expected.values())
     assert len({row["id"] for row in rows}) == len(rows)
     without_new_ids = [row | {"id": None} if row["id"] > highest else row for row in rows]
-    assert_same(without_new_ids, [row for key, row in expected.items() if site in (None, key[0])])
+    wanted = [row for key, row in expected.items() if site in (None, key[0])]
+    assert_same(frame(actual.sparkSession, typed_columns(actual), without_new_ids), wanted)
     return {key_of(row): row["id"] for row in rows}
 
 
@@ -89,6 +90,24 @@ def test_run_requested(spark, data_dir, model):
     assert_same(runs.run_requested(spark, data_dir), expected)
 
 
+def test_request_summaries(spark, data_dir):
+    flags = {"ingest": ["accepted", "raw_stored"], "transform": ["transformed", "loaded"]}
+    expected = []
+    for command, names in (flags | {"run": flags["ingest"] + flags["transform"]}).items():
+        model = ledger.Ledger(data_dir)
+        for request in crawl.requests(data_dir, command):
+            key = key_of(request)
+            row = {"outcome": "accepted"} if command == "transform" else model.ingest(key)
+            failed = row["outcome"] == "scrape_failed"
+            if command != "ingest" and row["outcome"] == "accepted":
+                row["reason"] = model.transform(key)["error"]
+                failed = row["reason"] is not None
+            figures = " ".join(f"{name}={'false' if row['outcome'] == 'rejected' else 'true'}" for name in names)
+            line = None if failed else f"{command.capitalize()} summary: listing_id={key[1]} {figures}"
+            expected.append(request | row | {"failed": failed, "summary_line": line})
+    assert_same(runs.request_summaries(spark, data_dir), expected)
+
+
 def test_catch_up(spark, data_dir, model):
     expected = []
     for key in model.undecided():
