@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import jaccard, lines, mixing, queries
 from lotledger.llm.execution import settle
+from lotledger.sources.scratch import new_folder, scratch_space
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each reads what the one before wrote to the shared folder."""
+    """Apply all stages to the table ``documents``.
+
+    Each reads what the one before wrote to the shared folder. What a stage needed on its way is removed.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
