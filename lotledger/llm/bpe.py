@@ -26,7 +26,7 @@ from lotledger.llm.execution import per_text, text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Equal pre-tokens within this much text are merged once.
-_ENCODE_BYTES = 12 * 2**20
+_ENCODE_BYTES = 2**22
 _ID = np.dtype("<u4")
 
 
