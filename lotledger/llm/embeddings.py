@@ -111,7 +111,7 @@ def embedding_components(
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows. Scaling each by a power of two avoids overflow and rounds nothing."""
+    """Vectors of one length as rows. Scaling each by a power of two avoids overflow and is exact."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
