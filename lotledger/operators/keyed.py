@@ -32,6 +32,15 @@ def newer_than(rows: DataFrame, stored: DataFrame, keys: list[str], order: Seque
     return compared.where(f"_stored IS NULL OR _stored < {version}").drop("_stored")
 
 
+def within_span(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` lies between its lowest and highest value in ``batch``.
+
+    Unlike a join, this reaches the scan. A table written in order of that column then skips its history.
+    """
+    lowest, highest = (values[0].as_py() for values in batch.agg(F.min(column), F.max(column)).toArrow().columns)
+    return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+
+
 def updated_rows(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """The stored rows that have a change, with its columns laid over theirs. Unknown keys add nothing."""
     overwritten = [column for column in changes.columns if column not in keys]

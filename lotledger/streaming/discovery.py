@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import writes
 from lotledger.jobs.run import Run
-from lotledger.operators.keyed import aggregate, join_group_values
+from lotledger.operators.keyed import aggregate, join_group_values, within_span
 from lotledger.operators.layout import union_all
 from lotledger.plans import discovery
 from lotledger.plans.index import PAGE_KEY
@@ -62,7 +62,8 @@ def stream_discovery(
         claimed = store.read(EARLY_PAGES, matching=requests)
         items = discovery.requested_items(accepted(requests, "discover", sites), batch.unionByName(claimed), sites)
         arrived = stage(discovery.page_tallies(items, f"collect_list({_ITEM}) AS items"))
-        earlier = store.read(CRAWL_PAGES, matching=stage(arrived.select("run_id").distinct()))
+        runs = stage(arrived.select("run_id").distinct())
+        earlier = within_span(store.read(CRAWL_PAGES, matching=runs), runs, "run_id")
         known = union_all([earlier, arrived.join(earlier, PAGE_KEY, "left_anti").selectExpr("*", "true AS fresh")])
         waiting, reached = known.where("items IS NOT NULL"), discovery.reached_pages(known.drop("items"))
 

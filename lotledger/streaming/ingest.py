@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import writes
 from lotledger.jobs.run import Run
-from lotledger.operators.keyed import aggregate, updated_rows
+from lotledger.operators.keyed import aggregate, updated_rows, within_span
 from lotledger.operators.layout import union_all
 from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, RAW_LISTING_JSON, Table
 from lotledger.sites import SITE1, SITE2, HtmlSite, JsonSite, Site
@@ -72,7 +72,8 @@ def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
         judged = stage(_judged(site, site.attempts_so_far(batch)))
-        parts = judged.drop("document").unionByName(store.read(JUDGED_ATTEMPTS, matching=judged))
+        begun = within_span(store.read(JUDGED_ATTEMPTS, matching=judged), judged, "attempt_id")
+        parts = judged.drop("document").unionByName(begun)
         first_response = [f"min_by({name}, seq) AS {name}" for name in ("seq", "eligible", "reason", "fingerprint")]
         attempts = stage(aggregate(parts, _ATTEMPT_KEY, "min(attempted_at) AS attempted_at", *first_response))
         verdicts = stage(_verdicts(store, attempts))
@@ -167,22 +168,20 @@ def _keep(store: Store, site: Site, documents: DataFrame, verdicts: DataFrame, r
 
 
 def _reversibly(store: Store, kept: Write, verdicts: DataFrame) -> list[Write]:
-    """Set aside the foreign documents that ``kept`` displaces, and put them back where the stream's own is undone.
+    """Set aside the documents from before the stream that ``kept`` displaces, and put them back if it is undone.
 
-    A document that another job has stored since is not the stream's to undo, and stays.
+    A document that another job has stored since is not the stream's to undo, and stays. Stored documents
+    are read only by a batch that displaces or undoes one.
     """
-
-    def stored_where(condition: str) -> DataFrame:
-        chosen = verdicts.where(condition).select(*LISTING_KEY, "own_fingerprint")
-        rows = store.read(kept.table, matching=chosen).join(chosen, LISTING_KEY)
-        return rows.withColumn("is_own", F.expr("md5(raw_json) <=> own_fingerprint"))
-
-    displaced = stored_where("ingested").where("NOT is_own")
-    if verdicts.where("undone").isEmpty():
+    foreign = store.read(kept.table, matching=verdicts.where("ingested AND own_fingerprint IS NULL"))
+    displaced = foreign.limit(0) if foreign.isEmpty() else foreign
+    wanted = verdicts.where("undone").select(*LISTING_KEY, "own_fingerprint")
+    if wanted.isEmpty():
         return [kept, Write(DISPLACED_PAYLOADS, displaced)]
-    undone = stage(stored_where("undone").where("is_own").select(*LISTING_KEY))
+    stored = store.read(kept.table, matching=wanted).join(wanted, LISTING_KEY)
+    undone = stage(stored.where("md5(raw_json) = own_fingerprint").select(*LISTING_KEY))
     restored = store.read(DISPLACED_PAYLOADS, matching=undone)
     return [
         Write(kept.table, union_all([kept.rows, restored]), deleted=undone.join(restored, LISTING_KEY, "left_anti")),
-        Write(DISPLACED_PAYLOADS, displaced, deleted=verdicts.where("undone")),
+        Write(DISPLACED_PAYLOADS, displaced, deleted=wanted),
     ]

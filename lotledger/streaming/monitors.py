@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.text import fold
 from lotledger.jobs.run import Run
-from lotledger.operators.keyed import latest, newer_than
+from lotledger.operators.keyed import latest, newer_than, within_span
 from lotledger.operators.layout import union_all
 from lotledger.plans import conform
 from lotledger.schemas import LISTING_KEY, Table
@@ -65,7 +65,7 @@ def stream_fetch_health(sink: Sink, fetch_log: DataFrame) -> StreamingQuery:
     def plan(batch: DataFrame, run: Run) -> list[Write]:
         counts = [F.expr(f"count_if({name}) AS {name}") for name in _FETCH_COUNTERS]
         per_listing = stage(batch.groupBy(*FETCHED_LISTINGS.key).agg(*counts))
-        seen = store.read(FETCHED_LISTINGS, matching=per_listing)
+        seen = within_span(store.read(FETCHED_LISTINGS, matching=per_listing), per_listing, "hour_start")
         unseen = per_listing.select(*FETCHED_LISTINGS.key).join(seen, FETCHED_LISTINGS.key, "left_anti")
         differences = union_all([per_listing, unseen.withColumn("listing_count", F.lit(1))])
         hours = _added(store, FETCH_HEALTH, differences.drop("source_listing_id"))

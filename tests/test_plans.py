@@ -6,13 +6,13 @@ import re
 
 import pytest
 
-from lotledger.operators.keyed import aggregate, join_group_values
+from lotledger.operators.keyed import aggregate, join_group_values, within_span
 from lotledger.plans import attempts
 from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.queries import analytics, documents, loading, operations
 from lotledger.queries.workspace import Workspace
 from lotledger.reports.crawl import hot_addresses
-from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RAW_LISTING_HTML
+from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RAW_LISTING_HTML, Table
 from lotledger.session import RUNTIME_DEFAULTS
 from lotledger.sites import SITE1, SITES
 from lotledger.sources.scratch import stage
@@ -99,6 +99,16 @@ def test_attempts_are_chosen_without_moving_a_document(spark, folder, explain, s
     assert all(re.search("attempt_id|fetch_id|visit_id", keys) for _, keys in shuffles(fetching))
 
 
+def test_the_span_of_a_batch_reaches_every_scan_of_a_state_table(spark, store, explain):
+    table = Table("visits", "visit_id bigint", key=["visit_id"])
+    for start in (0, 100):
+        store.commit([Write(table, spark.range(start, start + 100).toDF("visit_id"))])
+    batch = spark.range(150, 160).toDF("visit_id")
+    plan = explain(within_span(store.read(table, matching=batch), batch, "visit_id"))
+    filters = re.findall("PushedFilters: (.*)", plan)
+    assert len(filters) == 3 and all("GreaterThanOrEqual(visit_id,150)" in pushed for pushed in filters)
+
+
 def test_a_callers_session_gets_the_settings_that_it_has_not_chosen_itself(spark, folder):
     own = spark.newSession()
     chosen, *others = RUNTIME_DEFAULTS
