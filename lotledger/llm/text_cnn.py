@@ -8,6 +8,7 @@ was learnt is recognised under endings that were not.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -120,12 +121,44 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _novelty(texts: pa.Array) -> np.ndarray:
     """A weight per text such that near copies count once between them; else their rare words would seem telling."""
-    parts = [shingle_hashes(texts[part], 5) for part in text_slices(texts)]
-    shingles = np.concatenate([hashes for hashes, _ in parts])
-    counts = np.concatenate([np.diff(bounds) for _, bounds in parts])
-    _, which, occurrences = np.unique(shingles, return_inverse=True, return_counts=True)
-    shares = np.bincount(arrays.expand(counts)[0], 1 / occurrences[which], len(texts))
-    return (shares + 1) / (counts + 1)
+    parts = text_slices(texts)
+    repeated, occurrences = _frequent((shingle_hashes(texts[part], 5)[0] for part in parts), 2)
+    weights = []
+    for part in parts:
+        shingles, bounds = shingle_hashes(texts[part], 5)
+        found, places = _look_up(repeated, shingles)
+        counts = np.diff(bounds)
+        shared = np.bincount(arrays.expand(counts)[0][found], 1 - 1 / occurrences[places], len(counts))
+        weights.append(1 - shared / (counts + 1))
+    return np.concatenate(weights)
+
+
+def _frequent(pieces: Iterable[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that occur ``least`` times or more, ascending, and how often. Only one copy of them all is held."""
+    gathered = bytearray()
+    for piece in pieces:
+        gathered += piece.tobytes()
+    hashes = np.frombuffer(gathered, np.uint64)
+    hashes.sort()
+    reaches_least = hashes[least - 1 :] == hashes[: 1 - least]
+    reaches_least[1:] &= hashes[least:] != hashes[:-least]
+    frequent = hashes[least - 1 :][reaches_least]
+    return frequent, hashes.searchsorted(frequent, "right") - hashes.searchsorted(frequent)
+
+
+def _look_up(ascending: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``sought`` values are there, and where."""
+    places = ascending.searchsorted(sought)
+    found = np.flatnonzero(places < len(ascending))
+    found = found[ascending[places[found]] == sought[found]]
+    return found, places[found]
+
+
+def _feature_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    for part in text_slices(texts):
+        hashes, word_counts = _features(texts[part])
+        for words in np.split(hashes, np.cumsum(word_counts)[:-1], axis=1):
+            yield arrays.sorted_distinct(words.ravel())
 
 
 def _choose_features(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,17 +167,13 @@ def _choose_features(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -
     Evidence is how far a feature raises the share of label 1, from 0 to 1. It fades where so uneven a
     split would be expected by chance among the features that are as common.
     """
-    held = []
-    for part in text_slices(texts):
-        hashes, word_counts = _features(texts[part])
-        held += [arrays.sorted_distinct(words.ravel()) for words in np.split(hashes, np.cumsum(word_counts)[:-1], 1)]
-    hashes, holders = np.unique(np.concatenate(held), return_counts=True)
-    counts = np.zeros((2, len(hashes)))
-    for features, label, weight in zip(held, labels, weights):
-        counts[label, hashes.searchsorted(features)] += weight
-    usual = (counts[1].sum() + 1) / (counts.sum() + 2)
-    hashes, counts = hashes[holders >= _MIN_DOCUMENTS], counts[:, holders >= _MIN_DOCUMENTS]
+    hashes, _ = _frequent(_feature_sets(texts), _MIN_DOCUMENTS)
+    counts, totals = np.zeros((2, len(hashes))), np.ones(2)
+    for features, label, weight in zip(_feature_sets(texts), labels, weights):
+        counts[label, _look_up(hashes, features)[1]] += weight
+        totals[label] += weight * len(features)
 
+    usual = totals[1] / totals.sum()
     documents = counts.sum(axis=0)
     share = (counts[1] / documents).clip(usual, 1 - 1e-9)
     surprise = documents * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
