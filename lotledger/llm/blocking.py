@@ -5,6 +5,9 @@ Items post keys, and two items are candidates if one probes a key under which th
 the lists of the remaining keys, so that near copies, which share most of their keys, travel a few
 times and not once per key. :func:`into_tiles` splits large groups over many tasks, and
 :func:`map_tiles` compares the members of each tile.
+
+A join that need not count its links first compares each block with itself (:func:`into_blocks`). That
+decides nearly all of a large group of near copies, and decided members never meet each other again.
 """
 
 from __future__ import annotations
@@ -96,22 +99,44 @@ def neighbourhoods(postings: DataFrame) -> DataFrame:
     )
 
 
-def into_tiles(members: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
-    """Deal each group into blocks, and give each member a row for every block that it is to meet.
+def into_blocks(members: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
+    """Deal each group into blocks that are tiles by themselves. ``split`` marks the groups of several blocks.
 
     Members have an ``item`` and a ``weight``, the bytes that they will bring along. A block holds about
-    ``block_rows`` members or BLOCK_BYTES. Two members of a group are compared in just one tile: that of
-    their common block, or that of their two blocks, where they differ in ``block``.
+    ``block_rows`` members or BLOCK_BYTES.
     """
     members = settle(members)
-    needed = f"int(ceil(greatest(count(*) / {block_rows}, sum(weight) / {BLOCK_BYTES}))) AS blocks"
-    large = settle(aggregate(members, group, needed).where("blocks > 1"))
-    sized = members.join(large, list(group), "left").fillna(1, ["blocks"])
-    meetings = sized.selectExpr(
-        *members.columns, "int(pmod(xxhash64(item), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    )
+    large = settle(aggregate(members, group, f"{_blocks_for('true', block_rows)} AS blocks").where("blocks > 1"))
+    block = F.expr("int(pmod(xxhash64(item), coalesce(blocks, 1)))")
+    dealt = {"block": block, "low_block": block, "high_block": block, "split": F.col("blocks").isNotNull()}
+    return members.join(large, list(group), "left").withColumns(dealt).drop("blocks")
+
+
+def into_tiles(members: DataFrame, group: Sequence[str], block_rows: int, decided: str = "false") -> DataFrame:
+    """Deal members as :func:`into_blocks` does, and give each a row for every block that it is to meet.
+
+    Two members of a group are compared in just one tile: that of their common block, or that of their two
+    blocks, where they differ in ``block``. Those for which the SQL condition ``decided`` holds get blocks
+    of their own, which meet only the blocks of the undecided.
+    """
+    members = settle(members)
+    needed = [f"{_blocks_for(f'NOT ({decided})', block_rows)} AS open", f"{_blocks_for(decided, block_rows)} AS closed"]
+    large = settle(aggregate(members, group, *needed).where("open > 1 OR closed > 0"))
+    sized = members.join(large, list(group), "left").fillna({"open": 1, "closed": 0}).where("open > 0")
+    meetings = sized.withColumns(
+        {
+            "block": F.expr(f"int(IF({decided}, open + pmod(xxhash64(item), closed), pmod(xxhash64(item), open)))"),
+            "others": F.expr(f"sequence(0, IF({decided}, open, open + closed) - 1)"),
+        }
+    ).withColumn("other", F.explode("others"))
     ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return meetings.withColumns(ends).drop("other")
+    return meetings.withColumns(ends).drop("open", "closed", "others", "other")
+
+
+def _blocks_for(condition: str, block_rows: int) -> str:
+    """SQL for the number of blocks that the members who meet ``condition`` fill."""
+    rows, weight = f"count_if({condition})", f"sum(IF({condition}, weight, 0))"
+    return f"int(ceil(greatest({rows} / {block_rows}, {weight} / {BLOCK_BYTES})))"
 
 
 def tile_sides(members: pa.RecordBatch) -> np.ndarray:

@@ -14,6 +14,7 @@ from lotledger.llm import arrays
 from lotledger.llm.blocking import (
     BLOCK_BYTES,
     Postings,
+    into_blocks,
     into_tiles,
     map_tiles,
     neighbourhoods,
@@ -67,7 +68,8 @@ def dedup_lines(
 
     keys_per_line = segment_keys(Strings([]), max_edits)[0].shape[1]
     neighbours = _neighbours(texts, max_edits, min_chars, lines.count() * keys_per_line)
-    near = _near_repeats(neighbours.join(firsts.select("item", "weight", "first.*"), "item"), texts, max_edits)
+    members = settle(neighbours.join(firsts.select("item", "weight", "first.*"), "item"))
+    near = _near_repeats(_with_lines(members, texts), max_edits)
 
     gone = repeats.selectExpr(*_PLACE, "false AS near").union(near.selectExpr(*_PLACE, "true"))
     counted = "size(collect_set(line_no) FILTER (WHERE near)) AS n_near"
@@ -127,16 +129,37 @@ def _neighbours(texts: DataFrame, max_edits: int, min_chars: int, expected_keys:
     return neighbourhoods(shared.selectExpr("key", "item", "role > 0 AS indexed"))
 
 
-def _near_repeats(members: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the members that are close to an earlier one. Only their lines are taken from the texts."""
-    tiles = into_tiles(members, ["pivot"], BLOCK_ROWS)
-    requests = aggregate(tiles, _DOCUMENT, "collect_set(line_no) AS wanted")
+def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each member's ``line``. Only these lines are taken from the texts."""
+    requests = aggregate(members, _DOCUMENT, "collect_set(line_no) AS wanted")
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda at: F.struct(at.alias("line_no"), lines[at].alias("line"))),
     )
-    fetched = tiles.join(texts.join(requests, _DOCUMENT).select(*_DOCUMENT, F.inline(picked)), _PLACE)
+    return members.join(texts.join(requests, _DOCUMENT).select(*_DOCUMENT, F.inline(picked)), _PLACE)
 
+
+def _near_repeats(members: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the members that are close to an earlier one, some of them more than once.
+
+    One such partner decides a line. So each block is searched by itself, and the survivors are dealt anew
+    for as long as that halves them. Only the last survivors meet their whole group, removed lines included.
+    """
+    dealt = into_blocks(members, ["pivot"], BLOCK_ROWS)
+    found = settle(_search_tiles(dealt, max_edits))
+    split = contenders = dealt.where("split")
+    if not (before := split.count()):
+        return found
+    while True:
+        contenders = into_blocks(contenders.join(found, _PLACE, "left_anti"), ["pivot"], BLOCK_ROWS).where("split")
+        if not 0 < (left := contenders.count()) <= before // 2:
+            break
+        found, before = found.union(settle(_search_tiles(contenders, max_edits))), left
+    marked = split.join(found.distinct().withColumn("removed", F.lit(True)), _PLACE, "left")
+    return found.union(_search_tiles(into_tiles(marked, ["pivot"], BLOCK_ROWS, "removed IS NOT NULL"), max_edits))
+
+
+def _search_tiles(tiles: DataFrame, max_edits: int) -> DataFrame:
     def compare(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         strings, repeated = Strings(rows["line"].to_pylist()), np.zeros(len(rows), bool)
         for earlier, later in _candidates(rows, bounds):
@@ -144,7 +167,7 @@ def _near_repeats(members: DataFrame, texts: DataFrame, max_edits: int) -> DataF
             repeated[later[within_edits(strings, earlier, later, max_edits)]] = True
         yield rows.select(_PLACE).filter(repeated)
 
-    return map_tiles(fetched, ["pivot"], _PLACE, compare, "id bigint, text_hash bigint, line_no int")
+    return map_tiles(tiles, ["pivot"], _PLACE, compare, "id bigint, text_hash bigint, line_no int")
 
 
 def _candidates(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

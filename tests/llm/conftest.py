@@ -17,3 +17,17 @@ def tiny_tiles(monkeypatch, set_conf):
         monkeypatch.setattr(module, "BLOCK_ROWS", 12)
     monkeypatch.setattr(embeddings, "CELL_ROWS", 8)
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+
+
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows that each search of tiles is given."""
+    counts = []
+
+    def counting(members, *arguments):
+        counts.append(members.count())
+        return blocking.map_tiles(members, *arguments)
+
+    for module in (jaccard, lines):
+        monkeypatch.setattr(module, "map_tiles", counting)
+    return counts

@@ -73,3 +73,12 @@ def test_odd_rows(spark):
     found = dedup_lines(documents)
     assert found.columns == [*documents.columns, "removed_lines", "n_removed", "n_near_removed"]
     assert rows_of(found, "doc_id", "text", "row") == sorted(((i, text, "extra") for i, _, text in cases), key=repr)
+
+
+def test_a_large_group_of_close_lines_enters_few_tiles(spark, tiny_tiles, tile_rows):
+    notices = [(number, f"{chr(0x4E00 + number)} readers found this page helpful today") for number in range(600)]
+    # The first of these is close to one removed line only, and the second to none.
+    fringe = [(600, notices[7][1] + "!!!"), (601, notices[8][1] + "????")]
+    found = dedup_lines(texts(spark, notices + fringe))
+    assert rows_of(found.where("n_removed = 0"), "doc_id") == [(0,), (601,)]
+    assert sum(tile_rows) < 8 * len(notices)
