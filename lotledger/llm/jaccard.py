@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm import arrays
@@ -31,8 +31,8 @@ from lotledger.llm.blocking import (
     shared_postings,
     tile_sides,
 )
-from lotledger.llm.execution import in_slices, settle
-from lotledger.llm.links import SUMMARY_DDL, summarize_links, with_classes
+from lotledger.llm.execution import in_slices, packed_row, settle, unpacked_row
+from lotledger.llm.links import SUMMARY_DDL, connect, summarize_links, with_classes, with_component
 from lotledger.llm.shingles import ordered_sets, rarity_order
 from lotledger.operators.keyed import aggregate
 
@@ -40,6 +40,8 @@ BLOCK_ROWS = 256
 _MATRIX_COLUMNS = 4096
 # Together these two columns are a 128-bit digest of a set.
 _SET = ["item", "item_check"]
+# The hash of the text tells apart rows that share an id.
+_DOCUMENT = ["id", "text_hash"]
 # The roles of a posted token, by the shortest prefix that it lies in.
 _COUNTED, _PROBING, _INDEXED = 1, 2, 3
 
@@ -91,6 +93,7 @@ def jaccard_components(
     threshold: float = 0.8,
     orders: int = 3,
     counter_bits: int = 20,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -98,18 +101,59 @@ def jaccard_components(
 
     Gives a row per input row: its id, ``n_shingles``, ``component_id`` (the lowest id that links lead to,
     its own included) and ``n_links`` (other rows linked directly). No link is missed; ``orders`` and
-    ``counter_bits`` only affect the effort. Shingles are compared by 64-bit hashes.
+    ``counter_bits`` only affect the effort. Shingles are compared by 64-bit hashes. Counting links takes
+    a comparison for each; without ``count_links`` there is no ``n_links``, and the same components cost
+    only a few tiles for every block of a large group of near copies.
 
     A text of fewer words is one shingle. A null or blank text links with nothing, nor does a row without
     an id, whose component is null. Repeated rows count as copies. Different texts under one id count their
     own links; if it is the lowest id of both, their components are one. Texts of any length are read whole,
     and other columns are ignored.
     """
+    texts = _identified(documents, id_column, text_column, F.col(text_column).alias("text"))
+    classes = _classify(texts, words, threshold, orders, counter_bits, count_links)
+    return classes.drop("text_hash").withColumnRenamed("id", id_column)
+
+
+def drop_near_duplicates(
+    documents: DataFrame,
+    *,
+    words: int = 5,
+    threshold: float = 0.8,
+    orders: int = 3,
+    counter_bits: int = 20,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Keep the document with the lowest id of each of the :func:`jaccard_components`, with all its columns.
+
+    Of rows equal in id and text, one stays. Different texts under one id are judged each by itself.
+    Rows without an id all stay, and so do null and blank texts, which are no copies of each other.
+    """
+    texts = _identified(documents, id_column, text_column, F.col(text_column).alias("text"))
+    classes = _classify(texts, words, threshold, orders, counter_bits, count_links=False).where("id IS NOT NULL")
+    verdicts = aggregate(classes, _DOCUMENT, "every(id = component_id) AS kept", "count(*) AS copies")
+    surplus = settle(verdicts.where("copies > 1 OR NOT kept"))
+
+    rows = _identified(documents, id_column, text_column, packed_row())
+    repeated = rows.join(settle(surplus.where("kept")), _DOCUMENT, "left_semi")
+    once = aggregate(repeated, _DOCUMENT, "any_value(row) AS row")
+    return rows.join(surplus, _DOCUMENT, "left_anti").union(once).select(unpacked_row({}))
+
+
+def _identified(documents: DataFrame, id_column: str, text_column: str, content: Column) -> DataFrame:
+    identity = [F.col(id_column).cast("bigint").alias("id"), F.xxhash64(text_column).alias("text_hash")]
+    return documents.select(*identity, content)
+
+
+def _classify(
+    texts: DataFrame, words: int, threshold: float, orders: int, counter_bits: int, count_links: bool
+) -> DataFrame:
+    """(id, text_hash, n_shingles, component_id) for each row of (id, text_hash, text), and n_links if counted."""
     if not (0.001 <= threshold <= 1 and words >= 1 and orders >= 1 and 8 <= counter_bits <= 24):
         raise ValueError("need a threshold from 0.001 to 1, words and orders from 1, and 8 to 24 counter bits")
     prefixes = Prefixes(Fraction(threshold).limit_denominator(10**6))
-    texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    ranks = documents.sparkSession.sparkContext.broadcast(rarity_order(texts, words, counter_bits))
+    ranks = texts.sparkSession.sparkContext.broadcast(rarity_order(texts, words, counter_bits))
 
     sets = settle(_describe_sets(texts, words, ranks, prefixes))
     comparable = sets.where("item IS NOT NULL")
@@ -118,28 +162,23 @@ def jaccard_components(
 
     neighbours = neighbourhoods(_promising_postings(comparable, distinct, prefixes)).drop("indexed_keys")
     members = neighbours.join(distinct.select("item", "id", "copies", "weight"), "item")
-    tiles = into_tiles(members, ["pivot"], BLOCK_ROWS).join(texts, "id")
 
     def compare(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         parts = in_slices([rows], "text")
         member_sets = [tokens for part in parts for tokens in ordered_sets(part["text"], words, ranks.value)]
         yield _compare_tiles(rows, bounds, member_sets, prefixes, orders)
 
-    found = map_tiles(tiles, ["pivot"], ["id"], compare, SUMMARY_DDL)
-    classes = with_classes(distinct.select(*_SET, "id", "copies"), found).drop("id")
-    return sets.join(classes, _SET, "left").select(
-        F.col("id").alias(id_column),
-        "n_shingles",
-        F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
-
+    def search(tiles: DataFrame) -> DataFrame:
+        return map_tiles(tiles.join(texts.select("id", "text"), "id"), ["pivot"], ["id"], compare, SUMMARY_DDL)
 
-def drop_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", **options: object) -> DataFrame:
-    """Keep the document with the lowest id of each of the :func:`jaccard_components`, and rows without an id."""
-    components = jaccard_components(documents, id_column=id_column, **options)
-    surplus = settle(components.where(F.col(id_column) != F.col("component_id")).select(id_column))
-    return documents.join(surplus, documents[id_column] == surplus[id_column], "left_anti")
+    items = distinct.select(*_SET, "id", "copies")
+    columns = [*_DOCUMENT, "n_shingles", "coalesce(component_id, id) AS component_id"]
+    if count_links:
+        classes = with_classes(items, search(into_tiles(members, ["pivot"], BLOCK_ROWS)))
+        columns.append("coalesce(n_links, 0) AS n_links")
+    else:
+        classes = settle(with_component(items, connect(members, ["pivot"], BLOCK_ROWS, search)))
+    return sets.join(classes.drop("id"), _SET, "left").selectExpr(*columns)
 
 
 def _digests(sets: list[np.ndarray]) -> np.ndarray:
@@ -158,6 +197,7 @@ def _describe_sets(texts: DataFrame, words: int, ranks: Broadcast, prefixes: Pre
             left_out = (sizes == 0) | batch["id"].is_null().to_numpy(zero_copy_only=False)
             columns = {
                 "id": batch["id"],
+                "text_hash": batch["text_hash"],
                 "n_shingles": sizes,
                 "item": pa.array(digests[:, 0], mask=left_out),
                 "item_check": digests[:, 1],
@@ -168,8 +208,8 @@ def _describe_sets(texts: DataFrame, words: int, ranks: Broadcast, prefixes: Pre
             }
             yield pa.record_batch(columns)
 
-    ddl = """id bigint, n_shingles bigint, item bigint, item_check bigint, size_class bigint, required bigint,
-             weight bigint, prefix binary"""
+    ddl = """id bigint, text_hash bigint, n_shingles bigint, item bigint, item_check bigint, size_class bigint,
+             required bigint, weight bigint, prefix binary"""
     return texts.mapInArrow(describe, ddl)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lotledger.llm.blocking import into_blocks, into_tiles
 from lotledger.llm.execution import settle
 from lotledger.operators.components import connected_components
 from lotledger.operators.keyed import aggregate
@@ -43,8 +46,47 @@ def _first_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 def with_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``n_links`` to rows of (item, id, copies). An item's copies link with each other."""
     summaries = settle(summaries)
-    components = connected_components(summaries.selectExpr("id AS a", "connected_to AS b"))
     counted = items.join(aggregate(summaries, ["item"], "sum(n_links) AS partners"), "item", "left")
-    classes = ["coalesce(component, id) AS component_id", "copies - 1 + coalesce(partners, 0) AS n_links"]
-    placed = counted.join(components.withColumnRenamed("node", "id"), "id", "left")
-    return settle(placed.selectExpr(*items.columns, *classes))
+    counted = counted.selectExpr(*items.columns, "copies - 1 + coalesce(partners, 0) AS n_links")
+    return settle(with_component(counted, connected_components(_edges(summaries))))
+
+
+def with_component(items: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``component_id`` by ``id``, from rows of (node, component) that leave out each component's lowest id."""
+    placed = items.join(components.withColumnRenamed("node", "id"), "id", "left")
+    return placed.selectExpr(*items.columns, "coalesce(component, id) AS component_id")
+
+
+def connect(
+    members: DataFrame, group: Sequence[str], block_rows: int, search: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The (node, component) that all links within groups lead to. ``search`` turns tiles into summaries of links.
+
+    Blocks are searched by themselves first, and the lowest id of each class that they yield is dealt anew
+    for as long as that halves the classes. Links within a group's largest class could then change nothing,
+    so only the other members meet the whole group. Near copies cost in proportion to their number.
+    """
+
+    def extended(components: DataFrame, tiles: DataFrame) -> DataFrame:
+        return connected_components(_edges(settle(search(tiles))).union(components))
+
+    dealt = into_blocks(members, group, block_rows)
+    components = connected_components(_edges(settle(search(dealt))))
+    split = dealt.where("split")
+    if not (before := split.count()):
+        return components
+    while True:
+        placed = with_component(split, components)
+        classes = settle(aggregate(placed, [*group, "component_id"], "min(id) AS id", "count(*) AS size"))
+        left, groups = classes.selectExpr("count(*)", f"count(DISTINCT {', '.join(group)})").first()
+        if not groups < left <= before // 2:
+            break
+        delegates = into_blocks(split.join(classes, [*group, "id"], "left_semi"), group, block_rows)
+        components, before = extended(components, delegates), left
+    largest = settle(aggregate(classes, group, "max(struct(size, component_id)).component_id AS largest"))
+    tiles = into_tiles(placed.join(largest, list(group)), group, block_rows, "component_id = largest")
+    return components if tiles.isEmpty() else extended(components, tiles)
+
+
+def _edges(summaries: DataFrame) -> DataFrame:
+    return summaries.selectExpr("id AS a", "connected_to AS b")

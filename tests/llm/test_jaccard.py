@@ -67,3 +67,26 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert rows_of(kept, "doc_id") == [(2,), (4,), (5,), (None,)]
+
+
+def test_one_of_repeated_rows_stays_and_texts_of_one_id_are_judged_apart(spark):
+    twice = [(1, "a b c d e f"), (2, "a b c d e f"), (3, None), (None, "no id")]
+    kept = drop_near_duplicates(texts(spark, [*twice, *twice, (2, "a text of its own")]))
+    wanted = [(1, "a b c d e f"), (2, "a text of its own"), (3, None), (None, "no id"), (None, "no id")]
+    assert rows_of(kept, "doc_id", "text") == wanted
+
+
+@pytest.mark.parametrize("width, threshold", [(3, 0.9), (1, 0.4)])
+def test_components_are_the_same_when_links_are_not_counted(spark, tiny_tiles, width, threshold):
+    rows = families(width)
+    found = jaccard_components(texts(spark, rows), words=width, threshold=threshold, count_links=False)
+    assert rows_of(found) == sorted((row[:3] for row in expected(rows, width, threshold)), key=repr)
+
+
+def test_a_large_group_of_near_copies_enters_few_tiles(spark, tiny_tiles, tile_rows):
+    base = words(random.Random(0), 100)
+    copies = [(number, " ".join([*base, f"own{number}"])) for number in range(600)]
+    # The first of these is linked with one copy only, and the second with none.
+    fringe = [(600 + at, " ".join([*base, "own7", *[f"x{at}.{n}" for n in range(24 + at)]])) for at in (0, 1)]
+    assert rows_of(drop_near_duplicates(texts(spark, copies + fringe)), "doc_id") == [(0,), (601,)]
+    assert sum(tile_rows) < 8 * len(copies)
