@@ -9,19 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import jaccard, lines, mixing, queries
-from lotledger.llm.execution import settle
+from lotledger.llm import jaccard, lines, mixing, queries, toxicity
 from lotledger.sources.scratch import new_folder, scratch_space
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reach their language's threshold, as learnt from the table ``labels``.
-
-    Verdicts go by id: a toxic row takes along the rows of the same id, and null counts as one id.
-    """
+    """Drop the documents that reach their language's threshold, as learnt from the table ``labels``."""
     judged = queries.judge_by_labels(docs, queries.read_table(spark, sf_dir, "labels"))
-    rejected = settle(judged.where("rejected").select("doc_id"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    return toxicity.drop_rejected(docs, judged)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,11 +82,11 @@ def judge_toxicity(
     A language's threshold is the one that errs least on all its labelled documents, and of equals the
     nearest to DEFAULT_THRESHOLD. That default holds for a null language and for one with fewer than
     ``min_examples`` of either label. Null, empty and very long texts are scored like any other, as are
-    repeated rows and rows without an id. Other columns are ignored.
+    repeated rows and rows without an id; ``text_hash`` tells apart those of one id. Other columns are ignored.
     """
     score = toxicity_score(documents.sparkSession, model, F.col(text_column))
     columns = [F.col(id_column).alias("id"), F.col(language_column).alias("language"), score.alias("score")]
-    scores = settle(documents.select(*columns))
+    scores = settle(documents.select(*columns, F.xxhash64(text_column).alias("text_hash")))
     labelled = scores.join(_known_labels(labels, id_column, label_column), "id")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scores.join(settle(calibrate(labelled, min_examples)), "language", "left").select(
@@ -95,9 +95,25 @@ def judge_toxicity(
         "score",
         threshold.alias("threshold"),
         (F.col("score") >= threshold).alias("rejected"),
+        "text_hash",
     )
 
 
+def drop_rejected(
+    documents: DataFrame,
+    judged: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+) -> DataFrame:
+    """The rows that :func:`judge_toxicity` did not reject, with all their columns, whatever ids they share or lack."""
+    rejected = settle(judged.where("rejected").select(id_column, language_column, "text_hash"))
+    own = [documents[id_column], documents[language_column], F.xxhash64(documents[text_column])]
+    same_row = [value.eqNullSafe(rejected[name]) for value, name in zip(own, rejected.columns)]
+    return documents.join(rejected, same_row, "left_anti")
+
+
 def calibrate(labelled: DataFrame, min_examples: int) -> DataFrame:
     """(language, threshold) from rows of language, score and label, by way of a histogram of bounded size."""
     level = F.expr(f"int(score * {_THRESHOLD_STEPS}) AS level")

@@ -53,6 +53,16 @@ def test_odd_rows_are_scored_by_their_whole_text(spark):
     assert scores[-1] == scores[-2] and all(0 <= score <= 1 for score in scores.values())
 
 
+def test_a_clean_text_stays_beside_a_toxic_one_of_its_id(spark):
+    samples, labels = examples(200)
+    clean = [(1, "harmless", "en"), (1, None, None), (None, "harmless", None)]
+    documents = with_clashes(frame(spark, DDL, [*clean, (1, "grumbler", "en"), *[(None, "grumbler", None)] * 2]))
+    model, no_labels = text_cnn.fit(pa.array(samples), np.array(labels)), frame(spark, "doc_id bigint, toxic int", [])
+    kept = toxicity.drop_rejected(documents, toxicity.judge_toxicity(documents, no_labels, model))
+    assert kept.columns == documents.columns
+    assert rows_of(kept, "doc_id", "text", "lang") == clean
+
+
 def test_each_language_gets_the_threshold_that_errs_least(spark):
     scores = {"high": (0.7, 0.9), "low": (0.1, 0.3), "plain": (0.0, 1.0)}
     rows = [(language, pair[label], label) for language, pair in scores.items() for label in (0, 1)] * 2
