@@ -96,3 +96,12 @@ def test_each_pipeline_stage_takes_effect(spark, folder):
 
     digests = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed]
     assert sorted((row.doc_id, row.decoded_sha256) for row in tokens) == sorted(digests)
+
+
+def test_each_pipeline_stage_takes_an_empty_table(spark, folder):
+    docs = with_clashes(queries.read_table(spark, folder, "documents")).limit(0)
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = settle(stage(spark, docs, folder))
+        assert docs.isEmpty()
