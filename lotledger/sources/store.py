@@ -30,6 +30,8 @@ from lotledger.sources.scratch import scratch_space
 MERGE_FOLDERS = 12
 # How often a step is worked out anew because other jobs keep committing first.
 MAX_ATTEMPTS = 10
+# A manifest lists this many steps at most, and names the earlier manifest in which the list goes on.
+MANIFEST_STEPS = 1000
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -60,6 +62,7 @@ class Store:
         self.version = 0
         self._folders: dict[str, list[str]] = {}
         self._steps: dict[str, int] = {}
+        self._earlier_steps = 0
         self._folder_bytes: dict[str, int] = {}
         # Per table, the highest id in use and the version up to which its folders were searched for it.
         self._highest_ids: dict[str, tuple[int, int]] = {}
@@ -75,8 +78,9 @@ class Store:
             else:
                 stride //= 2
         if newest > self.version:
-            manifest = json.loads(self._manifest(newest).read_text())
-            self.version, self._folders, self._steps = newest, manifest["folders"], manifest["steps"]
+            manifest = self._read_manifest(newest)
+            self.version, self._folders = newest, manifest["folders"]
+            self._steps, self._earlier_steps = _steps_in(manifest)
             self._folder_bytes, self._highest_ids = manifest.get("bytes", {}), manifest.get("highest_ids", {})
 
     def has(self, table: Table) -> bool:
@@ -84,7 +88,10 @@ class Store:
 
     def is_done(self, step: str, batch_id: int = 0) -> bool:
         """Whether a commit has recorded this step, or for a stream this batch or a later one."""
-        return self._steps.get(step, -1) >= batch_id
+        steps, earlier = self._steps, self._earlier_steps
+        while earlier and step not in steps:
+            steps, earlier = _steps_in(self._read_manifest(earlier))
+        return steps.get(step, -1) >= batch_id
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of a table; none if it was never written.
@@ -114,14 +121,14 @@ class Store:
         """Add those of these tables that do not exist yet, empty."""
         missing = {table.name: [] for table in tables if not self.has(table)}
         if missing:
-            self._publish({**self._folders, **missing}, self._steps)
+            self._publish({**self._folders, **missing}, {})
 
     def attach(self, paths: Mapping[Table, str]) -> None:
         """Take existing Parquet data as the content of tables, without copying or ever changing it."""
         attached = {table.name: [str(Location(self.spark, path))] for table, path in paths.items()}
         for table in paths:
             self._highest_ids.pop(table.name, None)
-        self._publish({**self._folders, **attached, **_no_marks(paths)}, self._steps)
+        self._publish({**self._folders, **attached, **_no_marks(paths)}, {})
 
     def commit(self, writes: Sequence[Write], step: str | None = None, batch_id: int = 0) -> None:
         """Write all parts side by side, then publish them together with the mark that ``step`` is done.
@@ -135,7 +142,7 @@ class Store:
         for write, folder in zip(writes, written):
             kept = [] if write.replace else folders.get(write.table.name, [])
             folders[write.table.name] = self._merge_alike(write.table, [*kept, folder])
-        self._publish(folders, {**self._steps, step: batch_id} if step else self._steps)
+        self._publish(folders, {step: batch_id} if step else {})
 
     def commit_once(self, step: str, plan: Callable[[], Sequence[Write]], batch_id: int = 0) -> bool:
         """Commit the writes that ``plan`` works out from the newest state; False if the step was done before.
@@ -227,20 +234,32 @@ class Store:
         rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
-    def _publish(self, folders: dict[str, list[str]], steps: dict[str, int]) -> None:
+    def _publish(self, folders: dict[str, list[str]], new_steps: dict[str, int]) -> None:
+        steps, earlier = self._steps | new_steps, self._earlier_steps
+        if len(steps) > MANIFEST_STEPS:
+            steps, earlier = new_steps, self.version
         in_use = {folder for listed in folders.values() for folder in listed}
         self._folder_bytes = {folder: size for folder, size in self._folder_bytes.items() if folder in in_use}
-        manifest = {"folders": folders, "steps": steps, "bytes": self._folder_bytes, "highest_ids": self._highest_ids}
+        manifest = {"folders": folders, "bytes": self._folder_bytes, "highest_ids": self._highest_ids}
+        manifest |= {"steps": steps, "earlier_steps": earlier}
         try:
             self._manifest(self.version + 1).claim(json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} has moved past version {self.version}") from error
         self.version += 1
-        self._folders, self._steps = folders, steps
+        self._folders, self._steps, self._earlier_steps = folders, steps, earlier
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_manifests/{version:08d}/manifest.json")
 
+    def _read_manifest(self, version: int) -> dict:
+        return json.loads(self._manifest(version).read_text())
+
+
+def _steps_in(manifest: dict) -> tuple[dict[str, int], int]:
+    """The steps that a manifest lists, and the version that lists those before them, or 0."""
+    return manifest["steps"], manifest.get("earlier_steps", 0)
+
 
 def _written_at(folder: str) -> int:
     """The version that a folder's name begins with, or 0 for an attached one."""
