@@ -8,7 +8,11 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm import bpe, embeddings, jaccard, lines, mixing, pseudonyms, sharding, toxicity, url_rules
+from lotledger.llm import bpe, embeddings, jaccard, lines, mixing, neighbours, pseudonyms, sharding, toxicity, url_rules
+from lotledger.llm.prefix_trie import prefix_trie
+from lotledger.llm.repair import FAULTS, repair_conversations
+from lotledger.llm.turns import joined_sha256
+from lotledger.operators.keyed import aggregate
 from lotledger.session import prepare_session
 from lotledger.sources.folder import local_rows
 
@@ -28,6 +32,7 @@ SECRET_SETTING = "spark.lotledger.pseudonyms.secret"
 # One document in five is never learnt from, so that the classifier can be measured on it.
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 _RECORD_OVERHEAD_BYTES = 16
+_IS_QUERY = "vec_id % 50 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,6 +117,40 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors that the graph index finds for every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(_IS_QUERY), k=5)
+
+
+def repair_report(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each conv_id in ``ids``, its faults, its cheapest repair and a digest of the repaired ``role:text`` lines.
+
+    A conversation without rows has no faults, an empty audit and the digest of an empty text.
+    """
+    repair = repair_conversations(conversations)
+    transcript = repair.turns.selectExpr("conv_id", "place", "role || ':' || text AS piece")
+    digests = joined_sha256(transcript, "conv_id", "\n")
+    return ids.distinct().join(repair.report, "conv_id", "left").join(digests, "conv_id", "left").selectExpr(
+        "conv_id",
+        *[f"nvl({count}, 0) AS {count}" for count in ("gaps", *FAULTS, "illegal", "cost")],
+        "nvl(audit, '') AS audit",
+        "nvl(sha256, sha2('', 256)) AS repaired_sha256",
+    )
+
+
+def trie_report(conversations: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie, each with a digest of the ascending ids of the conversations that end there."""
+    trie = prefix_trie(conversations, ids)
+    runs = aggregate(
+        trie.endings,
+        ["node", F.expr("shiftright(conv_id, 14) AS place")],
+        "array_join(CAST(sort_array(collect_list(conv_id)) AS array<string>), ',') AS piece",
+    )
+    nodes = trie.nodes.join(joined_sha256(runs, "node", ","), "node", "left")
+    return nodes.selectExpr("* EXCEPT (node, parent, sha256)", "nvl(sha256, sha2('', 256)) AS ends_sha256")
+
+
 def plain_sql(name: str) -> str:
     """A query restated in plain DuckDB SQL, with no regard for scale, which the tests compare it with."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()

@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -25,6 +26,7 @@ COLUMNS = {
     "deduplicated_lines": "doc_id:bigint,text:string,removed_lines:array<int>,n_removed:bigint,n_near_removed:bigint",
     "source_mix": "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string",
     "url_verdicts": "page_id:bigint,host:string,path:string,rule:string,verdict:string",
+    "nearest_neighbours": "query_id:bigint,rank:int,vec_id:bigint,score:double",
 }
 
 
@@ -42,15 +44,26 @@ def test_empty_tables_give_no_rows_but_all_columns(spark, folder, tmp_path, name
     assert result.collect() == []
 
 
+def by_plain_sql(folder, name):
+    database = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+    return database.sql(queries.plain_sql(name)).fetchall()
+
+
 @pytest.mark.parametrize("name", ["similar_documents", "similar_embeddings", "url_verdicts"])
 def test_queries_equal_their_plain_sql(spark, folder, name):
-    database = duckdb.connect()
-    for table in TABLES:
-        database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-    wanted = database.sql(queries.plain_sql(name)).fetchall()
+    wanted = by_plain_sql(folder, name)
     assert wanted and rows_of(getattr(queries, name)(spark, folder)) == sorted(wanted, key=repr)
 
 
+def test_the_index_finds_the_nearest_neighbours_of_the_given_vectors(spark, test_data):
+    true = {(row[0], row[2]): row[3] for row in by_plain_sql(test_data / "sf0.1", "nearest_neighbours")}
+    found = {(row[0], row[2]): row[3] for row in queries.nearest_neighbours(spark, str(test_data / "sf0.1")).collect()}
+    assert len(found) == len(true) and len(found.keys() & true.keys()) >= 0.97 * len(true)
+    assert all(found[pair] == pytest.approx(true[pair], abs=1e-14) for pair in found.keys() & true.keys())
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, test_data):
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(test_data / "sf0.1", "labels")}
     scored = queries.toxicity_scores(spark, str(test_data / "sf0.1")).collect()
