@@ -28,7 +28,7 @@ def rebuild_listings(
     The new table appears only when it is complete. It lacks the listings whose documents have been
     purged, so choose a target of its own unless that is wanted. Returns a summary per site.
     """
-    run = run.with_options(sites, source.root)
+    run = run.with_options(sites, source.root, rules)
 
     def plan() -> list[Write]:
         documents = {site: site.kept_documents(source.read(site.raw_table)) for site in sites}
@@ -42,7 +42,7 @@ def rebuild_listings(
             run.record(RUN_SUMMARIES, REBUILD_JOB, summary),
         ]
 
-    target.commit_once(run.step(REBUILD_JOB), plan)
+    run.commit_once(target, REBUILD_JOB, plan)
     return run.recorded(target, REBUILD_JOB)
 
 

@@ -56,7 +56,7 @@ def discover(
         ]
         return journal if dry_run else [*journal, writes.save_candidates(store, merged)]
 
-    store.commit_once(run.step(job), plan)
+    run.commit_once(store, job, plan)
     return run.recorded(store, job)
 
 

@@ -58,16 +58,17 @@ def run_job(
         case "transform-discovered":
             return transform_discovered(store, rules_in(landing), run, sites, batch_size=batch_size)
         case "ingest":
-            return requested.ingest_listings(store, landing, _requests(spark, source, listing_ids), run, sites)
+            return requested.ingest_listings(store, landing, named_requests(spark, source, listing_ids), run, sites)
         case "transform":
-            requests = _requests(spark, source, listing_ids)
+            requests = named_requests(spark, source, listing_ids)
             return requested.transform_listings(store, rules_in(landing), requests, run, sites)
         case _:
-            requests = _requests(spark, source, listing_ids)
+            requests = named_requests(spark, source, listing_ids)
             return requested.run_listings(store, landing, rules_in(landing), requests, run, sites)
 
 
-def _requests(spark: SparkSession, source: str, listing_ids: Sequence[str]) -> DataFrame:
+def named_requests(spark: SparkSession, source: str, listing_ids: Sequence[str]) -> DataFrame:
+    """A request for each of these listings of one source, numbered from 1."""
     return local_rows(
         spark,
         "run_id bigint, source_site string, source_listing_id string",

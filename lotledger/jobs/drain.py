@@ -85,14 +85,13 @@ def drain_transform_queue(
             for counts in count_per_site(conformed.where(in_batch), working, _OUTCOMES).collect():
                 active[counts.source_site].advance(counts)
             loaded = listings.where(in_batch)
-            store.commit(
-                [
-                    Write(LISTINGS, loaded),
-                    *[Write(site.raw_table.marks, site.own(loaded)) for site in working],
-                    transform.failures(unreported.where(in_batch), run, JOB),
-                    _summary(store, active, run),
-                ]
-            )
+            batch = [
+                Write(LISTINGS, loaded),
+                *[Write(site.raw_table.marks, site.own(loaded)) for site in working],
+                transform.failures(unreported.where(in_batch), run, JOB),
+                _summary(store, active, run),
+            ]
+            store.commit(run.dated(batch))
             active = {name: progress for name, progress in active.items() if progress.loaded}
     return run.recorded(store, JOB)
 

@@ -18,7 +18,7 @@ from lotledger.plans.queues import INGEST_QUEUE
 from lotledger.schemas import DISCOVERED_LISTINGS, INGEST_LOG, LISTING_KEY, REJECTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
-from lotledger.sources.scratch import stage
+from lotledger.sources.scratch import side_by_side
 from lotledger.sources.store import Store, Write
 
 JOB = "ingest-discovered"
@@ -52,11 +52,10 @@ def ingest_discovered(
 
     def plan() -> list[Write]:
         outcomes = _judge_queues(store, landing, sites, attempts.judge_by_newest, batch_size)
-        outcomes = stage(outcomes.drop("document") if dry_run else outcomes)
         journal = [_summary(outcomes, sites, run, job), rejects(outcomes, run, job)]
         return journal if dry_run else [*journal, *outcome_writes(store, outcomes, sites, run, job)]
 
-    store.commit_once(run.step(job), plan)
+    run.commit_once(store, job, plan)
     return run.recorded(store, job)
 
 
@@ -69,11 +68,11 @@ def catch_up(store: Store, landing: TableFolder, run: Run, sites: Sequence[Site]
     run = run.with_options(sites, landing.root)
 
     def plan() -> list[Write]:
-        outcomes = stage(_judge_queues(store, landing, sites, attempts.judge_day_by_day))
+        outcomes = _judge_queues(store, landing, sites, attempts.judge_day_by_day)
         journal = [_summary(outcomes, sites, run, CATCH_UP_JOB), rejects(outcomes, run, CATCH_UP_JOB)]
         return [*journal, *outcome_writes(store, outcomes, sites, run, CATCH_UP_JOB)]
 
-    store.commit_once(run.step(CATCH_UP_JOB), plan)
+    run.commit_once(store, CATCH_UP_JOB, plan)
     return run.recorded(store, CATCH_UP_JOB, table=INGEST_LOG)
 
 
@@ -102,8 +101,12 @@ def _judge_queues(
     store: Store, landing: TableFolder, sites: Sequence[Site], judge: Judge, batch_size: int | None = None
 ) -> DataFrame:
     discovered = store.read(DISCOVERED_LISTINGS)
-    batches = {site: INGEST_QUEUE.batch(site, discovered, batch_size).select(*LISTING_KEY, "url") for site in sites}
-    return union_all(judge(site, batch, landing.read(site.log_table)) for site, batch in batches.items())
+
+    def judge_queue(site: Site) -> DataFrame:
+        batch = INGEST_QUEUE.batch(site, discovered, batch_size).select(*LISTING_KEY, "url")
+        return judge(site, batch, landing.read(site.log_table))
+
+    return union_all(side_by_side(store.spark, judge_queue, sites))
 
 
 def _summary(outcomes: DataFrame, sites: Sequence[Site], run: Run, job: str) -> Write:

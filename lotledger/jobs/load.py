@@ -36,7 +36,7 @@ def load_changes(
     store: Store, changes: DataFrame, rules: DataFrame, run: Run, sites: Sequence[Site] = SITES
 ) -> None:
     """Merge each listing's newest valid staged record into listings, and mark its document processed."""
-    run = run.with_options(sites, changes.select("change_id"))
+    run = run.with_options(sites, rules, changes.select("change_id"))
 
     def plan() -> list[Write]:
         checked = stage(conform.with_violation(changes))
@@ -47,7 +47,7 @@ def load_changes(
             quarantine(checked),
         ]
 
-    store.commit_once(run.step("load"), plan)
+    run.commit_once(store, "load", plan)
 
 
 def quarantine(checked: DataFrame) -> Write:
@@ -72,4 +72,4 @@ def apply_decisions(store: Store, decisions: DataFrame, run: Run) -> None:
             Write(QUARANTINED_DECISIONS, decisions.where(refused).dropDuplicates(["decision_id"])),
         ]
 
-    store.commit_once(run.step("apply-decisions"), plan)
+    run.commit_once(store, "apply-decisions", plan)

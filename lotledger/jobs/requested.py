@@ -20,7 +20,7 @@ from lotledger.plans.index import listing_url
 from lotledger.schemas import INGEST_LOG, LISTING_KEY, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
-from lotledger.sources.scratch import stage
+from lotledger.sources.scratch import side_by_side, stage
 from lotledger.sources.store import Store, Write
 
 # How far a listing got, by its outcome.
@@ -41,10 +41,10 @@ def ingest_listings(
     run = run.with_options(sites, landing.root, requests.select("run_id", *LISTING_KEY))
 
     def plan() -> list[Write]:
-        outcomes = stage(_judge(landing, requests, sites))
+        outcomes = _judge(landing, requests, sites)
         return [*_ingest_writes(store, outcomes, sites, run, "ingest"), _summaries(requests, outcomes, run, "ingest")]
 
-    store.commit_once(run.step("ingest"), plan)
+    run.commit_once(store, "ingest", plan)
     return run.recorded(store, "ingest")
 
 
@@ -52,10 +52,10 @@ def transform_listings(
     store: Store, rules: DataFrame, requests: DataFrame, run: Run, sites: Sequence[Site] = SITES
 ) -> DataFrame:
     """Load these listings from their kept documents, processed or not, and report those that have none."""
-    run = run.with_options(sites, requests.select("run_id", *LISTING_KEY))
+    run = run.with_options(sites, rules, requests.select("run_id", *LISTING_KEY))
 
     def plan() -> list[Write]:
-        wanted = requests.select(*LISTING_KEY).distinct()
+        wanted = stage(requests.select(*LISTING_KEY).distinct())
         conformed = stage(_conform_kept(store, rules, wanted, sites))
         missing = wanted.join(conformed, LISTING_KEY, "left_anti")
         results = union_all([conformed, *[_not_found(site, missing) for site in sites]])
@@ -65,7 +65,7 @@ def transform_listings(
             _summaries(requests, _transform_outcomes(results), run, "transform"),
         ]
 
-    store.commit_once(run.step("transform"), plan)
+    run.commit_once(store, "transform", plan)
     return run.recorded(store, "transform")
 
 
@@ -73,10 +73,10 @@ def run_listings(
     store: Store, landing: TableFolder, rules: DataFrame, requests: DataFrame, run: Run, sites: Sequence[Site] = SITES
 ) -> DataFrame:
     """Ingest these listings, then load those accepted from the documents that were just kept."""
-    run = run.with_options(sites, landing.root, requests.select("run_id", *LISTING_KEY))
+    run = run.with_options(sites, landing.root, rules, requests.select("run_id", *LISTING_KEY))
 
     def plan_ingest() -> list[Write]:
-        return _ingest_writes(store, stage(_judge(landing, requests, sites)), sites, run, "run")
+        return _ingest_writes(store, _judge(landing, requests, sites), sites, run, "run")
 
     def plan_transform() -> list[Write]:
         ingested = run.recorded(store, "run", table=INGEST_LOG).select(*LISTING_KEY, "outcome", "reason")
@@ -88,14 +88,18 @@ def run_listings(
             _summaries(requests, outcomes, run, "run"),
         ]
 
-    store.commit_once(run.step("run-ingest"), plan_ingest)
-    store.commit_once(run.step("run-transform"), plan_transform)
+    run.commit_once(store, "run-ingest", plan_ingest)
+    run.commit_once(store, "run-transform", plan_transform)
     return run.recorded(store, "run")
 
 
 def _judge(landing: TableFolder, requests: DataFrame, sites: Sequence[Site]) -> DataFrame:
     wanted = requests.select(*LISTING_KEY).distinct().withColumn("url", listing_url(sites))
-    return union_all(attempts.judge_by_newest(site, site.own(wanted), landing.read(site.log_table)) for site in sites)
+
+    def judge_own(site: Site) -> DataFrame:
+        return attempts.judge_by_newest(site, site.own(wanted), landing.read(site.log_table))
+
+    return union_all(side_by_side(landing.spark, judge_own, sites))
 
 
 def _ingest_writes(store: Store, outcomes: DataFrame, sites: Sequence[Site], run: Run, job: str) -> list[Write]:
@@ -103,12 +107,12 @@ def _ingest_writes(store: Store, outcomes: DataFrame, sites: Sequence[Site], run
 
 
 def _conform_kept(store: Store, rules: DataFrame, wanted: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    return conform({site: site.kept_documents(store.read(site.raw_table, matching=wanted)) for site in sites}, rules)
+    kept = {site: store.look_up(site.raw_table, site.own(wanted)) for site in sites}
+    return conform({site: site.kept_documents(rows) for site, rows in kept.items()}, rules)
 
 
 def _not_found(site: Site, missing: DataFrame) -> DataFrame:
-    error = f"'Raw {site.document_format} record not found for listing ID: ' || source_listing_id AS error"
-    return site.own(missing).selectExpr(*LISTING_KEY, "'transform' AS stage", error)
+    return site.own(missing).selectExpr(*LISTING_KEY, "'transform' AS stage", f"{site.missing_document} AS error")
 
 
 def _transform_outcomes(conformed: DataFrame) -> DataFrame:

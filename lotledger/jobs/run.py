@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.layout import union_all
-from lotledger.schemas import RUN_SUMMARIES, Table
+from lotledger.schemas import BY_RUN_DAY, RUN_DAYS, RUN_SUMMARIES, Table
 from lotledger.sites import Site
 from lotledger.sources.folder import local_rows
+from lotledger.sources.pruning import one_of
 from lotledger.sources.store import Store, Write
 
 
@@ -38,15 +39,26 @@ class Run:
     def time(self) -> Column:
         return F.lit(self.as_of)
 
+    @property
+    def day(self) -> str:
+        return self.as_of.astimezone(UTC).date().isoformat()
+
     def with_options(self, *options: object) -> Run:
         """This run for one request. A DataFrame among the options counts by its rows, anything else by its repr."""
         described = [_content(option) if isinstance(option, DataFrame) else option for option in options]
         plain = [sorted(map(repr, option)) if isinstance(option, list | tuple) else option for option in described]
         return replace(self, options_digest=hashlib.sha256(repr(plain).encode()).hexdigest()[:16])
 
-    def step(self, job: str) -> str:
-        """The name under which the store remembers that this run has done a job with these options."""
-        return f"{self.id}/{job}/{self.options_digest}"
+    def commit_once(self, store: Store, job: str, plan: Callable[[], Sequence[Write]]) -> None:
+        """Commit what ``plan`` works out, unless this run has done the job with these options before."""
+        store.commit_once(f"{self.id}/{job}/{self.options_digest}", lambda: self.dated(plan()))
+
+    def dated(self, writes: Sequence[Write]) -> list[Write]:
+        """The writes of a commit and, if it records anything, the entry that tells under which day to find that."""
+        if not any(BY_RUN_DAY in write.table.partitions for write in writes):
+            return list(writes)
+        entry = local_rows(writes[0].rows.sparkSession, RUN_DAYS.ddl, run_id=[self.id], run_day=[self.day])
+        return [*writes, Write(RUN_DAYS, entry)]
 
     def record(self, table: Table, job: str, rows: DataFrame) -> Write:
         """Append ``rows`` to a log table under this run; columns that they lack are null."""
@@ -55,8 +67,13 @@ class Run:
         return Write(table, rows.withColumns(lacking | {name: F.lit(value) for name, value in stamp.items()}))
 
     def recorded(self, store: Store, *jobs: str, table: Table = RUN_SUMMARIES) -> DataFrame:
-        """What this run, or this request of it, has appended to a log table, for the named jobs or for all."""
-        rows = store.read(table).where(F.col("run_id") == self.id)
+        """What this run, or this request of it, has appended to a log table, for the named jobs or for all.
+
+        Only the files of the days on which the run has worked are read, so its id is enough to find it.
+        """
+        own = F.col("run_id") == self.id
+        days = [self.day, *[row.run_day for row in store.read(RUN_DAYS).where(own).distinct().collect()]]
+        rows = store.read(table, where=one_of(BY_RUN_DAY.name, days)).where(own)
         if self.options_digest:
             rows = rows.where(F.col("options_digest") == self.options_digest)
         return rows.where(F.col("job").isin(*jobs)) if jobs else rows

@@ -16,7 +16,7 @@ from lotledger.plans.conform import conform
 from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.schemas import LISTING_KEY, REJECTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
-from lotledger.sources.scratch import stage
+from lotledger.sources.scratch import side_by_side, stage
 from lotledger.sources.store import Store, Write
 
 JOB = "transform-discovered"
@@ -41,23 +41,27 @@ def transform_discovered(
 
     Returns a summary per site. A ``dry_run`` records summaries and failures but loads nothing.
     """
-    job, run = job_name(JOB, dry_run), run.with_options(sites, batch_size)
+    job, run = job_name(JOB, dry_run), run.with_options(sites, rules, batch_size)
 
     def plan() -> list[Write]:
-        conformed = stage(conform({site: waiting_documents(store, site, batch_size) for site in sites}, rules))
+        batches = side_by_side(store.spark, lambda site: waiting_documents(store, site, batch_size), sites)
+        conformed = stage(conform(dict(zip(sites, batches)), rules))
         summary = with_summary(count_per_site(conformed, sites, COUNTERS), "Transform-discovered", COUNTERS)
         journal = [run.record(RUN_SUMMARIES, job, summary), failures(conformed, run, job)]
         return journal if dry_run else [*journal, *load_writes(store, conformed, sites, run)]
 
-    store.commit_once(run.step(job), plan)
+    run.commit_once(store, job, plan)
     return run.recorded(store, job)
 
 
 def waiting_documents(store: Store, site: Site, batch_size: int | None = None, numbered: bool = False) -> DataFrame:
-    """A site's next batch, if ``numbered`` with ``queue_pos``. It is chosen by keys, so no other document moves."""
+    """A site's next batch, if ``numbered`` with ``queue_pos``.
+
+    It is chosen without reading a document. Documents then come only from the days on which its rows were ingested.
+    """
     choose = TRANSFORM_QUEUE.numbered_batch if numbered else TRANSFORM_QUEUE.batch
     batch = stage(choose(site, store.read(site.raw_table), batch_size).drop(site.raw_column))
-    documents = site.kept_documents(store.read(site.raw_table, matching=batch).where(TRANSFORM_QUEUE.waiting))
+    documents = site.kept_documents(store.look_up(site.raw_table, batch).where(TRANSFORM_QUEUE.waiting))
     return documents.join(batch.select(*LISTING_KEY, "queue_pos"), LISTING_KEY) if numbered else documents
 
 

@@ -1,22 +1,45 @@
-"""Jobs that keep a store in shape: archiving old documents, and requeueing what a crash left behind."""
+"""Jobs that keep a store in shape: archiving and restoring documents, retracting rejected listings, and repair."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.jobs.run import Run
+from lotledger.jobs.run import Run, with_summary
+from lotledger.operators.keyed import aggregate
 from lotledger.operators.layout import union_all
 from lotledger.reports.health import FINDINGS, listing_states
-from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RAW_TABLES, REPAIR_LOG, STORED_TABLES, Table
+from lotledger.schemas import (
+    DISCOVERED_LISTINGS,
+    LISTING_KEY,
+    LISTINGS,
+    RAW_TABLES,
+    REPAIR_LOG,
+    RESTORE_LOG,
+    RUN_SUMMARIES,
+    STORED_TABLES,
+    Table,
+)
+from lotledger.sites import SITES, Site
 from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 
 RETENTION = timedelta(days=30)
-# A listing that is ingested anew gets a new raw row, so the archive may hold several of its documents.
-ARCHIVE_TABLES = {table: Table(f"archived_{table.name}", table.ddl, key=[*LISTING_KEY, "id"]) for table in RAW_TABLES}
+RETRACT_COUNTERS = ("listings", "documents")
+
+
+def _set_aside(table: Table, prefix: str, *added: str) -> Table:
+    """A table for rows that have left ``table``. A listing that comes back gets a new id, and may leave again."""
+    ddl = ", ".join([table.ddl, *added])
+    return replace(table, name=f"{prefix}_{table.name}", ddl=ddl, key=[*LISTING_KEY, "id"], mark=None)
+
+
+ARCHIVE_TABLES = {table: _set_aside(table, "archived") for table in RAW_TABLES}
+RETRACTED_TABLES = {table: _set_aside(table, "retracted", "reason string") for table in (*RAW_TABLES, LISTINGS)}
 
 
 def archive_documents(store: Store, archive: Store, run: Run, retention: timedelta = RETENTION) -> None:
@@ -32,17 +55,82 @@ def archive_documents(store: Store, archive: Store, run: Run, retention: timedel
         copies, removals = [], []
         for table, archived in ARCHIVE_TABLES.items():
             old = store.read(table).where(F.col("processed") & (F.col("created_at") < run.as_of - retention))
-            due = stage(old.select(*LISTING_KEY).join(store.read(LISTINGS), LISTING_KEY, "left_semi"))
+            due = stage(old.select(*LISTING_KEY, "created_at").join(store.read(LISTINGS), LISTING_KEY, "left_semi"))
             if not due.isEmpty():
                 store.reserve_ids(table)
-                copies.append(Write(archived, store.read(table, matching=due)))
+                copies.append(Write(archived, store.look_up(table, due)))
                 removals.append(Write(table, old.limit(0), deleted=due))
         if copies:
             archive.refresh()
             archive.commit(copies)
         return removals
 
-    store.commit_once(run.with_options(archive.root, retention).step("archive"), plan)
+    run.with_options(archive.root, retention).commit_once(store, "archive", plan)
+
+
+def restore_documents(
+    store: Store, archive: Store, listings: DataFrame, run: Run, sites: Sequence[Site] = SITES
+) -> DataFrame:
+    """Bring back from ``archive`` the documents of those ``listings`` that have none in ``store``.
+
+    A row returns unchanged, and so stays processed; of several archived ones, the newest does. The archive keeps its
+    copy, which archiving the row again only replaces. Returns per listing where its document was ``found_in``:
+    'store', 'archive' or, with an ``error``, 'nowhere'.
+    """
+    run = run.with_options(sites, archive.root, listings.select(*LISTING_KEY))
+
+    def plan() -> list[Write]:
+        archive.refresh()
+        wanted = stage(listings.select(*LISTING_KEY).distinct())
+        located = {site: stage(_located(store, archive, site, site.own(wanted))) for site in sites}
+        restored = [
+            Write(site.raw_table, archive.look_up(ARCHIVE_TABLES[site.raw_table], rows.where("found_in = 'archive'")))
+            for site, rows in located.items()
+        ]
+        return [*restored, run.record(RESTORE_LOG, "restore", union_all(located.values()))]
+
+    run.commit_once(store, "restore", plan)
+    return run.recorded(store, "restore", table=RESTORE_LOG)
+
+
+def _located(store: Store, archive: Store, site: Site, wanted: DataFrame) -> DataFrame:
+    """Where each listing's document lies, and the id and created_at of its newest archived one. No body is read."""
+    present = store.look_up(site.raw_table, wanted).selectExpr(*LISTING_KEY, "true AS in_store")
+    archived = archive.look_up(ARCHIVE_TABLES[site.raw_table], wanted)
+    newest = aggregate(archived, LISTING_KEY, "max(struct(created_at, id)) AS newest")
+    return wanted.join(present, LISTING_KEY, "left").join(newest, LISTING_KEY, "left").selectExpr(
+        *LISTING_KEY,
+        "newest.*",
+        "CASE WHEN in_store THEN 'store' WHEN newest IS NOT NULL THEN 'archive' ELSE 'nowhere' END AS found_in",
+        f"IF(in_store OR newest IS NOT NULL, NULL, {site.missing_document}) AS error",
+    )
+
+
+def retract_rejected(store: Store, run: Run) -> DataFrame:
+    """Move the listing and the documents of every rejected candidate to the RETRACTED_TABLES, with its reason.
+
+    Reports then stop counting the listing, and no transform loads it again. The candidate stays. All rows move in
+    one commit, so a stop loses and doubles nothing. Returns a summary for each site that had something to retract.
+    """
+
+    def plan() -> list[Write]:
+        rejected = store.read(DISCOVERED_LISTINGS, where="eligible = false")
+        rejected = stage(rejected.selectExpr(*LISTING_KEY, "eligibility_reason AS reason"))
+        moves, moved = [], []
+        for table, quarantine in RETRACTED_TABLES.items():
+            due = stage(store.read(table, matching=rejected).select(*LISTING_KEY, "created_at"))
+            moved.append(due.withColumn("is_listing", F.lit(table is LISTINGS)))
+            if not due.isEmpty():
+                store.reserve_ids(table)
+                rows = store.look_up(table, due)
+                moves.append(Write(quarantine, rows.join(rejected, LISTING_KEY, "left")))
+                moves.append(Write(table, rows.limit(0), deleted=due))
+        measures = ["count_if(is_listing) AS listings", "count_if(NOT is_listing) AS documents"]
+        summary = with_summary(aggregate(union_all(moved), ["source_site"], *measures), "Retract", RETRACT_COUNTERS)
+        return [*moves, run.record(RUN_SUMMARIES, "retract", summary)]
+
+    run.commit_once(store, "retract", plan)
+    return run.recorded(store, "retract")
 
 
 def repair(store: Store, run: Run) -> DataFrame:
@@ -65,10 +153,10 @@ def repair(store: Store, run: Run) -> DataFrame:
         faulty = stage(states.where(" OR ".join(needs.values())))
         repairs = []
         for table, (queue, values) in resets.items():
-            rows = store.read(table, matching=faulty.where(needs[queue]))
+            rows = store.look_up(table, faulty.where(needs[queue]).select(*LISTING_KEY))
             repairs.append(Write(table, rows.where(table.mark or "true").withColumns(values)))
         logged = [one.rows.selectExpr(f"'{one.table.name}' AS table_name", "id", *LISTING_KEY) for one in repairs]
         return [*repairs, run.record(REPAIR_LOG, "repair", union_all(logged))]
 
-    store.commit_once(run.step("repair"), plan)
+    run.commit_once(store, "repair", plan)
     return run.recorded(store, "repair", table=REPAIR_LOG)

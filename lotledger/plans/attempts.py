@@ -1,23 +1,28 @@
-"""From the tries to fetch a listing to a verdict on it."""
+"""From the tries to fetch a listing to a verdict on it.
+
+A batch's attempts are chosen without reading a body, by time and status alone. Only the bodies of the chosen
+ones are then read and parsed. Where one turns out to be missing or broken, the listing's next choices follow.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import utc_date
-from lotledger.operators.keyed import aggregate
+from lotledger.operators.keyed import aggregate, latest
 from lotledger.operators.layout import union_all
 from lotledger.schemas import LISTING_KEY
 from lotledger.sites import Site
+from lotledger.sources.log_rows import with_documents, with_places
 from lotledger.sources.scratch import stage
 
+# How many more attempts of a listing are opened in each pass, while none has held a document. None is all the rest.
+PASSES = (1, 16, None)
+
 _ATTEMPT_KEY = ["attempt_id", "source_listing_id"]
-_TRY = "struct(attempted_at, attempt_id, document_bytes IS NOT NULL AS succeeded)"
-_OUTCOME = """
-    CASE WHEN document IS NULL THEN 'scrape_failed' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"""
 
 
 def history(logs: Mapping[Site, DataFrame]) -> DataFrame:
@@ -36,21 +41,20 @@ def latest_successes(attempts: DataFrame) -> DataFrame:
 
 def verdict_per_attempt(site: Site, log: DataFrame) -> DataFrame:
     """Judge every successful attempt: attempt_id, source_listing_id, eligible and reason."""
-    fetched = site.attempts(log).where("document IS NOT NULL")
+    answered = site.answers(log, "body").withColumnRenamed("body", "document").where("document IS NOT NULL")
     # Copies are dropped last: judging the few twice costs less than shuffling every document.
-    verdicts = site.judge(fetched).select("attempt_id", "source_listing_id", "reason").distinct()
-    return verdicts.selectExpr("attempt_id", "source_listing_id", "reason IS NULL AS eligible", "reason")
+    verdicts = site.judge(answered).where("document IS NOT NULL").select(*_ATTEMPT_KEY, "reason").distinct()
+    return verdicts.selectExpr(*_ATTEMPT_KEY, "reason IS NULL AS eligible", "reason")
 
 
 def judge_by_newest(site: Site, candidates: DataFrame, log: DataFrame) -> DataFrame:
-    """Decide each candidate, given as its key and url, by its newest fetched document.
+    """Decide each candidate, given as its key and url, by its newest document in a log of Parquet files.
 
-    Gives the key, url, outcome, attempt_id, reason, and for an accepted candidate the document.
+    Gives staged rows of the key, url, outcome, attempt_id, reason, and for an accepted candidate the document.
     """
-    candidates = stage(candidates)
-    newest = aggregate(site.attempts(log), LISTING_KEY, f"max({_TRY}) FILTER (WHERE document_bytes IS NOT NULL) AS try")
-    fetched = _of_candidates(newest, candidates).selectExpr(*LISTING_KEY, "try.attempt_id", "true AS tried")
-    return _outcomes(site, candidates.join(fetched, LISTING_KEY, "left"), log)
+    candidates = _staged(site, candidates)
+    tries = stage(_tries(site, candidates, log).selectExpr("*", "struct(attempted_at, attempt_id) AS preference"))
+    return _outcomes(site, candidates, tries, log).drop("preference", "tries")
 
 
 def judge_day_by_day(site: Site, candidates: DataFrame, log: DataFrame) -> DataFrame:
@@ -58,38 +62,66 @@ def judge_day_by_day(site: Site, candidates: DataFrame, log: DataFrame) -> DataF
 
     Gives the columns of :func:`judge_by_newest`, ``decided_on``, and ``failed_days`` before it.
     """
-    candidates, day = stage(candidates), utc_date("attempted_at").alias("day")
-    daily = _of_candidates(aggregate(site.attempts(log), [*LISTING_KEY, day], f"min({_TRY}) AS try"), candidates)
+    candidates, day = _staged(site, candidates), utc_date("attempted_at").alias("day")
+    earliest = "min(struct(attempted_at, attempt_id, place)) AS try"
+    daily = aggregate(_tries(site, candidates, log), [*LISTING_KEY, day], earliest)
     # A listing now has one row per calendar day at most, which bounds the window.
-    first_success = f"min(IF(try.succeeded, day, NULL)) OVER (PARTITION BY {', '.join(LISTING_KEY)})"
-    tries = aggregate(
-        daily.withColumn("decided_on", F.expr(first_success)).where("decided_on IS NULL OR day <= decided_on"),
-        [*LISTING_KEY, "decided_on"],
-        "count_if(NOT try.succeeded) AS failed_days",
-        "max(try.attempt_id) FILTER (WHERE day = decided_on) AS attempt_id",
-    ).withColumn("tried", F.lit(True))
-    tried = candidates.join(tries, LISTING_KEY, "left").fillna(0, ["failed_days"])
-    return _outcomes(site, tried, log, "decided_on", "failed_days")
+    place_from_end = f"1 - row_number() OVER (PARTITION BY {', '.join(LISTING_KEY)} ORDER BY day)"
+    tries = stage(daily.selectExpr(*LISTING_KEY, "try.*", f"struct({place_from_end} AS earliness, day) AS preference"))
+    return _outcomes(site, candidates, tries, log).selectExpr(
+        "* EXCEPT (preference, tries)",
+        "preference.day AS decided_on",
+        "coalesce(-preference.earliness, tries, 0) AS failed_days",
+    )
 
 
-def _of_candidates(reduced_log: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Joining after the reduction keeps a much-fetched listing out of the join.
+def _staged(site: Site, candidates: DataFrame) -> DataFrame:
+    return stage(candidates.withColumn("url", F.coalesce(F.expr("nullif(url, '')"), site.listing_url())))
 
-    The optimizer moves a semi join ahead of the reduction only where it can broadcast the candidates.
+
+def _tries(site: Site, candidates: DataFrame, log: DataFrame) -> DataFrame:
+    """The candidates' attempts, with the ``place`` of each one's body unless its status rules out a document.
+
+    Candidates that can be broadcast thin out the scan. For more, the filter on their site lets Spark do so with
+    a Bloom filter, and the join itself can split a much-fetched listing.
     """
-    return reduced_log.join(candidates, "source_listing_id", "left_semi")
-
-
-def _outcomes(site: Site, chosen: DataFrame, log: DataFrame, *kept: str) -> DataFrame:
-    """Judge each candidate by its chosen attempt. Only now do documents move, and by a key that is never hot."""
-    chosen = stage(chosen.withColumn("url", F.coalesce(F.expr("nullif(url, '')"), site.listing_url())))
-    documents = site.attempts(log).select(*_ATTEMPT_KEY, "document").join(chosen, _ATTEMPT_KEY, "left_semi")
-    return site.judge(chosen.join(documents.dropDuplicates(_ATTEMPT_KEY), _ATTEMPT_KEY, "left")).selectExpr(
-        *LISTING_KEY,
-        "url",
-        f"{_OUTCOME} AS outcome",
-        "attempt_id",
-        "IF(document IS NULL, IF(tried, 'fetch failed', 'never fetched'), reason) AS reason",
-        "IF(reason IS NULL, document, NULL) AS document",
-        *kept,
-    )
+    answers = site.answers(with_places(log), "place").drop("seq")
+    return answers.join(site.own(candidates), "source_listing_id", "left_semi")
+
+
+def _outcomes(site: Site, candidates: DataFrame, tries: DataFrame, log: DataFrame) -> DataFrame:
+    """Judge each candidate by the try of highest ``preference`` that has a document; else count its ``tries``."""
+    decided = _first_documents(site, candidates, tries.where("place IS NOT NULL"), log)
+    counts = aggregate(tries, LISTING_KEY, "count(*) AS tries")
+    failed = candidates.join(decided, LISTING_KEY, "left_anti").join(counts, LISTING_KEY, "left")
+    why = "IF(tries IS NULL, 'never fetched', 'fetch failed') AS reason"
+    return union_all([decided, stage(failed.selectExpr("*", "'scrape_failed' AS outcome", why))])
+
+
+def _first_documents(site: Site, candidates: DataFrame, untried: DataFrame, log: DataFrame) -> DataFrame:
+    found = []
+    for count in PASSES:
+        chosen = stage(_preferred(untried, count).join(candidates, LISTING_KEY))
+        if found and chosen.isEmpty():
+            break
+        judged = site.judge(with_documents(site.own(chosen), log, site.attempt_column))
+        judged = judged.where("document IS NOT NULL").selectExpr(
+            *LISTING_KEY,
+            "url",
+            "IF(reason IS NULL, 'accepted', 'rejected') AS outcome",
+            "attempt_id",
+            "reason",
+            "IF(reason IS NULL, document, NULL) AS document",
+            "preference",
+        )
+        found.append(stage(judged if count == 1 else latest(judged, LISTING_KEY, ["preference"])))
+        untried = untried.join(chosen, _ATTEMPT_KEY, "left_anti").join(found[-1], LISTING_KEY, "left_anti")
+    return union_all(found)
+
+
+def _preferred(tries: DataFrame, count: int | None) -> DataFrame:
+    """The ``count`` tries of highest preference of each listing. Every task sends on no more than that."""
+    if count is None:
+        return tries
+    rank = F.row_number().over(Window.partitionBy(*LISTING_KEY).orderBy(F.desc("preference")))
+    return tries.withColumn("rank", rank).where(f"rank <= {count}").drop("rank")

@@ -61,10 +61,10 @@ def _verdicts(store: Store, site: Site, attempt_name: str) -> DataFrame:
     return verdicts.selectExpr(
         "source_listing_id",
         "documents",
-        f"attempt_id AS {attempt_name}",
-        "eligible",
-        "reason",
-        f"kept_attempt_id AS raw_{attempt_name}",
+        f"newest.attempt_id AS {attempt_name}",
+        "newest.eligible",
+        "newest.reason",
+        f"kept.attempt_id AS raw_{attempt_name}",
         "raw_bytes",
     )
 

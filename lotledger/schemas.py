@@ -11,6 +11,26 @@ from pyspark.sql.types import StructType, TimestampType
 LISTING_KEY = ["source_site", "source_listing_id"]
 
 
+@dataclass(frozen=True)
+class Partition:
+    """A level of folders. ``value`` is the SQL that makes a folder's name from a row's ``column``."""
+
+    name: str
+    column: str
+    value: str
+
+    @classmethod
+    def by_day(cls, name: str, column: str) -> Partition:
+        """By the UTC day of a timestamp, written as 2026-07-01."""
+        return cls(name, column, f"string(date_from_unix_date(int(floor(unix_seconds({column}) / 86400))))")
+
+
+# Rows keep their own site too, since not every text survives as the name of a folder.
+BY_SITE = Partition("site", "source_site", "nvl(nullif(lower(left(url_encode(source_site), 64)), ''), '-')")
+BY_INGEST_DAY = Partition.by_day("ingest_day", "created_at")
+BY_RUN_DAY = Partition.by_day("run_day", "recorded_at")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A named table.
@@ -19,7 +39,8 @@ class Table:
     column to an SQL condition that its non-null values must meet. ``sort_by`` is the order of rows
     within compacted files, which lets a work queue skip the row groups that hold no waiting row.
     ``mark`` names a boolean column that is set by adding the row's key to the narrow log ``marks``,
-    so that a long row is not written again for it.
+    so that a long row is not written again for it. ``partitions`` and the key column ``bucket_by``
+    lay out the files as :mod:`lotledger.sources.table_files` describes.
     """
 
     name: str
@@ -28,6 +49,8 @@ class Table:
     checks: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     mark: str | None = None
+    partitions: tuple[Partition, ...] = ()
+    bucket_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -127,15 +150,17 @@ RAW_LISTING_HTML = Table(
     "raw_listing_html",
     f"{_IDENTITY}, raw_html string NOT NULL, created_at timestamp NOT NULL, processed boolean NOT NULL",
     key=LISTING_KEY,
-    sort_by=("source_site", "processed"),
     mark="processed",
+    partitions=(BY_SITE, BY_INGEST_DAY),
+    bucket_by="source_listing_id",
 )
 RAW_LISTING_JSON = Table(
     "raw_listing_json",
     f"{_IDENTITY}, raw_json string NOT NULL, created_at timestamp NOT NULL, processed boolean NOT NULL",
     key=LISTING_KEY,
-    sort_by=("source_site", "processed"),
     mark="processed",
+    partitions=(BY_SITE, BY_INGEST_DAY),
+    bucket_by="source_listing_id",
 )
 LISTINGS = Table(
     "listings",
@@ -174,26 +199,45 @@ LISTING_FIELDS = [
 
 # What the jobs record about their runs. None of these holds a fetched document.
 
-_RUN = "run_id string NOT NULL, job string NOT NULL, options_digest string, recorded_at timestamp NOT NULL"
 
-RUN_SUMMARIES = Table(
+def _run_log(name: str, ddl: str) -> Table:
+    run = "run_id string NOT NULL, job string NOT NULL, options_digest string, recorded_at timestamp NOT NULL"
+    return Table(name, f"{run}, {ddl}", partitions=(BY_RUN_DAY,))
+
+
+RUN_SUMMARIES = _run_log(
     "run_summaries",
-    f"""{_RUN}, source_site string NOT NULL, request_id bigint, source_listing_id string,
-        counters map<string, bigint> NOT NULL, outcome string, reason string, summary_line string NOT NULL""",
+    """source_site string NOT NULL, request_id bigint, source_listing_id string,
+       counters map<string, bigint> NOT NULL, outcome string, reason string, summary_line string NOT NULL""",
 )
-REJECTS = Table(
-    "rejects",
-    f"{_RUN}, source_site string NOT NULL, source_listing_id string, stage string NOT NULL, reason string NOT NULL",
+REJECTS = _run_log(
+    "rejects", "source_site string NOT NULL, source_listing_id string, stage string NOT NULL, reason string NOT NULL"
 )
-INGEST_LOG = Table(
+INGEST_LOG = _run_log(
     "ingest_log",
-    f"""{_RUN}, source_site string NOT NULL, source_listing_id string NOT NULL, outcome string NOT NULL,
-        reason string, attempt_id bigint, decided_on date, failed_days bigint""",
+    """source_site string NOT NULL, source_listing_id string NOT NULL, outcome string NOT NULL,
+       reason string, attempt_id bigint, decided_on date, failed_days bigint""",
+)
+REPAIR_LOG = _run_log(
+    "repair_log", "table_name string NOT NULL, id bigint NOT NULL, source_site string, source_listing_id string"
+)
+RESTORE_LOG = _run_log(
+    "restore_log",
+    "source_site string NOT NULL, source_listing_id string NOT NULL, found_in string NOT NULL, error string",
+)
+CRAWL_REVIEWS = _run_log(
+    "crawl_reviews",
+    """request_id bigint NOT NULL, source_site string NOT NULL, cutoff date NOT NULL, stop_reason string NOT NULL,
+       failed boolean NOT NULL, bad_page int, made_up_by bigint, retry_cutoff date""",
 )
-REPAIR_LOG = Table(
-    "repair_log",
-    f"{_RUN}, table_name string NOT NULL, id bigint NOT NULL, source_site string, source_listing_id string",
+# Discover requests for the crawler to carry out. ``last_failure`` is the newest failed request that one answers.
+RETRY_REQUESTS = Table(
+    "retry_requests",
+    f"{RUN_REQUESTS.ddl}, last_failure bigint NOT NULL",
+    key=["source_site", "scrape_date", "last_failure"],
 )
+# The days under which each run has recorded something. A run that is stopped and finished later has several.
+RUN_DAYS = Table("run_days", "run_id string NOT NULL, run_day string NOT NULL")
 QUARANTINED_CHANGES = Table(
     "quarantined_changes", f"{LISTING_CHANGES.ddl}, violation string NOT NULL", key=["change_id"]
 )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,10 +12,14 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A stream that remembers every fetch id keeps them on disk, not on the heap.
+    # A stream that remembers every fetch or listing keeps them on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch too large to broadcast still thins out a large scan, through a Bloom filter of at most 8 MB.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "512m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "67108864",
     # Documents are long, and a Python worker holds several times the batch that it is given.
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
@@ -26,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_one_change_at_a_time = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
@@ -46,3 +54,15 @@ def prepare_session(spark: SparkSession) -> SparkSession:
             spark.conf.set(name, value)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a short block."""
+    with _one_change_at_a_time:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

@@ -33,6 +33,7 @@ class Site(ABC):
     index_format: ClassVar[IndexFormat]
     ok_statuses: ClassVar[tuple[int, int]]
     log_table: ClassVar[Table]
+    attempt_column: ClassVar[str]
     raw_table: ClassVar[Table]
     document_format: ClassVar[str]
 
@@ -41,11 +42,21 @@ class Site(ABC):
         """The column of ``raw_table`` that holds the document."""
         return f"raw_{self.document_format.lower()}"
 
+    @property
+    def status_is_good(self) -> str:
+        """The SQL condition under which the body of a logged response is worth reading."""
+        lowest, highest = self.ok_statuses
+        return f"status BETWEEN {lowest} AND {highest}"
+
     @property
     def answered(self) -> str:
         """The SQL condition under which a logged response is usable."""
-        lowest, highest = self.ok_statuses
-        return f"(status BETWEEN {lowest} AND {highest} AND body IS NOT NULL)"
+        return f"({self.status_is_good} AND body IS NOT NULL)"
+
+    @property
+    def missing_document(self) -> str:
+        """SQL for the error of a listing that has no kept document."""
+        return f"'Raw {self.document_format} record not found for listing ID: ' || source_listing_id"
 
     def own(self, rows: DataFrame) -> DataFrame:
         """This site's rows of a table that holds several sites."""
@@ -78,9 +89,20 @@ class Site(ABC):
         The last two are null if the try failed. A try that was logged twice may come twice.
         """
 
+    @abstractmethod
+    def answers(self, log: DataFrame, column: str) -> DataFrame:
+        """The tries of :meth:`attempts` as far as they are known without looking at a body.
+
+        Gives the listing key, attempt_id, attempted_at, the ``seq`` of the deciding response if there is one,
+        and that response's ``column`` if its status is good.
+        """
+
     @abstractmethod
     def judge(self, documents: DataFrame) -> DataFrame:
-        """Add ``reason``: the first eligibility rule that ``document`` fails, or null."""
+        """Add ``reason``: the first eligibility rule that ``document`` fails, or null.
+
+        A body that is no document of this site at all becomes null.
+        """
 
     @abstractmethod
     def extract(self, documents: DataFrame) -> DataFrame:

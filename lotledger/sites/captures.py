@@ -26,13 +26,20 @@ def listing_visits(log: DataFrame, api_url: str) -> DataFrame:
 
     Where the state is 'ok' there are also payload and payload_bytes.
     """
-    wanted = F.startswith("url", F.concat(F.lit(f"{api_url}/"), "source_listing_id"))
-    responses = log.where("source_listing_id IS NOT NULL").withColumn("state", F.when(wanted, _state()))
+    responses = log.where("source_listing_id IS NOT NULL").withColumn("state", F.when(_at_listing(api_url), _state()))
     parts = _with_findings(responses, payload="body", payload_bytes="bigint(octet_length(body))")
     first_response = _of_first_response(["status", "payload", "payload_bytes"])
     return aggregate(parts, VISIT_KEY, "min(captured_at) AS visited_at", *first_response)
 
 
+def listing_answers(log: DataFrame, api_url: str, answer: str) -> DataFrame:
+    """The visited_at and seq of :func:`listing_visits`, and the SQL ``answer`` of that response. Nothing is parsed."""
+    wanted = {name: F.when(_at_listing(api_url), F.expr(value)) for name, value in (("seq", "seq"), ("answer", answer))}
+    responses = log.where("source_listing_id IS NOT NULL").withColumns(wanted)
+    measures = ["min(captured_at) AS visited_at", "min(seq) AS seq", "min_by(answer, seq) AS answer"]
+    return aggregate(responses, VISIT_KEY, *measures)
+
+
 def index_captures(log: DataFrame, api_url: str) -> DataFrame:
     """Per visit to the index, the completed-auctions response and the signature needed to page on from it."""
     parameters = F.when(F.col("url").startswith(api_url), query_parameters("url"))
@@ -54,6 +61,10 @@ def index_captures(log: DataFrame, api_url: str) -> DataFrame:
     return aggregate(parts, ["visit_id"], *_of_first_response(findings))
 
 
+def _at_listing(api_url: str) -> Column:
+    return F.startswith("url", F.concat(F.lit(f"{api_url}/"), "source_listing_id"))
+
+
 def _state(*further_rules: Rule) -> Column:
     return first_failing(
         ("coalesce(status, 0) NOT BETWEEN 200 AND 299", "failed"),

@@ -52,6 +52,7 @@ class HtmlSite(Site):
     index_format = IndexFormat("items", "url", "timestamp_end", list_is_optional=True)
     ok_statuses = (200, 399)
     log_table = FETCH_LOG
+    attempt_column = "fetch_id"
     raw_table = RAW_LISTING_HTML
     document_format = "HTML"
 
@@ -76,6 +77,15 @@ class HtmlSite(Site):
             f"IF({self.answered}, bigint(octet_length(body)), NULL) AS document_bytes",
         )
 
+    def answers(self, log: DataFrame, column: str) -> DataFrame:
+        return self.own(log).selectExpr(
+            *LISTING_KEY,
+            "fetch_id AS attempt_id",
+            "fetched_at AS attempted_at",
+            "0L AS seq",
+            f"IF({self.status_is_good}, {column}, NULL) AS {column}",
+        )
+
     def judge(self, documents: DataFrame) -> DataFrame:
         year = slug_year("source_listing_id")
         home = "US" if self.country == "USA" else self.country

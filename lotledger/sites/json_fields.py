@@ -30,13 +30,14 @@ _AUTOMATIC, _MANUAL = 1, 2
 
 
 def with_payload(documents: DataFrame, listing_keys: Iterable[str] = VEHICLE_KEYS + DETAIL_KEYS) -> DataFrame:
-    """Add ``status``, ``listing`` with the given keys, and ``stats``, all read from ``document``."""
+    """Add ``status``, ``listing`` with the given keys, and ``stats`` from ``document``, and whether it ``is_json``."""
     shape = f"""struct<
         status: variant,
         listing: {variant.object_shape(listing_keys)},
         stats: struct<sale_amount: variant, current_bid: struct<amount: variant>, auction_end: variant>>"""
-    parsed = evaluate_once(documents.withColumn("payload", variant.parse_json("document", shape)), "payload")
-    return parsed.selectExpr(*documents.columns, "payload.*")
+    parsed = evaluate_once(documents.withColumn("whole", variant.parse_json("document")), "whole")
+    shaped = evaluate_once(parsed.withColumn("payload", variant.get("whole", shape=shape)), "payload")
+    return shaped.selectExpr(*documents.columns, "payload.*", "whole IS NOT NULL AS is_json")
 
 
 def first_absent(keys: Iterable[str]) -> Column:

@@ -31,6 +31,7 @@ class JsonSite(Site):
     index_format = IndexFormat("auctions", "id", "auction_end", list_is_optional=False)
     ok_statuses = (200, 299)
     log_table = RESPONSE_LOG
+    attempt_column = "visit_id"
     raw_table = RAW_LISTING_JSON
     document_format = "JSON"
 
@@ -48,10 +49,6 @@ class JsonSite(Site):
         return written_date(strip(variant.as_string(end)))
 
     def attempts(self, log: DataFrame) -> DataFrame:
-        return self.attempts_so_far(log).drop("seq")
-
-    def attempts_so_far(self, log: DataFrame) -> DataFrame:
-        """Like :meth:`attempts` for a part of the log, with the ``seq`` of the deciding response, if there is one."""
         visits = captures.listing_visits(log, self.api_url)
         return visits.withColumn("source_site", F.lit(self.name)).selectExpr(
             *LISTING_KEY,
@@ -59,7 +56,12 @@ class JsonSite(Site):
             "visited_at AS attempted_at",
             "payload AS document",
             "payload_bytes AS document_bytes",
-            "seq",
+        )
+
+    def answers(self, log: DataFrame, column: str) -> DataFrame:
+        visits = captures.listing_answers(log, self.api_url, f"IF({self.status_is_good}, {column}, NULL)")
+        return visits.withColumn("source_site", F.lit(self.name)).selectExpr(
+            *LISTING_KEY, "visit_id AS attempt_id", "visited_at AS attempted_at", "seq", f"answer AS {column}"
         )
 
     def judge(self, documents: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ class JsonSite(Site):
             self.too_old(year),
         )
         payloads = json_fields.with_payload(documents, ["is_not_car", "model", "make", "year"])
-        return payloads.select(*documents.columns, reason.alias("reason"))
+        checked = payloads.withColumn("document", F.expr("IF(is_json, document, NULL)"))
+        return checked.select(*documents.columns, reason.alias("reason"))
 
     def extract(self, documents: DataFrame) -> DataFrame:
         error = first_failing(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.sources.files import OwnFolder
@@ -54,3 +56,10 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_space.reset(token)
         folder.remove()
+
+
+def side_by_side[In, Out](spark: SparkSession, work: Callable[[In], Out], items: Iterable[In]) -> list[Out]:
+    """Run the Spark jobs of ``work`` for all items at once, in the caller's job group and scratch space."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in started]

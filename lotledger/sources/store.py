@@ -11,20 +11,20 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from lotledger.operators.layout import union_all
 from lotledger.schemas import Table
 from lotledger.session import prepare_session
+from lotledger.sources import table_files
 from lotledger.sources.files import Location
-from lotledger.sources.scratch import scratch_space
+from lotledger.sources.pruning import whereabouts
+from lotledger.sources.scratch import scratch_space, side_by_side
+from lotledger.sources.table_files import alike, bucket_count, dealt_like, is_attached, same_key, written_at
 
 # This many of a table's newest folders are merged into one, if they are of like size, so that reads stay cheap.
 MERGE_FOLDERS = 12
@@ -54,10 +54,14 @@ class Write:
 
 
 class Store:
-    """The tables under ``root``, as of the last commit that this object has made or seen."""
+    """The tables under ``root``, as of the last commit that this object has made or seen.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = prepare_session(spark)
+    A bucketed table is written in ``buckets`` buckets. By default it keeps the number that it has, and a new one
+    gets as many as the session has shuffle partitions. Compacting brings all of a table to the present number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        self.spark, self.buckets = prepare_session(spark), buckets
         self.root = str(Location(spark, root))
         self.version = 0
         self._folders: dict[str, list[str]] = {}
@@ -93,13 +97,18 @@ class Store:
             steps, earlier = _steps_in(self._read_manifest(earlier))
         return steps.get(step, -1) >= batch_id
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, table: Table, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
         """The current rows of a table; none if it was never written.
 
         With ``matching``, which should not repeat a key, only those whose key columns equal a row's
-        there. A small batch is then broadcast to the scan, and the table itself is not shuffled.
+        there. A small batch is then broadcast to the scan, and a large one is shuffled to the table's
+        buckets. The SQL condition ``where`` may name the table's partitions as well as its columns.
         """
-        return _live(table, self._current(table, matching))
+        return _live(table, self._current(table, matching).where(where))
+
+    def look_up(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows that match a staged ``batch``, read only from the files and row groups that can hold them."""
+        return self.read(table, batch, whereabouts(table, batch))
 
     def changed_since(self, table: Table, version: int) -> DataFrame:
         """The current rows that were written or marked after the store had this version."""
@@ -108,7 +117,7 @@ class Store:
     def highest_id(self, table: Table) -> int:
         """The highest id that the table is known to have used, or 0. Only folders not searched before are read."""
         highest, searched = self._highest_ids.get(table.name, (0, -1))
-        if unseen := [folder for folder in self._folders.get(table.name, []) if _written_at(folder) > searched]:
+        if unseen := [folder for folder in self._folders.get(table.name, []) if written_at(folder) > searched]:
             highest = max(highest, self._scan(table, unseen).agg(F.max("id")).first()[0] or 0)
         self._highest_ids[table.name] = (highest, self.version)
         return highest
@@ -135,9 +144,7 @@ class Store:
 
         A row that breaks a constraint of its table fails the whole commit.
         """
-        write_part = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor() as pool:
-            written = list(pool.map(write_part, writes))
+        written = side_by_side(self.spark, self._write, writes)
         folders = self._folders | _no_marks(write.table for write in writes if write.replace)
         for write, folder in zip(writes, written):
             kept = [] if write.replace else folders.get(write.table.name, [])
@@ -160,46 +167,51 @@ class Store:
         raise ConcurrentWriteError(f"other jobs kept committing to {self.root} before {step} could")
 
     def compact(self, tables: Iterable[Table]) -> None:
-        """Rewrite tables as one folder each, after which reading them needs no join."""
-        changed = [table for table in tables if self._folders.get(table.name, [])[1:] or self._mark_folders(table)]
-        if changed:
+        """Rewrite tables as one folder each, in their layout, after which reading them needs no join."""
+        if changed := [table for table in tables if not self._is_compact(table)]:
             self.commit([Write(table, self.read(table), replace=True) for table in changed])
 
+    def _is_compact(self, table: Table) -> bool:
+        layouts = [bucket_count(folder) for folder in self._folders.get(table.name, [])]
+        return layouts in ([], [self._bucket_count(table)]) and not self._mark_folders(table)
+
+    def _bucket_count(self, table: Table) -> int:
+        if not table.bucket_by:
+            return 0
+        present = bucket_count(self._folders[table.name][-1]) if self._folders.get(table.name) else 0
+        return self.buckets or present or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = StructType(list(table.schema)).add("_version", "long").add("_deleted", "boolean")
-        if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
-        # The store's own folders are listed relative to it. An attached one is a URI and comes first;
-        # it gets a scan of its own because it may be partitioned.
-        if ":" not in folders[0]:
-            return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
-        attached = self.spark.read.schema(schema).parquet(folders[0])
-        return attached.unionByName(self._scan(table, folders[1:])) if folders[1:] else attached
+        return union_all(table_files.scan(self.spark, table, self.root, group) for group in alike(folders) or [[]])
 
     def _mark_folders(self, table: Table) -> list[str]:
         return self._folders.get(table.marks.name, []) if table.mark else []
 
     def _current(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The newest rows with their marks. A mark holds for the version of the row that it was made for."""
-        rows = self._newest(table, self._folders.get(table.name, []), matching)
-        if not self._mark_folders(table):
-            return rows
-        marks = _as_later(table, _matching(table, self._scan(table.marks, self._mark_folders(table)), matching))
-        marked = rows.join(marks, _is_later(table), "left")
-        changes = {table.mark: f"{table.mark} OR later_version IS NOT NULL", "_version": "nvl(later_version, _version)"}
-        return marked.withColumns({name: F.expr(value) for name, value in changes.items()})
-
-    def _newest(self, table: Table, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
-        """The last version of each key in these folders, deletions included."""
-
-        def wanted(some_folders: list[str]) -> DataFrame:
-            return _matching(table, self._scan(table, some_folders), matching)
-
-        if len(folders) < 2 or not table.key:
-            return wanted(folders)
-        later = _as_later(table, wanted(folders[1:]))
+        return self._newest(table, self._folders.get(table.name, []), matching, self._mark_folders(table))
+
+    def _newest(
+        self, table: Table, folders: list[str], matching: DataFrame | None = None, marks: list[str] | None = None
+    ) -> DataFrame:
+        """The last version of each key in these folders, deletions included, with the marks made for that version.
+
+        Folders of one layout are joined by themselves, so that keys come to their buckets and no row has to move.
+        """
+        if not folders or not table.key:
+            return self._scan(table, folders)
+
+        def keys_for(group: list[str], of: Table, listed: list[str]) -> DataFrame:
+            later = _as_later(table, _matching(table, self._scan(of, listed), matching))
+            return dealt_like(group[0], later, f"later_{table.bucket_by}")
+
+        def part(group: list[str], superseded: bool = True) -> DataFrame:
+            rows = _matching(table, self._scan(table, group), matching)
+            if superseded:
+                rows = rows.join(keys_for(group, table, folders[1:]), _is_later(table), "left_anti")
+            return _marked(table, rows, keys_for(group, table.marks, marks)) if marks else rows
+
         # Nothing supersedes the last folder, so documents that were just ingested need no join.
-        return wanted(folders[:-1]).join(later, _is_later(table), "left_anti").unionByName(wanted(folders[-1:]))
+        return union_all([*map(part, alike(folders[:-1])), part(folders[-1:], superseded=False)])
 
     def _write(self, write: Write) -> str:
         table, version = write.table, f"{self.version + 1}L AS _version"
@@ -217,11 +229,12 @@ class Store:
         A row that is rewritten so lands in a folder about three times as large, which happens to it only
         a few times, and small commits never cause a large one to be rewritten.
         """
-        own = [folder for folder in folders if ":" not in folder]
+        own = [folder for folder in folders if not is_attached(folder)]
         for start in range(len(own) - MERGE_FOLDERS + 1):
             sizes = [self._bytes(folder) for folder in own[start:]]
             if 3 * max(sizes) <= sum(sizes):
-                return [*folders[: -len(sizes)], self._save(table, self._newest(table, own[start:]).hint("rebalance"))]
+                merged = self._newest(table, own[start:]).hint("rebalance", *[part.name for part in table.partitions])
+                return [*folders[: -len(sizes)], self._save(table, merged)]
         return folders
 
     def _bytes(self, folder: str) -> int:
@@ -230,8 +243,8 @@ class Store:
         return self._folder_bytes[folder]
 
     def _save(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        folder = table_files.new_folder(table, self.version + 1, self._bucket_count(table))
+        table_files.write(rows, table, self.root, folder)
         return folder
 
     def _publish(self, folders: dict[str, list[str]], new_steps: dict[str, int]) -> None:
@@ -261,11 +274,6 @@ def _steps_in(manifest: dict) -> tuple[dict[str, int], int]:
     return manifest["steps"], manifest.get("earlier_steps", 0)
 
 
-def _written_at(folder: str) -> int:
-    """The version that a folder's name begins with, or 0 for an attached one."""
-    return 0 if ":" in folder else int(folder.rpartition("/")[2].partition("-")[0])
-
-
 def _no_marks(tables: Iterable[Table]) -> dict[str, list[str]]:
     return {table.marks.name: [] for table in tables if table.mark}
 
@@ -273,7 +281,9 @@ def _no_marks(tables: Iterable[Table]) -> dict[str, list[str]]:
 def _matching(table: Table, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     if keys is None:
         return rows
-    return rows.join(keys, [column for column in table.key if column in keys.columns], "left_semi")
+    columns = [column for column in table.key if column in keys.columns]
+    wanted = keys.selectExpr(*[f"{column} AS wanted_{column}" for column in columns])
+    return rows.join(wanted, same_key(table, "wanted_", columns), "left_semi")
 
 
 def _as_later(table: Table, rows: DataFrame) -> DataFrame:
@@ -281,8 +291,12 @@ def _as_later(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _is_later(table: Table) -> Column:
-    same_key = " AND ".join(f"{column} = later_{column}" for column in table.key)
-    return F.expr(f"{same_key} AND coalesce(_version, 0) < later_version")
+    return same_key(table, "later_", table.key) & F.expr("coalesce(_version, 0) < later_version")
+
+
+def _marked(table: Table, rows: DataFrame, marks: DataFrame) -> DataFrame:
+    changes = {table.mark: f"{table.mark} OR later_version IS NOT NULL", "_version": "nvl(later_version, _version)"}
+    return rows.join(marks, _is_later(table), "left").withColumns({name: F.expr(sql) for name, sql in changes.items()})
 
 
 def _live(table: Table, versions: DataFrame) -> DataFrame:

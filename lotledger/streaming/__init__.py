@@ -1,6 +1,7 @@
 """The jobs as Structured Streaming queries over landed files.
 
 Rows may come days late, twice, and in any order, and none may be dropped, so there are no
-watermarks. What a stream has to remember is kept in tables of the store and committed together
-with its results and its batch id. Each function starts its query and returns it.
+watermarks. What a stream looks up by key lies in Spark's state store, on disk. The rest is kept in
+tables of the store and committed together with its results and its batch id.
+Each function starts its query and returns it.
 """

@@ -1,9 +1,9 @@
 """Judging documents as they are fetched.
 
 Each listing keeps the verdict on its newest document, and its newest accepted document: a later
-rejection changes the verdict but removes nothing. Both are derived from a table of the listing's
-judged attempts, so the order of arrival does not matter. The tables that every batch looks up hold
-no documents.
+rejection changes the verdict but removes nothing. Both come from a summary per listing that each
+batch is merged into, so the order of arrival does not matter and a much-fetched listing costs no
+more than another. The tables that every batch looks up hold no documents.
 """
 
 from __future__ import annotations
@@ -14,18 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import writes
 from lotledger.jobs.run import Run
-from lotledger.operators.keyed import aggregate, updated_rows, within_span
+from lotledger.operators.keyed import aggregate, updated_rows
 from lotledger.operators.layout import union_all
 from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, RAW_LISTING_JSON, Table
 from lotledger.sites import SITE1, SITE2, HtmlSite, JsonSite, Site
+from lotledger.sources.pruning import among
 from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
+from lotledger.streaming import standings
 from lotledger.streaming.sink import Sink
 
 _ATTEMPT_KEY = [*LISTING_KEY, "attempt_id"]
 _PAYLOAD = [*_ATTEMPT_KEY, "fingerprint"]
 
-# ``eligible`` is null for an attempt that has failed so far. ``seq`` is the response that a visit is judged by.
+# The visits of a browser. ``eligible`` is null for one that has failed so far; ``seq`` is the response that decides.
 JUDGED_ATTEMPTS = Table(
     "judged_attempts",
     """source_site string, source_listing_id string, attempt_id bigint, attempted_at timestamp, seq bigint,
@@ -35,9 +37,8 @@ JUDGED_ATTEMPTS = Table(
 # The ``earlier_`` columns are what the candidate held before the stream overwrote it.
 LISTING_VERDICTS = Table(
     "listing_verdicts",
-    """source_site string, source_listing_id string, documents bigint, attempt_id bigint, eligible boolean,
-       reason string, kept_attempt_id bigint, kept_fingerprint string,
-       earlier_verdict struct<eligible: boolean, reason: string>, earlier_ingested_at timestamp""",
+    f"""source_site string, source_listing_id string, {standings.SUMMARY_DDL},
+        earlier_verdict struct<eligible: boolean, reason: string>, earlier_ingested_at timestamp""",
     key=LISTING_KEY,
 )
 # These two are read only by a batch in which a late response changes which payload is kept.
@@ -49,17 +50,19 @@ DISPLACED_PAYLOADS = Table("displaced_payloads", RAW_LISTING_JSON.ddl, key=LISTI
 
 
 def stream_fetches(sink: Sink, fetch_log: DataFrame, site: HtmlSite = SITE1) -> StreamingQuery:
-    """Ingest every page that the stream ``fetch_log`` delivers, whether or not its listing was discovered."""
+    """Ingest every page that the stream ``fetch_log`` delivers, whether or not its listing was discovered.
+
+    A fetch is never revised, so nothing is kept of it but its id, in the stream's state, to tell copies by.
+    """
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
-        fetched = site.attempts(batch).where("document IS NOT NULL").withColumn("seq", F.lit(0))
-        judged = stage(_judged(site, fetched))
-        attempts = judged.drop("document").distinct()
-        verdicts = stage(_verdicts(store, attempts))
-        return [*_verdict_writes(store, attempts, verdicts, run), _keep(store, site, judged, verdicts, run)]
+        judged = stage(_judged(site, batch))
+        verdicts = stage(_verdicts(store, _merged(store, judged.withColumn("counted", F.lit(False)))))
+        return [*_verdict_writes(store, verdicts, run), _keep(store, site, judged, verdicts, run)]
 
-    return sink.start(f"ingest-{site.name}", fetch_log, plan)
+    fetched = site.answers(fetch_log, "body").where("body IS NOT NULL")
+    return sink.start(f"ingest-{site.name}", fetched.dropDuplicates(["attempt_id"]), plan)
 
 
 def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -> StreamingQuery:
@@ -71,27 +74,29 @@ def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
-        judged = stage(_judged(site, site.attempts_so_far(batch)))
-        begun = within_span(store.read(JUDGED_ATTEMPTS, matching=judged), judged, "attempt_id")
-        parts = judged.drop("document").unionByName(begun)
-        first_response = [f"min_by({name}, seq) AS {name}" for name in ("seq", "eligible", "reason", "fingerprint")]
-        attempts = stage(aggregate(parts, _ATTEMPT_KEY, "min(attempted_at) AS attempted_at", *first_response))
-        verdicts = stage(_verdicts(store, attempts))
-
-        payloads = accepted = judged.where("document IS NOT NULL")
-        if store.has(ACCEPTED_PAYLOADS) and not _to_keep(verdicts).subtract(accepted.select(*_PAYLOAD)).isEmpty():
-            payloads = union_all([accepted, store.read(ACCEPTED_PAYLOADS)])
+        judged = stage(_judged(site, site.answers(batch, "body")))
+        begun = store.read(JUDGED_ATTEMPTS, matching=judged, where=among("attempt_id", judged))
+        parts = union_all([judged.drop("document"), begun.selectExpr("*", "eligible IS NOT NULL AS counted")])
+        measures = [f"min_by({name}, seq) AS {name}" for name in ("seq", "eligible", "reason", "fingerprint")]
+        measures += ["min(attempted_at) AS attempted_at", "any(counted) AS counted"]
+        visits = stage(aggregate(parts, _ATTEMPT_KEY, *measures))
+        verdicts = stage(_verdicts(store, _completed(store, _merged(store, visits), visits)))
+
+        accepted = judged.where("document IS NOT NULL")
+        not_at_hand = among("attempt_id", _to_keep(verdicts).join(accepted, _PAYLOAD, "left_anti"))
+        payloads = union_all([accepted, store.read(ACCEPTED_PAYLOADS, where=not_at_hand)])
         return [
+            Write(JUDGED_ATTEMPTS, visits),
             Write(ACCEPTED_PAYLOADS, accepted),
-            *_verdict_writes(store, attempts, verdicts, run),
+            *_verdict_writes(store, verdicts, run),
             *_reversibly(store, _keep(store, site, payloads, verdicts, run), verdicts),
         ]
 
     return sink.start(f"ingest-{site.name}", response_log, plan)
 
 
-def _judged(site: Site, attempts: DataFrame) -> DataFrame:
-    return site.judge(attempts).selectExpr(
+def _judged(site: Site, answers: DataFrame) -> DataFrame:
+    return site.judge(answers.withColumnRenamed("body", "document")).selectExpr(
         *_ATTEMPT_KEY,
         "attempted_at",
         "seq",
@@ -102,48 +107,46 @@ def _judged(site: Site, attempts: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(store: Store, attempts: DataFrame) -> DataFrame:
-    """The new LISTING_VERDICTS row of each listing among ``attempts``, and how it differs from the old one."""
-    # Staged, these are broadcast if they are few; if not, the join can split a hot listing.
-    touched = stage(attempts.select(*LISTING_KEY).distinct())
-    earlier = store.read(JUDGED_ATTEMPTS, matching=touched).join(attempts, _ATTEMPT_KEY, "left_anti")
-    attempt = "struct(attempted_at, attempt_id, eligible, reason, fingerprint)"
-    current = aggregate(
-        attempts.unionByName(earlier),
-        LISTING_KEY,
-        "count(eligible) AS documents",
-        f"max({attempt}) FILTER (WHERE eligible IS NOT NULL) AS newest",
-        f"max({attempt}) FILTER (WHERE eligible) AS kept",
-    )
-    before = store.read(LISTING_VERDICTS, matching=touched).selectExpr(*LISTING_KEY, "struct(*) AS before")
-    candidates = store.read(DISCOVERED_LISTINGS, matching=touched).selectExpr(
+def _merged(store: Store, attempts: DataFrame) -> DataFrame:
+    stored = store.read(LISTING_VERDICTS, matching=attempts.select(*LISTING_KEY).distinct())
+    return stage(standings.merge(stored, attempts))
+
+
+def _completed(store: Store, summaries: DataFrame, visits: DataFrame) -> DataFrame:
+    """Make the summaries that have lost their leader anew, from all visits of their listings."""
+    unsure = summaries.where("needs_history")
+    if unsure.isEmpty():
+        return summaries
+    earlier = store.read(JUDGED_ATTEMPTS, matching=unsure).join(visits, _ATTEMPT_KEY, "left_anti")
+    history = union_all([earlier, visits.join(unsure, LISTING_KEY, "left_semi")]).withColumn("counted", F.lit(False))
+    return summaries.where("NOT needs_history").unionByName(stage(standings.merge(unsure.limit(0), stage(history))))
+
+
+def _verdicts(store: Store, summaries: DataFrame) -> DataFrame:
+    """The new LISTING_VERDICTS row of each listing among the staged ``summaries``, and how it differs from the old."""
+    before = store.read(LISTING_VERDICTS, matching=summaries).selectExpr(*LISTING_KEY, "struct(*) AS before")
+    candidates = store.read(DISCOVERED_LISTINGS, matching=summaries).selectExpr(
         *LISTING_KEY, "struct(eligible, eligibility_reason AS reason) AS stored", "ingested_at"
     )
-    own_verdict = "before IS NOT NULL AND stored <=> struct(before.eligible, before.reason)"
-    kept_changed = "NOT (kept.attempt_id <=> before.kept_attempt_id AND kept.fingerprint <=> before.kept_fingerprint)"
-    compared = current.join(before, LISTING_KEY, "left").join(candidates, LISTING_KEY, "left")
+    own_verdict = "before IS NOT NULL AND stored <=> struct(before.newest.eligible, before.newest.reason)"
+    kept_changed = "NOT (kept.attempt_id <=> before.kept.attempt_id AND kept.fingerprint <=> before.kept.fingerprint)"
+    compared = summaries.join(before, LISTING_KEY, "left").join(candidates, LISTING_KEY, "left")
     return compared.selectExpr(
-        *LISTING_KEY,
-        "documents",
-        "newest.attempt_id",
-        "newest.eligible",
-        "newest.reason",
-        "kept.attempt_id AS kept_attempt_id",
-        "kept.fingerprint AS kept_fingerprint",
+        *summaries.columns,
         f"IF({own_verdict}, before.earlier_verdict, stored) AS earlier_verdict",
-        "IF(before.kept_attempt_id IS NULL, ingested_at, before.earlier_ingested_at) AS earlier_ingested_at",
-        "before.kept_fingerprint AS own_fingerprint",
+        "IF(before.kept IS NULL, ingested_at, before.earlier_ingested_at) AS earlier_ingested_at",
+        "before.kept.fingerprint AS own_fingerprint",
         "documents = 0 AND before IS NOT NULL AS withdrawn",
         f"{kept_changed} AND kept IS NOT NULL AS ingested",
         f"{kept_changed} AND kept IS NULL AS undone",
     )
 
 
-def _verdict_writes(store: Store, attempts: DataFrame, verdicts: DataFrame, run: Run) -> list[Write]:
+def _verdict_writes(store: Store, verdicts: DataFrame, run: Run) -> list[Write]:
     changes = verdicts.where("documents > 0 OR withdrawn").selectExpr(
         *LISTING_KEY,
-        "IF(withdrawn, earlier_verdict.eligible, eligible) AS eligible",
-        "IF(withdrawn, earlier_verdict.reason, reason) AS eligibility_reason",
+        "IF(withdrawn, earlier_verdict.eligible, newest.eligible) AS eligible",
+        "IF(withdrawn, earlier_verdict.reason, newest.reason) AS eligibility_reason",
         "ingested",
         "undone",
         "earlier_ingested_at",
@@ -151,7 +154,6 @@ def _verdict_writes(store: Store, attempts: DataFrame, verdicts: DataFrame, run:
     candidates = updated_rows(store.read(DISCOVERED_LISTINGS, matching=changes), changes, LISTING_KEY)
     ingested_at = F.when(F.col("ingested"), run.time).otherwise(F.expr("IF(undone, earlier_ingested_at, ingested_at)"))
     return [
-        Write(JUDGED_ATTEMPTS, attempts),
         Write(LISTING_VERDICTS, verdicts.where("documents > 0"), deleted=verdicts.where("withdrawn")),
         Write(DISCOVERED_LISTINGS, candidates.withColumn("ingested_at", ingested_at)),
     ]
@@ -159,7 +161,7 @@ def _verdict_writes(store: Store, attempts: DataFrame, verdicts: DataFrame, run:
 
 def _to_keep(verdicts: DataFrame) -> DataFrame:
     """The documents that are to take the place of the kept ones."""
-    return verdicts.where("ingested").select(*LISTING_KEY, "kept_attempt_id", "kept_fingerprint").toDF(*_PAYLOAD)
+    return verdicts.where("ingested").select(*LISTING_KEY, "kept.attempt_id", "kept.fingerprint")
 
 
 def _keep(store: Store, site: Site, documents: DataFrame, verdicts: DataFrame, run: Run) -> Write:
@@ -174,11 +176,11 @@ def _reversibly(store: Store, kept: Write, verdicts: DataFrame) -> list[Write]:
     are read only by a batch that displaces or undoes one.
     """
     foreign = store.read(kept.table, matching=verdicts.where("ingested AND own_fingerprint IS NULL"))
-    displaced = foreign.limit(0) if foreign.isEmpty() else foreign
+    displaced = store.look_up(kept.table, stage(foreign.select(*LISTING_KEY, "created_at")))
     wanted = verdicts.where("undone").select(*LISTING_KEY, "own_fingerprint")
     if wanted.isEmpty():
         return [kept, Write(DISPLACED_PAYLOADS, displaced)]
-    stored = store.read(kept.table, matching=wanted).join(wanted, LISTING_KEY)
+    stored = store.look_up(kept.table, wanted).join(wanted, LISTING_KEY)
     undone = stage(stored.where("md5(raw_json) = own_fingerprint").select(*LISTING_KEY))
     restored = store.read(DISPLACED_PAYLOADS, matching=undone)
     return [

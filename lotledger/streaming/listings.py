@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.jobs import load, transform, writes
 from lotledger.jobs.run import Run
-from lotledger.operators.keyed import latest, newer_than
+from lotledger.operators.keyed import latest
 from lotledger.operators.layout import union_all
 from lotledger.plans import conform
 from lotledger.plans.models import with_model_normalized
@@ -19,7 +19,9 @@ from lotledger.sites import SITES, Site
 from lotledger.sources.scratch import stage
 from lotledger.sources.store import Write
 from lotledger.streaming.sink import Sink
+from lotledger.streaming.versions import new_leaders
 
+# Which record each listing was loaded from. It is kept for readers; the stream itself never looks into it.
 LOADED_VERSIONS = Table(
     "loaded_versions",
     "source_site string, source_listing_id string, transformed_at timestamp, change_id bigint",
@@ -54,15 +56,14 @@ def stream_documents(sink: Sink, raw: Mapping[Site, DataFrame], rules: DataFrame
 def stream_changes(sink: Sink, changes: DataFrame, rules: DataFrame, sites: Sequence[Site] = SITES) -> StreamingQuery:
     """Merge a stream of staged records into listings, and mark their documents processed.
 
-    A late, older version never overwrites a newer one.
+    A late, older version never overwrites a newer one: the stream's state holds each listing's newest record,
+    and a batch brings only those that have changed.
     """
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
-        checked = stage(conform.with_violation(batch))
-        newest = conform.newest_changes(checked)
-        newer = newer_than(newest, store.read(LOADED_VERSIONS, matching=newest), LISTING_KEY, conform.VERSION_ORDER)
-        winners = stage(with_model_normalized(newer, rules))
+        checked = stage(batch)
+        winners = stage(with_model_normalized(conform.valid_changes(checked), rules))
         return [
             writes.load_listings(store, winners, run),
             *writes.mark_processed(store, sites, winners),
@@ -70,4 +71,7 @@ def stream_changes(sink: Sink, changes: DataFrame, rules: DataFrame, sites: Sequ
             load.quarantine(checked),
         ]
 
-    return sink.start("load", changes, plan)
+    # An invalid record competes only with its own copies, so it hides no valid one and comes through once.
+    subject = "struct(source_site, listing_id, IF(violation IS NULL, NULL, change_id) AS invalid_record) AS subject"
+    records = conform.with_violation(changes).selectExpr("*", subject)
+    return sink.start("load", new_leaders(records, ["subject"], conform.VERSION_ORDER).drop("subject"), plan)

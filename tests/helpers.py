@@ -39,6 +39,14 @@ def stop_before_publishing(store: Store, commits: int) -> Store:
     return stopping
 
 
+class StoppingAfterCommit(Store):
+    """Stops when the store has a batch but the query's checkpoint does not, so that the batch is replayed."""
+
+    def commit_once(self, *arguments):
+        super().commit_once(*arguments)
+        raise Stopped
+
+
 def june(day: int, hour: int = 0, minute: int = 0) -> datetime:
     return datetime(2026, 6, day, hour, minute, tzinfo=UTC)
 

@@ -7,15 +7,13 @@ import re
 import pytest
 
 from lotledger.operators.keyed import aggregate, join_group_values, within_span
-from lotledger.plans import attempts
 from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.queries import analytics, documents, loading, operations
 from lotledger.queries.workspace import Workspace
 from lotledger.reports.crawl import hot_addresses
-from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RAW_LISTING_HTML, Table
+from lotledger.schemas import LISTING_KEY, LISTINGS, RAW_LISTING_HTML, Table
 from lotledger.session import RUNTIME_DEFAULTS
-from lotledger.sites import SITE1, SITES
-from lotledger.sources.scratch import stage
+from lotledger.sites import SITE1
 from lotledger.sources.store import Write
 from tests.helpers import tuples
 
@@ -76,29 +74,6 @@ def test_looking_up_a_small_batch_does_not_shuffle_the_table(spark, folder, expl
     assert operators(explain(store.read(LISTINGS, matching=batch)), "Exchange") == 0
 
 
-@pytest.mark.parametrize("judge", [attempts.judge_by_newest, attempts.judge_day_by_day])
-@pytest.mark.parametrize("site", SITES, ids=lambda site: site.name)
-def test_attempts_are_chosen_without_moving_a_document(spark, folder, explain, set_conf, monkeypatch, site, judge):
-    def shuffles(plan):
-        return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
-
-    def has_document(columns):
-        return re.search(r"\b(body|payload|document)#", columns)
-
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
-    plans, data = [], Workspace(spark, folder)
-    monkeypatch.setattr(attempts, "stage", lambda rows: plans.append(explain(rows)) or stage(rows))
-    batch = site.own(data.read(DISCOVERED_LISTINGS)).select(*LISTING_KEY, "url")
-    fetching = explain(judge(site, batch, data.read(site.log_table)))
-
-    choosing = plans[-1]
-    assert shuffles(choosing) and not any(has_document(columns) for columns, _ in shuffles(choosing))
-    assert not re.search(r"(min|max)_by\((struct\()?(payload|document)#", choosing)
-    # Each task reduces its share of a hot listing first, and documents then travel by attempt.
-    assert re.search(r"partial_(max|min)\(struct\(attempted_at", choosing)
-    assert all(re.search("attempt_id|fetch_id|visit_id", keys) for _, keys in shuffles(fetching))
-
-
 def test_the_span_of_a_batch_reaches_every_scan_of_a_state_table(spark, store, explain):
     table = Table("visits", "visit_id bigint", key=["visit_id"])
     for start in (0, 100):
