@@ -9,12 +9,13 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from lotledger.jobs import requested, upkeep
+from lotledger.jobs import recovery, requested, upkeep
 from lotledger.jobs.daily import run_daily
-from lotledger.jobs.dispatch import run_job
+from lotledger.jobs.dispatch import named_requests, run_job
 from lotledger.jobs.run import Run
+from lotledger.plans.discovery import BROKEN_OFF
 from lotledger.plans.requests import LISTING_COMMANDS, QUEUE_COMMANDS
-from lotledger.schemas import STORED_TABLES
+from lotledger.schemas import REJECTS, STORED_TABLES
 from lotledger.session import build_session
 from lotledger.sites import SITE1, SITE2, SITES
 from lotledger.sources.folder import TableFolder
@@ -33,9 +34,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--time-zone", default="UTC", help=f"the zone in which {SITE1.name} end times become dates")
     targets = parser.add_subparsers(dest="target", required=True)
     targets.add_parser("daily", help="discover, ingest and transform for all sites")
-    targets.add_parser("compact", help="fold the changes of the stored tables into them")
+    compact = targets.add_parser("compact", help="fold the changes of the stored tables into them")
+    compact.add_argument("--buckets", type=int, help="how many buckets the raw tables are to have from now on")
     targets.add_parser("stream", help="take all that has landed since the last time, then transform")
     targets.add_parser("repair", help="requeue what was accepted but not ingested, or processed but not loaded")
+    targets.add_parser("retract", help="quarantine the listings and documents of rejected candidates")
+    targets.add_parser(recovery.JOB, help="request new crawls for those that broke off and were not made up for")
+    targets.add_parser("rejects", help="list what the run with --run-id has turned away")
     archive = targets.add_parser("archive", help="move old documents of loaded listings to another store")
     archive.add_argument("--to", required=True, help="the folder of the archive")
     archive.add_argument("--retention-days", type=int, default=upkeep.RETENTION.days)
@@ -45,17 +50,20 @@ def _parser() -> argparse.ArgumentParser:
         discover = commands.add_parser("discover")
         discover.add_argument("--scrape-date", type=date.fromisoformat)
         discover.add_argument("--max-candidates", type=int)
-        for command in LISTING_COMMANDS:
-            commands.add_parser(command).add_argument(
-                "--listing-id", dest="listing_ids", action="append", required=True
-            )
+        restore = commands.add_parser("restore")
+        restore.add_argument("--archive", required=True, help="the folder of the archive")
+        for command in (*map(commands.add_parser, LISTING_COMMANDS), restore):
+            command.add_argument("--listing-id", dest="listing_ids", action="append", required=True)
         for command in QUEUE_COMMANDS:
             commands.add_parser(command).add_argument("--batch-size", type=int)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name and print its summary lines. Gives 1 if a named listing failed, else 0."""
+    """Run the job that the arguments name and print its summary lines.
+
+    Gives 1 if a named listing failed or a crawl broke off at a bad page, else 0. What succeeded is kept either way.
+    """
     options = {name: value for name, value in vars(_parser().parse_args(arguments)).items() if value is not None}
     target, store_path, landing_path = (options.pop(name) for name in ("target", "store", "landing"))
     fresh = Run()
@@ -63,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     sites = (replace(SITE1, time_zone=options.pop("time_zone")), SITE2)
 
     spark = build_session()
-    store, landing = Store(spark, store_path), TableFolder(spark, landing_path)
+    store, landing = Store(spark, store_path, options.get("buckets")), TableFolder(spark, landing_path)
     print(f"Run {run.id}", flush=True)
     match target:
         case "compact":
@@ -72,19 +80,36 @@ def main(arguments: Sequence[str] | None = None) -> int:
             upkeep.archive_documents(store, Store(spark, options["to"]), run, timedelta(options["retention_days"]))
         case "repair":
             print(f"Repair summary: requeued={upkeep.repair(store, run).count()}")
+        case "retract":
+            return _report(upkeep.retract_rejected(store, run))
+        case recovery.JOB:
+            open_failures = recovery.retry_failed_discovers(store, landing, run, sites).dropna(subset="retry_cutoff")
+            for site, cutoff, count in open_failures.groupBy("source_site", "retry_cutoff").count().collect():
+                print(f"{site}: Retry summary: failed={count} scrape_date={cutoff}")
+        case "rejects":
+            for reject in run.recorded(store, table=REJECTS).toLocalIterator():
+                print(f"{reject.source_site}: {reject.source_listing_id or '-'} at {reject.stage}: {reject.reason}")
         case "daily":
             return _report(run_daily(store, landing, run, sites))
         case "stream":
             return _report(run_streams(store, landing, run, *sites))
+        case _ if options["command"] == "restore":
+            named, archive = named_requests(spark, target, options["listing_ids"]), Store(spark, options["archive"])
+            return _report_restored(upkeep.restore_documents(store, archive, named, run, sites))
         case _:
             paths = {"store_path": store_path, "landing_path": landing_path}
             return _report(run_job(spark, target, run=run, known_sites=sites, **paths, **options))
     return 0
 
 
-def _report(summaries: DataFrame) -> int:
+def _report_restored(log: DataFrame) -> int:
+    line = "concat('Restore summary: listing_id=', source_listing_id, ' found_in=', found_in) AS summary_line"
+    return _report(log.selectExpr("source_site", line, "error AS reason"), failure="reason IS NOT NULL")
+
+
+def _report(summaries: DataFrame, failure: str = f"{requested.FAILED} OR outcome IN {BROKEN_OFF}") -> int:
     exit_status = 0
-    shown = summaries.selectExpr("source_site", "summary_line", "reason", requested.FAILED)
+    shown = summaries.selectExpr("source_site", "summary_line", "reason", failure)
     for site, line, reason, failed in shown.toLocalIterator():
         print(f"{site}: {line} ({reason})" if reason else f"{site}: {line}")
         exit_status = 1 if failed else exit_status

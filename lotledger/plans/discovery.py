@@ -20,6 +20,8 @@ from lotledger.schemas import LISTING_KEY
 from lotledger.sites import SITES, Site
 
 REQUEST_KEY = ["run_id", "source_site"]
+# A walk that stops for one of these reasons has not come as far as it was asked to.
+BROKEN_OFF = ("failed", "invalid", "missing")
 # Saves take effect in this order, across requests too.
 _SAVE_ORDER = "requested_at, run_id, page, pos"
 
@@ -87,8 +89,8 @@ def saves_per_listing(steps: DataFrame) -> DataFrame:
     )
 
 
-def summarize(requests: DataFrame, steps: DataFrame, new_listings: DataFrame) -> DataFrame:
-    """Per request: its counters and why it stopped. ``new_listings`` has the run_id of each first save."""
+def endings(requests: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add to each request what its walk counted, its ``stop_reason``, and the ``bad_page`` at which it broke off."""
     counts = aggregate(
         steps,
         ["run_id"],
@@ -96,22 +98,31 @@ def summarize(requests: DataFrame, steps: DataFrame, new_listings: DataFrame) ->
         "count_if(outcome = 'saved') AS saved",
         "count_if(outcome IN ('invalid', 'undated')) AS failed",
         "count_if(outcome = 'stale') AS stale",
-        "max(nullif(state, 'ok')) AS bad_page",
+        "max(page) FILTER (WHERE state = 'ok') AS good_pages",
+        "max(nullif(state, 'ok')) AS last_state",
     )
+    stop_reason = """CASE WHEN stale > 0 THEN 'cutoff'
+                          WHEN inspected >= row_limit THEN 'limit'
+                          ELSE coalesce(last_state, 'missing') END AS stop_reason"""
+    counted = requests.join(counts, "run_id", "left").fillna(0, ["inspected", "saved", "failed", "good_pages"])
+    bad_page = f"IF(stop_reason IN {BROKEN_OFF}, good_pages + 1, NULL) AS bad_page"
+    return counted.selectExpr("*", stop_reason).selectExpr("*", bad_page)
+
+
+def summarize(requests: DataFrame, steps: DataFrame, new_listings: DataFrame) -> DataFrame:
+    """Per request: its counters and why it stopped. ``new_listings`` has the run_id of each first save."""
     return (
-        requests.select(*REQUEST_KEY, "row_limit")
-        .join(counts, "run_id", "left")
+        endings(requests, steps)
         .join(aggregate(new_listings, ["run_id"], "count(*) AS newly_discovered"), "run_id", "left")
-        .fillna(0, ["inspected", "saved", "failed", "newly_discovered"])
+        .fillna(0, ["newly_discovered"])
         .selectExpr(
             *REQUEST_KEY,
             "inspected",
             "newly_discovered",
             "saved - newly_discovered AS existing_or_updated",
             "failed",
-            """CASE WHEN stale > 0 THEN 'cutoff'
-                    WHEN inspected >= row_limit THEN 'limit'
-                    ELSE coalesce(bad_page, 'missing') END AS stop_reason""",
+            "stop_reason",
+            "concat('request ', run_id, ' broke off at ', stop_reason, ' page ', bad_page) AS reason",
         )
     )
 

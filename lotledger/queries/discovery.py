@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.jobs import discover
+from lotledger.jobs import discover, recovery
 from lotledger.jobs.run import counter_columns
 from lotledger.plans import discovery, index, requests
 from lotledger.queries.workspace import Workspace
@@ -59,6 +59,14 @@ def discovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retry_failed_discovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each discover request: whether it broke off and where, which later one made up for it, or else its retry."""
+    data = Workspace(spark, data_dir)
+    review = recovery.retry_failed_discovers(data.empty_store, data, data.run)
+    findings = ["cutoff", "stop_reason", "failed", "bad_page", "made_up_by", "retry_cutoff"]
+    return review.selectExpr("request_id AS run_id", "source_site", *findings)
+
+
 def discover_site1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site1 candidates after all site1 discover requests."""
     return _after_discover(Workspace(spark, data_dir), SITE1)

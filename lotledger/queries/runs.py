@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.jobs import export, requested, setup, upkeep
+from lotledger.jobs import export, load, requested, setup, upkeep
 from lotledger.jobs.daily import run_daily
 from lotledger.jobs.run import counter_columns
 from lotledger.operators.keyed import join_group_values
@@ -14,7 +14,16 @@ from lotledger.plans.requests import LISTING_COMMANDS, accepted
 from lotledger.queries.loading import LISTING_COLUMNS
 from lotledger.queries.workspace import Workspace
 from lotledger.reports import health
-from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, LISTINGS, RAW_TABLES, RUN_REQUESTS, STORED_TABLES, Table
+from lotledger.schemas import (
+    DISCOVERED_LISTINGS,
+    ELIGIBILITY_DECISIONS,
+    LISTING_KEY,
+    LISTINGS,
+    RAW_TABLES,
+    RUN_REQUESTS,
+    STORED_TABLES,
+    Table,
+)
 from lotledger.sites import SITES, Site
 from lotledger.sources.scratch import new_folder
 
@@ -116,6 +125,32 @@ def archive_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([*kept, *moved])
 
 
+def restore_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After archiving, fetch the document of each listing that a 'transform' request names, from wherever it lies."""
+    data = Workspace(spark, data_dir)
+    upkeep.archive_documents(data.store, data.empty_store, data.run)
+    named = accepted(data.read(RUN_REQUESTS), "transform")
+    log = upkeep.restore_documents(data.store, data.empty_store, named, data.run)
+    documents = union_all(site.kept_documents(data.store.look_up(site.raw_table, site.own(log))) for site in SITES)
+    shown = ["found_in", "id", "url", "created_at", "processed", "document", "error"]
+    return log.join(documents, LISTING_KEY, "left").select(*LISTING_KEY, *shown)
+
+
+def retract_rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing and document after the logged verdicts were applied, and whether a rejection has retracted it."""
+    data = Workspace(spark, data_dir)
+    load.apply_decisions(data.store, data.read(ELIGIBILITY_DECISIONS), data.run)
+    upkeep.retract_rejected(data.store, data.run)
+    figures = {site.raw_table: f"bigint(octet_length({site.raw_column})) AS document_bytes" for site in SITES}
+    parts = []
+    for table, quarantine in upkeep.RETRACTED_TABLES.items():
+        shown = [f"'{table.name}' AS table_name", "id", *LISTING_KEY, figures.get(table, "sale_price")]
+        parts.append(data.store.read(table).selectExpr(*shown, "false AS retracted"))
+        parts.append(data.store.read(quarantine).selectExpr(*shown, "true AS retracted", "reason"))
+    columns = ["table_name", "id", *LISTING_KEY, "retracted", "reason", "sale_price", "document_bytes"]
+    return union_all(parts).select(*columns)
+
+
 def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest and transform queues of all sites after a repair, and which rows it put there."""
     data = Workspace(spark, data_dir)

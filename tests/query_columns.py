@@ -224,6 +224,18 @@ QUERY_COLUMNS = {
         "summary_line string"
     ),
     "rescreen_documents": "source_site string, source_listing_id string, reason string, loaded boolean",
+    "restore_documents": (
+        "source_site string, source_listing_id string, found_in string, id bigint, url string, "
+        "created_at timestamp, processed boolean, document string, error string"
+    ),
+    "retract_rejected_listings": (
+        "table_name string, id bigint, source_site string, source_listing_id string, retracted boolean, "
+        "reason string, sale_price int, document_bytes bigint"
+    ),
+    "retry_failed_discovers": (
+        "run_id bigint, source_site string, cutoff date, stop_reason string, failed boolean, bad_page int, "
+        "made_up_by bigint, retry_cutoff date"
+    ),
     "route_requests": "run_id bigint, error string, job string, cutoff date, row_limit int, idle boolean",
     "run_requested": (
         "run_id bigint, source_site string, source_listing_id string, outcome string, reason string, "

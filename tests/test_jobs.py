@@ -162,7 +162,10 @@ def test_every_command_from_the_command_line(spark, store, landing, capsys):
         return sorted(line.partition(" summary: ")[2] for line in capsys.readouterr().out.splitlines()[1:])
 
     assert lines("site1 discover --max-candidates 0") == ["inspected=0 new=0 existing_or_updated=0 failed=0"]
-    assert lines("site1 discover") == ["inspected=4 new=4 existing_or_updated=0 failed=1"]
+    assert lines("site1 discover", 1) == [
+        "inspected=4 new=4 existing_or_updated=0 failed=1 (request 1 broke off at invalid page 2)"
+    ]
+    assert lines("site1 discover --scrape-date 2026-06-15") == ["inspected=4 new=0 existing_or_updated=3 failed=1"]
     assert lines("site1 ingest-discovered --batch-size -1") == [
         "selected=0 scrape_attempted=0 scrape_failed=0 rejected=0 raw_html_stored=0 accepted=0"
     ]

@@ -29,6 +29,8 @@ REPORTS = {
     "price_outliers": analytics.price_outliers,
     "queue_backlog": operations.queue_backlog,
     "record_sales": analytics.record_sales,
+    "restored_documents": runs.restore_documents,
+    "retracted_rows": runs.retract_rejected_listings,
     "sell_through_rollup": analytics.sell_through_rollup,
     "store_audit": operations.store_audit,
     "stored_table_profile": runs.create_store,

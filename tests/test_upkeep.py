@@ -1,4 +1,4 @@
-"""Archiving and repairing a store, on a few made-up rows."""
+"""Archiving, restoring, retracting and repairing, on a few made-up rows."""
 
 from __future__ import annotations
 
@@ -7,13 +7,18 @@ from datetime import timedelta
 import pytest
 
 from lotledger import cli
-from lotledger.jobs import upkeep
+from lotledger.jobs import requested, upkeep
+from lotledger.jobs.dispatch import named_requests
 from lotledger.jobs.run import Run
+from lotledger.jobs.transform import transform_discovered
+from lotledger.plans.models import built_in_rules
 from lotledger.queries import runs
 from lotledger.queries.workspace import AS_OF, Workspace
 from lotledger.schemas import DISCOVERED_LISTINGS, LISTINGS, RAW_LISTING_HTML, RAW_LISTING_JSON
-from tests.helpers import Stopped, assert_same, collect, june, stop_before_publishing, tuples, write_table
-from tests.samples import stored
+from lotledger.sources.store import Store, Write
+from tests.helpers import Stopped, assert_same, collect, frame, june, stop_before_publishing, tuples, write_table
+from tests.samples import payload, stored
+from tests.scans import spoil
 
 pytestmark = pytest.mark.usefixtures("interpreted")
 
@@ -67,6 +72,67 @@ def test_a_stopped_move_is_finished_without_losing_or_doubling_a_document(data,
     assert data.store.highest_id(RAW_LISTING_HTML) == given[-1]["id"]
 
 
+def put(store, table, *rows):
+    store.commit([Write(table, frame(store.spark, table.ddl, rows))])
+
+
+def test_a_restored_document_is_found_by_key_and_can_be_transformed_and_archived_again(spark, store, tmp_path, capsys):
+    archive, archived = Store(spark, f"{tmp_path}/archive"), upkeep.ARCHIVE_TABLES[RAW_LISTING_JSON]
+    later = AS_OF + timedelta(days=60)
+    rows = [stored(n, "site2", f"lot{n}", raw_json=payload(mileage=n), processed=True) for n in range(40)]
+    for table in (RAW_LISTING_JSON, LISTINGS):
+        put(store, table, *rows)
+    upkeep.archive_documents(store, archive, Run(later))
+    newer = rows[1] | {"id": 50, "created_at": june(2), "raw_json": payload(mileage=999)}
+    waiting = rows[2] | {"id": 51, "processed": False}
+    put(store, RAW_LISTING_JSON, newer, waiting)
+    upkeep.archive_documents(store, archive, Run(later))
+    assert spoil(tmp_path / "archive", "raw_json", unless=lambda group: 50 in group["id"].to_pylist()) == 4
+
+    def restore(*names):
+        named = [part for name in names for part in ("--listing-id", name)]
+        status = cli.main(["--store", store.root, "site2", "restore", "--archive", archive.root, *named])
+        lines = sorted(capsys.readouterr().out.splitlines()[1:])
+        return status, [line.partition("found_in=")[2] for line in lines]
+
+    lost = "nowhere (Raw JSON record not found for listing ID: LOT3)"
+    assert restore("lot1", "lot2", "lot1", "LOT3") == (1, [lost, "archive", "store"])
+    assert restore("lot1") == (0, ["store"])
+    store.refresh()
+    assert_same(store.read(RAW_LISTING_JSON), collect(frame(spark, RAW_LISTING_JSON.ddl, [newer, waiting])))
+
+    requested.transform_listings(store, built_in_rules(spark), named_requests(spark, "site2", ["lot1"]), Run())
+    assert tuples(store.read(LISTINGS), "max(mileage)") == [(999,)]
+    upkeep.archive_documents(store, archive, Run(later))
+    assert tuples(archive.read(archived), "count(*)", "count(DISTINCT id)") == [(41, 41)]
+    assert tuples(store.read(RAW_LISTING_JSON), "id") == [(51,)]
+
+
+def test_a_rejected_listing_leaves_all_tables_together_and_is_not_loaded_again(spark, store, capsys):
+    verdicts = {"Late": (False, " late "), "unexplained": (False, None), "late": (True, None), "open": (None, None)}
+    rows = [
+        stored(9 - n, "site2", name, eligible=eligible, eligibility_reason=reason, reason=reason)
+        for n, (name, (eligible, reason)) in enumerate(verdicts.items())
+    ]
+    put(store, DISCOVERED_LISTINGS, *rows)
+    rows.append(stored(1, "site3", "Late"))
+    for table in upkeep.RETRACTED_TABLES:
+        put(store, table, *rows)
+
+    with pytest.raises(Stopped):
+        upkeep.retract_rejected(stop_before_publishing(store, 0), Run())
+    for printed in (["site2: Retract summary: listings=2 documents=4"], []):
+        assert cli.main(["--store", store.root, "retract"]) == 0
+        assert capsys.readouterr().out.splitlines()[1:] == printed
+        store.refresh()
+        for table, quarantine in upkeep.RETRACTED_TABLES.items():
+            assert_same(store.read(quarantine), collect(frame(spark, quarantine.ddl, rows[:2])))
+            assert_same(store.read(table), collect(frame(spark, table.ddl, rows[2:])))
+    transform_discovered(store, built_in_rules(spark), Run())
+    assert tuples(store.read(LISTINGS), "id") == [(1,), (6,), (7,)]
+    assert (store.read(DISCOVERED_LISTINGS).count(), store.highest_id(LISTINGS)) == (4, 9)
+
+
 def test_a_repair_requeues_once(spark, data):
     assert tuples(runs.repair_store(spark, data.root), "table_name", "source_listing_id", "requeued") == [
         ("discovered_listings", "lost twice", True),
