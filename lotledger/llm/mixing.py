@@ -75,9 +75,10 @@ def mix_sources(
 
     ``weights`` maps sources to weights, 0 for those left out, or is a list that repeats over the sources
     in order of code point, null last. Gives a row per input row: its id and source, ``size`` in words,
-    ``source_size``, its source's ``target``, ``taken`` (its words in the mix, repeats counted) and ``pieces``,
-    the (shard, block, first_word, words) that make up ``taken``. A source ends within about a block of its
-    target; by default blocks are small enough for the smallest target, and MAX_BLOCK_WORDS at most.
+    ``source_size``, its source's ``target``, ``taken`` (its words in the mix, repeats counted), the
+    ``first_shard`` that it goes to, and ``pieces``, the (shard, block, first_word, words) that make up ``taken``.
+    A source ends within about a block of its target; by default blocks are small enough for the smallest
+    target, and MAX_BLOCK_WORDS at most. Only ``pieces`` costs more with small blocks.
 
     A null or blank text has size 0 and no pieces, and a long one spans many blocks. Null is a source like
     any other, and rows with null or repeated ids are documents of their own. Other columns are ignored.
@@ -98,22 +99,24 @@ def mix_sources(
     drawn = sized.selectExpr("*", "to_json(array(source)) AS stream", f"xxhash64({int(seed)}, id) AS draw")
     laid_out = look_back(drawn, ["stream"], ["draw", "id", "size", "row_no"], sums={"start": "size"})
     planned = laid_out.join(F.broadcast(plan), F.expr("source <=> planned_source"))
-    return planned.withColumn("pieces", _pieces(max_epochs, shards)).select(
+    return planned.select(
         F.col("id").alias(id_column),
         "size",
         "source_size",
         "target",
-        F.expr("aggregate(pieces, 0L, (words, piece) -> words + piece.words) AS taken"),
+        sum(F.greatest(_end(begin) - begin, F.lit(0)) for begin in map(_begin, range(max_epochs))).alias("taken"),
         F.col("source").alias(source_column),
-        "pieces",
+        F.when(_begin(0) < _end(_begin(0)), _shard(F.expr("start DIV block_words"), shards)).alias("first_shard"),
+        _pieces(max_epochs, shards).alias("pieces"),
     )
 
 
 def take_documents(documents: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Repeat each document as often as :func:`mix_sources` takes it, rounded to whole documents.
 
-    Only one document per source is affected by the rounding. Rows without an id cannot be looked up and
-    are left out; rows that share an id share their number of copies.
+    Only one document per source is affected by the rounding. Null and blank texts have no words to
+    take and are left out. So are rows without an id, which cannot be looked up; rows that share an id share
+    their number of copies.
     """
     wanted = mix.where("size > 0").groupBy(id_column).agg(F.expr("int(round(sum(taken) / sum(size))) AS copies"))
     wanted = settle(wanted.where("copies > 0").toDF("id", "copies"))
@@ -161,32 +164,51 @@ def _plan_sources(
 
 
 def _block_size(targets: Sequence[Fraction]) -> int:
-    """Give the smallest target 256 blocks, but do not cut the mix into over four million for its sake."""
+    """Give the smallest target 256 blocks, however large the others are."""
     smallest = min((target for target in targets if target), default=0)
-    return min(max(1, smallest // 256, sum(targets) // 2**22), MAX_BLOCK_WORDS)
+    return min(max(1, smallest // 256), MAX_BLOCK_WORDS)
 
 
 def _permutation(count: int, chance: random.Random) -> tuple[int, int]:
     """A stride and a shift such that (stride * n + shift) mod ``count`` permutes the numbers below it."""
-    stride = chance.randrange(1, 2**20)
+    # The product of a stride and a block's number has to fit into 63 bits.
+    stride = chance.randrange(1, min(2**20, 2**61 // (count + 1)))
     while math.gcd(stride, max(count, 1)) > 1:
         stride += 1
     return stride, chance.randrange(max(count, 1))
 
 
+def _begin(epoch: Column | int) -> Column:
+    """Where a document begins among the words of its source, in this pass over them."""
+    return F.col("start") + epoch * F.col("source_size")
+
+
+def _end(begin: Column) -> Column:
+    """Where that document ends, or the source's last block if that ends sooner."""
+    return F.least(begin + F.col("size"), F.col("blocks") * F.col("block_words"))
+
+
+def _drawn(number: Column) -> Column:
+    return (number * F.col("stride") + F.col("shift")) % F.col("blocks")
+
+
+def _shard(number: Column, shards: int) -> Column:
+    """The shard whose quota a source's block of this number is drawn for."""
+    return count_up_to(F.col("quota_ends"), _drawn(number), shards)
+
+
 def _pieces(max_epochs: int, shards: int) -> Column:
     """Where the blocks of a source overlap a document, in each pass over the source."""
     block_words = F.col("block_words")
 
     def of_pass(begin: Column) -> Column:
-        end = F.least(begin + F.col("size"), F.col("blocks") * block_words)
+        end = _end(begin)
 
         def of_block(number: Column) -> Column:
             low, high = F.greatest(begin, number * block_words), F.least(end, (number + 1) * block_words)
-            drawn = (number * F.col("stride") + F.col("shift")) % F.col("blocks")
             return F.struct(
-                count_up_to(F.col("quota_ends"), drawn, shards).alias("shard"),
-                drawn.alias("block"),
+                _shard(number, shards).alias("shard"),
+                _drawn(number).alias("block"),
                 (low - begin).alias("first_word"),
                 (high - low).alias("words"),
             )
@@ -195,4 +217,4 @@ def _pieces(max_epochs: int, shards: int) -> Column:
         return F.when(begin < end, F.transform(F.sequence(first, last), of_block)).otherwise(F.array())
 
     passes = F.sequence(F.lit(0), F.lit(max_epochs - 1))
-    return F.flatten(F.transform(passes, lambda epoch: let(F.col("start") + epoch * F.col("source_size"), of_pass)))
+    return F.flatten(F.transform(passes, lambda epoch: let(_begin(epoch), of_pass)))

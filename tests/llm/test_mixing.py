@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+from lotledger.llm import mixing
 from lotledger.llm.mixing import capped_targets, mix_sources, sainte_lague, take_documents
 from tests.helpers import frame
 from tests.llm.corpus import rows_of, with_clashes
@@ -37,7 +38,8 @@ def test_shards_get_their_quotas_in_whole_blocks(spark, tiny_blocks):
     for row in mixed:
         sizes[row.source] += rows[row.doc_id][1].count("word")
         taken[row.source] += row.taken
-        assert row.taken <= 3 * row.size
+        assert row.taken == sum(piece.words for piece in row.pieces) <= 3 * row.size
+        assert row.first_shard == (row.pieces[0].shard if row.pieces else None)
         for piece in row.pieces:
             assert 0 <= piece.first_word < piece.first_word + piece.words <= row.size
             blocks[row.source, piece.shard, piece.block] += piece.words
@@ -53,6 +55,14 @@ def test_shards_get_their_quotas_in_whole_blocks(spark, tiny_blocks):
     assert again.orderBy("doc_id").collect() == mixed
 
 
+def test_a_small_source_reaches_its_target_beside_any_number_of_words(spark):
+    for others in (10**6, 10**10, 10**14):
+        sized = frame(spark, "source string, size bigint", [("large", others), ("small", 300)])
+        large, small = mixing._plan_sources(sized, [1], 1.0, 3, 40, None, 0).collect()
+        assert (small.target, small.blocks * small.block_words) == (900, 900)
+        assert abs(large.blocks * large.block_words - large.target) <= 3 and large.blocks * large.stride < 2**62
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " \n", "empty"), (3, "x y", "a"), (3, "x y", "a"), (None, "x\xa0y", "a")]
     rows += [(4, "word " * 300_000, "long"), (5, "not wanted", "other")]
