@@ -3,7 +3,9 @@
 The network is that of Kim, "Convolutional Neural Networks for Sentence Classification" (2014): filters of
 several widths slide over word vectors, and the strongest response of each feeds a logistic unit. A word's
 vector is the sum of the hashed embeddings of the word and of its first few bytes, so that a stem which
-was learnt is recognised under endings that were not.
+was learnt is recognised under endings that were not. There is no vocabulary: each of these features is
+hashed to two rows of one table, and its embedding is their minimum, as in a count-min sketch. A harmless
+word that shares one row with a telling word so inherits nothing from it.
 """
 
 from __future__ import annotations
@@ -23,12 +25,15 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
 STEM_BYTES = (4, 5, 6)
-MAX_EMBEDDINGS = 2**15
+TABLE_ROWS = 2**18
+EPOCHS = 3
 # The loss allows for this chance of a label 1 that nothing in the text explains, so that none is learnt by heart.
 UNEXPLAINED = 0.1
 
-_SLOTS = 2**20
+# Rarer features start without evidence, and are learnt by descent alone.
 _MIN_DOCUMENTS = 3
+# A small sample is passed over more often, so that descent has this many steps to settle in.
+_MIN_STEPS = 400
 _PADDING = max(WIDTHS) - 1
 _BATCH = 32
 
@@ -38,37 +43,34 @@ Model = dict[str, np.ndarray]
 
 def predict(model: Model, texts: pa.Array) -> np.ndarray:
     """The probability of label 1 for each whole text. A null text scores as an empty one."""
-    hashes, word_counts = _features(texts)
-    rows, bounds = _padded(_embedding_rows(model, hashes), word_counts)
+    rows, bounds = _table_rows(model, texts)
     responses = _responses(model, _word_vectors(model, rows))
     return _probabilities(model, _hidden(model, np.maximum.reduceat(responses, bounds[:-1], axis=1)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, *, steps: int = 400, seed: int = 0) -> Model:
+def fit(
+    texts: pa.Array, labels: np.ndarray, *, epochs: int = EPOCHS, table_rows: int = TABLE_ROWS, seed: int = 0
+) -> Model:
     """Train on labels of 0 and 1 by gradient descent on the log loss, both labels weighing the same.
 
+    Descent draws ``epochs`` times as many texts as it is given. All words are hashed into ``table_rows`` embeddings.
     If only one label occurs, or none, every text gets the same score, which is below a half without a 1.
     """
     chance = np.random.default_rng(seed)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(len(members) for members in classes):
-        model = _initial_model(np.zeros(0, np.uint64), np.zeros(0), chance)
+        model = _initial_model(np.zeros(0, np.uint64), np.zeros(0), table_rows, chance)
         model["output"][:], model["output_bias"][:] = 0, 4 if len(classes[1]) else -4
         return model
 
     weights = _novelty(texts)
-    model = _initial_model(*_choose_features(texts, labels, weights), chance)
+    model = _initial_model(*_evidence(texts, labels, weights), table_rows, chance)
     odds = [weights[members] / weights[members].sum() for members in classes]
-    examples = []
-    for part in text_slices(texts):
-        hashes, word_counts = _features(texts[part])
-        examples += np.split(_embedding_rows(model, hashes), np.cumsum(word_counts)[:-1], axis=1)
-
+    steps = max(_MIN_STEPS, -(-epochs * len(texts) // _BATCH))
     squares = dict.fromkeys(("filters", "filter_bias", "output", "output_bias"), 0.0)
     for step in range(steps):
         batch = np.concatenate([chance.choice(members, _BATCH // 2, p=p) for members, p in zip(classes, odds)])
-        chosen = [examples[number] for number in batch]
-        rows, bounds = _padded(np.concatenate(chosen, axis=1), np.array([words.shape[1] for words in chosen]))
+        rows, bounds = _table_rows(model, texts.take(batch))
         slopes, pace = _gradients(model, rows, bounds, labels[batch]), 1 - step / steps
         # Plain descent moves an embedding by how often it matters, so rare words stay near zero.
         model["embeddings"] -= 0.01 * pace * slopes["embeddings"]
@@ -94,8 +96,10 @@ def _gradients(model: Model, rows: np.ndarray, bounds: np.ndarray, labels: np.nd
     for tap, (own, offset) in enumerate(_taps()):
         words = winners[own] + offset
         filters[tap] = np.einsum("ft,ftd->fd", at_pooling[own], vectors[words])
-        for feature_rows in rows:
-            np.add.at(embeddings, feature_rows[words], at_pooling[own, :, None] * model["filters"][tap, :, None, :])
+        at_words = at_pooling[own, :, None] * model["filters"][tap, :, None, :]
+        for one, other in rows[:, :, words]:
+            lower = np.where(model["embeddings"][one] <= model["embeddings"][other], one[..., None], other[..., None])
+            np.add.at(embeddings, (lower, np.arange(DIMENSIONS)), at_words)
     embeddings[0] = 0
     return {
         "embeddings": embeddings,
@@ -113,10 +117,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # In UTF-8 these lead bytes begin quotation marks, dashes, spaces and symbols.
     for lead, length in ((0xC2, 2), (0xE2, 3)):
         in_word[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
-    starts, lengths, word_counts = arrays.word_spans(in_word, bounds)
+    # These begin the characters of Chinese and Japanese, which have no spaces to part words: each counts as one.
+    signs = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    starts, lengths, _ = arrays.word_spans(in_word, np.concatenate([bounds, signs, signs + 3]))
     heads = arrays.leading_bytes(data, starts, lengths)
     stems = [arrays.mix(heads << (64 - 8 * count) | count) for count in STEM_BYTES]
-    return np.stack([arrays.span_hashes(data, starts, lengths), *stems]), word_counts
+    return np.stack([arrays.span_hashes(data, starts, lengths), *stems]), np.diff(np.searchsorted(starts, bounds))
 
 
 def _novelty(texts: pa.Array) -> np.ndarray:
@@ -161,8 +167,8 @@ def _feature_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield arrays.sorted_distinct(words.ravel())
 
 
-def _choose_features(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that get an embedding, the most telling and then the most common first, and their evidence.
+def _evidence(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all recurring features, the most telling and then the most common first, and their evidence.
 
     Evidence is how far a feature raises the share of label 1, from 0 to 1. It fades where so uneven a
     split would be expected by chance among the features that are as common.
@@ -180,21 +186,19 @@ def _choose_features(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -
     rounded = np.ceil(documents).astype(np.int64)
     rivals = np.bincount(rounded)[rounded] * rounded
     evidence = _sigmoid(surprise - np.log(rivals)) * ((share - usual) / (1 - usual)) ** 4
-    best = np.lexsort([-documents, -evidence.round(2)])[: MAX_EMBEDDINGS - 1]
-    return hashes[best], evidence[best]
+    order = np.lexsort([-documents, -evidence.round(2)])
+    return hashes[order], evidence[order]
 
 
-def _initial_model(hashes: np.ndarray, evidence: np.ndarray, chance: np.random.Generator) -> Model:
-    """Embedding 0 is for padding and unknown features, and stays zero. The others start from their evidence.
+def _initial_model(hashes: np.ndarray, evidence: np.ndarray, table_rows: int, chance: np.random.Generator) -> Model:
+    """A further row 0 is for padding, and stays zero. Features start from their evidence.
 
     They take turns in the dimensions, each of which has its filters, so that several telling words add up.
     """
-    slots = np.zeros(_SLOTS, np.uint16)
-    taken, first = np.unique(hashes % _SLOTS, return_index=True)
-    slots[taken] = first + 1
-    embeddings = chance.normal(0, 0.002, (len(hashes) + 1, DIMENSIONS))
+    embeddings = 0.002 * chance.standard_normal((table_rows + 1, DIMENSIONS), np.float32)
     embeddings[0] = 0
-    embeddings[np.arange(len(hashes)) + 1, np.arange(len(hashes)) % DIMENSIONS] = evidence
+    for rows in _hashed_twice(hashes, table_rows):
+        np.maximum.at(embeddings, (rows, np.arange(len(rows)) % DIMENSIONS), evidence)
     filters = chance.normal(0, 0.03, (sum(WIDTHS), FILTERS, DIMENSIONS)) + np.eye(FILTERS, DIMENSIONS)
     weights = {
         "embeddings": embeddings,
@@ -203,28 +207,24 @@ def _initial_model(hashes: np.ndarray, evidence: np.ndarray, chance: np.random.G
         "output": np.full(len(WIDTHS) * FILTERS, 0.3),
         "output_bias": np.full(1, -2.0),
     }
-    lookup = {"slots": slots, "hashes": np.append(np.uint64(0), hashes)}
-    return lookup | {name: values.astype(np.float32) for name, values in weights.items()}
+    return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _embedding_rows(model: Model, hashes: np.ndarray) -> np.ndarray:
-    """The full hash is compared too, so a harmless word never inherits the embedding of another in its slot."""
-    rows = model["slots"].take((hashes & (_SLOTS - 1)).view(np.int64))
-    return rows * (model["hashes"].take(rows) == hashes)
+def _hashed_twice(hashes: np.ndarray, table_rows: int) -> list[np.ndarray]:
+    """Two rows from 1 up for each hash, one from each half of it."""
+    return [(half * table_rows >> 32).astype(np.int32) + 1 for half in (hashes >> 32, hashes & 2**32 - 1)]
 
 
-def _padded(rows: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put padding around each text, so that no window spans two; also gives the bounds of each text's windows."""
-    gaps = arrays.bounds_of(word_counts).repeat(_PADDING)
-    padded = np.stack([np.insert(feature_rows, gaps, 0) for feature_rows in rows])
-    return padded, arrays.bounds_of(word_counts + _PADDING)
+def _table_rows(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The rows by feature, half and word, with padding so that no window spans two texts; and each text's bounds."""
+    hashes, word_counts = _features(texts)
+    gaps, table_rows = arrays.bounds_of(word_counts).repeat(_PADDING), len(model["embeddings"]) - 1
+    padded = [[np.insert(rows, gaps, 0) for rows in _hashed_twice(feature, table_rows)] for feature in hashes]
+    return np.array(padded), arrays.bounds_of(word_counts + _PADDING)
 
 
 def _word_vectors(model: Model, rows: np.ndarray) -> np.ndarray:
-    vectors = model["embeddings"].take(rows[0], axis=0)
-    for feature_rows in rows[1:]:
-        vectors += model["embeddings"].take(feature_rows, axis=0)
-    return vectors
+    return sum(np.minimum(*model["embeddings"].take(halves, axis=0)) for halves in rows)
 
 
 def _taps() -> list[tuple[slice, int]]:

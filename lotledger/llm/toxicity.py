@@ -24,16 +24,19 @@ def train(
     *,
     max_examples: int = 6000,
     max_bytes: int = 24 * 2**20,
+    epochs: int = text_cnn.EPOCHS,
+    table_rows: int = text_cnn.TABLE_ROWS,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> text_cnn.Model:
-    """Fit the classifier on a seeded sample of whole labelled texts.
+    """Fit the classifier in ``epochs`` over a seeded sample of whole labelled texts.
 
     The sample is bounded by ``max_examples`` and by ``max_bytes`` of text, a third of each for toxic texts
     and the rest for clean ones. Equal texts count once. Labels other than 0 and 1, null ids and null texts
     are not learnt from, and of contrary labels the 1 holds. Without toxic examples nothing scores as toxic.
+    Every word is hashed into a table of ``table_rows`` embeddings of 32 bytes each, which fixes the model's size.
     """
     text = F.col(text_column)
     draw = F.xxhash64(F.lit(seed), text)
@@ -53,7 +56,8 @@ def train(
     chosen = local_rows(documents.sparkSession, "id bigint, draw bigint, label bigint", **columns)
     examples = texts.join(F.broadcast(chosen), ["id", "draw"]).withColumn("text", F.make_valid_utf8("text"))
     fetched = examples.distinct().toArrow().sort_by("draw")
-    return text_cnn.fit(fetched["text"].combine_chunks(), fetched["label"].to_numpy(), seed=seed)
+    settings = {"epochs": epochs, "table_rows": table_rows, "seed": seed}
+    return text_cnn.fit(fetched["text"].combine_chunks(), fetched["label"].to_numpy(), **settings)
 
 
 def toxicity_score(spark: SparkSession, model: text_cnn.Model, text: Column) -> Column:

@@ -18,22 +18,60 @@ def examples(count):
     return [" ".join(part) for part in parts], labels
 
 
+def random_model(chance):
+    shapes = text_cnn.fit(pa.array([], pa.string()), np.zeros(0), table_rows=500)
+    model = {name: chance.normal(0, 0.2, values.shape) for name, values in shapes.items()}
+    model["embeddings"][0] = 0
+    return model
+
+
+def test_scores_equal_those_of_a_convolution_word_by_word():
+    def vector(word):
+        halves = [divmod(int(feature), 2**32) for feature in text_cnn._features(pa.array([word]))[0].ravel()]
+        return sum(np.minimum(*[model["embeddings"][1 + half * 500 // 2**32] for half in pair]) for pair in halves)
+
+    def score(text):
+        padding = [np.zeros(text_cnn.DIMENSIONS)] * 2
+        vectors, taps, pooled = [*padding, *map(vector, text.split()), *padding], iter(model["filters"]), []
+        for width in text_cnn.WIDTHS:
+            weights = [next(taps) for _ in range(width)]
+            windows = [vectors[at : at + width] for at in range(len(vectors) - 2)]
+            pooled += list(np.max([sum(map(np.matmul, weights, window)) for window in windows], axis=0))
+        logit = model["output"] @ np.maximum(pooled + model["filter_bias"], 0) + model["output_bias"][0]
+        return 1 / (1 + np.exp(-logit))
+
+    model, samples = random_model(np.random.default_rng(1)), ["", "one", *examples(10)[0], "two words"]
+    assert np.allclose(text_cnn.predict(model, pa.array(samples)), [score(text) for text in samples])
+
+
+def test_training_lasts_as_long_as_the_sample_asks_for(monkeypatch):
+    steps, gradients = [], text_cnn._gradients
+    monkeypatch.setattr(text_cnn, "_gradients", lambda *given: steps.append(1) or gradients(*given))
+    samples, labels = examples(3200)
+    text_cnn.fit(pa.array(samples), np.array(labels), epochs=5, table_rows=1000)
+    assert len(steps) == 5 * 3200 // 32
+
+
+def test_a_word_is_found_in_a_script_without_spaces():
+    chance, labels = random.Random(0), np.arange(400) % 4 == 0
+    filler = ["".join(chr(0x4E00 + chance.randrange(300)) for _ in range(60)) for _ in labels]
+    samples = pa.array([text[:30] + "咕哝" * int(label) + text[30:] for text, label in zip(filler, labels)])
+    model = text_cnn.fit(samples[:300], labels[:300].astype(int))
+    assert np.array_equal(text_cnn.predict(model, samples[300:]) >= 0.5, labels[300:])
+
+
 def test_gradients_match_finite_differences():
     samples, labels = examples(24)
-    samples, labels = pa.array(samples), np.array(labels)
-    model, chance = text_cnn.fit(samples, labels, steps=0), np.random.default_rng(0)
-    trained = [name for name, values in model.items() if values.dtype == np.float32]
-    model |= {name: chance.normal(0, 0.2, model[name].shape) for name in trained}
-    model["embeddings"][0] = 0
-    hashes, word_counts = text_cnn._features(samples)
-    slopes = text_cnn._gradients(model, *text_cnn._padded(text_cnn._embedding_rows(model, hashes), word_counts), labels)
+    samples, labels, chance = pa.array(samples), np.array(labels), np.random.default_rng(0)
+    model = random_model(chance)
+    slopes = text_cnn._gradients(model, *text_cnn._table_rows(model, samples), labels)
 
     def loss(name, change):
         scores = text_cnn.predict(model | {name: model[name] + change}, samples)
         scores = text_cnn.UNEXPLAINED + (1 - text_cnn.UNEXPLAINED) * scores
         return -np.mean(np.log(np.where(labels, scores, 1 - scores)))
 
-    for name in trained:
+    for name in model:
         step = 1e-7 * chance.normal(size=model[name].shape) * (model[name] != 0)
         assert np.isclose((loss(name, step) - loss(name, -step)) / 2, np.sum(slopes[name] * step), rtol=1e-4, atol=0)
 
