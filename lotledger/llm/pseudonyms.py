@@ -9,12 +9,42 @@ different values get different ones, and whoever holds the secret can restore th
 from __future__ import annotations
 
 import hashlib
+import json
 from dataclasses import dataclass
+from datetime import date, timedelta
+from itertools import groupby
+from unicodedata import ucd_3_2_0
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEISTEL_TURNS = 10
+# The countries whose international bank account numbers have each length, by the ISO 13616 registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# No value is longer than this, other than those of the first two formats.
+_LONGEST_NUMBER = 64
+_FINDS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -40,19 +70,46 @@ def _field(number: str, low: str | int, radix: str | int) -> str:
     return f"struct(int({number}) AS number, int({low}) AS low, int({radix}) AS radix)"
 
 
-def _characters(text: str, alphabets: tuple[str, ...] = ("09", "az", "AZ")) -> str:
-    """A field per character, which stays in its alphabet, given by its ends, or else as it is."""
+def _constant(values: list, data_type: str) -> str:
+    return f"from_json('{json.dumps(values, separators=(',', ':'))}', '{data_type}')"
+
+
+def script_alphabets() -> list[list[int]]:
+    """The first code point and the length of each run of letters or digits of one case, from beyond ASCII to U+FFFF.
+
+    Short runs that touch, as where the cases alternate, are one. A fixed Unicode version keeps pseudonyms stable.
+    """
+    runs, joinable = [], False
+    for category, members in groupby(range(0x80, 0x10000), lambda code: ucd_3_2_0.category(chr(code))):
+        codes, wanted = list(members), category[0] == "L" or category == "Nd"
+        if wanted and joinable and len(codes) < 6:
+            runs[-1][1] += len(codes)
+        elif wanted:
+            runs.append([codes[0], len(codes)])
+        joinable = wanted and len(codes) < 6
+    return runs
+
+
+def _characters(text: str, alphabets: tuple[str, ...] = ("09", "az", "AZ"), any_script: bool = False) -> str:
+    """A field per character, which stays in its alphabet, given by its ends or by its script, or else as it is."""
     choices = [
         f"WHEN letter >= '{first}' AND letter <= '{last}' THEN "
         + _field("ascii(letter)", ord(first), ord(last) - ord(first) + 1)
         for first, last in alphabets
     ]
-    return f"transform(split({text}, ''), letter -> CASE {' '.join(choices)} ELSE {_field('0', 0, 1)} END)"
+    fixed = _field("0", 0, 1)
+    if any_script:
+        within = "run -> ascii(letter) >= run[0] AND ascii(letter) < run[0] + run[1]"
+        run = f"get(filter({_constant(script_alphabets(), 'array<array<int>>')}, {within}), 0)"
+        field = f"IF(own IS NULL, {fixed}, {_field('ascii(letter)', 'own[0]', 'own[1]')})"
+        choices.append(f"WHEN ascii(letter) > 127 THEN {_let('own', run, field)}")
+    return f"transform(split({text}, ''), letter -> CASE {' '.join(choices)} ELSE {fixed} END)"
 
 
 def _rewritten(text: str) -> str:
     """The text whose :func:`_characters` were permuted."""
-    return f"array_join(zip_with(split({text}, ''), numbers, (letter, code) -> IF(code = 0, letter, chr(code))), '')"
+    character = "IF(code = 0, letter, decode(unhex(lpad(hex(code), 4, '0')), 'UTF-16BE'))"
+    return f"array_join(zip_with(split({text}, ''), numbers, (letter, code) -> {character}), '')"
 
 
 def _laid_out(compact: str) -> str:
@@ -76,24 +133,30 @@ _COMPACT = "regexp_replace(found, '[^0-9A-Z]', '')"
 
 
 def _card() -> Format:
-    """The first digit, which names the network, stays."""
+    """The first digit, which names the network, stays. Of five groups, one that opens with a year is no card."""
     inner = f"substr({_COMPACT}, 2, length({_COMPACT}) - 2)"
     checked = f"payload || ((10 - {_luhn('payload || 0')}) % 10)"
     return Format(
         "card",
-        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+        r"\d{13,19}|(?!(?:19|20)\d\d(?:[ -]\d{4}){4}(?!\d))\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
         _characters(inner),
         _laid_out(_let("payload", f"left(found, 1) || {_rewritten(inner)}", checked)),
         valid=f"{_luhn(_COMPACT)} = 0",
     )
 
 
-def _iban() -> Format:
+def _registered_iban() -> str:
+    """A pattern that takes as many characters as the country uses, and so none of what follows."""
+    lengths = IBAN_COUNTRIES.items()
+    return "|".join(rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, codes in lengths)
+
+
+def _iban(layout: str) -> Format:
     account = f"substr({_COMPACT}, 5)"
     check = f"98 - {_modulo_97('account || left(found, 2) || 0 || 0')}"
     return Format(
         "iban",
-        r"[A-Z]{2}(?!0[01]|99)\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d[0-9A-Z]{0,2})?)",
+        rf"(?=[A-Z]{{2}}(?!0[01]|99)\d\d)(?:{layout})",
         _characters(account),
         _laid_out(_let("account", _rewritten(account), f"left(found, 2) || lpad({check}, 2, '0') || account")),
         valid=f"{_modulo_97(f'{account} || left(found, 4)')} = 1",
@@ -118,7 +181,7 @@ def _north_american_phone() -> Format:
     field = _field("ascii(digit)", f"IF({leads} AND digit > '1', 50, 48)", f"IF({leads}, IF(digit > '1', 8, 2), 10)")
     return Format(
         "phone",
-        r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
+        r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-]|[2-9]\d\d (?=[2-9]))\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
         f"transform(split({number}, ''), (digit, at) -> {field})",
         _laid_out(f"left({_COMPACT}, length({_COMPACT}) - 10) || {_rewritten(number)}"),
     )
@@ -149,51 +212,84 @@ def _ip_address() -> Format:
     )
 
 
-def _date(pattern: str, layout: str) -> Format:
-    """A day of the years 1900 to 2099, of which there are 17 * 4297."""
-    parts = [f"substr(found, {layout.index(part) + 1}, {len(part)})" for part in ("yyyy", "mm", "dd")]
-    day = f"datediff(try_cast(concat_ws('-', {', '.join(parts)}) AS date), DATE '1900-01-01')"
-    moved = "string(date_add(DATE '1900-01-01', numbers[0] * 4297 + numbers[1]))"
-    template = layout.replace("yyyy", "$1").replace("mm", "$2").replace("dd", "$3")
+def _date(order: str, separators: str) -> Format:
+    """A day of the years 1900 to 2099, whose year, month and day come in this ``order`` of their initials.
+
+    Month and day keep their number of digits, and a day that could pass for a month still can, so the pseudonym fits
+    every layout and is read in the same order. A leap day moves to another leap year.
+    """
+    numbers = [r"\d{4}" if initial == "y" else r"\d\d?" for initial in order]
+    layouts = [f"[{separator}]".join(numbers) for separator in separators]
+    pattern = "|".join(rf"(?<!\d\.){layout}(?!\.\d)" if "[.]" in layout else layout for layout in layouts)
+
+    parts = "regexp_extract_all(found, '[0-9]+', 0)"
+    year, month, day = (f"int({parts}[{order.index(initial)}])" for initial in "ymd")
+    leap = f"{month} = 2 AND {day} = 29"
+    kind = f"IF({leap}, 6, 3 * int({month} > 9) + int({day} > 9) + int({day} > 12))"
+    alike = f"{_constant(_kinds_of_days(), 'array<array<int>>')}[{kind}]"
+    fields = [
+        f"IF({leap}, {_field(f'{year} DIV 4', 1904 // 4, 49)}, {_field(year, 1900, 200)})",
+        _let("days", alike, _field(f"array_position(days, 100 * {month} + {day})", 1, "size(days)")),
+    ]
+    moved = {"y": f"IF({leap}, 4, 1) * numbers[0]", "m": "moved DIV 100", "d": "moved % 100"}
+    padded = "(part, number) -> coalesce(lpad(number, length(part), '0'), part)"
+    digits = f"zip_with({parts}, array({', '.join(moved[initial] for initial in order)}), {padded})"
+    written = f"array_join(zip_with(split(found, '[0-9]+'), {digits}, (gap, part) -> gap || part), '')"
     return Format(
         "date",
-        pattern,
-        f"array({_field(f'{day} DIV 4297', 0, 17)}, {_field(f'{day} % 4297', 0, 4297)})",
-        f"regexp_replace({moved}, '(.+)-(.+)-(.+)', '{template}') || substr(found, 11)",
-        valid=f"{day} >= 0 AND {day} < 17 * 4297",
+        rf"(?:{pattern})(?:T\d\d)?",
+        f"array({', '.join(fields)})",
+        _let("moved", f"element_at({alike}, numbers[1])", written),
+        valid=f"{year} DIV 100 IN (19, 20) AND try_cast(concat_ws('-', {year}, {month}, {day}) AS date) IS NOT NULL",
     )
 
 
+def _kinds_of_days() -> list[list[int]]:
+    """The days of the year that may stand in for each other, as 100 * month + day."""
+    kinds = [[] for _ in range(6)]
+    for day in (date(2001, 1, 1) + timedelta(days) for days in range(365)):
+        kinds[3 * (day.month > 9) + (day.day > 9) + (day.day > 12)].append(100 * day.month + day.day)
+    return [*kinds, [229]]
+
+
 def _email() -> Format:
     """The top-level domain stays."""
     ending = "substring_index(found, '.', -1)"
     rest = f"left(found, length(found) - length({ending}))"
     pattern = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
-    return Format("email", pattern, _characters(rest), f"{_rewritten(rest)} || {ending}")
+    return Format("email", pattern, _characters(rest, any_script=True), f"{_rewritten(rest)} || {ending}")
 
 
-def _credential(label: str, value: str, valid: str = "true") -> Format:
-    """The label stays, and a hexadecimal value stays hexadecimal."""
+def _credential(label: str, value: str) -> Format:
+    """The label and all symbols stay, and a hexadecimal value stays hexadecimal."""
     kept = f"regexp_extract(found, r'^(?:{label})', 0)"
     rest = f"substr(found, length({kept}) + 1)"
-    fields = _characters(rest, ("09", "af", "gz", "AF", "GZ"))
-    return Format("credential", f"(?:{label}){value}", fields, f"{kept} || {_rewritten(rest)}", valid)
+    fields = _characters(rest, ("09", "af", "gz", "AF", "GZ"), any_script=True)
+    return Format("credential", f"(?:{label}){value}", fields, f"{kept} || {_rewritten(rest)}")
+
+
+def _assigned_secret() -> Format:
+    """Eight characters or more, up to the closing quote or white space. After a colon, prose is told by its digits."""
+    quotes, bare = (r"\x22", r"\x27"), r"[^\s\x22\x27]"
+    quoted = [rf"(?<={quote})(?=[^{quote}\n]{{8,}}+{quote})[^{quote}\n]*" for quote in quotes]
+    no_prose = rf"(?:(?<== ?[\x22\x27]?)|(?={bare}{{0,255}}[0-9=]))"
+    return _credential(
+        r"(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]? ?[=:] ?[\x22\x27]?",
+        rf"{no_prose}(?:{'|'.join(quoted)}|(?={bare}{{8}}){bare}*)[\p{{L}}\p{{N}}]",
+    )
 
 
 FORMATS = (
+    _assigned_secret(),
     _email(),
     _credential("AKIA", "[0-9A-Z]{16}"),
-    _credential(
-        r"(?i:password|passwd|secret|token|api[_-]?key)[\x22\x27]? ?[=:] ?[\x22\x27]?",
-        r"[\w+/-]{8,}+",
-        valid="found RLIKE '[0-9=]'",
-    ),
-    _iban(),
+    _iban(_registered_iban()),
+    _iban(r".{4}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d[0-9A-Z]{0,2})?)"),
     _card(),
     _social_security_number(),
-    _date(r"\d{4}-\d\d-\d\d(?:T\d\d)?", "yyyy-mm-dd"),
-    _date(r"\d\d\.\d\d\.\d{4}", "dd.mm.yyyy"),
-    _date(r"\d\d/\d\d/\d{4}", "mm/dd/yyyy"),
+    _date("ymd", "-/."),
+    _date("mdy", "/"),
+    _date("dmy", "-/."),
     _ip_address(),
     _north_american_phone(),
     _international_phone(),
@@ -206,7 +302,10 @@ def pseudonymize(documents: DataFrame, secret: str, *, text_column: str = "text"
     """Replace the values of all FORMATS in the text, and add ``n_replaced`` and the list of ``pseudonyms``.
 
     A value must stand apart from letters and digits and pass its check; a number with a wrong check digit
-    or an impossible date stays. Null and empty texts stay too, with nothing replaced. Texts of any length
+    or an impossible date stays. Values are sought at every start, so a look-alike hides none that it
+    overlaps, and of valid ones that overlap the first is replaced.
+
+    Null and empty texts stay, with nothing replaced. Texts of any length
     are read whole, and each row is worked on alone, so repeated rows and other columns need no care.
 
     A digest of the secret is part of the query plan: guard event logs as you guard the secret.
@@ -215,7 +314,11 @@ def pseudonymize(documents: DataFrame, secret: str, *, text_column: str = "text"
 
 
 def restore(documents: DataFrame, secret: str, *, text_column: str = "text") -> DataFrame:
-    """Undo :func:`pseudonymize`. ``n_replaced`` counts the restored values."""
+    """Undo :func:`pseudonymize`. ``n_replaced`` counts the restored values.
+
+    The text alone cannot tell a pseudonym from another valid value that it forms by chance with the number
+    just before it. That value is then restored in its place.
+    """
     return _replace(documents, secret, text_column, backwards=True).drop("pseudonyms")
 
 
@@ -223,14 +326,13 @@ def _replace(documents: DataFrame, secret: str, text_column: str, backwards: boo
     if not secret:
         raise ValueError("pseudonyms need a secret")
     key = hashlib.sha256(secret.encode()).hexdigest()
-    any_format = "|".join(f"(?:{each.pattern})" for each in FORMATS)
-    pattern = rf"r'(?<![\p{{L}}\p{{N}}])(?:{any_format})(?![\p{{L}}\p{{N}}])'"
-    matches = f"IF({_HINTED}, regexp_extract_all(body, {pattern}, 0), array())"
-
-    swaps = f"transform({matches}, found -> struct(found AS old, {_pseudonym(key, backwards)} AS new))"
-    woven = f"zip_with(split(body, {pattern}), swaps, (gap, swap) -> gap || coalesce(swap.new, swap.old, ''))"
-    result = f"struct(IF(size(swaps) = 0, body, array_join({woven}, '')) AS text, array_compact(swaps.new) AS made)"
-    outcome = F.expr(_let("body", f"`{text_column}`", _let("swaps", swaps, result)))
+    # Splitting would lose a start at the very beginning, so the text is given a leading space.
+    padded, starts = "' ' || body", f"r'{_starts()}'"
+    windows = f"IF({_HINTED}, regexp_extract_all({padded}, {starts}, 1), array())"
+    finds = f"transform({windows}, ahead -> {_first_valid()})"
+    woven = _let("gaps", f"split({padded}, {starts})", _woven(key, backwards))
+    result = f"IF(exists(finds, find -> find IS NOT NULL), {woven}, struct(body AS text, array() AS made))"
+    outcome = F.expr(_let("body", f"`{text_column}`", _let("finds", finds, result)))
     parts = {
         text_column: F.col("n_replaced.text"),
         "n_replaced": F.size("n_replaced.made").cast("bigint"),
@@ -240,21 +342,65 @@ def _replace(documents: DataFrame, secret: str, text_column: str, backwards: boo
     return documents.withColumn("n_replaced", outcome).withColumns(parts)
 
 
+def _starts() -> str:
+    """A pattern for each place at which some format matches, that captures the text ahead and moves past none of it.
+
+    Only an assigned secret is passed over. It needs no check, and may be long and hold many starts.
+    """
+    any_format = "|".join(f"(?:{each.pattern})" for each in FORMATS)
+    return rf"{_START}(?=((?:{any_format}){_END}(?s:.{{0,{_LONGEST_NUMBER}}})))(?:{FORMATS[0].pattern})?"
+
+
+def _first_valid() -> str:
+    """SQL for the first (format, text) that matches at the start of ``ahead`` and passes its check, or null."""
+    tries = [
+        _let(
+            "found",
+            f"regexp_extract(ahead, r'^(?:{each.pattern}){_END}', 0)",
+            f"IF(IF(found = '', false, {each.valid}), struct({number} AS format, found AS text), NULL)",
+        )
+        for number, each in enumerate(FORMATS)
+    ]
+    return f"coalesce({', '.join(tries)})"
+
+
+def _woven(key: str, backwards: bool) -> str:
+    """SQL for the new text and the pseudonyms ``made``, from the ``finds`` at all starts and the ``gaps`` between."""
+    stretch = "struct(find AS find, IF(find.format = 0, find.text, '') || gaps[at + 1] AS text)"
+    pseudonym = _let("found", "one.find.text", _let("new", _pseudonym(key, backwards), "IF(new = found, NULL, new)"))
+    swap = f"""CASE WHEN covered > 0 OR one.find IS NULL
+                    THEN struct('' AS old, string(NULL) AS new, substr(one.text, covered + 1) AS rest)
+                    ELSE struct(one.find.text AS old, {pseudonym} AS new,
+                                substr(one.text, length(one.find.text) + 1) AS rest) END"""
+    swaps = f"zip_with(stretches, {_covered()}, (one, covered) -> {swap})"
+    text = "substr(gaps[0], 2) || array_join(transform(swaps, swap -> coalesce(swap.new, swap.old) || swap.rest), '')"
+    result = _let("swaps", swaps, f"struct({text} AS text, filter(swaps.new, new -> new IS NOT NULL) AS made)")
+    return _let("stretches", f"transform(finds, (find, at) -> {stretch})", result)
+
+
+def _covered() -> str:
+    """SQL for how far a value that began earlier reaches into each of the ``stretches`` from one start to the next.
+
+    Every step of an aggregate copies its state, so the list is built in short parts.
+    """
+    last = "element_at(part, -1)"
+    following = f"greatest(IF({last} > 0, {last}, length(one.find.text)) - length(one.text), 0)"
+    some = f"slice(stretches, size(known), {_FINDS_AT_ONCE})"
+    part = f"aggregate({some}, slice(known, -1, 1), (part, one) -> part || array({following}))"
+    extended = f"(known, ignored) -> known || slice({part}, 2, {_FINDS_AT_ONCE})"
+    return f"slice(aggregate(sequence(1, size(stretches), {_FINDS_AT_ONCE}), array(0), {extended}), 1, size(stretches))"
+
+
 def _pseudonym(key: str, backwards: bool) -> str:
-    """SQL for the pseudonym of ``found`` by the first format that accepts it, or null."""
+    """SQL for the pseudonym of ``found``, by the format that the stretch ``one`` has found it in."""
 
     def by_format(part: str) -> str:
         choices = [f"WHEN {number} THEN {getattr(each, part)}" for number, each in enumerate(FORMATS)]
-        return f"CASE chosen {' '.join(choices)} END"
+        return f"CASE one.find.format {' '.join(choices)} END"
 
-    accepting = [
-        f"WHEN IF(found RLIKE r'^(?:{each.pattern})$', {each.valid}, false) THEN {number}"
-        for number, each in enumerate(FORMATS)
-    ]
-    kind = f"array({', '.join(repr(each.kind) for each in FORMATS)})[chosen]"
+    kind = f"array({', '.join(repr(each.kind) for each in FORMATS)})[one.find.format]"
     permuted = _let("fields", by_format("fields"), _feistel(f"'{key}' || {kind}", backwards))
-    written = _let("numbers", permuted, by_format("written"))
-    return _let("chosen", f"CASE {' '.join(accepting)} END", f"IF(chosen IS NULL, NULL, {written})")
+    return _let("numbers", permuted, by_format("written"))
 
 
 def _feistel(key: str, backwards: bool) -> str:

@@ -28,6 +28,7 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 SECRET_SETTING = "spark.lotledger.pseudonyms.secret"
+SECRET_VARIABLE = "LOTLEDGER_PSEUDONYM_SECRET"
 
 # One document in five is never learnt from, so that the classifier can be measured on it.
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -51,9 +52,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts with personal data replaced. Set SECRET_SETTING for real use; the fallback is public."""
+    """The texts with personal data replaced, under the secret that SECRET_SETTING or else SECRET_VARIABLE holds."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymize(documents, spark.conf.get(SECRET_SETTING, "trial runs only"))
+    return pseudonyms.pseudonymize(documents, spark.conf.get(SECRET_SETTING, os.environ.get(SECRET_VARIABLE, "")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

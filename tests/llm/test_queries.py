@@ -24,7 +24,7 @@ COLUMNS = {
     "document_shards": "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
     "token_digests": "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
     "deduplicated_lines": "doc_id:bigint,text:string,removed_lines:array<int>,n_removed:bigint,n_near_removed:bigint",
-    "source_mix": "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string",
+    "source_mix": "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string,first_shard:int",
     "url_verdicts": "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     "nearest_neighbours": "query_id:bigint,rank:int,vec_id:bigint,score:double",
 }
@@ -35,6 +35,17 @@ def folder(test_data):
     return str(test_data / "sf0.01")
 
 
+@pytest.fixture(autouse=True)
+def secret(monkeypatch):
+    monkeypatch.setenv(queries.SECRET_VARIABLE, "made up for the tests")
+
+
+def test_pseudonyms_are_refused_without_a_secret(spark, folder, monkeypatch):
+    monkeypatch.delenv(queries.SECRET_VARIABLE)
+    with pytest.raises(ValueError, match="need a secret"):
+        queries.pseudonymized_documents(spark, folder)
+
+
 @pytest.mark.parametrize("name", COLUMNS)
 def test_empty_tables_give_no_rows_but_all_columns(spark, folder, tmp_path, name):
     for table in TABLES:
