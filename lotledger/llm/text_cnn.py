@@ -97,9 +97,10 @@ def _gradients(model: Model, rows: np.ndarray, bounds: np.ndarray, labels: np.nd
         words = winners[own] + offset
         filters[tap] = np.einsum("ft,ftd->fd", at_pooling[own], vectors[words])
         at_words = at_pooling[own, :, None] * model["filters"][tap, :, None, :]
-        for one, other in rows[:, :, words]:
-            lower = np.where(model["embeddings"][one] <= model["embeddings"][other], one[..., None], other[..., None])
-            np.add.at(embeddings, (lower, np.arange(DIMENSIONS)), at_words)
+        for halves in rows[:, :, words]:
+            # Where both rows hold the minimum, both have to move for it to rise.
+            lowest = model["embeddings"][halves] <= model["embeddings"][halves[::-1]]
+            np.add.at(embeddings, halves, lowest * at_words)
     embeddings[0] = 0
     return {
         "embeddings": embeddings,
@@ -191,12 +192,11 @@ def _evidence(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple
 
 
 def _initial_model(hashes: np.ndarray, evidence: np.ndarray, table_rows: int, chance: np.random.Generator) -> Model:
-    """A further row 0 is for padding, and stays zero. Features start from their evidence.
+    """Features start from their evidence, so an unknown word weighs nothing. A further row 0 is for padding.
 
-    They take turns in the dimensions, each of which has its filters, so that several telling words add up.
+    Features take turns in the dimensions, each of which has its filters, so that several telling words add up.
     """
-    embeddings = 0.002 * chance.standard_normal((table_rows + 1, DIMENSIONS), np.float32)
-    embeddings[0] = 0
+    embeddings = np.zeros((table_rows + 1, DIMENSIONS), np.float32)
     for rows in _hashed_twice(hashes, table_rows):
         np.maximum.at(embeddings, (rows, np.arange(len(rows)) % DIMENSIONS), evidence)
     filters = chance.normal(0, 0.03, (sum(WIDTHS), FILTERS, DIMENSIONS)) + np.eye(FILTERS, DIMENSIONS)
@@ -211,8 +211,10 @@ def _initial_model(hashes: np.ndarray, evidence: np.ndarray, table_rows: int, ch
 
 
 def _hashed_twice(hashes: np.ndarray, table_rows: int) -> list[np.ndarray]:
-    """Two rows from 1 up for each hash, one from each half of it."""
-    return [(half * table_rows >> 32).astype(np.int32) + 1 for half in (hashes >> 32, hashes & 2**32 - 1)]
+    """For each hash a row in either half of the table, from 1 up."""
+    half = table_rows // 2
+    low, high = ((bits * half >> 32).astype(np.int32) for bits in (hashes >> 32, hashes & 2**32 - 1))
+    return [1 + low, 1 + half + high]
 
 
 def _table_rows(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,8 @@ def random_model(chance):
 def test_scores_equal_those_of_a_convolution_word_by_word():
     def vector(word):
         halves = [divmod(int(feature), 2**32) for feature in text_cnn._features(pa.array([word]))[0].ravel()]
-        return sum(np.minimum(*[model["embeddings"][1 + half * 500 // 2**32] for half in pair]) for pair in halves)
+        rows = [[1 + high * 250 // 2**32, 251 + low * 250 // 2**32] for high, low in halves]
+        return model["embeddings"][rows].min(axis=1).sum(axis=0)
 
     def score(text):
         padding = [np.zeros(text_cnn.DIMENSIONS)] * 2
@@ -60,6 +61,15 @@ def test_a_word_is_found_in_a_script_without_spaces():
     assert np.array_equal(text_cnn.predict(model, samples[300:]) >= 0.5, labels[300:])
 
 
+def test_a_phrase_is_told_from_the_same_words_apart():
+    chance, labels = random.Random(0), np.arange(1200) % 2 == 0
+    gaps = [[] if label else words(chance, 5, 200) for label in labels]
+    parts = [[*words(chance, 9, 200), "mumble", *gap, "grumble", *words(chance, 9 - len(gap), 200)] for gap in gaps]
+    samples = pa.array(map(" ".join, parts))
+    model = text_cnn.fit(samples[:1000], labels[:1000].astype(int), epochs=40, table_rows=4096)
+    assert np.mean((text_cnn.predict(model, samples[1000:]) >= 0.5) == labels[1000:]) > 0.95
+
+
 def test_gradients_match_finite_differences():
     samples, labels = examples(24)
     samples, labels, chance = pa.array(samples), np.array(labels), np.random.default_rng(0)
