@@ -1,7 +1,7 @@
 """From raw documents to the tokens of a training mix, in five stages that each end in a written table.
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but the
-last return the columns of ``docs``. Odd rows fare as the operators in ``lotledger.llm`` describe.
+last return the columns of ``docs``. Extra columns may have any name, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -14,13 +14,19 @@ from lotledger.sources.scratch import new_folder, scratch_space
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reach their language's threshold, as learnt from the table ``labels``."""
+    """Drop the documents that reach their language's threshold, as learnt from the table ``labels``.
+
+    Null and empty texts score alike, long ones are scored whole, and repeated rows all stay or all go.
+    """
     judged = queries.judge_by_labels(docs, queries.read_table(spark, sf_dir, "labels"))
     return toxicity.drop_rejected(docs, judged)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and recount ``n_chars``. A document that consisted of them goes; an empty one stays."""
+    """Remove repeated lines and recount ``n_chars``. A document that consisted of them goes.
+
+    Null and empty texts stay, lines of any length are compared whole, and repeated rows are shortened alike.
+    """
     others = F.struct(*[f"`{name}`" for name in docs.columns if name != "text"])
     cleaned = lines.dedup_lines(docs.select("doc_id", "text", others.alias("others")))
     kept = cleaned.where(r"n_removed = 0 OR text RLIKE r'(?U)\S'")
@@ -29,17 +35,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by four fifths of their five-word shingles."""
+    """Keep the first of each group of documents linked by four fifths of their five-word shingles.
+
+    Null and blank texts and rows without an id all stay. Long texts are compared whole; of repeated rows one stays.
+    """
     return jaccard.drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until the sources have their target weights. Repeats keep their id."""
+    """Leave out or repeat whole documents until the sources have their target weights. Repeats keep their id.
+
+    Null and blank texts, which have no words to give, and rows without an id are left out. A long text is taken
+    whole or not at all, and repeated rows are taken equally often.
+    """
     return mixing.take_documents(docs, mixing.mix_sources(docs, queries.SOURCE_WEIGHTS, shards=queries.SHARDS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ``ids``, their number, and digests of them and of what they decode to."""
+    """Each row's packed token ``ids``, their number, and digests of them and of what they decode to.
+
+    A null or empty text has no tokens, a long one is encoded whole, and repeated rows each keep their row.
+    """
     return queries.tokenize(docs)
 
 
