@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotledger.llm.execution import array_literal, packed_row, settle, unpacked_row
 
 HASH_PREFIX_BYTES = 4
+# Rules up to this weight and of up to this many shapes are broadcast, so that no page is shuffled.
+MAX_BROADCAST_BYTES = 2**26
+MAX_BROADCAST_SHAPES = 32
+# What a compiled rule weighs besides its own text.
+_RULE_BYTES = 128
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -20,8 +25,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ur
     ``rules`` has the columns host, path and verdict ('allow' or 'block'). A rule fits its host and all
     subdomains if the URL's path starts with the rule's. The longest rule wins, then that with the longer
     host, then a block. Each URL is expanded into its host suffixes and path prefixes, of the lengths that
-    rules have. These are screened by a short prefix of their digest, a list that stays small enough to
-    broadcast long after the rules have outgrown that, and the hits are confirmed by the full digest.
+    rules have. These are joined by a short prefix of their digest, and the hits are confirmed by the full
+    digest. Rules within the broadcast bounds come to the pages, in a join for each shape. Beyond them only
+    the list of prefixes does, which stays small for much longer, and the hits are shuffled to the rules.
 
     The host follows the first '://' and has A-Z lower-cased; query and fragment are ignored. A null URL
     or one without '://' has an empty host and path, and fits no rule. Rules without a host or with another
@@ -33,10 +39,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ur
     host, path = _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     located = pages.select(host.alias("host"), path.alias("path"), packed_row())
 
-    decided = settle(_deciding_rules(located.select("host", "path"), settle(_compiled(rules))))
-    added = {name: F.col(name) for name in ("host", "path", "rule")}
-    added["verdict"] = F.coalesce("verdict", F.lit(default))
-    return located.join(decided, ["host", "path"], "left").select(unpacked_row(added))
+    compiled = settle(_compiled(rules))
+    # However many rules there are, their shapes are bounded by the longest host and path.
+    weights = dict(compiled.groupBy("shape").agg(F.sum(F.octet_length("claim.rule") + _RULE_BYTES)).collect())
+    few = 0 < len(weights) <= MAX_BROADCAST_SHAPES and sum(weights.values()) <= MAX_BROADCAST_BYTES
+    claimed = (_claimed_in_place if few else _claimed_by_address)(located, compiled, list(weights))
+    added = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("claim.rule")}
+    return claimed.select(unpacked_row(added | {"verdict": F.coalesce("claim.verdict", F.lit(default))}))
 
 
 def _lower(host: Column) -> Column:
@@ -60,17 +69,32 @@ def _compiled(rules: DataFrame) -> DataFrame:
     )
 
 
-def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    # However many rules there are, their shapes are bounded by the longest host and path.
-    shapes = [row.shape.asDict() for row in rules.select("shape").distinct().collect()]
+def _expression(labels: Column, characters: Column) -> Column:
+    """The digest of a URL's host suffix and path prefix of these lengths."""
+    return _digest(F.call_function("substring_index", F.col("host"), F.lit("."), -labels), F.left("path", characters))
+
+
+def _short() -> Column:
+    return F.substring("digest", 1, HASH_PREFIX_BYTES).alias("short")
+
+
+def _claimed_in_place(pages: DataFrame, rules: DataFrame, shapes: list[Row]) -> DataFrame:
+    """Add the winning ``claim``. A page has one expression of each shape, and so keeps one row throughout."""
+    pages = pages.withColumn("claim", F.lit(None))
+    for labels, characters in shapes:
+        of_shape = rules.where(f"shape.labels = {labels} AND shape.characters = {characters}")
+        by_prefix = of_shape.groupBy(_short()).agg(F.collect_list(F.struct("digest", "claim")).alias("hits"))
+        probes = pages.withColumn("digest", _expression(F.lit(labels), F.lit(characters))).select("*", _short())
+        best = F.expr("greatest(claim, get(filter(hits, hit -> hit.digest = digest), 0).claim)")
+        pages = probes.join(F.broadcast(by_prefix), "short", "left").withColumn("claim", best).drop("short", "hits")
+    return pages
 
-    def expression(shape: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        return _digest(suffix, F.left("path", shape["characters"]))
 
-    digests = F.array_distinct(F.transform(array_literal(shapes, "struct<labels: int, characters: int>"), expression))
-    short = F.substring("digest", 1, HASH_PREFIX_BYTES).alias("short")
-    expressions = addresses.select("host", "path", F.explode(digests).alias("digest")).select("*", short)
-    confirmed = expressions.join(settle(rules.select(short)), "short", "left_semi").join(rules, "digest")
+def _claimed_by_address(pages: DataFrame, rules: DataFrame, shapes: list[Row]) -> DataFrame:
+    """The same for rules of any number: each address that has a hit is decided once, and joined back."""
+    listed = array_literal([shape.asDict() for shape in shapes], "struct<labels: int, characters: int>")
+    digests = F.array_distinct(F.transform(listed, lambda shape: _expression(shape["labels"], shape["characters"])))
+    expressions = pages.select("host", "path", F.explode(digests).alias("digest")).select("*", _short())
+    confirmed = expressions.join(settle(rules.select(_short())), "short", "left_semi").join(rules, "digest")
     winners = confirmed.groupBy("host", "path").agg(F.max("claim").alias("claim"))
-    return winners.select("host", "path", "claim.rule", "claim.verdict")
+    return pages.join(settle(winners), ["host", "path"], "left")

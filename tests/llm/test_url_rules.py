@@ -1,8 +1,11 @@
 """URL rules on hand-worked cases. All addresses are made up."""
 
+import pytest
+
 from lotledger.llm import url_rules
 from tests.helpers import frame
 from tests.llm.corpus import rows_of, with_clashes
+from tests.scans import carrying, executed
 
 RULE_DDL = "host string, path string, verdict string"
 RULES = [
@@ -29,14 +32,23 @@ CASES = [
 ]
 
 
-def test_rules_and_precedence_hold_even_if_all_hash_prefixes_collide(spark, monkeypatch):
-    pages = with_clashes(frame(spark, "url string", [case[:1] for case in CASES * 2]))
+@pytest.mark.parametrize("broadcast_bytes", [0, url_rules.MAX_BROADCAST_BYTES])
+def test_rules_and_precedence_hold_even_if_all_hash_prefixes_collide(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(url_rules, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    pages = with_clashes(frame(spark, "url string, rule int, verdict int", [(case[0], 0, 0) for case in CASES * 2]))
     for prefix_bytes in (url_rules.HASH_PREFIX_BYTES, 0):
         monkeypatch.setattr(url_rules, "HASH_PREFIX_BYTES", prefix_bytes)
         judged = url_rules.judge_urls(pages, frame(spark, RULE_DDL, RULES * 2))
         assert rows_of(judged, "url", "host", "path", "rule", "verdict") == sorted(CASES * 2, key=repr)
 
 
+def test_a_short_list_of_rules_shuffles_no_page(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    pages = frame(spark, "url string", [case[:1] for case in CASES])
+    operators = executed(url_rules.judge_urls(pages, frame(spark, RULE_DDL, RULES)))
+    assert carrying(operators, "Join", "row") and not carrying(operators, "Exchange", "row")
+
+
 def test_without_rules_the_default_holds(spark):
     pages = frame(spark, "url string", [("https://example.org/",)])
     judged = url_rules.judge_urls(pages, frame(spark, RULE_DDL, []), default="block")
