@@ -4,6 +4,8 @@ Unit vectors with a cosine of t or more lie within a squared distance of 2 - 2t.
 into blocks and share that budget out by block width: at least one block stays within its share. So each
 block is range-joined on its own, on a grid in its few dimensions, and the candidates are verified on
 the whole vectors. A random rotation first spreads the differences evenly over the blocks.
+
+Vectors travel in tiles of bounded size, and a task runs all subspaces and cells of its tile.
 """
 
 from __future__ import annotations
@@ -89,17 +91,15 @@ def embedding_components(
     distinct = aggregate(rows.where(usable), ["digest", "label", "vector"], *measures)
     distinct = settle(distinct.selectExpr("*", "size(vector) AS width", "monotonically_increasing_id() AS item"))
     # A space is the vectors that may be compared with each other.
-    spaces = settle(aggregate(distinct, ["label", "width"], "min(item) AS space", "count(*) AS space_rows"))
-
-    cell = ["space", "subspace", "cell"]
-    visits = into_tiles(_cell_visits(distinct.join(spaces, ["label", "width"]), subspaces), cell, BLOCK_ROWS)
-    tiles = visits.join(distinct.select("item", "id", "copies", "vector"), "item")
+    spaces = settle(aggregate(distinct, ["label", "width"], "min(item) AS space"))
+    members = distinct.join(spaces, ["label", "width"]).selectExpr("space", "item", "8L * width AS weight")
+    tiles = into_tiles(members, ["space"], BLOCK_ROWS).join(distinct.select("item", "id", "copies", "vector"), "item")
 
-    def compare(members: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def compare(some: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         for start, end in pairwise(bounds.tolist()):
-            yield from _compare_cell(members[start:end], subspaces)
+            yield from _compare_tile(some[start:end], subspaces)
 
-    found = map_tiles(tiles, cell, ["id"], compare, SUMMARY_DDL)
+    found = map_tiles(tiles, ["space"], ["id"], compare, SUMMARY_DDL)
     classes = with_classes(distinct.select("digest", "item", "id", "copies"), found).drop("id")
     component = F.coalesce("component_id", "id")
     return rows.join(classes, "digest", "left").select(
@@ -116,34 +116,11 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _cell_visits(vectors: DataFrame, subspaces: Subspaces) -> DataFrame:
-    """In each subspace, every vector's own cell and the lower-numbered cells within its reach."""
-
-    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("space")
-            for start, end in pairwise(arrays.run_bounds(batch["space"].to_numpy()).tolist()):
-                for first in range(start, end, _MATRIX_ROWS):
-                    yield from _visits_in_space(batch[first : min(first + _MATRIX_ROWS, end)], subspaces)
-
-    ddl = "space bigint, subspace bigint, cell bigint, item bigint, at_home boolean, weight bigint"
-    return vectors.select("space", "space_rows", "item", "vector").mapInArrow(visit, ddl)
-
-
-def _visits_in_space(members: pa.RecordBatch, subspaces: Subspaces) -> Iterator[pa.RecordBatch]:
-    vectors = _matrix(members["vector"])
-    halvings = ((members["space_rows"][0].as_py() - 1) // CELL_ROWS).bit_length()
-    for subspace, (points, budget) in enumerate(subspaces.blocks(vectors)):
-        visitor, cell, at_home = _cells_in_reach(points, budget + _SLACK, halvings, vectors.shape[1] ** -0.5)
-        columns = {
-            "space": members["space"].take(visitor),
-            "subspace": np.full(len(cell), subspace),
-            "cell": cell,
-            "item": members["item"].take(visitor),
-            "at_home": at_home,
-            "weight": np.full(len(cell), vectors[0].nbytes),
-        }
-        yield pa.record_batch(columns)
+def _cells(points: np.ndarray, budget: float, spread: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell of a grid, the points that it has to compare, and which of them are at home there."""
+    halvings = ((len(points) - 1) // CELL_ROWS).bit_length()
+    visitor, cell, at_home = _cells_in_reach(points, budget + _SLACK, halvings, spread)
+    return ((visitor[cell == number], at_home[cell == number]) for number in np.unique(cell[at_home]))
 
 
 def _cells_in_reach(
@@ -161,7 +138,7 @@ def _cells_in_reach(
         row, step = np.nonzero(remaining >= 0)
         visitor, cell, left_over = visitor[row], cell[row] * steps + step, remaining[row, step]
         home = home * steps + np.searchsorted(edges, points[:, axis]) - 1
-    # Of two vectors in different cells, only the one from the higher cell needs to travel.
+    # Of two vectors in different cells, only the one from the higher cell needs to visit the other.
     needed = cell <= home[visitor]
     return visitor[needed], cell[needed], (cell == home[visitor])[needed]
 
@@ -171,23 +148,32 @@ def _within(points: np.ndarray, rows: np.ndarray, columns: np.ndarray, budget: f
     return left @ right.T - (right**2).sum(axis=1) / 2 >= ((left**2).sum(axis=1, keepdims=True) - budget) / 2
 
 
-def _compare_cell(members: pa.RecordBatch, subspaces: Subspaces) -> Iterator[pa.RecordBatch]:
-    """Link the vectors at home in a cell with all its members. A pair counts in the first subspace that has it."""
+def _candidates(
+    points: np.ndarray, budget: float, spread: float, sides: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The range join of one subspace: each pair on different ``sides`` within the budget, once, some at a time."""
+    for visitors, at_home in _cells(points, budget, spread):
+        residents = visitors[at_home]
+        for first in range(0, len(residents), _MATRIX_ROWS):
+            rows = residents[first : first + _MATRIX_ROWS]
+            row, column = np.divmod(np.flatnonzero(_within(points, rows, visitors, budget)), len(visitors))
+            left, right = rows[row], visitors[column]
+            once = np.where(at_home[column], sides[left] < sides[right], sides[left] != sides[right])
+            yield left[once], right[once]
+
+
+def _compare_tile(members: pa.RecordBatch, subspaces: Subspaces) -> Iterator[pa.RecordBatch]:
+    """Verify the candidates of every subspace on the whole vectors. A pair counts in the first subspace that has it."""
     vectors, sides = _matrix(members["vector"]), tile_sides(members)
-    squares = (vectors**2).sum(axis=1)
-    at_home = members["at_home"].to_numpy(zero_copy_only=False)
-    *earlier, (points, budget) = subspaces.blocks(vectors)[: members["subspace"][0].as_py() + 1]
-    residents, everyone = np.flatnonzero(at_home), np.arange(len(vectors))
-    for first in range(0, len(residents), _MATRIX_ROWS):
-        rows = residents[first : first + _MATRIX_ROWS]
-        row, right = np.divmod(np.flatnonzero(_within(points, rows, everyone, budget)), len(everyone))
-        once = np.where(at_home[right], sides[rows[row]] < sides[right], sides[rows[row]] != sides[right])
-        rows, row = np.unique(rows[row[once]], return_inverse=True)
-        columns, column = np.unique(right[once], return_inverse=True)
-
-        cosines = vectors[rows] @ vectors[columns].T / np.sqrt(squares[rows, None] * squares[columns])
-        counted_here = cosines >= subspaces.threshold
-        for earlier_points, earlier_budget in earlier:
-            counted_here &= ~_within(earlier_points, rows, columns, earlier_budget)
-        linked = counted_here[row, column]
-        yield summarize_links(members, rows[row[linked]], columns[column[linked]])
+    squares, blocks = (vectors**2).sum(axis=1), subspaces.blocks(vectors)
+    for subspace, (points, budget) in enumerate(blocks):
+        for left, right in _candidates(points, budget, vectors.shape[1] ** -0.5, sides):
+            rows, row = np.unique(left, return_inverse=True)
+            columns, column = np.unique(right, return_inverse=True)
+            cosines = vectors[rows] @ vectors[columns].T / np.sqrt(squares[rows, None] * squares[columns])
+            counted_here = cosines >= subspaces.threshold
+            for earlier_points, earlier_budget in blocks[:subspace]:
+                counted_here &= ~_within(earlier_points, rows, columns, earlier_budget)
+            linked = counted_here[row, column]
+            if linked.any():
+                yield summarize_links(members, left[linked], right[linked])

@@ -37,3 +37,9 @@ def test_odd_vectors_link_with_nothing(spark):
     found = embedding_components(with_clashes(frame(spark, DDL, alone + linked)), label_column="label")
     wanted = [(row[0], 0, row[0], True) for row in alone] + [(row[0], 3, 30, row[0] == 30) for row in linked]
     assert rows_of(found) == sorted(wanted, key=repr)
+
+
+def test_a_vector_travels_once_for_each_block_of_its_label(spark, tiny_tiles, tile_rows):
+    vectors = spark.range(120).selectExpr("id AS vec_id", "transform(sequence(1, 64), n -> sin(id * n + n)) embedding")
+    embedding_components(vectors).collect()
+    assert tile_rows == [120 * 10]

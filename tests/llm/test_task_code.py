@@ -9,7 +9,7 @@ from lotledger.llm import blocking, bpe, embeddings, fingerprints, jaccard, line
 
 
 def test_task_code_travels_by_value():
-    joins = [blocking._keep_shared, jaccard._compare_tiles, embeddings._compare_cell, lines._candidates]
+    joins = [blocking._keep_shared, jaccard._compare_tiles, embeddings._compare_tile, lines._candidates]
     per_text = [shingles.ordered_sets, lines._digest_lines, fingerprints.digests, bpe.Tokenizer, text_cnn]
     loader = "import pickle, sys; sys.modules['lotledger'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(joins + per_text), check=True)
