@@ -20,6 +20,7 @@ from lotledger.plans.index import listing_url
 from lotledger.schemas import INGEST_LOG, LISTING_KEY, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
 from lotledger.sources.folder import TableFolder
+from lotledger.sources.lookup import look_up
 from lotledger.sources.scratch import side_by_side, stage
 from lotledger.sources.store import Store, Write
 
@@ -107,8 +108,10 @@ def _ingest_writes(store: Store, outcomes: DataFrame, sites: Sequence[Site], run
 
 
 def _conform_kept(store: Store, rules: DataFrame, wanted: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    kept = {site: store.look_up(site.raw_table, site.own(wanted)) for site in sites}
-    return conform({site: site.kept_documents(rows) for site, rows in kept.items()}, rules)
+    def kept(site: Site) -> DataFrame:
+        return site.kept_documents(look_up(store, site.raw_table, site.own(wanted)))
+
+    return conform(dict(zip(sites, side_by_side(store.spark, kept, sites))), rules)
 
 
 def _not_found(site: Site, missing: DataFrame) -> DataFrame:

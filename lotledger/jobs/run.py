@@ -72,7 +72,7 @@ class Run:
         Only the files of the days on which the run has worked are read, so its id is enough to find it.
         """
         own = F.col("run_id") == self.id
-        days = [self.day, *[row.run_day for row in store.read(RUN_DAYS).where(own).distinct().collect()]]
+        days = [self.day, *[row.run_day for row in store.read(RUN_DAYS).where(own).collect()]]
         rows = store.read(table, where=one_of(BY_RUN_DAY.name, days)).where(own)
         if self.options_digest:
             rows = rows.where(F.col("options_digest") == self.options_digest)

@@ -16,6 +16,7 @@ from lotledger.plans.conform import conform
 from lotledger.plans.queues import TRANSFORM_QUEUE
 from lotledger.schemas import LISTING_KEY, REJECTS, RUN_SUMMARIES
 from lotledger.sites import SITES, Site
+from lotledger.sources.lookup import look_up
 from lotledger.sources.scratch import side_by_side, stage
 from lotledger.sources.store import Store, Write
 
@@ -57,11 +58,11 @@ def transform_discovered(
 def waiting_documents(store: Store, site: Site, batch_size: int | None = None, numbered: bool = False) -> DataFrame:
     """A site's next batch, if ``numbered`` with ``queue_pos``.
 
-    It is chosen without reading a document. Documents then come only from the days on which its rows were ingested.
+    It is chosen without reading a document. Documents then come only from the partitions and files that hold its rows.
     """
     choose = TRANSFORM_QUEUE.numbered_batch if numbered else TRANSFORM_QUEUE.batch
-    batch = stage(choose(site, store.read(site.raw_table), batch_size).drop(site.raw_column))
-    documents = site.kept_documents(store.look_up(site.raw_table, batch).where(TRANSFORM_QUEUE.waiting))
+    batch = stage(choose(site, store.locate(site.raw_table), batch_size).drop(site.raw_column))
+    documents = site.kept_documents(look_up(store, site.raw_table, batch).where(TRANSFORM_QUEUE.waiting))
     return documents.join(batch.select(*LISTING_KEY, "queue_pos"), LISTING_KEY) if numbered else documents
 
 

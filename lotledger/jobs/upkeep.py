@@ -25,6 +25,8 @@ from lotledger.schemas import (
     Table,
 )
 from lotledger.sites import SITES, Site
+from lotledger.sources.lookup import addresses, look_up
+from lotledger.sources.pruning import FILE
 from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 
@@ -54,11 +56,11 @@ def archive_documents(store: Store, archive: Store, run: Run, retention: timedel
     def plan() -> list[Write]:
         copies, removals = [], []
         for table, archived in ARCHIVE_TABLES.items():
-            old = store.read(table).where(F.col("processed") & (F.col("created_at") < run.as_of - retention))
-            due = stage(old.select(*LISTING_KEY, "created_at").join(store.read(LISTINGS), LISTING_KEY, "left_semi"))
+            old = store.locate(table).where(F.col("processed") & (F.col("created_at") < run.as_of - retention))
+            due = addresses(table, old.join(store.read(LISTINGS), LISTING_KEY, "left_semi"))
             if not due.isEmpty():
                 store.reserve_ids(table)
-                copies.append(Write(archived, store.look_up(table, due)))
+                copies.append(Write(archived, look_up(store, table, due)))
                 removals.append(Write(table, old.limit(0), deleted=due))
         if copies:
             archive.refresh()
@@ -84,7 +86,7 @@ def restore_documents(
         wanted = stage(listings.select(*LISTING_KEY).distinct())
         located = {site: stage(_located(store, archive, site, site.own(wanted))) for site in sites}
         restored = [
-            Write(site.raw_table, archive.look_up(ARCHIVE_TABLES[site.raw_table], rows.where("found_in = 'archive'")))
+            Write(site.raw_table, look_up(archive, ARCHIVE_TABLES[site.raw_table], rows.where("found_in = 'archive'")))
             for site, rows in located.items()
         ]
         return [*restored, run.record(RESTORE_LOG, "restore", union_all(located.values()))]
@@ -94,10 +96,10 @@ def restore_documents(
 
 
 def _located(store: Store, archive: Store, site: Site, wanted: DataFrame) -> DataFrame:
-    """Where each listing's document lies, and the id and created_at of its newest archived one. No body is read."""
-    present = store.look_up(site.raw_table, wanted).selectExpr(*LISTING_KEY, "true AS in_store")
-    archived = archive.look_up(ARCHIVE_TABLES[site.raw_table], wanted)
-    newest = aggregate(archived, LISTING_KEY, "max(struct(created_at, id)) AS newest")
+    """Where each listing's document lies, and the address of its newest archived one. No body is read."""
+    present = store.locate(site.raw_table, wanted).selectExpr(*LISTING_KEY, "true AS in_store")
+    archived = archive.locate(ARCHIVE_TABLES[site.raw_table], wanted)
+    newest = aggregate(archived, LISTING_KEY, f"max(struct(created_at, id, {FILE})) AS newest")
     return wanted.join(present, LISTING_KEY, "left").join(newest, LISTING_KEY, "left").selectExpr(
         *LISTING_KEY,
         "newest.*",
@@ -118,11 +120,11 @@ def retract_rejected(store: Store, run: Run) -> DataFrame:
         rejected = stage(rejected.selectExpr(*LISTING_KEY, "eligibility_reason AS reason"))
         moves, moved = [], []
         for table, quarantine in RETRACTED_TABLES.items():
-            due = stage(store.read(table, matching=rejected).select(*LISTING_KEY, "created_at"))
+            due = addresses(table, store.locate(table, rejected))
             moved.append(due.withColumn("is_listing", F.lit(table is LISTINGS)))
             if not due.isEmpty():
                 store.reserve_ids(table)
-                rows = store.look_up(table, due)
+                rows = look_up(store, table, due)
                 moves.append(Write(quarantine, rows.join(rejected, LISTING_KEY, "left")))
                 moves.append(Write(table, rows.limit(0), deleted=due))
         measures = ["count_if(is_listing) AS listings", "count_if(NOT is_listing) AS documents"]
@@ -153,7 +155,7 @@ def repair(store: Store, run: Run) -> DataFrame:
         faulty = stage(states.where(" OR ".join(needs.values())))
         repairs = []
         for table, (queue, values) in resets.items():
-            rows = store.look_up(table, faulty.where(needs[queue]).select(*LISTING_KEY))
+            rows = look_up(store, table, faulty.where(needs[queue]).select(*LISTING_KEY))
             repairs.append(Write(table, rows.where(table.mark or "true").withColumns(values)))
         logged = [one.rows.selectExpr(f"'{one.table.name}' AS table_name", "id", *LISTING_KEY) for one in repairs]
         return [*repairs, run.record(REPAIR_LOG, "repair", union_all(logged))]

@@ -17,6 +17,7 @@ from lotledger.operators.ordered import number_rows
 from lotledger.plans.index import listing_url
 from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_FIELDS, LISTING_KEY, LISTINGS, Table
 from lotledger.sites import Site
+from lotledger.sources.scratch import side_by_side
 from lotledger.sources.store import Store, Write
 
 
@@ -74,13 +75,15 @@ def load_listings(store: Store, listings: DataFrame, run: Run) -> Write:
 
 def mark_processed(store: Store, sites: Iterable[Site], loaded: DataFrame) -> list[Write]:
     """Take the documents of loaded listings off the transform queue. Only their keys are read and written."""
-    writes = []
-    for site in sites:
-        waiting = store.read(site.raw_table, matching=site.own(loaded)).where("processed = false")
-        writes.append(Write(site.raw_table.marks, waiting))
-    return writes
+
+    def marks(site: Site) -> Write:
+        waiting = store.locate(site.raw_table, site.own(loaded).select(*LISTING_KEY)).where("processed = false")
+        return Write(site.raw_table.marks, waiting)
+
+    return side_by_side(store.spark, marks, sites)
 
 
 def _upserted(store: Store, table: Table, changes: DataFrame, run: Run) -> DataFrame:
-    rows = upserted_rows(store.read(table, matching=changes), changes, table.key, on_insert={"created_at": run.time})
+    stored = store.locate(table, changes.select(*table.key)).select(*table.columns)
+    rows = upserted_rows(stored, changes, table.key, on_insert={"created_at": run.time})
     return fill_ids(rows, table.key, store.highest_id(table))

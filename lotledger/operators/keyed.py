@@ -25,13 +25,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return picked.selectExpr(*keys, "picked.*")
 
 
-def newer_than(rows: DataFrame, stored: DataFrame, keys: list[str], order: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored, or stored with an earlier value of ``order``."""
-    version = f"struct({', '.join(order)})"
-    compared = rows.join(stored.selectExpr(*keys, f"{version} AS _stored"), keys, "left")
-    return compared.where(f"_stored IS NULL OR _stored < {version}").drop("_stored")
-
-
 def within_span(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` lies between its lowest and highest value in ``batch``.
 

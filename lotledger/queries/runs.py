@@ -25,6 +25,7 @@ from lotledger.schemas import (
     Table,
 )
 from lotledger.sites import SITES, Site
+from lotledger.sources.lookup import look_up
 from lotledger.sources.scratch import new_folder
 
 _REQUEST = ["request_id AS run_id", *LISTING_KEY]
@@ -131,7 +132,7 @@ def restore_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     upkeep.archive_documents(data.store, data.empty_store, data.run)
     named = accepted(data.read(RUN_REQUESTS), "transform")
     log = upkeep.restore_documents(data.store, data.empty_store, named, data.run)
-    documents = union_all(site.kept_documents(data.store.look_up(site.raw_table, site.own(log))) for site in SITES)
+    documents = union_all(site.kept_documents(look_up(data.store, site.raw_table, site.own(log))) for site in SITES)
     shown = ["found_in", "id", "url", "created_at", "processed", "document", "error"]
     return log.join(documents, LISTING_KEY, "left").select(*LISTING_KEY, *shown)
 

@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lotledger.sources.pruning import among
-
-# The planner holds a listing of all the log's files anyway, so a condition may name many of them.
-MAX_FILES = 100_000
+from lotledger.sources.pruning import FILE, among, with_files
 
 _ROW = "xxhash64(_metadata.file_path, _metadata.row_index)"
 
@@ -23,7 +20,6 @@ def with_documents(chosen: DataFrame, log: DataFrame, id_column: str) -> DataFra
     Only the files that they name are opened, and row groups are skipped by the ids. If the rows are too many to
     broadcast, Spark puts a Bloom filter of their places before the shuffle, provided that ``chosen`` has a filter.
     """
-    in_files = log.where(among("_metadata.file_path", chosen, "place.file", MAX_FILES))
-    wanted = in_files.where(among(id_column, chosen, "attempt_id"))
+    wanted = with_files(log).where(among(chosen, {FILE: "place.file", id_column: "attempt_id"}))
     bodies = wanted.selectExpr(f"{_ROW} AS row", f"{id_column} AS attempt_id", "body AS document")
     return bodies.join(chosen.selectExpr("* EXCEPT (place)", "place.row"), ["row", "attempt_id"]).drop("row")

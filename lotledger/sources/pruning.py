@@ -6,14 +6,21 @@ the file listing and the Parquet reader instead. They may admit other rows too,
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from lotledger.schemas import Table
-
 # A condition lists this many values at most. Beyond that it names only the lowest and the highest.
 MAX_VALUES = 2000
+# The planner holds a listing of all files anyway, so a condition may name many of them.
+MAX_FILES = 100_000
+# The column in which a scan gives the file of each row.
+FILE = "_file"
+
+
+def with_files(scan: DataFrame) -> DataFrame:
+    """Add FILE to rows that are read straight from files."""
+    return scan.selectExpr("*", f"_metadata.file_path AS {FILE}")
 
 
 def one_of(column: str, values: Iterable[str | int]) -> str:
@@ -22,33 +29,25 @@ def one_of(column: str, values: Iterable[str | int]) -> str:
     return f"{column} IN ({listed})" if listed else "false"
 
 
-def among(column: str, batch: DataFrame, value: str | None = None, most: int | None = None) -> str:
-    """SQL that is true wherever ``column`` has one of the strings or integers that the SQL ``value`` has in ``batch``.
+def among(batch: DataFrame, columns: Mapping[str, str]) -> str:
+    """SQL that is true wherever each of ``columns`` has one of the strings or integers that its SQL has in ``batch``."""
+    values = batch.selectExpr(*columns.values()).toDF(*columns).dropna()
+    if len(some := values.take(MAX_VALUES + 1)) <= MAX_VALUES:
+        return " AND ".join(one_of(column, [row[column] for row in some]) for column in columns)
+    return " AND ".join(_listed_or_spanned(values, column) for column in columns)
 
-    By default that is the batch's own column of the same name.
-    """
-    values, most = batch.selectExpr(f"{value or column} AS value").dropna(), most or MAX_VALUES
-    if len(some := values.distinct().take(most + 1)) <= most:
-        return one_of(column, [row.value for row in some])
-    lowest, highest = values.selectExpr("min(value)", "max(value)").first()
-    return f"{column} BETWEEN {_literal(lowest)} AND {_literal(highest)}"
 
-
-def whereabouts(table: Table, batch: DataFrame) -> str:
-    """SQL for the partitions, buckets and row groups of ``table`` that can hold the rows which ``batch`` names.
-
-    The more of the table's columns the batch knows, the more of its partitions are ruled out.
-    """
-    known = {part.name: part.value for part in table.partitions if part.column in batch.columns}
-    if table.bucket_by in batch.columns:
-        known[table.bucket_by] = table.bucket_by
-    if not known:
-        return "true"
-    if len(some := batch.selectExpr(*known.values()).dropna().take(MAX_VALUES + 1)) <= MAX_VALUES:
-        return " AND ".join(one_of(name, [row[at] for row in some]) for at, name in enumerate(known))
-    return " AND ".join(among(name, batch, value) for name, value in known.items())
+def _listed_or_spanned(values: DataFrame, column: str) -> str:
+    most = MAX_FILES if column == FILE else MAX_VALUES
+    if len(some := values.select(column).distinct().take(most + 1)) <= most:
+        return one_of(column, [row[column] for row in some])
+    lowest, highest = values.selectExpr(f"min({column})", f"max({column})").first()
+    return f"{column} BETWEEN {_literal(lowest)} AND {_literal(highest)}"
 
 
 def _literal(value: str | int) -> str:
     """In hexadecimal, a string needs no escaping, and no part of it is taken for a variable."""
-    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+    if isinstance(value, int):
+        return f"{value}L"
+    is_plain = value.isascii() and value.isprintable() and not {"'", "\\", "$"} & set(value)
+    return f"'{value}'" if is_plain else f"string(X'{value.encode().hex()}')"

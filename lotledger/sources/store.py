@@ -22,9 +22,9 @@ from lotledger.schemas import Table
 from lotledger.session import prepare_session
 from lotledger.sources import table_files
 from lotledger.sources.files import Location
-from lotledger.sources.pruning import whereabouts
+from lotledger.sources.pruning import FILE
 from lotledger.sources.scratch import scratch_space, side_by_side
-from lotledger.sources.table_files import alike, bucket_count, dealt_like, is_attached, same_key, written_at
+from lotledger.sources.table_files import alike, bucket_count, dealt_like, is_attached, same_key, whereabouts, written_at
 
 # This many of a table's newest folders are merged into one, if they are of like size, so that reads stay cheap.
 MERGE_FOLDERS = 12
@@ -106,9 +106,13 @@ class Store:
         """
         return _live(table, self._current(table, matching).where(where))
 
-    def look_up(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The rows that match a staged ``batch``, read only from the files and row groups that can hold them."""
-        return self.read(table, batch, whereabouts(table, batch))
+    def locate(self, table: Table, batch: DataFrame | None = None) -> DataFrame:
+        """The current rows with their FILE, or those matching a staged ``batch``, sought only where they can lie.
+
+        A batch that was itself chosen from located rows leads straight to their files.
+        """
+        hint = "true" if batch is None else whereabouts(table, batch)
+        return _live(table, self._current(table, batch).where(hint), FILE)
 
     def changed_since(self, table: Table, version: int) -> DataFrame:
         """The current rows that were written or marked after the store had this version."""
@@ -299,8 +303,8 @@ def _marked(table: Table, rows: DataFrame, marks: DataFrame) -> DataFrame:
     return rows.join(marks, _is_later(table), "left").withColumns({name: F.expr(sql) for name, sql in changes.items()})
 
 
-def _live(table: Table, versions: DataFrame) -> DataFrame:
-    return versions.where("_deleted IS NULL").selectExpr(*table.columns)
+def _live(table: Table, versions: DataFrame, *further: str) -> DataFrame:
+    return versions.where("_deleted IS NULL").selectExpr(*table.columns, *further)
 
 
 def _checked_columns(table: Table) -> list[str]:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from lotledger.schemas import Table
 from lotledger.session import setting
+from lotledger.sources.pruning import FILE, among, with_files
 
 # A lookup reads the Bloom filter of each row group that may hold its key, and then a page or two.
 ROW_GROUP_ROWS = 8192
@@ -52,7 +53,7 @@ def bucket_count(folder: str) -> int:
 
 def write(rows: DataFrame, table: Table, root: str, folder: str) -> None:
     """Write rows of ``table`` to a :func:`new_folder`. A bucket is written by one task, as a file per partition."""
-    path, placed = f"{root}/{folder}", _with_partitions(rows, table)
+    path, placed = f"{root}/{folder}", _with_partitions(rows.drop(FILE), table)
     partitions = [partition.name for partition in table.partitions]
     if not (buckets := bucket_count(folder)):
         placed.write.parquet(path, partitionBy=partitions or None)
@@ -81,17 +82,26 @@ def alike(folders: Sequence[str]) -> list[list[str]]:
 
 
 def scan(spark: SparkSession, table: Table, root: str, folders: Sequence[str]) -> DataFrame:
-    """All rows in folders that are :func:`alike`, with ``_version``, ``_deleted`` and the table's partition columns."""
+    """All rows in folders that are :func:`alike`, with ``_version``, ``_deleted``, FILE and the table's partitions."""
     schema = _file_schema(table)
     if not folders:
-        rows = spark.sql(f"SELECT inline(CAST(NULL AS array<{schema.simpleString()}>)) LIMIT 0")
-    elif is_attached(folders[0]):
-        rows = spark.read.schema(schema).parquet(*folders)
-    elif _COMMIT in folders[0]:
+        nothing = f"SELECT inline(CAST(NULL AS array<{schema.add(FILE, 'string').simpleString()}>)) LIMIT 0"
+        return _with_partitions(spark.sql(nothing), table)
+    if _COMMIT in folders[0] and not is_attached(folders[0]):
         return _scan_commits(spark, table, root, tuple(folders))
-    else:
-        rows = spark.read.schema(schema).parquet(*[f"{root}/{folder}" for folder in folders])
-    return _with_partitions(rows, table)
+    paths = [folder if is_attached(folder) else f"{root}/{folder}" for folder in folders]
+    return _with_partitions(with_files(spark.read.schema(schema).parquet(*paths)), table)
+
+
+def whereabouts(table: Table, batch: DataFrame) -> str:
+    """SQL for the partitions, files, buckets and row groups of a :func:`scan` that can hold the rows of ``batch``.
+
+    Only the batch's keys count, unless it has FILE and so comes from the table itself.
+    """
+    trusted = set(batch.columns) if FILE in batch.columns else set(batch.columns) & set(table.key)
+    known = {part.name: part.value for part in table.partitions if part.column in trusted}
+    known |= {column: column for column in (FILE, table.bucket_by) if column in trusted}
+    return among(batch, known) if known else "true"
 
 
 def same_key(table: Table, prefix: str, columns: Sequence[str]) -> Column:
@@ -132,7 +142,7 @@ def _scan_commits(spark: SparkSession, table: Table, root: str, folders: tuple[s
         schema.add(partition.name, "string")
     if not (buckets := bucket_count(folders[0])):
         reader = spark.read.schema(schema).option("basePath", parent)
-        return reader.parquet(*[f"{root}/{folder}" for folder in folders]).drop("commit")
+        return with_files(reader.parquet(*[f"{root}/{folder}" for folder in folders])).drop("commit")
 
     names = ",".join(folder.rpartition("/")[2] for folder in folders)
     # Spark would look for the log of a streaming sink under the pattern, and warn at length that there is none.
@@ -142,7 +152,7 @@ def _scan_commits(spark: SparkSession, table: Table, root: str, folders: tuple[s
                 CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS LOCATION :pattern""",
             {"parent": parent, "pattern": f"{parent}/{{{names}}}"},
         )
-        return spark.table(name).select(*schema.fieldNames())
+        return with_files(spark.table(name)).drop("commit")
 
 
 @contextmanager

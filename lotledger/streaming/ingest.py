@@ -18,6 +18,7 @@ from lotledger.operators.keyed import aggregate, updated_rows
 from lotledger.operators.layout import union_all
 from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_KEY, RAW_LISTING_JSON, Table
 from lotledger.sites import SITE1, SITE2, HtmlSite, JsonSite, Site
+from lotledger.sources.lookup import look_up
 from lotledger.sources.pruning import among
 from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
@@ -26,6 +27,7 @@ from lotledger.streaming.sink import Sink
 
 _ATTEMPT_KEY = [*LISTING_KEY, "attempt_id"]
 _PAYLOAD = [*_ATTEMPT_KEY, "fingerprint"]
+_BY_ATTEMPT = {"attempt_id": "attempt_id"}
 
 # The visits of a browser. ``eligible`` is null for one that has failed so far; ``seq`` is the response that decides.
 JUDGED_ATTEMPTS = Table(
@@ -75,7 +77,7 @@ def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
         judged = stage(_judged(site, site.answers(batch, "body")))
-        begun = store.read(JUDGED_ATTEMPTS, matching=judged, where=among("attempt_id", judged))
+        begun = store.read(JUDGED_ATTEMPTS, matching=judged, where=among(judged, _BY_ATTEMPT))
         parts = union_all([judged.drop("document"), begun.selectExpr("*", "eligible IS NOT NULL AS counted")])
         measures = [f"min_by({name}, seq) AS {name}" for name in ("seq", "eligible", "reason", "fingerprint")]
         measures += ["min(attempted_at) AS attempted_at", "any(counted) AS counted"]
@@ -83,7 +85,7 @@ def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -
         verdicts = stage(_verdicts(store, _completed(store, _merged(store, visits), visits)))
 
         accepted = judged.where("document IS NOT NULL")
-        not_at_hand = among("attempt_id", _to_keep(verdicts).join(accepted, _PAYLOAD, "left_anti"))
+        not_at_hand = among(_to_keep(verdicts).join(accepted, _PAYLOAD, "left_anti"), _BY_ATTEMPT)
         payloads = union_all([accepted, store.read(ACCEPTED_PAYLOADS, where=not_at_hand)])
         return [
             Write(JUDGED_ATTEMPTS, visits),
@@ -175,12 +177,11 @@ def _reversibly(store: Store, kept: Write, verdicts: DataFrame) -> list[Write]:
     A document that another job has stored since is not the stream's to undo, and stays. Stored documents
     are read only by a batch that displaces or undoes one.
     """
-    foreign = store.read(kept.table, matching=verdicts.where("ingested AND own_fingerprint IS NULL"))
-    displaced = store.look_up(kept.table, stage(foreign.select(*LISTING_KEY, "created_at")))
+    displaced = look_up(store, kept.table, verdicts.where("ingested AND own_fingerprint IS NULL"))
     wanted = verdicts.where("undone").select(*LISTING_KEY, "own_fingerprint")
     if wanted.isEmpty():
         return [kept, Write(DISPLACED_PAYLOADS, displaced)]
-    stored = store.look_up(kept.table, wanted).join(wanted, LISTING_KEY)
+    stored = look_up(store, kept.table, wanted).join(wanted, LISTING_KEY)
     undone = stage(stored.where("md5(raw_json) = own_fingerprint").select(*LISTING_KEY))
     restored = store.read(DISPLACED_PAYLOADS, matching=undone)
     return [

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotledger.functions.text import fold
 from lotledger.jobs.run import Run
-from lotledger.operators.keyed import latest, newer_than, within_span
+from lotledger.operators.keyed import within_span
 from lotledger.operators.layout import union_all
 from lotledger.plans import conform
 from lotledger.schemas import LISTING_KEY, Table
@@ -16,6 +16,7 @@ from lotledger.sites import SITE1
 from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store, Write
 from lotledger.streaming.sink import Sink
+from lotledger.streaming.versions import new_leaders
 
 _HOUR_KEY = ["source_site", "hour_start"]
 _MONTH_KEY = ["make_key", "end_month"]
@@ -41,6 +42,7 @@ COUNTED_VERSIONS = Table(
     """source_site string, source_listing_id string, transformed_at timestamp, change_id bigint,
        make_key string, end_month date, sold boolean, sale_price int""",
     key=LISTING_KEY,
+    bucket_by="source_listing_id",
 )
 
 _FETCH_COUNTERS = {
@@ -80,24 +82,24 @@ def stream_fetch_health(sink: Sink, fetch_log: DataFrame) -> StreamingQuery:
 def stream_market_totals(sink: Sink, changes: DataFrame) -> StreamingQuery:
     """Keep market_totals current: per make and month, over the newest valid version of each staged listing.
 
-    A replaced version is subtracted from its own make and month, and a group left empty is removed.
+    A replaced version is subtracted from its own make and month, and a group left empty is removed. The stream's
+    state tells which listings a batch corrects, and only their counted versions are looked up.
     """
     store = sink.store
 
     def plan(batch: DataFrame, run: Run) -> list[Write]:
-        groups = {"make_key": fold("make"), "end_month": F.trunc("auction_end_date", "month")}
-        versions = conform.valid_changes(conform.with_violation(batch)).withColumns(groups)
-        newest = stage(latest(versions.select(*COUNTED_VERSIONS.columns), LISTING_KEY, conform.VERSION_ORDER))
-        counted = store.read(COUNTED_VERSIONS, matching=newest)
-        winners = newer_than(newest, counted, LISTING_KEY, conform.VERSION_ORDER)
-        replaced = counted.join(winners.select(*LISTING_KEY), LISTING_KEY, "left_semi")
+        winners = stage(batch)
+        replaced = store.locate(COUNTED_VERSIONS, winners.where("replaces"))
         totals = stage(_added(store, MARKET_TOTALS, _shares(winners, 1).unionByName(_shares(replaced, -1))))
         return [
             Write(MARKET_TOTALS, totals.where("listing_count > 0"), deleted=totals.where("listing_count = 0")),
             Write(COUNTED_VERSIONS, winners),
         ]
 
-    return sink.start("market-totals", changes, plan)
+    groups = {"make_key": fold("make"), "end_month": F.trunc("auction_end_date", "month")}
+    versions = conform.valid_changes(conform.with_violation(changes)).withColumns(groups)
+    leaders = new_leaders(versions.select(*COUNTED_VERSIONS.columns), LISTING_KEY, conform.VERSION_ORDER)
+    return sink.start("market-totals", leaders, plan)
 
 
 def _shares(versions: DataFrame, sign: int) -> DataFrame:

@@ -5,18 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lotledger.operators.keyed import latest
+from lotledger.operators.keyed import aggregate
 
 
 def new_leaders(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """In each micro-batch, the rows that are later by ``order`` than all that their key has had. Needs update mode.
 
+    ``replaces`` tells whether an earlier batch has given out a row of that key.
+
     It is a streaming aggregate: each task sends on one row of a hot key, and the state store is asked only for the
     keys of the batch. Update mode gives out the leader of every such key, changed or not, so rows carry the time of
     their batch, which is the same when the batch is replayed. Of copies the earliest leads, so a copy is no news.
     """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    leaders = latest(stamped, keys, [*order, -F.unix_micros("_batch_time")])
-    return leaders.where(F.col("_batch_time") == F.current_timestamp()).drop("_batch_time")
+    values = ", ".join(column for column in rows.columns if column not in keys)
+    leaders = aggregate(
+        rows.selectExpr("*", "unix_micros(current_timestamp()) AS _batch"),
+        keys,
+        f"max_by(struct({values}, _batch), struct({', '.join(order)}, -_batch)) AS leader",
+        "min(_batch) < max(_batch) AS replaces",
+    )
+    news = leaders.where("leader._batch = unix_micros(current_timestamp())")
+    return news.select(*keys, "leader.*", "replaces").drop("_batch")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,17 +43,18 @@ def scanned(rows: DataFrame, column: str) -> Counter:
     return totals
 
 
-def spoil(folder: Path, column: str, unless: Callable[[pa.Table], bool] = lambda _: False) -> int:
-    """Deliberately corrupt a column in the row groups below ``folder``, so that reading it fails; gives their number."""
+def spoil(folder: Path, *columns: str, unless: Callable[[pa.Table], bool] = lambda _: False) -> int:
+    """Deliberately corrupt columns in the row groups below ``folder``, so that reading them fails; counts the groups."""
     spoilt = 0
     for file in [path for path in folder.rglob("*.parquet") if path.is_file()]:
         content, parquet = bytearray(file.read_bytes()), pq.ParquetFile(file)
-        for number in range(parquet.num_row_groups):
-            if not unless(parquet.read_row_group(number)):
-                chunk = parquet.metadata.row_group(number).column(parquet.schema.names.index(column))
-                start = chunk.dictionary_page_offset or chunk.data_page_offset
-                content[start : start + chunk.total_compressed_size] = b"\xff" * chunk.total_compressed_size
-                spoilt += 1
+        groups = [number for number in range(parquet.num_row_groups) if not unless(parquet.read_row_group(number))]
+        for number, column in product(groups, columns):
+            chunk = parquet.metadata.row_group(number).column(parquet.schema.names.index(column))
+            start = chunk.dictionary_page_offset or chunk.data_page_offset
+            content[start : start + chunk.total_compressed_size] = b"\xff" * chunk.total_compressed_size
         file.write_bytes(content)
+        # The checksums span column borders, and would fail the columns that are still whole.
         file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        spoilt += len(groups)
     return spoilt

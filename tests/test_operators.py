@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators.components import connected_components
-from lotledger.operators.keyed import fill_ids, latest, newer_than, updated_rows, upserted_rows
+from lotledger.operators.keyed import fill_ids, latest, updated_rows, upserted_rows
 from lotledger.operators.ordered import look_back, take_first
 from lotledger.operators.quantiles import describe
 from tests.helpers import assert_same, frame, tuples
@@ -84,7 +84,6 @@ def test_keyed_changes(spark):
     upserted = upserted_rows(stored, changes, ["key"], on_insert={"born": F.lit(9)})
     assert tuples(upserted, *columns) == [("a", None, 1), ("b", "x", 1), ("c", "x", 9)]
     assert tuples(updated_rows(stored, changes, ["key"]), *columns) == [("a", None, 1), ("b", "x", 1)]
-    assert tuples(newer_than(changes, stored, ["key"], ["at"]), "key") == [("a",), ("c",)]
 
 
 def test_new_ids_are_unique_and_above_the_stored_ones(spark):

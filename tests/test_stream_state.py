@@ -11,7 +11,7 @@ from lotledger.plans.models import built_in_rules
 from lotledger.schemas import FETCH_LOG, LISTING_CHANGES, LISTINGS, QUARANTINED_CHANGES, RAW_LISTING_JSON, RESPONSE_LOG
 from lotledger.sources.folder import TableFolder
 from lotledger.sources.scratch import stage
-from lotledger.streaming import ingest, listings, standings
+from lotledger.streaming import ingest, listings, monitors, standings
 from lotledger.streaming.sink import Sink
 from tests.helpers import StoppingAfterCommit, collect, frame, june, stop_before_publishing, tuples, write_table
 from tests.samples import change, fetch, page, payload, response
@@ -58,6 +58,18 @@ def test_the_load_stream_loses_and_doubles_nothing_when_it_is_stopped(spark, sto
     assert tuples(store.read(QUARANTINED_CHANGES), "change_id") == [(3,), (9,)]
 
 
+def test_market_totals_look_up_only_the_versions_that_a_batch_replaces(store, land, tmp_path):
+    def follow(*changes):
+        monitors.stream_market_totals(Sink(store), land(LISTING_CHANGES, *changes)).awaitTermination()
+        return tuples(store.read(monitors.MARKET_TOTALS), "make_key", "listing_count", "turnover")
+
+    assert follow(*[change(100 + lot, f"lot{lot}", sale_price=1) for lot in range(50)]) == [("varnholt", 50, 50)]
+    counted = tmp_path / "store" / monitors.COUNTED_VERSIONS.name
+    assert spoil(counted, "source_listing_id", unless=lambda group: 107 in group["change_id"].to_pylist()) == 3
+    corrected, outdated = change(200, "lot7", make="Kestrune", sale_price=9), change(1, "lot8", sale_price=5)
+    assert follow(corrected, outdated, change(201, "new", sale_price=3)) == [("kestrune", 1, 9), ("varnholt", 50, 52)]
+
+
 def test_fetches_are_counted_once_without_a_history_even_across_stops(spark, store, land):
     first, older, rejected = (fetch(n, "1994-a", page(country=c)) for n, c in ((5, "USA"), (4, "USA"), (6, "CAN")))
     fetches = land(FETCH_LOG, first, first)

@@ -13,10 +13,11 @@ from lotledger.jobs import requested, transform
 from lotledger.jobs.run import Run
 from lotledger.jobs.writes import mark_processed
 from lotledger.plans.models import built_in_rules
-from lotledger.schemas import LISTING_KEY, LISTINGS, MODEL_MAPPINGS, RAW_LISTING_JSON, REJECTS
+from lotledger.schemas import LISTINGS, MODEL_MAPPINGS, RAW_LISTING_JSON, REJECTS
 from lotledger.sites import SITE2
 from lotledger.sources import pruning, table_files
 from lotledger.sources import store as store_module
+from lotledger.sources.lookup import look_up
 from lotledger.sources.store import Store, Write
 from tests.helpers import assert_same, frame, june, tuples, write_table
 from tests.samples import payload, stored
@@ -44,7 +45,8 @@ def requests_for(spark, *numbers):
 
 @pytest.mark.parametrize("listed_values", [2, 2000], ids=["many keys", "few keys"])
 def test_a_transform_reads_bodies_only_from_the_days_that_hold_waiting_rows(spark, store, monkeypatch, listed_values):
-    monkeypatch.setattr(pruning, "MAX_VALUES", listed_values)
+    for bound in ("MAX_VALUES", "MAX_FILES"):
+        monkeypatch.setattr(pruning, bound, listed_values)
     rules = built_in_rules(spark)
     loaded = [document(number, created_at=june(1 + number % 12, 23, 59)) for number in range(120)]
     put(store, [*loaded, document(500, raw_json="[]", created_at=june(3)), document(501, "site3", created_at=june(20))])
@@ -60,6 +62,17 @@ def test_a_transform_reads_bodies_only_from_the_days_that_hold_waiting_rows(spar
     assert tuples(summary, "counters['transformed_and_loaded']", "counters['transform_failed']") == [(4, 1)]
 
 
+def test_attached_data_is_read_only_in_the_files_of_the_wanted_rows(spark, store, monkeypatch, tmp_path):
+    monkeypatch.setattr(pruning, "MAX_VALUES", 2)
+    for part in range(5):
+        write_table(tmp_path, RAW, [document(n, processed=part != 1) for n in range(part, 50, 5)], f"part-{part}")
+    store.attach({RAW: tmp_path / f"{RAW.name}.parquet"})
+    assert spoil(tmp_path, "raw_json", unless=lambda group: group["id"][0].as_py() in (1, 3)) == 3
+    transform.transform_discovered(store, built_in_rules(spark), Run(), [SITE2])
+    requested.transform_listings(store, built_in_rules(spark), requests_for(spark, 3, 23, 48), Run(), [SITE2])
+    assert store.read(LISTINGS).count() == 10 + 3
+
+
 def test_a_named_listing_is_read_from_one_row_group(spark, store, monkeypatch, tmp_path):
     monkeypatch.setattr(table_files, "ROW_GROUP_ROWS", 100)
     for remainder in range(3):
@@ -69,12 +82,13 @@ def test_a_named_listing_is_read_from_one_row_group(spark, store, monkeypatch, t
     assert all(ids == sorted(ids) for ids in (file.read()["source_listing_id"].to_pylist() for file in files))
 
     # The key lies within the range of a row group in each file of its bucket, so five are left to the Bloom filters.
-    read = scanned(store.look_up(RAW, requests_for(spark, 3001)), "raw_json")
-    assert read["files"] == 6 and 0 < read["rows"] <= 100
+    sought = scanned(store.locate(RAW, requests_for(spark, 3001)), "url")
+    assert sought["files"] == 6 and 0 < sought["rows"] <= 100
+    assert scanned(look_up(store, RAW, requests_for(spark, 3001)), "raw_json") == {"files": 1, "rows": sought["rows"]}
     many = range(100, 6000, 400)
-    assert scanned(store.look_up(RAW, requests_for(spark, *many)), "raw_json")["rows"] <= 100 * len(many)
+    assert scanned(look_up(store, RAW, requests_for(spark, *many)), "raw_json")["rows"] <= 100 * len(many)
 
-    spoil(tmp_path / "store" / RAW.name, "raw_json", unless=lambda group: 3001 in group["id"].to_pylist())
+    spoil(tmp_path / "store" / RAW.name, *RAW.columns, unless=lambda group: 3001 in group["id"].to_pylist())
     summaries = requested.transform_listings(store, built_in_rules(spark), requests_for(spark, 3001, 7000), Run())
     assert tuples(summaries, "request_id", "outcome") == [(3001, "loaded"), (7000, "transform_failed")]
     assert tuples(store.read(LISTINGS), "mileage") == [(3001,)]
@@ -96,7 +110,7 @@ def test_reading_a_changed_table_shuffles_no_body(spark, store, set_conf, partit
     batch = requests_for(spark, 0, 1, 7, 11, 12)
     assert_same(store.read(RAW), [*rows.values(), namesake])
     assert_same(store.read(RAW, batch), [rows[number] for number in (0, 7, 11, 12)])
-    for result in (store.read(RAW), store.read(RAW, batch), store.look_up(RAW, batch)):
+    for result in (store.read(RAW), store.read(RAW, batch), look_up(store, RAW, batch)):
         operators = executed(result)
         assert carrying(operators, "Join", "raw_json") and not carrying(operators, "Exchange", "raw_json")
 
@@ -127,7 +141,7 @@ def test_folders_without_a_layout_are_read_and_merged_with_the_others(spark, sto
     store.commit([Write(replace(RAW, partitions=(), bucket_by=None), frame(spark, RAW.ddl, rows[:4]))])
     put(store, [], deleted=requests_for(spark, 0))
     put(store, rows[2:6])
-    assert_same(store.look_up(RAW, frame(spark, RAW.ddl, rows)), rows[1:6])
+    assert_same(look_up(store, RAW, frame(spark, RAW.ddl, rows)), rows[1:6])
     put(store, rows[5:])
     assert_same(store.read(RAW), rows[1:])
     assert len({file.partition("commit=")[2][:8] for file in store.read(RAW).inputFiles()}) == 1
@@ -137,12 +151,12 @@ def test_folders_without_a_layout_are_read_and_merged_with_the_others(spark, sto
 def test_any_site_key_and_time_can_be_stored_and_looked_up(spark, tmp_path, monkeypatch, listed_values):
     monkeypatch.setattr(pruning, "MAX_VALUES", listed_values)
     store = Store(spark, str(tmp_path / "a store's folder"))
-    texts = ["", " ", "-", "a/b=c%20", "é😀" * 200, "it's \\ ${env:HOME}", "__HIVE_DEFAULT_PARTITION__", "Ab", "ab", "007"]
+    texts = ["", " ", "-", "a/b=c%20", "é😀" * 200, "it's \\ ${env:HOME}", "__HIVE_DEFAULT_PARTITION__", "Ab", "ab", "07"]
     times = [june(1) + timedelta(days=days) for days in (-40_000, 0, 2_900_000)]
     rows = [document(n, text, source_listing_id=text, created_at=times[n % 3]) for n, text in enumerate(texts)]
     put(store, rows)
     for batch in (rows[::2], rows[1::2]):
-        assert_same(store.look_up(RAW, frame(spark, RAW.ddl, batch).select(*LISTING_KEY, "created_at")), batch)
+        assert_same(look_up(store, RAW, frame(spark, RAW.ddl, [row | {"created_at": june(9)} for row in batch])), batch)
 
 
 def test_the_records_of_a_run_are_read_from_the_files_of_its_days(spark, store, monkeypatch):
