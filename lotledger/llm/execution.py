@@ -35,12 +35,13 @@ def packed_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def unpacked_row(added: Mapping[str, Column]) -> Column:
+def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The columns of :func:`packed_row` again, with these added or replaced."""
     row = F.col("row")
     for name, value in added.items():
         row = row.withField(name, value)
-    return F.inline(F.array(row))
+    # The row is built before the generator. Built within it, a replaced field makes Spark prune the wrong columns.
+    return rows.select(row.alias("row")).select(F.inline(F.array("row")))
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:

@@ -31,7 +31,7 @@ from lotledger.llm.blocking import (
     shared_postings,
     tile_sides,
 )
-from lotledger.llm.execution import in_slices, packed_row, settle, unpacked_row
+from lotledger.llm.execution import in_slices, packed_row, settle, unpacked
 from lotledger.llm.links import SUMMARY_DDL, connect, summarize_links, with_classes, with_component
 from lotledger.llm.shingles import ordered_sets, rarity_order
 from lotledger.operators.keyed import aggregate
@@ -138,7 +138,7 @@ def drop_near_duplicates(
     rows = _identified(documents, id_column, text_column, packed_row())
     repeated = rows.join(settle(surplus.where("kept")), _DOCUMENT, "left_semi")
     once = aggregate(repeated, _DOCUMENT, "any_value(row) AS row")
-    return rows.join(surplus, _DOCUMENT, "left_anti").union(once).select(unpacked_row({}))
+    return unpacked(rows.join(surplus, _DOCUMENT, "left_anti").union(once), {})
 
 
 def _identified(documents: DataFrame, id_column: str, text_column: str, content: Column) -> DataFrame:

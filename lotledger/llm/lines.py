@@ -22,7 +22,7 @@ from lotledger.llm.blocking import (
     tile_sides,
 )
 from lotledger.llm.edit_distance import MAX_EDITS, Strings, segment_keys, within_edits
-from lotledger.llm.execution import in_slices, let, packed_row, settle, unpacked_row
+from lotledger.llm.execution import in_slices, let, packed_row, settle, unpacked
 from lotledger.operators.keyed import aggregate
 
 BLOCK_ROWS = 256
@@ -81,7 +81,7 @@ def dedup_lines(
         "n_removed": F.expr("bigint(coalesce(array_size(removed), 0))"),
         "n_near_removed": F.expr("bigint(coalesce(n_near, 0))"),
     }
-    return documents.select(*identity, packed_row()).join(removals, _DOCUMENT, "left").select(unpacked_row(added))
+    return unpacked(documents.select(*identity, packed_row()).join(removals, _DOCUMENT, "left"), added)
 
 
 def _without_lines(text: Column, removed: Column) -> Column:

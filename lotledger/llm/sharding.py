@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from lotledger.llm.execution import array_literal, count_up_to, packed_row, settle, unpacked_row
+from lotledger.llm.execution import array_literal, count_up_to, packed_row, settle, unpacked
 from lotledger.operators.layout import evaluate_once
 
 SAMPLES_PER_RANGE = 12
@@ -52,12 +52,17 @@ def assign_shards(
     placed = _with_range(evaluate_once(records.select(packed_row(), place.alias("place")), "place"), splitters)
     position = F.row_number().over(Window.partitionBy("range").orderBy("place")) - 1
     numbered = placed.select("row", layout[F.col("range")].alias("at"), position.alias("position"))
-    return numbered.select(unpacked_row({"shard": F.col("at.shard"), "slot": F.expr("at.first_slot + position")}))
+    return unpacked(numbered, {"shard": F.col("at.shard"), "slot": F.expr("at.first_slot + position")})
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder: one Parquet file per shard, in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, file_rows: int = 2**18) -> None:
+    """Write the result of :func:`assign_shards` to a new folder per shard.
+
+    A task sorts and writes a few runs of ``file_rows`` consecutive slots, each as a file, so that a large shard is
+    written by many.
+    """
+    runs = sharded.repartition("shard", F.expr(f"slot DIV {file_rows}")).sortWithinPartitions("shard", "slot")
+    runs.write.option("maxRecordsPerFile", file_rows).partitionBy("shard").parquet(path)
 
 
 def _with_range(rows: DataFrame, splitters: list[Place]) -> DataFrame:

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lotledger.llm.execution import array_literal, packed_row, settle, unpacked_row
+from lotledger.llm.execution import array_literal, packed_row, settle, unpacked
 
 HASH_PREFIX_BYTES = 4
 # Rules up to this weight and of up to this many shapes are broadcast, so that no page is shuffled.
@@ -45,7 +45,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ur
     few = 0 < len(weights) <= MAX_BROADCAST_SHAPES and sum(weights.values()) <= MAX_BROADCAST_BYTES
     claimed = (_claimed_in_place if few else _claimed_by_address)(located, compiled, list(weights))
     added = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("claim.rule")}
-    return claimed.select(unpacked_row(added | {"verdict": F.coalesce("claim.verdict", F.lit(default))}))
+    return unpacked(claimed, added | {"verdict": F.coalesce("claim.verdict", F.lit(default))})
 
 
 def _lower(host: Column) -> Column:

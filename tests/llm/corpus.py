@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import base64
+import os
 import random
 from collections.abc import Callable, Sequence
 from itertools import combinations
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.llm import queries
 from tests.helpers import frame
 
 # Names that the operators use for columns of their own, and one that needs quoting.
@@ -32,6 +37,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*columns or ["*"]).collect()), key=repr)
 
 
+def by_plain_sql(folder: str | Path, name: str) -> list[tuple]:
+    database = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+    return database.sql(queries.plain_sql(name)).fetchall()
+
+
+def read_ranks(name: str) -> dict[bytes, int]:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 def all_pairs(rows: Sequence[tuple], linked: Callable[[tuple, tuple], bool]) -> list[tuple[int | None, int]]:
     """Each row's component and number of links, found by trying every pair. A row starts with its id."""
     component, links = {row[0]: row[0] for row in rows}, [0] * len(rows)

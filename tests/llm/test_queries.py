@@ -3,9 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
-from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +11,7 @@ import corpus_pipeline
 from lotledger.llm import queries
 from lotledger.llm.execution import settle
 from tests.helpers import frame, read_rows
-from tests.llm.corpus import rows_of, with_clashes
+from tests.llm.corpus import by_plain_sql, rows_of, with_clashes
 
 TABLES = ("documents", "embeddings", "labels", "pages")
 COLUMNS = {
@@ -55,13 +53,6 @@ def test_empty_tables_give_no_rows_but_all_columns(spark, folder, tmp_path, name
     assert result.collect() == []
 
 
-def by_plain_sql(folder, name):
-    database = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-    return database.sql(queries.plain_sql(name)).fetchall()
-
-
 @pytest.mark.parametrize("name", ["similar_documents", "similar_embeddings", "url_verdicts"])
 def test_queries_equal_their_plain_sql(spark, folder, name):
     wanted = by_plain_sql(folder, name)
@@ -122,6 +113,22 @@ def test_each_pipeline_stage_takes_effect(spark, folder):
     assert sorted((row.doc_id, row.decoded_sha256) for row in tokens) == sorted(digests)
 
 
+def test_each_pipeline_stage_takes_repeated_rows_and_a_long_text(spark, folder):
+    # Made up for the test.
+    long = " ".join(f"w{number}" for number in range(100_000))
+    odd = [(-1, "w1 w2 w3 twice", "en", "a", 14)] * 2 + [(-2, long, "en", "a", len(long)), (-3, None, None, None, None)]
+    given = queries.read_table(spark, folder, "documents")
+    docs = given.union(frame(spark, given.schema.toDDL(), odd))
+    results = {name: stage(spark, docs, folder).where("doc_id < 0").collect() for name, stage in corpus_pipeline.STAGES}
+    copies = {name: Counter(row.doc_id for row in rows) for name, rows in results.items()}
+    assert copies["toxicity"] == copies["line_dedup"] == copies["byte_bpe"] == {-1: 2, -2: 1, -3: 1}
+    assert copies["jaccard_join"] == {-1: 1, -2: 1, -3: 1}
+    assert copies["source_mixing"].items() <= {(-1, 2), (-2, 1)}
+    tokens = results.pop("byte_bpe")
+    assert {row.text for rows in results.values() for row in rows if row.doc_id == -2} == {long}
+    assert hashlib.sha256(long.encode()).hexdigest() in [row.decoded_sha256 for row in tokens]
+
+
 def test_each_pipeline_stage_takes_an_empty_table(spark, folder):
     docs = with_clashes(queries.read_table(spark, folder, "documents")).limit(0)
     columns = docs.columns

@@ -5,11 +5,14 @@ import sys
 
 from pyspark import cloudpickle
 
-from lotledger.llm import blocking, bpe, embeddings, fingerprints, jaccard, lines, shingles, text_cnn
+from lotledger.llm import blocking, bpe, embeddings, fingerprints, jaccard, lines, neighbours, shingles, text_cnn
+from lotledger.llm.centroids import forest_sums
+from lotledger.llm.repair import Costs, block_paths
 
 
 def test_task_code_travels_by_value():
     joins = [blocking._keep_shared, jaccard._compare_tiles, embeddings._compare_tile, lines._candidates]
     per_text = [shingles.ordered_sets, lines._digest_lines, fingerprints.digests, bpe.Tokenizer, text_cnn]
+    others = [neighbours._search_shard, neighbours.build_graph, forest_sums, block_paths, Costs()]
     loader = "import pickle, sys; sys.modules['lotledger'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(joins + per_text), check=True)
+    subprocess.run([sys.executable, "-c", loader], input=cloudpickle.dumps(joins + per_text + others), check=True)
