@@ -30,7 +30,7 @@ def one_of(column: str, values: Iterable[str | int]) -> str:
 
 
 def among(batch: DataFrame, columns: Mapping[str, str]) -> str:
-    """SQL that is true wherever each of ``columns`` has one of the strings or integers that its SQL has in ``batch``."""
+    """SQL that holds wherever each of ``columns`` has a string or integer that its own SQL gives in ``batch``."""
     values = batch.selectExpr(*columns.values()).toDF(*columns).dropna()
     if len(some := values.take(MAX_VALUES + 1)) <= MAX_VALUES:
         return " AND ".join(one_of(column, [row[column] for row in some]) for column in columns)

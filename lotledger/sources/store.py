@@ -24,7 +24,7 @@ from lotledger.sources import table_files
 from lotledger.sources.files import Location
 from lotledger.sources.pruning import FILE
 from lotledger.sources.scratch import scratch_space, side_by_side
-from lotledger.sources.table_files import alike, bucket_count, dealt_like, is_attached, same_key, whereabouts, written_at
+from lotledger.sources.table_files import alike, bucket_count, dealt_like, is_attached, same_key, written_at
 
 # This many of a table's newest folders are merged into one, if they are of like size, so that reads stay cheap.
 MERGE_FOLDERS = 12
@@ -111,7 +111,7 @@ class Store:
 
         A batch that was itself chosen from located rows leads straight to their files.
         """
-        hint = "true" if batch is None else whereabouts(table, batch)
+        hint = "true" if batch is None else table_files.whereabouts(table, batch)
         return _live(table, self._current(table, batch).where(hint), FILE)
 
     def changed_since(self, table: Table, version: int) -> DataFrame:

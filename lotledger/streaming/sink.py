@@ -35,5 +35,5 @@ class Sink:
                 batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{self.store.root}/_streams/{name}")
-        return writer.foreachBatch(commit_batch).trigger(**trigger).start()
+        writer = rows.writeStream.option("checkpointLocation", f"{self.store.root}/_streams/{name}")
+        return writer.outputMode("update").foreachBatch(commit_batch).trigger(**trigger).start()

@@ -44,7 +44,7 @@ def scanned(rows: DataFrame, column: str) -> Counter:
 
 
 def spoil(folder: Path, *columns: str, unless: Callable[[pa.Table], bool] = lambda _: False) -> int:
-    """Deliberately corrupt columns in the row groups below ``folder``, so that reading them fails; counts the groups."""
+    """Deliberately corrupt columns in the row groups below ``folder``, so that reads fail; counts the groups."""
     spoilt = 0
     for file in [path for path in folder.rglob("*.parquet") if path.is_file()]:
         content, parquet = bytearray(file.read_bytes()), pq.ParquetFile(file)
