@@ -6,7 +6,7 @@ Algorithm for Computing Levenshtein and Damerau Edit Distances" (2003). Edits co
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -37,6 +37,33 @@ def segment_keys(strings: Strings, edits: int) -> tuple[np.ndarray, np.ndarray]:
     less would have. Segment i can be found at most i places from where it started, and at most
     ``edits`` - i places from where the difference in length puts it.
     """
+    return _segments(strings, edits)[:2]
+
+
+def remainder_keys(
+    texts: Sequence[str], trails: Sequence[Container[int]], depth: int, edits: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of what is left of texts when ``depth`` segments, with keys in their ``trails``, are cut out in turn.
+
+    Two close strings stay as close without the segment that survived between them. So all strings under one key
+    can be joined again by their remainders, under keys that include that one. Gives the keys, the number of the
+    text of each, and whether it is indexed there.
+    """
+    owner, above, indexed = np.arange(len(texts)), None, np.ones(len(texts), bool)
+    while True:
+        keys, own, start, end = _segments(Strings(texts), edits)
+        if above is not None:
+            keys = mix((keys + above[:, None]).view(np.uint64)).view(np.int64)
+        if not depth:
+            return keys.ravel(), owner.repeat(len(own)), (indexed[:, None] & own).ravel()
+        followed = [[key in trails[text] for key in row] for text, row in zip(owner, keys.tolist())]
+        row, column = np.nonzero(np.reshape(followed, keys.shape))
+        texts = [texts[at][:cut] + texts[at][rest:] for at, cut, rest in zip(row, start[row, column], end[row, column])]
+        owner, above, indexed, depth = owner[row], keys[row, column], indexed[row] & own[column], depth - 1
+
+
+def _segments(strings: Strings, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The result of :func:`segment_keys`, and where in its string each segment starts and ends."""
     probes = [
         (shorter_by, segment, shift)
         for shorter_by in range(edits + 1)
@@ -52,7 +79,8 @@ def segment_keys(strings: Strings, edits: int) -> tuple[np.ndarray, np.ndarray]:
     running = np.cumsum(_powers(int(GOLDEN), len(strings.codes)) * strings.codes)
     content = (running[end - 1] - running[start - 1]) * _powers(pow(int(GOLDEN), -1, 2**64), len(running))[start]
     keys = mix(mix(content) + (length * (edits + 1) + segment).astype(np.uint64))
-    return keys.view(np.int64), (shorter_by == 0) & (shift == 0)
+    own = (shorter_by == 0) & (shift == 0)
+    return keys.view(np.int64), own, start - strings.starts[:, None], end - strings.starts[:, None]
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,13 @@ from lotledger.llm.blocking import (
     shared_postings,
     tile_sides,
 )
-from lotledger.llm.edit_distance import MAX_EDITS, Strings, segment_keys, within_edits
-from lotledger.llm.execution import in_slices, let, packed_row, settle, unpacked
+from lotledger.llm.edit_distance import MAX_EDITS, Strings, remainder_keys, segment_keys, within_edits
+from lotledger.llm.execution import array_literal, in_slices, let, packed_row, settle, unpacked
 from lotledger.operators.keyed import aggregate
 
 BLOCK_ROWS = 256
+# A group is partitioned again if its undecided lines fill more blocks than this for each key that they hold there.
+CROWDED_BLOCKS = 2
 _PAIRS_AT_ONCE = 2**16
 _HASHED_AT_ONCE = 2**17
 # The hash of the text tells apart rows that share an id.
@@ -66,10 +68,9 @@ def dedup_lines(
     firsts = settle(aggregate(lines, [*_LINE, "weight"], f"min({place}) AS first", "count(*) AS copies"))
     repeats = lines.join(firsts.where("copies > 1"), _LINE).where(f"{place} != first")
 
-    keys_per_line = segment_keys(Strings([]), max_edits)[0].shape[1]
-    neighbours = _neighbours(texts, max_edits, min_chars, lines.count() * keys_per_line)
+    neighbours = _neighbours(texts, max_edits, min_chars, lines.count())
     members = settle(neighbours.join(firsts.select("item", "weight", "first.*"), "item"))
-    near = _near_repeats(_with_lines(members, texts), max_edits)
+    near = _near_repeats(_with_lines(members, texts).withColumn("trail", array_literal([], "bigint")), max_edits)
 
     gone = repeats.selectExpr(*_PLACE, "false AS near").union(near.selectExpr(*_PLACE, "true"))
     counted = "size(collect_set(line_no) FILTER (WHERE near)) AS n_near"
@@ -112,7 +113,7 @@ def _digest_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(columns, names=[*_PLACE, *_LINE, "weight"])
 
 
-def _neighbours(texts: DataFrame, max_edits: int, min_chars: int, expected_keys: int) -> DataFrame:
+def _neighbours(texts: DataFrame, max_edits: int, min_chars: int, line_count: int) -> DataFrame:
     """The lines that probe another's segment, or whose segment another probes."""
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[Postings]:
@@ -125,7 +126,33 @@ def _neighbours(texts: DataFrame, max_edits: int, min_chars: int, expected_keys:
                 items = _digests(lines)[:, 0]
                 yield np.concatenate(keys).ravel(), items.repeat(len(indexed)), np.tile(indexed, len(lines))
 
-    shared = shared_postings(texts.select("text"), post, expected_keys)
+    return _gathered(texts.select("text"), post, line_count, max_edits)
+
+
+def _by_remainders(members: DataFrame, max_edits: int, depth: int) -> DataFrame:
+    """The members of the groups that these lines form once the segments under their keys are cut out.
+
+    A line's ``trail`` has the keys of all groups that it has come through, from which its remainders are made anew.
+    """
+    trail = "array_distinct(flatten(collect_list(keys)) || any_value(trail)) AS trail"
+    lines = settle(aggregate(members, ["item", "weight", *_PLACE, "line"], trail))
+
+    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[Postings]:
+        for batch in batches:
+            weights = batch["weight"].to_numpy().astype(np.int64) * batch["trail"].value_lengths().to_numpy()
+            for part in arrays.slices(weights, _HASHED_AT_ONCE):
+                trails = [set(keys) for keys in batch["trail"][part].to_pylist()]
+                keys, owner, indexed = remainder_keys(batch["line"][part].to_pylist(), trails, depth, max_edits)
+                yield keys, batch["item"][part].to_numpy()[owner], indexed
+
+    remainders = lines.selectExpr("sum(size(trail))").first()[0]
+    return _gathered(lines, post, remainders, max_edits).join(lines, "item")
+
+
+def _gathered(
+    rows: DataFrame, post: Callable[[Iterable[pa.RecordBatch]], Iterator[Postings]], strings: int, max_edits: int
+) -> DataFrame:
+    shared = shared_postings(rows, post, strings * segment_keys(Strings([]), max_edits)[0].shape[1])
     return neighbourhoods(shared.selectExpr("key", "item", "role > 0 AS indexed"))
 
 
@@ -139,11 +166,12 @@ def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
     return members.join(texts.join(requests, _DOCUMENT).select(*_DOCUMENT, F.inline(picked)), _PLACE)
 
 
-def _near_repeats(members: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(members: DataFrame, max_edits: int, depth: int = 0) -> DataFrame:
     """The places of the members that are close to an earlier one, some of them more than once.
 
     One such partner decides a line. So each block is searched by itself, and the survivors are dealt anew
     for as long as that halves them. Only the last survivors meet their whole group, removed lines included.
+    Where they are still many, as under a shared template, the group is partitioned again instead.
     """
     dealt = into_blocks(members, ["pivot"], BLOCK_ROWS)
     found = settle(_search_tiles(dealt, max_edits))
@@ -156,6 +184,12 @@ def _near_repeats(members: DataFrame, max_edits: int) -> DataFrame:
             break
         found, before = found.union(settle(_search_tiles(contenders, max_edits))), left
     marked = split.join(found.distinct().withColumn("removed", F.lit(True)), _PLACE, "left")
+    crowded = f"count_if(removed IS NULL) > {CROWDED_BLOCKS * BLOCK_ROWS} * avg(size(keys)) AS crowded"
+    crowds = settle(aggregate(marked, ["pivot"], crowded).where("crowded"))
+    if not crowds.isEmpty():
+        finer = _by_remainders(marked.join(crowds, "pivot", "left_semi"), max_edits, depth + 1)
+        found = found.union(_near_repeats(finer, max_edits, depth + 1))
+        marked = marked.join(crowds, "pivot", "left_anti")
     return found.union(_search_tiles(into_tiles(marked, ["pivot"], BLOCK_ROWS, "removed IS NOT NULL"), max_edits))
 
 

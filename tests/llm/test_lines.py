@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from lotledger.llm.edit_distance import Strings, segment_keys, within_edits
+from lotledger.llm import lines
+from lotledger.llm.edit_distance import Strings, remainder_keys, segment_keys, within_edits
 from lotledger.llm.lines import dedup_lines
 from tests.llm.corpus import CLASHING, levenshtein, misspelt, rows_of, texts
 
@@ -28,6 +29,45 @@ def test_the_filter_and_the_band_agree_with_the_full_table(edits):
             assert set(keys[0, indexed]) & set(keys[1])
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_close_strings_share_a_key_however_many_shared_segments_are_cut_out(edits):
+    chance = random.Random(edits)
+    for _ in range(60):
+        base = "".join(chance.choices("abcdefgh", k=chance.choice([3 * edits + 1, 20, 70])))
+        pair, trail = sorted([base, misspelt(chance, base, edits, "abcdefgh")], key=len), set()
+        for depth in range(5):
+            keys, owner, indexed = remainder_keys(pair, [trail, trail], depth, edits)
+            shared = set(keys[indexed & (owner == 0)].tolist()) & set(keys[owner == 1].tolist())
+            assert shared
+            trail |= shared
+
+
+def templated(chance, count, template, free):
+    return [template.format("".join(chance.choices("abcdefghijklmnopqrstuvwxyz ", k=free))) for _ in range(count)]
+
+
+def test_unrelated_lines_behind_one_template_enter_tiles_in_proportion_to_their_number(spark, tile_rows):
+    totals = []
+    for count in (2000, 8000):
+        reviews = templated(random.Random(0), count, "Posted by a verified buyer: {}", 52)
+        assert dedup_lines(texts(spark, list(enumerate(reviews)))).where("n_removed > 0").isEmpty()
+        totals.append(sum(tile_rows) - sum(totals))
+    assert totals[1] <= 5 * totals[0] <= 10 * 2000
+
+
+def test_close_lines_among_many_of_one_template_are_all_found(spark, tiny_tiles, monkeypatch):
+    depths, by_remainders = [], lines._by_remainders
+    monkeypatch.setattr(lines, "_by_remainders", lambda *given: depths.append(given[2]) or by_remainders(*given))
+    chance = random.Random(1)
+    given = templated(chance, 400, "Posted by a verified buyer of this item: {} (report)", 24)
+    given += [misspelt(chance, chance.choice(given), chance.randrange(1, 6), "xyz") for _ in range(150)]
+    chance.shuffle(given)
+    earlier, later = np.triu_indices(len(given), 1)
+    wanted = set(later[within_edits(Strings(given), earlier, later, 3)].tolist())
+    found = dedup_lines(texts(spark, list(enumerate(given)))).where("n_removed > 0")
+    assert {row.doc_id for row in found.collect()} == wanted and len(wanted) > 100 and max(depths) >= 2
+
+
 def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, tiny_tiles):
     chance = random.Random(0)
     bases = ["".join(chance.choices("abcé ", k=chance.randrange(8, 30))) for _ in range(40)]
@@ -69,9 +109,9 @@ def test_odd_rows(spark):
         (6, f"{long[:400_000]}!?{long[400_001:]}\nend", "end"),
         (7, f"{many}\n{many}", many),
     ]
-    documents = texts(spark, [case[:2] for case in cases])
+    documents = texts(spark, [case[:2] for case in cases]).selectExpr("*", "'x' AS removed_lines", "'x' AS n_removed")
     found = dedup_lines(documents)
-    assert found.columns == [*documents.columns, "removed_lines", "n_removed", "n_near_removed"]
+    assert found.columns == [*documents.columns, "n_near_removed"] and dict(found.dtypes)["n_removed"] == "bigint"
     assert rows_of(found, "doc_id", "text", "row") == sorted(((i, text, "extra") for i, _, text in cases), key=repr)
 
 
