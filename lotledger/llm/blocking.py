@@ -43,7 +43,7 @@ def shared_postings(
 
     ``post`` turns batches of ``rows`` into arrays of keys, items and roles, about ``expected`` in all.
     They are shuffled as one packed row per batch and bucket of keys. A hot key sends one posting per
-    batch to its bucket and spreads the others over all buckets; these pass unchecked.
+    batch to its bucket and spreads the others over all buckets; these pass unchecked, and may come twice.
     """
     buckets = max(MIN_BUCKETS, math.ceil(expected / BUCKET_POSTINGS))
 
@@ -71,17 +71,41 @@ def _packed(keys: np.ndarray, items: np.ndarray, roles: np.ndarray, buckets: int
     return pa.record_batch({"bucket": bucket[by_bucket[bounds[:-1]]], "postings": as_binary(postings, bounds)})
 
 
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    postings = flat_bytes(bucket["postings"].combine_chunks())[0].view(_POSTING)
+def _keep_shared(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sift a bucket whenever it has grown by twice its expected size, so that a hot key is never held whole."""
+    held, arrived = [], 0
+    for batch in bucket:
+        held.append(flat_bytes(batch["postings"])[0].view(_POSTING))
+        if (arrived := arrived + len(held[-1])) > 2 * BUCKET_POSTINGS:
+            postings = np.unique(np.concatenate(held))
+            runs = run_bounds(postings["key"])
+            postings["crowded"] = _is_shared(postings) | np.repeat(np.diff(runs) >= CROWD, np.diff(runs))
+            # One posting of each shared key stays behind, to let pass those that are still to come.
+            leaving = postings["crowded"].copy()
+            leaving[runs[:-1]] = False
+            held, arrived = [postings[~leaving]], 0
+            yield from _distinct(postings[leaving])
+    postings = np.concatenate(held)
+    yield from _distinct(postings[_is_shared(postings)])
+
+
+def _is_shared(postings: np.ndarray) -> np.ndarray:
     by_key = np.argsort(postings["key"])
     runs = run_bounds(postings["key"][by_key])
     items, starts = postings["item"][by_key], runs[:-1]
-    shared = np.minimum.reduceat(items, starts) != np.maximum.reduceat(items, starts)
-    shared &= np.maximum.reduceat(postings["role"][by_key], starts) > 0
-    shared |= np.logical_or.reduceat(postings["crowded"][by_key], starts)
-    kept = postings[by_key[np.repeat(shared, np.diff(runs))]]
-    columns = ["key", "item", "role"]
-    return pa.table({name: kept[name].copy() for name in columns}).group_by(columns, use_threads=False).aggregate([])
+    of_key = np.minimum.reduceat(items, starts) != np.maximum.reduceat(items, starts)
+    of_key &= np.maximum.reduceat(postings["role"][by_key], starts) > 0
+    of_key |= np.logical_or.reduceat(postings["crowded"][by_key], starts)
+    shared = np.empty(len(postings), bool)
+    shared[by_key] = np.repeat(of_key, np.diff(runs))
+    return shared
+
+
+def _distinct(postings: np.ndarray) -> list[pa.RecordBatch]:
+    """In order of key, in which they compress well."""
+    columns, in_order = ["key", "item", "role"], postings[np.argsort(postings["key"])]
+    table = pa.table({name: in_order[name].copy() for name in columns})
+    return table.group_by(columns, use_threads=False).aggregate([]).to_batches()
 
 
 def neighbourhoods(postings: DataFrame) -> DataFrame:
