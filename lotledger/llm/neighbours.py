@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, from a robust-pruned graph per shard.
 
-Vectors are dealt to shards by a hash of their id, so copies and clusters of any size spread evenly. A task
+Distinct rows are dealt to shards by their hash, so copies and clusters of any size spread evenly. A task
 builds the graph of a shard. A search sends each block of queries to every shard, and only the best few
 of each shard travel on to be merged. The index is a plain table: write it anywhere and search it later.
 """
@@ -54,7 +54,8 @@ def build_index(
         raise ValueError("need a positive shard size, degree and beam, and an alpha of 1 or more")
     rows = _usable(vectors, id_column, vector_column)
     sizes = settle(aggregate(rows, ["width"], f"ceil(count(*) / {shard_rows}) AS shards"))
-    dealt = rows.join(sizes, "width").withColumn("shard", F.expr(f"int(pmod(xxhash64({int(seed)}, id), shards))"))
+    shard = F.expr(f"int(pmod(xxhash64({int(seed)}, id, vector), shards))")
+    dealt = rows.distinct().join(sizes, "width").withColumn("shard", shard)
 
     def index_shard(members: pa.Table) -> pa.Table:
         members, matrix = members.combine_chunks(), _matrix(members["vector"])

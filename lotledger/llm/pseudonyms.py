@@ -181,7 +181,8 @@ def _north_american_phone() -> Format:
     field = _field("ascii(digit)", f"IF({leads} AND digit > '1', 50, 48)", f"IF({leads}, IF(digit > '1', 8, 2), 10)")
     return Format(
         "phone",
-        r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-]|[2-9]\d\d (?=[2-9]))\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
+        r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-]|[2-9]\d\d (?=[2-9]))\d{3}[ .-]\d{4}"
+        r"|\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
         f"transform(split({number}, ''), (digit, at) -> {field})",
         _laid_out(f"left({_COMPACT}, length({_COMPACT}) - 10) || {_rewritten(number)}"),
     )

@@ -48,7 +48,8 @@ def test_odd_rows(spark):
     long = "é😀" * 200_000
     rows = [(1, None, None, None), (2, 5, "", ""), (2, None, "", None), (None, 0, "user", "no id")]
     rows += [(3, 0, "user", "twice")] * 2 + [(4, 0, "user", "twice"), (4, 0, "assistant", "tied")]
-    rows += [(5, 0, "ab", "c"), (6, 0, "a", "bc"), (7, 0, "user", long), (8, 0, "user", long), (9, 0, "user", long + "!")]
+    rows += [(5, 0, "ab", "c"), (6, 0, "a", "bc")]
+    rows += [(7, 0, "user", long), (8, 0, "user", long), (9, 0, "user", long + "!")]
     rows += [(conv_id, 9, "user", "same") for conv_id in (-(2**63), -20_000, -1, 10, 100, 20_000, 2**63 - 1)]
     rows += [(11, 0, "user", "x"), (11, 1, "user", "y"), (12, 0, "user", "y"), (12, 1, "user", "x")]
     given = with_clashes(frame(spark, TURNS, rows)).selectExpr("*", "0 AS digest", "0 AS node", "0 AS depth")

@@ -56,9 +56,10 @@ def test_the_report_equals_a_plain_repair(spark, monkeypatch, tiny_blocks, block
     talks += [[("user", f"{n}.") for n in range(count)] for count in (30, 31)]
     rows = [(conv_id, n + n // 5, *turn) for conv_id, turns in enumerate(talks) for n, turn in enumerate(turns)]
     long = "é😀 " * 100_000
-    rows += [(-1, None, None, None), (-1, None, "user", "First?"), (-1, 0, None, "No role."), (None, 0, "user", "Lost.")]
-    rows += [(-2, 0, "user", "Twice.")] * 2 + [(-2, 0, "assistant", "Tied."), (-2, 7, "agent", "No break. ")]
-    rows += [(-3, 0, "user", long + "."), (-3, 1, "user", long + "!\x0b"), (-3, 2, "user", long + "."), (-4, None, "", "")]
+    rows += [(-1, None, None, None), (-1, None, "user", "First?"), (-1, 0, None, "No role.")]
+    rows += [(None, 0, "user", "Lost."), (-4, None, "", "")]
+    rows += [(-2, 0, "user", "Twice.")] * 2 + [(-2, 0, "assistant", "Tied."), (-2, 7, "agent", "No break.\xa0")]
+    rows += [(-3, 0, "user", long + "."), (-3, 1, "user", long + "!\x0b"), (-3, 2, "user", long + ".")]
     chance.shuffle(rows)
     ids = [row[0] for row in rows if row[0] is not None] + [1000]
     given = with_clashes(frame(spark, TURNS, rows)).selectExpr("*", "0 AS digest", "0 AS position", "0 AS fault")
