@@ -42,7 +42,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those that share nine tenths of their three-word shingles."""
-    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), words=3, threshold=0.9)
+    documents = read_table(spark, data_dir, "documents")
+    return jaccard.jaccard_components(documents, words=3, threshold=0.9)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +60,15 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, whether its label was held out, and the verdict by its language's threshold."""
-    judged = judge_by_labels(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    documents, known = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    judged = toxicity.judge_toxicity(documents, known, toxicity.train(documents, known))
     predicted = f"int(score >= {toxicity.DEFAULT_THRESHOLD}) AS predicted"
     return judged.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", predicted, "threshold", "rejected")
 
 
-def judge_by_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train and calibrate on the labels that are not held out, then judge all documents."""
-    known = labels.where(f"NOT ({_HELD_OUT})")
-    return toxicity.judge_toxicity(documents, known, toxicity.train(documents, known))
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out, on which the classifier is trained and calibrated."""
+    return read_table(spark, data_dir, "labels").where(f"NOT ({_HELD_OUT})")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

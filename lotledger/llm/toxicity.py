@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm import text_cnn
-from lotledger.llm.execution import per_text, settle
+from lotledger.llm.execution import packed_row, per_text, settle, unpacked
 from lotledger.operators.keyed import aggregate
 from lotledger.sources.folder import local_rows
 
@@ -86,36 +86,46 @@ def judge_toxicity(
     A language's threshold is the one that errs least on all its labelled documents, and of equals the
     nearest to DEFAULT_THRESHOLD. That default holds for a null language and for one with fewer than
     ``min_examples`` of either label. Null, empty and very long texts are scored like any other, as are
-    repeated rows and rows without an id; ``text_hash`` tells apart those of one id. Other columns are ignored.
+    repeated rows and rows without an id. Other columns are ignored.
     """
-    score = toxicity_score(documents.sparkSession, model, F.col(text_column))
-    columns = [F.col(id_column).alias("id"), F.col(language_column).alias("language"), score.alias("score")]
-    scores = settle(documents.select(*columns, F.xxhash64(text_column).alias("text_hash")))
-    labelled = scores.join(_known_labels(labels, id_column, label_column), "id")
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return scores.join(settle(calibrate(labelled, min_examples)), "language", "left").select(
-        F.col("id").alias(id_column),
-        F.col("language").alias(language_column),
-        "score",
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
-        "text_hash",
-    )
-
-
-def drop_rejected(
+    scored = _scored(documents, model, id_column, text_column, language_column)
+    judged = _judged(scored.drop("row"), _known_labels(labels, id_column, label_column), min_examples)
+    named = [F.col("id").alias(id_column), F.col("language").alias(language_column)]
+    return judged.select(*named, "score", "threshold", "rejected")
+
+
+def drop_toxic(
     documents: DataFrame,
-    judged: DataFrame,
+    labels: DataFrame,
+    model: text_cnn.Model,
     *,
+    min_examples: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
+    label_column: str = "toxic",
 ) -> DataFrame:
-    """The rows that :func:`judge_toxicity` did not reject, with all their columns, whatever ids they share or lack."""
-    rejected = settle(judged.where("rejected").select(id_column, language_column, "text_hash"))
-    own = [documents[id_column], documents[language_column], F.xxhash64(documents[text_column])]
-    same_row = [value.eqNullSafe(rejected[name]) for value, name in zip(own, rejected.columns)]
-    return documents.join(rejected, same_row, "left_anti")
+    """The rows that :func:`judge_toxicity` would not reject, with all their columns, whatever ids they share or lack.
+
+    Each row waits with its score while the thresholds are found, so no text is scored twice or shuffled.
+    """
+    scored = _scored(documents, model, id_column, text_column, language_column)
+    judged = _judged(scored, _known_labels(labels, id_column, label_column), min_examples)
+    return unpacked(judged.where("NOT rejected"), {})
+
+
+def _scored(
+    documents: DataFrame, model: text_cnn.Model, id_column: str, text_column: str, language_column: str
+) -> DataFrame:
+    score = toxicity_score(documents.sparkSession, model, F.col(text_column)).alias("score")
+    return documents.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), score, packed_row())
+
+
+def _judged(scored: DataFrame, labels: DataFrame, min_examples: int) -> DataFrame:
+    scored = settle(scored)
+    thresholds = settle(calibrate(scored.join(labels, "id"), min_examples))
+    compared = scored.join(thresholds, "language", "left").fillna(DEFAULT_THRESHOLD, ["threshold"])
+    return compared.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
 def calibrate(labelled: DataFrame, min_examples: int) -> DataFrame:

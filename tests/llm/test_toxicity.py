@@ -8,6 +8,7 @@ import pyarrow as pa
 from lotledger.llm import text_cnn, toxicity
 from tests.helpers import frame
 from tests.llm.corpus import rows_of, with_clashes, words
+from tests.scans import carrying, executed
 
 DDL = "doc_id bigint, text string, lang string"
 
@@ -106,7 +107,8 @@ def test_a_clean_text_stays_beside_a_toxic_one_of_its_id(spark):
     clean = [(1, "harmless", "en"), (1, None, None), (None, "harmless", None)]
     documents = with_clashes(frame(spark, DDL, [*clean, (1, "grumbler", "en"), *[(None, "grumbler", None)] * 2]))
     model, no_labels = text_cnn.fit(pa.array(samples), np.array(labels)), frame(spark, "doc_id bigint, toxic int", [])
-    kept = toxicity.drop_rejected(documents, toxicity.judge_toxicity(documents, no_labels, model))
+    kept = toxicity.drop_toxic(documents, no_labels, model)
+    assert not carrying(executed(kept), "Exchange", "row")
     assert kept.columns == documents.columns
     assert rows_of(kept, "doc_id", "text", "lang") == clean
 
