@@ -18,8 +18,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts score alike, long ones are scored whole, and repeated rows all stay or all go.
     """
-    judged = queries.judge_by_labels(docs, queries.read_table(spark, sf_dir, "labels"))
-    return toxicity.drop_rejected(docs, judged)
+    known = queries.training_labels(spark, sf_dir)
+    return toxicity.drop_toxic(docs, known, toxicity.train(docs, known))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
