@@ -46,7 +46,7 @@ def record_verdicts(store: Store, verdicts: DataFrame, run: Run) -> Write:
     changes = verdicts.selectExpr(
         *LISTING_KEY, "eligible", "IF(eligible, NULL, reason) AS eligibility_reason", "ingested"
     )
-    rows = updated_rows(store.read(DISCOVERED_LISTINGS, matching=verdicts), changes, LISTING_KEY)
+    rows = updated_rows(store.locate(DISCOVERED_LISTINGS, verdicts), changes, LISTING_KEY)
     ingested_at = F.when(rows["ingested"], run.time).otherwise(rows["ingested_at"])
     return Write(DISCOVERED_LISTINGS, rows.withColumn("ingested_at", ingested_at))
 

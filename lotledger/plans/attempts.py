@@ -17,6 +17,7 @@ from lotledger.operators.layout import union_all
 from lotledger.schemas import LISTING_KEY
 from lotledger.sites import Site
 from lotledger.sources.log_rows import with_documents, with_places
+from lotledger.sources.pruning import among
 from lotledger.sources.scratch import stage
 
 # How many more attempts of a listing are opened in each pass, while none has held a document. None is all the rest.
@@ -82,10 +83,11 @@ def _staged(site: Site, candidates: DataFrame) -> DataFrame:
 def _tries(site: Site, candidates: DataFrame, log: DataFrame) -> DataFrame:
     """The candidates' attempts, with the ``place`` of each one's body unless its status rules out a document.
 
-    Candidates that can be broadcast thin out the scan. For more, the filter on their site lets Spark do so with
-    a Bloom filter, and the join itself can split a much-fetched listing.
+    The ids of a few candidates go to the Parquet reader, and more thin out the scan by being broadcast. For still
+    more, the filter on their site lets Spark use a Bloom filter, and the join can split a much-fetched listing.
     """
-    answers = site.answers(with_places(log), "place").drop("seq")
+    narrow = with_places(log).where(among(candidates, {"source_listing_id": "source_listing_id"}))
+    answers = site.answers(narrow, "place").drop("seq")
     return answers.join(site.own(candidates), "source_listing_id", "left_semi")
 
 

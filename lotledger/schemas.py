@@ -36,11 +36,11 @@ class Table:
     """A named table.
 
     ``key`` identifies a row; a table without one is a log that only grows. ``checks`` maps a
-    column to an SQL condition that its non-null values must meet. ``sort_by`` is the order of rows
-    within compacted files, which lets a work queue skip the row groups that hold no waiting row.
-    ``mark`` names a boolean column that is set by adding the row's key to the narrow log ``marks``,
-    so that a long row is not written again for it. ``partitions`` and the key column ``bucket_by``
-    lay out the files as :mod:`lotledger.sources.table_files` describes.
+    column to an SQL condition that its non-null values must meet. ``mark`` names a boolean column
+    that is set by adding the row's key to the narrow log ``marks``, so that a long row is not written
+    again for it. ``partitions`` and the key column ``bucket_by`` lay out the files as
+    :mod:`lotledger.sources.table_files` describes. ``sort_by`` comes before that column in their order,
+    which lets a work queue skip the row groups that hold no waiting row.
     """
 
     name: str
@@ -58,7 +58,8 @@ class Table:
 
     @cached_property
     def marks(self) -> Table:
-        return Table(f"{self.name}_marks", StructType([self.schema[column] for column in self.key]).toDDL())
+        keys = StructType([self.schema[column] for column in self.key])
+        return Table(f"{self.name}_marks", keys.toDDL(), bucket_by=self.bucket_by)
 
     @property
     def defaults(self) -> dict[str, str]:
@@ -145,6 +146,7 @@ DISCOVERED_LISTINGS = Table(
         discovered_at timestamp NOT NULL, last_seen_at timestamp NOT NULL, ingested_at timestamp""",
     key=LISTING_KEY,
     sort_by=("source_site", "eligible"),
+    bucket_by="source_listing_id",
 )
 RAW_LISTING_HTML = Table(
     "raw_listing_html",
@@ -176,6 +178,7 @@ LISTINGS = Table(
         "transmission": "transmission IN ('manual', 'automatic')",
     },
     sort_by=("source_site", "auction_end_date"),
+    bucket_by="source_listing_id",
 )
 RAW_TABLES = (RAW_LISTING_HTML, RAW_LISTING_JSON)
 STORED_TABLES = (DISCOVERED_LISTINGS, *RAW_TABLES, LISTINGS)

@@ -223,8 +223,6 @@ class Store:
         if write.deleted is not None:
             markers = write.deleted.selectExpr(*table.key, version, "true AS _deleted")
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        if write.replace and table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
         return self._save(table, rows)
 
     def _merge_alike(self, table: Table, folders: list[str]) -> list[str]:

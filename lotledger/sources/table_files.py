@@ -67,9 +67,10 @@ def write(rows: DataFrame, table: Table, root: str, folder: str) -> None:
         # A row group is tried with all keys of a lookup, so each must be turned away with near certainty.
         f"parquet.bloom.filter.fpp#{table.bucket_by}": 0.0001,
     }
-    writer = placed.repartition(buckets, table.bucket_by).write.bucketBy(buckets, table.bucket_by)
+    writer = placed.repartition(buckets, table.bucket_by).write.options(path=path, **options)
+    writer = writer.bucketBy(buckets, table.bucket_by).sortBy(*table.sort_by, table.bucket_by)
     with _catalog_entry(rows.sparkSession) as name:
-        writer.sortBy(table.bucket_by).saveAsTable(name, "parquet", partitionBy=partitions, path=path, **options)
+        writer.saveAsTable(name, "parquet", partitionBy=partitions)
 
 
 def alike(folders: Sequence[str]) -> list[list[str]]:

@@ -42,6 +42,7 @@ LISTING_VERDICTS = Table(
     f"""source_site string, source_listing_id string, {standings.SUMMARY_DDL},
         earlier_verdict struct<eligible: boolean, reason: string>, earlier_ingested_at timestamp""",
     key=LISTING_KEY,
+    bucket_by="source_listing_id",
 )
 # These two are read only by a batch in which a late response changes which payload is kept.
 ACCEPTED_PAYLOADS = Table(
@@ -110,7 +111,7 @@ def _judged(site: Site, answers: DataFrame) -> DataFrame:
 
 
 def _merged(store: Store, attempts: DataFrame) -> DataFrame:
-    stored = store.read(LISTING_VERDICTS, matching=attempts.select(*LISTING_KEY).distinct())
+    stored = store.locate(LISTING_VERDICTS, attempts.select(*LISTING_KEY).distinct())
     return stage(standings.merge(stored, attempts))
 
 
@@ -126,8 +127,8 @@ def _completed(store: Store, summaries: DataFrame, visits: DataFrame) -> DataFra
 
 def _verdicts(store: Store, summaries: DataFrame) -> DataFrame:
     """The new LISTING_VERDICTS row of each listing among the staged ``summaries``, and how it differs from the old."""
-    before = store.read(LISTING_VERDICTS, matching=summaries).selectExpr(*LISTING_KEY, "struct(*) AS before")
-    candidates = store.read(DISCOVERED_LISTINGS, matching=summaries).selectExpr(
+    before = store.locate(LISTING_VERDICTS, summaries).selectExpr(*LISTING_KEY, "struct(*) AS before")
+    candidates = store.locate(DISCOVERED_LISTINGS, summaries).selectExpr(
         *LISTING_KEY, "struct(eligible, eligibility_reason AS reason) AS stored", "ingested_at"
     )
     own_verdict = "before IS NOT NULL AND stored <=> struct(before.newest.eligible, before.newest.reason)"
@@ -153,7 +154,7 @@ def _verdict_writes(store: Store, verdicts: DataFrame, run: Run) -> list[Write]:
         "undone",
         "earlier_ingested_at",
     )
-    candidates = updated_rows(store.read(DISCOVERED_LISTINGS, matching=changes), changes, LISTING_KEY)
+    candidates = updated_rows(store.locate(DISCOVERED_LISTINGS, changes), changes, LISTING_KEY)
     ingested_at = F.when(F.col("ingested"), run.time).otherwise(F.expr("IF(undone, earlier_ingested_at, ingested_at)"))
     return [
         Write(LISTING_VERDICTS, verdicts.where("documents > 0"), deleted=verdicts.where("withdrawn")),

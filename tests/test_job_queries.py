@@ -9,11 +9,15 @@ from operator import itemgetter
 
 import pytest
 
+from lotledger.jobs.daily import run_daily
 from lotledger.queries import discovery, ingest, loading, operations, runs
+from lotledger.queries.workspace import Workspace
+from lotledger.schemas import LISTINGS, STORED_TABLES
 from tests.helpers import assert_same, collect, frame, read_rows, typed_columns
 from tests.row_model import crawl, ledger, pages, values
 from tests.row_model.crawl import key_of
 from tests.row_model.ledger import named
+from tests.scans import carrying, executed
 
 
 @pytest.fixture
@@ -66,6 +70,20 @@ def test_daily_run(spark, data_dir, model):
     assert_table(runs.daily_run(spark, data_dir), model.listings)
 
 
+def test_daily_run_on_a_compacted_store_when_nothing_can_be_broadcast(spark, data_dir, model, set_conf):
+    data = Workspace(spark, data_dir)
+    data.store.compact(STORED_TABLES)
+    large = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0}
+    set_conf(large | {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 5})
+    run_daily(data.store, data, data.run)
+    model.discover()
+    model.ingest_all()
+    model.transform_all()
+    assert_table(data.store.read(LISTINGS).select(*loading.LISTING_COLUMNS), model.listings)
+    for table in STORED_TABLES:
+        assert not carrying(executed(data.store.read(table)), "Exchange", "url")
+
+
 def test_ingest_requested(spark, data_dir, model):
     done = [request | model.ingest(key_of(request)) for request in crawl.requests(data_dir, "ingest")]
     assert_same(runs.ingest_requested(spark, data_dir), [row | model.state(key_of(row)) for row in done])

@@ -151,7 +151,7 @@ def test_folders_without_a_layout_are_read_and_merged_with_the_others(spark, sto
 def test_any_site_key_and_time_can_be_stored_and_looked_up(spark, tmp_path, monkeypatch, listed_values):
     monkeypatch.setattr(pruning, "MAX_VALUES", listed_values)
     store = Store(spark, str(tmp_path / "a store's folder"))
-    texts = ["", " ", "-", "a/b=c%20", "é😀" * 200, "it's \\ ${env:HOME}", "__HIVE_DEFAULT_PARTITION__", "Ab", "ab", "07"]
+    texts = ["", " ", "-", "a/b=c%20", "é😀" * 200, "it's \\ ${env:HOME}", "__HIVE_DEFAULT_PARTITION__", "A", "a", "07"]
     times = [june(1) + timedelta(days=days) for days in (-40_000, 0, 2_900_000)]
     rows = [document(n, text, source_listing_id=text, created_at=times[n % 3]) for n, text in enumerate(texts)]
     put(store, rows)
