@@ -7,6 +7,8 @@ stays undecided, so the next run tries it again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -82,11 +84,9 @@ def outcome_writes(store: Store, outcomes: DataFrame, sites: Sequence[Site], run
         *LISTING_KEY, "outcome = 'accepted' AS eligible", "reason", "outcome = 'accepted' AS ingested"
     )
     documents = outcomes.where("outcome = 'accepted'")
-    return [
-        writes.record_verdicts(store, verdicts, run),
-        *[writes.keep_documents(store, site, documents, run) for site in sites],
-        run.record(INGEST_LOG, job, outcomes),
-    ]
+    plans = [partial(writes.record_verdicts, store, verdicts, run)]
+    plans += [partial(writes.keep_documents, store, site, documents, run) for site in sites]
+    return [*side_by_side(store.spark, call, plans), run.record(INGEST_LOG, job, outcomes)]
 
 
 def rejects(outcomes: DataFrame, run: Run, job: str) -> Write:

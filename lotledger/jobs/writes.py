@@ -15,7 +15,7 @@ from lotledger.jobs.run import Run
 from lotledger.operators.keyed import fill_ids, updated_rows, upserted_rows
 from lotledger.operators.ordered import number_rows
 from lotledger.plans.index import listing_url
-from lotledger.schemas import DISCOVERED_LISTINGS, LISTING_FIELDS, LISTING_KEY, LISTINGS, Table
+from lotledger.schemas import BY_INGEST_DAY, DISCOVERED_LISTINGS, LISTING_FIELDS, LISTING_KEY, LISTINGS, Table
 from lotledger.sites import Site
 from lotledger.sources.scratch import side_by_side
 from lotledger.sources.store import Store, Write
@@ -64,7 +64,8 @@ def keep_documents(store: Store, site: Site, documents: DataFrame, run: Run, loa
     headers = _upserted(store, site.raw_table, changes, run)
     bodies = documents.selectExpr(*LISTING_KEY, f"document AS {site.raw_column}")
     # Ids are found without the documents, and the outer join keeps these from being broadcast.
-    return Write(site.raw_table, bodies.join(headers.drop(site.raw_column), LISTING_KEY, "left"))
+    rows = bodies.join(headers.drop(site.raw_column), LISTING_KEY, "left")
+    return Write(site.raw_table, rows.withColumn(BY_INGEST_DAY.name, F.lit(run.day)))
 
 
 def load_listings(store: Store, listings: DataFrame, run: Run) -> Write:

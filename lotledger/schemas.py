@@ -13,7 +13,7 @@ LISTING_KEY = ["source_site", "source_listing_id"]
 
 @dataclass(frozen=True)
 class Partition:
-    """A level of folders. ``value`` is the SQL that makes a folder's name from a row's ``column``."""
+    """A level of folders. A row is put in the one that it names, or else in that of the SQL ``value`` of ``column``."""
 
     name: str
     column: str
@@ -27,6 +27,7 @@ class Partition:
 
 # Rows keep their own site too, since not every text survives as the name of a folder.
 BY_SITE = Partition("site", "source_site", "nvl(nullif(lower(left(url_encode(source_site), 64)), ''), '-')")
+# Ingest names its own day, since a document that is ingested again keeps its created_at.
 BY_INGEST_DAY = Partition.by_day("ingest_day", "created_at")
 BY_RUN_DAY = Partition.by_day("run_day", "recorded_at")
 
@@ -72,6 +73,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def partition_names(self) -> list[str]:
+        return [partition.name for partition in self.partitions]
+
     @property
     def violations(self) -> dict[str, str]:
         """For each constrained column, in table order, the SQL condition under which it offends."""

@@ -10,10 +10,9 @@ from lotledger.sources.scratch import stage
 from lotledger.sources.store import Store
 
 
-def addresses(table: Table, located: DataFrame, *further: str) -> DataFrame:
+def addresses(table: Table, located: DataFrame) -> DataFrame:
     """Stage what it takes to come back for rows of :meth:`Store.locate`: their keys, partitions and files."""
-    columns = dict.fromkeys([*table.key, *[partition.column for partition in table.partitions], FILE, *further])
-    return stage(located.select(*columns))
+    return stage(located.select(*table.key, *table.partition_names, FILE))
 
 
 def look_up(store: Store, table: Table, batch: DataFrame) -> DataFrame:
@@ -24,4 +23,4 @@ def look_up(store: Store, table: Table, batch: DataFrame) -> DataFrame:
     """
     if FILE not in batch.columns:
         batch = addresses(table, store.locate(table, batch))
-    return store.locate(table, batch).drop(FILE)
+    return store.locate(table, batch).select(*table.columns)

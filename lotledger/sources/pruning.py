@@ -6,14 +6,12 @@ the file listing and the Parquet reader instead. They may admit other rows too,
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-# A condition lists this many values at most. Beyond that it names only the lowest and the highest.
+# The values of a batch of up to this many rows are all listed in a condition.
 MAX_VALUES = 2000
-# The planner holds a listing of all files anyway, so a condition may name many of them.
-MAX_FILES = 100_000
 # The column in which a scan gives the file of each row.
 FILE = "_file"
 
@@ -29,24 +27,27 @@ def one_of(column: str, values: Iterable[str | int]) -> str:
     return f"{column} IN ({listed})" if listed else "false"
 
 
-def among(batch: DataFrame, columns: Mapping[str, str]) -> str:
-    """SQL that holds wherever each of ``columns`` has a string or integer that its own SQL gives in ``batch``."""
+def among(batch: DataFrame, columns: Mapping[str, str], paths: Collection[str] = (FILE,)) -> str:
+    """SQL that holds wherever each of ``columns`` has a string or integer that its own SQL gives in ``batch``.
+
+    Of a large batch it lists only the columns that name ``paths``, files or folders, of which the planner holds a
+    listing anyway. Integers, which often follow the order of arrival, are then held to their range.
+    """
     values = batch.selectExpr(*columns.values()).toDF(*columns).dropna()
     if len(some := values.take(MAX_VALUES + 1)) <= MAX_VALUES:
         return " AND ".join(one_of(column, [row[column] for row in some]) for column in columns)
-    return " AND ".join(_listed_or_spanned(values, column) for column in columns)
-
-
-def _listed_or_spanned(values: DataFrame, column: str) -> str:
-    most = MAX_FILES if column == FILE else MAX_VALUES
-    if len(some := values.select(column).distinct().take(most + 1)) <= most:
-        return one_of(column, [row[column] for row in some])
-    lowest, highest = values.selectExpr(f"min({column})", f"max({column})").first()
-    return f"{column} BETWEEN {_literal(lowest)} AND {_literal(highest)}"
+    measures = {name: f"array(min({name}), max({name}))" for name, kind in values.dtypes if kind == "bigint"}
+    measures |= {name: f"collect_set({name})" for name in columns if name in paths}
+    found = values.selectExpr(*measures.values()).first() if measures else ()
+    terms = [
+        one_of(name, own) if name in paths else f"{name} BETWEEN {_literal(own[0])} AND {_literal(own[1])}"
+        for name, own in zip(measures, found)
+    ]
+    return " AND ".join(terms) or "true"
 
 
 def _literal(value: str | int) -> str:
-    """In hexadecimal, a string needs no escaping, and no part of it is taken for a variable."""
+    """An odd string is spelt in hexadecimal, so that it needs no escaping and no part passes for a variable."""
     if isinstance(value, int):
         return f"{value}L"
     is_plain = value.isascii() and value.isprintable() and not {"'", "\\", "$"} & set(value)

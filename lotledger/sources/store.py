@@ -107,12 +107,12 @@ class Store:
         return _live(table, self._current(table, matching).where(where))
 
     def locate(self, table: Table, batch: DataFrame | None = None) -> DataFrame:
-        """The current rows with their FILE, or those matching a staged ``batch``, sought only where they can lie.
+        """The current rows, or those matching a staged ``batch``, with the FILE and the partitions that they lie in.
 
-        A batch that was itself chosen from located rows leads straight to their files.
+        They are sought only where they can lie; a batch chosen from located rows leads straight to their files.
         """
         hint = "true" if batch is None else table_files.whereabouts(table, batch)
-        return _live(table, self._current(table, batch).where(hint), FILE)
+        return _live(table, self._current(table, batch).where(hint), FILE, *table.partition_names)
 
     def changed_since(self, table: Table, version: int) -> DataFrame:
         """The current rows that were written or marked after the store had this version."""
@@ -173,7 +173,7 @@ class Store:
     def compact(self, tables: Iterable[Table]) -> None:
         """Rewrite tables as one folder each, in their layout, after which reading them needs no join."""
         if changed := [table for table in tables if not self._is_compact(table)]:
-            self.commit([Write(table, self.read(table), replace=True) for table in changed])
+            self.commit([Write(table, self.locate(table), replace=True) for table in changed])
 
     def _is_compact(self, table: Table) -> bool:
         layouts = [bucket_count(folder) for folder in self._folders.get(table.name, [])]
@@ -219,7 +219,8 @@ class Store:
 
     def _write(self, write: Write) -> str:
         table, version = write.table, f"{self.version + 1}L AS _version"
-        rows = write.rows.selectExpr(*_checked_columns(table), version)
+        named = [name for name in table.partition_names if name in write.rows.columns]
+        rows = write.rows.selectExpr(*_checked_columns(table), version, *named)
         if write.deleted is not None:
             markers = write.deleted.selectExpr(*table.key, version, "true AS _deleted")
             rows = rows.unionByName(markers, allowMissingColumns=True)
@@ -235,7 +236,7 @@ class Store:
         for start in range(len(own) - MERGE_FOLDERS + 1):
             sizes = [self._bytes(folder) for folder in own[start:]]
             if 3 * max(sizes) <= sum(sizes):
-                merged = self._newest(table, own[start:]).hint("rebalance", *[part.name for part in table.partitions])
+                merged = self._newest(table, own[start:]).hint("rebalance", *table.partition_names)
                 return [*folders[: -len(sizes)], self._save(table, merged)]
         return folders
 

@@ -54,9 +54,8 @@ def bucket_count(folder: str) -> int:
 def write(rows: DataFrame, table: Table, root: str, folder: str) -> None:
     """Write rows of ``table`` to a :func:`new_folder`. A bucket is written by one task, as a file per partition."""
     path, placed = f"{root}/{folder}", _with_partitions(rows.drop(FILE), table)
-    partitions = [partition.name for partition in table.partitions]
     if not (buckets := bucket_count(folder)):
-        placed.write.parquet(path, partitionBy=partitions or None)
+        placed.write.parquet(path, partitionBy=table.partition_names or None)
         return
     options = {
         "parquet.block.row.count.limit": ROW_GROUP_ROWS,
@@ -70,7 +69,7 @@ def write(rows: DataFrame, table: Table, root: str, folder: str) -> None:
     writer = placed.repartition(buckets, table.bucket_by).write.options(path=path, **options)
     writer = writer.bucketBy(buckets, table.bucket_by).sortBy(*table.sort_by, table.bucket_by)
     with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, "parquet", partitionBy=partitions)
+        writer.saveAsTable(name, "parquet", partitionBy=table.partition_names)
 
 
 def alike(folders: Sequence[str]) -> list[list[str]]:
@@ -91,7 +90,8 @@ def scan(spark: SparkSession, table: Table, root: str, folders: Sequence[str]) -
     if _COMMIT in folders[0] and not is_attached(folders[0]):
         return _scan_commits(spark, table, root, tuple(folders))
     paths = [folder if is_attached(folder) else f"{root}/{folder}" for folder in folders]
-    return _with_partitions(with_files(spark.read.schema(schema).parquet(*paths)), table)
+    rows = with_files(spark.read.schema(schema).parquet(*paths))
+    return _with_partitions(rows.drop(*table.partition_names), table)
 
 
 def whereabouts(table: Table, batch: DataFrame) -> str:
@@ -99,10 +99,11 @@ def whereabouts(table: Table, batch: DataFrame) -> str:
 
     Only the batch's keys count, unless it has FILE and so comes from the table itself.
     """
-    trusted = set(batch.columns) if FILE in batch.columns else set(batch.columns) & set(table.key)
-    known = {part.name: part.value for part in table.partitions if part.column in trusted}
-    known |= {column: column for column in (FILE, table.bucket_by) if column in trusted}
-    return among(batch, known) if known else "true"
+    paths, keys = [FILE, *table.partition_names], set(batch.columns) & set(table.key)
+    known = {part.name: part.value for part in table.partitions if part.column in keys}
+    known |= {name: name for name in paths if {FILE, name} <= set(batch.columns)}
+    known |= {name: name for name in keys if name == table.bucket_by}
+    return among(batch, known, paths) if known else "true"
 
 
 def same_key(table: Table, prefix: str, columns: Sequence[str]) -> Column:
@@ -131,7 +132,7 @@ def _file_schema(table: Table) -> StructType:
 
 
 def _with_partitions(rows: DataFrame, table: Table) -> DataFrame:
-    values = {partition.name: F.expr(partition.value) for partition in table.partitions}
+    values = {part.name: F.expr(part.value) for part in table.partitions if part.name not in rows.columns}
     return rows.withColumns(values) if values else rows
 
 
@@ -139,8 +140,8 @@ def _with_partitions(rows: DataFrame, table: Table) -> DataFrame:
 def _scan_commits(spark: SparkSession, table: Table, root: str, folders: tuple[str, ...]) -> DataFrame:
     """Folders never change, so the listing behind a recent scan serves again."""
     schema, parent = _file_schema(table), f"{root}/{folders[0].rpartition('/')[0]}"
-    for partition in table.partitions:
-        schema.add(partition.name, "string")
+    for partition in table.partition_names:
+        schema.add(partition, "string")
     if not (buckets := bucket_count(folders[0])):
         reader = spark.read.schema(schema).option("basePath", parent)
         return with_files(reader.parquet(*[f"{root}/{folder}" for folder in folders])).drop("commit")

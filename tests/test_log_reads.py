@@ -62,7 +62,6 @@ def test_a_batch_of_ten_reads_bodies_from_the_one_file_of_its_attempts(spark, tm
 @pytest.mark.parametrize("listed_values", [1, 2000])
 def test_missing_and_broken_bodies_give_way_to_older_ones(spark, tmp_path, monkeypatch, site, listed_values):
     monkeypatch.setattr(pruning, "MAX_VALUES", listed_values)
-    monkeypatch.setattr(pruning, "MAX_FILES", listed_values)
     stories = {0: "gg", 1: "ggb", 2: "gg" + "b" * 17, 3: "ggb" + "sb" * 20, 4: "b" * 30, 5: "ss", 6: "g" + "b" * 16}
     rows = [
         attempt(site, lot * 100 + at, lot, june(1, 0, at), mark != "b", 500 if mark == "s" else 200)

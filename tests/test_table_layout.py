@@ -11,7 +11,7 @@ import pytest
 
 from lotledger.jobs import requested, transform
 from lotledger.jobs.run import Run
-from lotledger.jobs.writes import mark_processed
+from lotledger.jobs.writes import keep_documents, mark_processed
 from lotledger.plans.models import built_in_rules
 from lotledger.schemas import LISTINGS, MODEL_MAPPINGS, RAW_LISTING_JSON, REJECTS
 from lotledger.sites import SITE2
@@ -45,15 +45,15 @@ def requests_for(spark, *numbers):
 
 @pytest.mark.parametrize("listed_values", [2, 2000], ids=["many keys", "few keys"])
 def test_a_transform_reads_bodies_only_from_the_days_that_hold_waiting_rows(spark, store, monkeypatch, listed_values):
-    for bound in ("MAX_VALUES", "MAX_FILES"):
-        monkeypatch.setattr(pruning, bound, listed_values)
+    monkeypatch.setattr(pruning, "MAX_VALUES", listed_values)
     rules = built_in_rules(spark)
     loaded = [document(number, created_at=june(1 + number % 12, 23, 59)) for number in range(120)]
     put(store, [*loaded, document(500, raw_json="[]", created_at=june(3)), document(501, "site3", created_at=june(20))])
     transform.transform_discovered(store, rules, Run(), [SITE2])
     put(store, [document(number, created_at=june(20)) for number in range(600, 604)])
 
-    assert scanned(transform.waiting_documents(store, SITE2), "raw_json")["rows"] <= 10 + 1 + 4
+    scans = carrying(executed(transform.waiting_documents(store, SITE2)), "Scan", "raw_json")
+    assert sum(scan.longMetric("numPartitions").value() for scan in scans) == 2
     assert scanned(transform.waiting_documents(store, SITE2, batch_size=1), "raw_json")["files"] == 1
     days = list(Path(store.root.removeprefix("file:")).glob(f"{RAW.name}/*/*/site=*/ingest_day=*"))
     idle = [day for day in days if not day.match("site=site2/*-06-03") and not day.match("site=site2/*-06-20")]
@@ -62,6 +62,19 @@ def test_a_transform_reads_bodies_only_from_the_days_that_hold_waiting_rows(spar
     assert tuples(summary, "counters['transformed_and_loaded']", "counters['transform_failed']") == [(4, 1)]
 
 
+def test_documents_that_are_ingested_again_move_to_that_day_and_stay_there(spark, store):
+    def days():
+        return tuples(store.locate(RAW).groupBy("ingest_day").count(), "ingest_day", "count")
+
+    rows = [document(number, created_at=june(1 + number % 2)) for number in range(10)]
+    put(store, rows)
+    store.commit([keep_documents(store, SITE2, SITE2.kept_documents(frame(spark, RAW.ddl, rows[:4])), Run(june(20)))])
+    assert days() == [("2026-06-01", 3), ("2026-06-02", 3), ("2026-06-20", 4)]
+    store.compact([RAW])
+    assert days() == [("2026-06-01", 3), ("2026-06-02", 3), ("2026-06-20", 4)]
+    assert_same(store.read(RAW), rows)
+
+
 def test_attached_data_is_read_only_in_the_files_of_the_wanted_rows(spark, store, monkeypatch, tmp_path):
     monkeypatch.setattr(pruning, "MAX_VALUES", 2)
     for part in range(5):
