@@ -55,5 +55,5 @@ def normalize_models(store: Store, rules: DataFrame) -> DataFrame:
     outcome = ["model AS model_normalized", "model IS DISTINCT FROM model_normalized AS changed"]
     named = stage(matched.selectExpr(*LISTING_KEY, "id", "make_key", "rule_id", *outcome))
     changes = named.where("changed").select(*LISTING_KEY, "model_normalized")
-    store.commit([Write(LISTINGS, updated_rows(store.read(LISTINGS), changes, LISTING_KEY))])
+    store.commit([Write(LISTINGS, updated_rows(store.read(LISTINGS, matching=changes), changes, LISTING_KEY))])
     return named.drop(*LISTING_KEY)
