@@ -161,7 +161,9 @@ def _classify(
     distinct = settle(aggregate(comparable, [*_SET, "size_class", "required"], *measures))
 
     neighbours = neighbourhoods(_promising_postings(comparable, distinct, prefixes)).drop("indexed_keys")
-    members = neighbours.join(distinct.select("item", "id", "copies", "weight"), "item")
+    members = settle(neighbours.join(distinct.select("item", "id", "copies", "weight"), "item"))
+    # Large groups are searched in several passes, none of which should move the texts of the whole corpus.
+    member_texts = settle(texts.select("id", "text").join(members, "id", "left_semi"))
 
     def compare(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         parts = in_slices([rows], "text")
@@ -169,7 +171,7 @@ def _classify(
         yield _compare_tiles(rows, bounds, member_sets, prefixes, orders)
 
     def search(tiles: DataFrame) -> DataFrame:
-        return map_tiles(tiles.join(texts.select("id", "text"), "id"), ["pivot"], ["id"], compare, SUMMARY_DDL)
+        return map_tiles(tiles.join(member_texts, "id"), ["pivot"], ["id"], compare, SUMMARY_DDL)
 
     items = distinct.select(*_SET, "id", "copies")
     columns = [*_DOCUMENT, "n_shingles", "coalesce(component_id, id) AS component_id"]
