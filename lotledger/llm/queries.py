@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those that share nine tenths of their three-word shingles."""
     documents = read_table(spark, data_dir, "documents")
-    return jaccard.jaccard_components(documents, words=3, threshold=0.9)
+    return jaccard.jaccard_components(documents, words=3, threshold=0.9, count_links=False)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,5 +18,5 @@ WITH RECURSIVE words AS (
 ), reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON a = other
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n

@@ -15,14 +15,16 @@ from tests.llm.corpus import by_plain_sql, rows_of, with_clashes
 
 TABLES = ("documents", "embeddings", "labels", "pages")
 COLUMNS = {
-    "similar_documents": "doc_id:bigint,n_shingles:bigint,component_id:bigint,n_links:bigint",
+    "similar_documents": "doc_id:bigint,n_shingles:bigint,component_id:bigint",
     "similar_embeddings": "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
     "pseudonymized_documents": "doc_id:bigint,text:string,n_replaced:bigint,pseudonyms:array<string>",
     "toxicity_scores": "doc_id:bigint,held_out:boolean,score:double,predicted:int,threshold:double,rejected:boolean",
     "document_shards": "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
     "token_digests": "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
     "deduplicated_lines": "doc_id:bigint,text:string,removed_lines:array<int>,n_removed:bigint,n_near_removed:bigint",
-    "source_mix": "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string,first_shard:int",
+    "source_mix": (
+        "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint,source:string,first_shard:int"
+    ),
     "url_verdicts": "page_id:bigint,host:string,path:string,rule:string,verdict:string",
     "nearest_neighbours": "query_id:bigint,rank:int,vec_id:bigint,score:double",
 }
