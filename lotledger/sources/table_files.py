@@ -132,7 +132,10 @@ def _file_schema(table: Table) -> StructType:
 
 
 def _with_partitions(rows: DataFrame, table: Table) -> DataFrame:
-    values = {part.name: F.expr(part.value) for part in table.partitions if part.name not in rows.columns}
+    values = {
+        part.name: F.expr(f"nvl({part.name}, {part.value})" if part.name in rows.columns else part.value)
+        for part in table.partitions
+    }
     return rows.withColumns(values) if values else rows
 
 
