@@ -23,6 +23,11 @@ RUNTIME_DEFAULTS = {
     # Documents are long, and a Python worker holds several times the batch that it is given.
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
+# A session that opens a store gets these as well.
+STORE_DEFAULTS = {
+    # Where a bucket's changed keys are measured to be this small, its documents stream past them without being sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 # These have to be given when the session starts.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,13 +48,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return prepare_session(builder.getOrCreate())
 
 
-def prepare_session(spark: SparkSession) -> SparkSession:
+def prepare_session(spark: SparkSession, further_defaults: Mapping[str, str] | None = None) -> SparkSession:
     """Apply RUNTIME_DEFAULTS, and the one setting that results depend on: a repeated JSON key keeps its last value.
 
     Opening a table folder or a store does this, so only callers who hand their own DataFrames
     to the plans have to call it.
     """
-    for name, value in RUNTIME_DEFAULTS.items():
+    for name, value in {**RUNTIME_DEFAULTS, **(further_defaults or {})}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.layout import union_all
 from lotledger.schemas import Table
-from lotledger.session import prepare_session
+from lotledger.session import STORE_DEFAULTS, prepare_session
 from lotledger.sources import table_files
 from lotledger.sources.files import Location
 from lotledger.sources.pruning import FILE
@@ -61,7 +61,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark, self.buckets = prepare_session(spark), buckets
+        self.spark, self.buckets = prepare_session(spark, STORE_DEFAULTS), buckets
         self.root = str(Location(spark, root))
         self.version = 0
         self._folders: dict[str, list[str]] = {}
@@ -206,7 +206,7 @@ class Store:
 
         def keys_for(group: list[str], of: Table, listed: list[str]) -> DataFrame:
             later = _as_later(table, _matching(table, self._scan(of, listed), matching))
-            return dealt_like(group[0], later, f"later_{table.bucket_by}")
+            return dealt_like(table, group[0], later, "later_")
 
         def part(group: list[str], superseded: bool = True) -> DataFrame:
             rows = _matching(table, self._scan(table, group), matching)

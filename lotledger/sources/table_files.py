@@ -122,9 +122,16 @@ def same_key(table: Table, prefix: str, columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(terms))
 
 
-def dealt_like(folder: str, keys: DataFrame, column: str) -> DataFrame:
-    """Keys dealt to the buckets of a folder, if it has any. Left in more partitions, they would draw its rows there."""
-    return keys.repartition(bucket_count(folder), column) if bucket_count(folder) else keys
+def dealt_like(table: Table, folder: str, keys: DataFrame, prefix: str) -> DataFrame:
+    """Keys dealt to the buckets of a folder, if it has any. Left in more partitions, they would draw its rows there.
+
+    For a table of long rows, one with a mark, they are shuffled even if they lie in the right buckets. Only a shuffle
+    measures them, and where they are few enough Spark then hashes them rather than sort the long rows.
+    """
+    if not (buckets := bucket_count(folder)):
+        return keys
+    column = F.col(prefix + table.bucket_by)
+    return keys.hint("rebalance", buckets, column) if table.mark else keys.repartition(buckets, column)
 
 
 def _file_schema(table: Table) -> StructType:

@@ -126,6 +126,18 @@ def test_reading_a_changed_table_shuffles_no_body(spark, store, set_conf, partit
     for result in (store.read(RAW), store.read(RAW, batch), look_up(store, RAW, batch)):
         operators = executed(result)
         assert carrying(operators, "Join", "raw_json") and not carrying(operators, "Exchange", "raw_json")
+        assert not carrying(operators, "Sort", "raw_json")
+
+
+def test_changed_keys_too_many_for_memory_are_merged_with_their_bucket_instead(store, set_conf):
+    rows = [document(number) for number in range(60)]
+    put(store, rows[:40])
+    put(store, rows[20:])
+    limits = ("maxShuffledHashJoinLocalMapThreshold", "advisoryPartitionSizeInBytes")
+    set_conf(NO_BROADCAST | {f"spark.sql.adaptive.{limit}": "16b" for limit in limits})
+    operators = executed(store.read(RAW))
+    assert carrying(operators, "SortMergeJoin", "raw_json") and not carrying(operators, "Exchange", "raw_json")
+    assert_same(store.read(RAW), rows)
 
 
 def test_compaction_lays_out_attached_data_and_changes_the_number_of_buckets(spark, store, set_conf, tmp_path):
