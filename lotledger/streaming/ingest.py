@@ -28,6 +28,7 @@ from lotledger.streaming.sink import Sink
 _ATTEMPT_KEY = [*LISTING_KEY, "attempt_id"]
 _PAYLOAD = [*_ATTEMPT_KEY, "fingerprint"]
 _BY_ATTEMPT = {"attempt_id": "attempt_id"}
+_IS_OWN = "md5(raw_json) <=> own_fingerprint"
 
 # The visits of a browser. ``eligible`` is null for one that has failed so far; ``seq`` is the response that decides.
 JUDGED_ATTEMPTS = Table(
@@ -44,9 +45,10 @@ LISTING_VERDICTS = Table(
     key=LISTING_KEY,
     bucket_by="source_listing_id",
 )
-# These two are read only by a batch in which a late response changes which payload is kept.
-ACCEPTED_PAYLOADS = Table(
-    "accepted_payloads",
+# The accepted payloads that are not the kept ones, and the documents of other jobs that the stream has replaced.
+# Both are read only by a batch in which a late response changes which payload is kept.
+SPARE_PAYLOADS = Table(
+    "spare_payloads",
     "source_site string, source_listing_id string, attempt_id bigint, fingerprint string, document string",
 )
 DISPLACED_PAYLOADS = Table("displaced_payloads", RAW_LISTING_JSON.ddl, key=LISTING_KEY)
@@ -73,6 +75,7 @@ def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -
 
     A late response can replace the one that a visit was judged by, and even undo its success. The
     listing then falls back on its other visits, or else on the verdict and document that it had before.
+    For that, a payload is set aside once it has lost to a newer one; the kept one lies in the raw table alone.
     """
     store = sink.store
 
@@ -86,13 +89,12 @@ def stream_visits(sink: Sink, response_log: DataFrame, site: JsonSite = SITE2) -
         verdicts = stage(_verdicts(store, _completed(store, _merged(store, visits), visits)))
 
         accepted = judged.where("document IS NOT NULL")
-        not_at_hand = among(_to_keep(verdicts).join(accepted, _PAYLOAD, "left_anti"), _BY_ATTEMPT)
-        payloads = union_all([accepted, store.read(ACCEPTED_PAYLOADS, where=not_at_hand)])
+        runners_up = accepted.join(visits.join(_kept(verdicts), _PAYLOAD, "left_anti"), _PAYLOAD, "left_semi")
+        payloads, moves = _with_spares(store, accepted, verdicts)
         return [
             Write(JUDGED_ATTEMPTS, visits),
-            Write(ACCEPTED_PAYLOADS, accepted),
             *_verdict_writes(store, verdicts, run),
-            *_reversibly(store, _keep(store, site, payloads, verdicts, run), verdicts),
+            *_reversibly(store, _keep(store, site, payloads, moves, run), runners_up, moves),
         ]
 
     return sink.start(f"ingest-{site.name}", response_log, plan)
@@ -138,6 +140,7 @@ def _verdicts(store: Store, summaries: DataFrame) -> DataFrame:
         *summaries.columns,
         f"IF({own_verdict}, before.earlier_verdict, stored) AS earlier_verdict",
         "IF(before.kept IS NULL, ingested_at, before.earlier_ingested_at) AS earlier_ingested_at",
+        "before.kept.attempt_id AS own_attempt_id",
         "before.kept.fingerprint AS own_fingerprint",
         "documents = 0 AND before IS NOT NULL AS withdrawn",
         f"{kept_changed} AND kept IS NOT NULL AS ingested",
@@ -162,9 +165,13 @@ def _verdict_writes(store: Store, verdicts: DataFrame, run: Run) -> list[Write]:
     ]
 
 
+def _kept(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select(*LISTING_KEY, "kept.attempt_id", "kept.fingerprint")
+
+
 def _to_keep(verdicts: DataFrame) -> DataFrame:
     """The documents that are to take the place of the kept ones."""
-    return verdicts.where("ingested").select(*LISTING_KEY, "kept.attempt_id", "kept.fingerprint")
+    return _kept(verdicts.where("ingested"))
 
 
 def _keep(store: Store, site: Site, documents: DataFrame, verdicts: DataFrame, run: Run) -> Write:
@@ -172,20 +179,46 @@ def _keep(store: Store, site: Site, documents: DataFrame, verdicts: DataFrame, r
     return writes.keep_documents(store, site, kept.withColumn("url", site.listing_url()), run)
 
 
-def _reversibly(store: Store, kept: Write, verdicts: DataFrame) -> list[Write]:
-    """Set aside the documents from before the stream that ``kept`` displaces, and put them back if it is undone.
+def _with_spares(store: Store, accepted: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's payloads with the earlier ones that it falls back on, and the verdicts as far as they can be met.
+
+    A payload that another job replaced or removed while it was kept was never set aside. Falling back on it
+    counts as ``undone``, which brings back that job's document.
+    """
+    missing = stage(_to_keep(verdicts).join(accepted, _PAYLOAD, "left_anti"))
+    if missing.isEmpty():
+        return accepted, verdicts
+    spares = stage(store.read(SPARE_PAYLOADS, where=among(missing, _BY_ATTEMPT)).join(missing, _PAYLOAD, "left_semi"))
+    gone = missing.join(spares, _PAYLOAD, "left_anti").selectExpr(*LISTING_KEY, "true AS gone")
+    moves = {"ingested": F.expr("ingested AND gone IS NULL"), "undone": F.expr("undone OR gone IS NOT NULL")}
+    return union_all([accepted, spares]), stage(verdicts.join(gone, LISTING_KEY, "left").withColumns(moves))
+
+
+def _stored(store: Store, table: Table, verdicts: DataFrame) -> DataFrame:
+    """The documents of these listings, beside the attempt and fingerprint of what the stream last put there."""
+    own = verdicts.select(*LISTING_KEY, "own_attempt_id", "own_fingerprint")
+    return look_up(store, table, own).join(own, LISTING_KEY)
+
+
+def _reversibly(store: Store, kept: Write, runners_up: DataFrame, verdicts: DataFrame) -> list[Write]:
+    """Set aside the ``runners_up`` and what ``kept`` replaces, and put another job's document back if it is undone.
 
     A document that another job has stored since is not the stream's to undo, and stays. Stored documents
-    are read only by a batch that displaces or undoes one.
+    are read only by a batch that replaces or undoes one.
     """
-    displaced = look_up(store, kept.table, verdicts.where("ingested AND own_fingerprint IS NULL"))
-    wanted = verdicts.where("undone").select(*LISTING_KEY, "own_fingerprint")
+    replaced = stage(_stored(store, kept.table, verdicts.where("ingested")))
+    displaced = replaced.where(f"NOT ({_IS_OWN})")
+    outdated = replaced.where(_IS_OWN).selectExpr(
+        *LISTING_KEY, "own_attempt_id AS attempt_id", "own_fingerprint AS fingerprint", "raw_json AS document"
+    )
+    spares = Write(SPARE_PAYLOADS, union_all([runners_up, outdated]))
+    wanted = verdicts.where("undone")
     if wanted.isEmpty():
-        return [kept, Write(DISPLACED_PAYLOADS, displaced)]
-    stored = look_up(store, kept.table, wanted).join(wanted, LISTING_KEY)
-    undone = stage(stored.where("md5(raw_json) = own_fingerprint").select(*LISTING_KEY))
+        return [kept, spares, Write(DISPLACED_PAYLOADS, displaced)]
+    undone = stage(_stored(store, kept.table, wanted).where(_IS_OWN).select(*LISTING_KEY))
     restored = store.read(DISPLACED_PAYLOADS, matching=undone)
     return [
         Write(kept.table, union_all([kept.rows, restored]), deleted=undone.join(restored, LISTING_KEY, "left_anti")),
+        spares,
         Write(DISPLACED_PAYLOADS, displaced, deleted=wanted),
     ]

@@ -11,10 +11,11 @@ from lotledger.plans.models import built_in_rules
 from lotledger.schemas import FETCH_LOG, LISTING_CHANGES, LISTINGS, QUARANTINED_CHANGES, RAW_LISTING_JSON, RESPONSE_LOG
 from lotledger.sources.folder import TableFolder
 from lotledger.sources.scratch import stage
+from lotledger.sources.store import Write
 from lotledger.streaming import ingest, listings, monitors, standings
 from lotledger.streaming.sink import Sink
 from tests.helpers import StoppingAfterCommit, collect, frame, june, stop_before_publishing, tuples, write_table
-from tests.samples import change, fetch, page, payload, response
+from tests.samples import change, fetch, page, payload, response, stored
 from tests.scans import spoil
 
 pytestmark = pytest.mark.usefixtures("interpreted")
@@ -37,6 +38,15 @@ def load(store, changes, day):
     return query
 
 
+def visit(number, listing="a"):
+    return response(number, 5, listing, payload(mileage=number), captured_at=june(number, 12))
+
+
+def kept_after(store, responses):
+    ingest.stream_visits(Sink(store), responses).awaitTermination()
+    return sorted(document for (document,) in tuples(store.read(RAW_LISTING_JSON), "raw_json"))
+
+
 def test_the_load_stream_asks_its_state_store_for_the_keys_of_the_batch_alone(store, land, tmp_path):
     load(store, land(LISTING_CHANGES, *[change(100 + lot, f"lot{lot}", sale_price=1) for lot in range(50)]), 10)
     assert spoil(tmp_path / "store" / listings.LOADED_VERSIONS.name, "source_listing_id")
@@ -95,9 +105,6 @@ def test_earlier_visits_are_read_only_when_a_late_response_undoes_the_leader(sto
             histories.append(matching)
         return read(table, matching, where)
 
-    def visit(number):
-        return response(number, 5, "a", payload(mileage=number), captured_at=june(number, 12))
-
     histories, read = [], store.read
     monkeypatch.setattr(store, "read", watched)
     assert arrive(visit(1), visit(2), visit(3)) == (3, 3, False)
@@ -105,12 +112,35 @@ def test_earlier_visits_are_read_only_when_a_late_response_undoes_the_leader(sto
     late_photo = response(4, 1, "a", "", url="https://site2.example/photo", captured_at=june(4, 11))
     assert arrive(late_photo, response(3, 4, "a", "{")) == (3, 4, False)
 
-    payloads = tmp_path / "store" / ingest.ACCEPTED_PAYLOADS.name
+    payloads = tmp_path / "store" / ingest.SPARE_PAYLOADS.name
     assert arrive(visit(9)) == (4, 9, False)
-    assert spoil(payloads, "document", unless=lambda group: group["attempt_id"].to_pylist() != [9]) == 1
+    assert spoil(payloads, "document", unless=lambda group: group["attempt_id"].to_pylist() != [4]) == 1
     assert arrive(response(4, 4, "a", "{"), response(9, 4, "a", None, status=500)) == (2, 2, True)
 
 
+def test_a_payload_is_set_aside_only_once_it_has_lost_to_a_newer_one(store, land):
+    def spares():
+        return tuples(store.read(ingest.SPARE_PAYLOADS), "attempt_id", "document")
+
+    kept_after(store, land(RESPONSE_LOG, visit(1), visit(2), visit(3, "b")))
+    assert spares() == [(1, payload(mileage=1))]
+    second_answer = response(3, 6, "b", payload(mileage=30), captured_at=june(3, 12))
+    kept_after(store, land(RESPONSE_LOG, visit(4), visit(3, "b"), second_answer))
+    assert spares() == [(1, payload(mileage=1)), (2, payload(mileage=2))]
+    assert kept_after(store, land(RESPONSE_LOG, response(4, 4, "a", "{"))) == [payload(mileage=2), payload(mileage=3)]
+
+
+def test_undoing_a_visit_brings_back_what_another_job_had_left(spark, store, land):
+    kept_after(store, land(RESPONSE_LOG, visit(1), visit(2, "b")))
+    rows = [stored(50 + number, "site2", listing, raw_json=payload(mileage=50)) for number, listing in enumerate("ab")]
+    table = RAW_LISTING_JSON
+    replacing, removed = (frame(spark, table.ddl, [{name: row[name] for name in table.columns}]) for row in rows)
+    store.commit([Write(table, replacing, deleted=removed)])
+    assert kept_after(store, land(RESPONSE_LOG, visit(3), visit(4, "b"))) == [payload(mileage=3), payload(mileage=4)]
+    late = [response(3, 4, "a", "{"), response(4, 4, "b", "{")]
+    assert kept_after(store, land(RESPONSE_LOG, *late)) == [payload(mileage=50)]
+
+
 def test_a_summary_is_right_unless_it_asks_for_history(spark):
     def merged(summaries, changed, counted):
         rows = [(*key, *state[key], None, "", key in counted) for key in changed]
