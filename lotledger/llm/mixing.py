@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.execution import count_up_to, let, packed_row, settle
+from lotledger.operators.keyed import aggregate
 from lotledger.operators.ordered import look_back
 from lotledger.sources.folder import local_rows
 
@@ -26,6 +27,8 @@ MAX_QUOTAS = 2**22
 MAX_BLOCK_WORDS = 2048
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# Documents lie in their source in order of this value, then of their id.
+_DRAW = "xxhash64(seed, id)"
 
 
 def capped_targets(weights: Sequence[float], caps: Sequence[int], budget: Fraction) -> list[Fraction]:
@@ -76,8 +79,8 @@ def mix_sources(
     ``weights`` maps sources to weights, 0 for those left out, or is a list that repeats over the sources
     in order of code point, null last. Gives a row per input row: its id and source, ``size`` in words,
     ``source_size``, its source's ``target``, ``taken`` (its words in the mix, repeats counted), the
-    ``first_shard`` that it goes to, and ``pieces``, the (shard, block, first_word, words) that make up ``taken``.
-    A source ends within about a block of its target; by default blocks are small enough for the smallest
+    ``first_shard`` that it goes to, ``pieces``, the (shard, block, first_word, words) that make up ``taken``, and the
+    ``seed``. A source ends within about a block of its target; by default blocks are small enough for the smallest
     target, and MAX_BLOCK_WORDS at most. Only ``pieces`` costs more with small blocks.
 
     A null or blank text has size 0 and no pieces, and a long one spans many blocks. Null is a source like
@@ -87,16 +90,15 @@ def mix_sources(
     if share < 0 or min(max_epochs, shards, 1 if block_words is None else block_words) < 1 or not weights:
         raise ValueError("need weights, a share of 0 or more, and positive epochs, shards and block size")
     columns = [
-        F.col(id_column).cast("bigint").alias("id"),
-        F.col(source_column).cast("string").alias("source"),
+        *_identity(id_column, source_column),
         F.coalesce(F.regexp_count(text_column, F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size"),
         F.monotonically_increasing_id().alias("row_no"),
     ]
-    sized = settle(documents.select(*columns))
+    sized = settle(documents.select(*columns)).withColumn("seed", F.lit(int(seed)))
     plan = _plan_sources(sized, weights, share, max_epochs, shards, block_words, seed)
 
     # JSON gives the null source a key too. The row number only orders rows that are equal in all else.
-    drawn = sized.selectExpr("*", "to_json(array(source)) AS stream", f"xxhash64({int(seed)}, id) AS draw")
+    drawn = sized.selectExpr("*", "to_json(array(source)) AS stream", f"{_DRAW} AS draw")
     laid_out = look_back(drawn, ["stream"], ["draw", "id", "size", "row_no"], sums={"start": "size"})
     planned = laid_out.join(F.broadcast(plan), F.expr("source <=> planned_source"))
     return planned.select(
@@ -108,20 +110,39 @@ def mix_sources(
         F.col("source").alias(source_column),
         F.when(_begin(0) < _end(_begin(0)), _shard(F.expr("start DIV block_words"), shards)).alias("first_shard"),
         _pieces(max_epochs, shards).alias("pieces"),
+        "seed",
     )
 
 
-def take_documents(documents: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Repeat each document as often as :func:`mix_sources` takes it, rounded to whole documents.
+def take_documents(
+    documents: DataFrame,
+    mix: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """Repeat each of the ``documents`` that ``mix`` was planned on as often as it takes them, rounded to whole ones.
 
-    Only one document per source is affected by the rounding. Null and blank texts have no words to
-    take and are left out. So are rows without an id, which cannot be looked up; rows that share an id share
-    their number of copies.
+    A source's last pass ends at one document of its seeded order, the only one that the rounding affects, and all
+    later ones have a copy less. So a row per source is broadcast, within MAX_QUOTAS, and no text is shuffled.
+
+    Null and blank texts have no words to take and are left out. So are rows without an id, which have no place of
+    their own in the order; rows of a source that share an id share their number of copies.
     """
-    wanted = mix.where("size > 0").groupBy(id_column).agg(F.expr("int(round(sum(taken) / sum(size))) AS copies"))
-    wanted = settle(wanted.where("copies > 0").toDF("id", "copies"))
-    rows = documents.select(F.col(id_column).alias("id"), packed_row())
-    return rows.join(wanted, "id").select(F.inline(F.array_repeat("row", F.col("copies"))))
+    planned = mix.select(F.col(id_column).alias("id"), F.col(source_column).alias("of_source"), "seed", "size", "taken")
+    rounded = "int(round(sum(taken) / sum(size))) AS copies"
+    wanted = aggregate(planned.where("size > 0 AND id IS NOT NULL"), ["of_source", "seed", "id"], rounded)
+    place = f"struct({_DRAW} AS draw, id)"
+    ends = settle(aggregate(wanted, ["of_source", "seed"], f"max(struct(copies, {place} AS place)) AS last_pass"))
+
+    has_words = documents.where(F.col(text_column).rlike(_WORD))
+    rows = has_words.select(*_identity(id_column, source_column), packed_row()).where("id IS NOT NULL")
+    copies = F.expr(f"last_pass.copies - int({place} > last_pass.place)")
+    return rows.join(F.broadcast(ends), F.expr("source <=> of_source")).select(F.inline(F.array_repeat("row", copies)))
+
+
+def _identity(id_column: str, source_column: str) -> list[Column]:
+    return [F.col(id_column).cast("bigint").alias("id"), F.col(source_column).cast("string").alias("source")]
 
 
 def _plan_sources(

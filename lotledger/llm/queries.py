@@ -109,7 +109,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes that is as large as the corpus and weighs SOURCE_WEIGHTS."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, shards=SHARDS).drop("pieces")
+    mix = mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, shards=SHARDS)
+    return mix.drop("pieces", "seed")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import pytest
+
 from lotledger.llm import mixing
 from lotledger.llm.mixing import capped_targets, mix_sources, sainte_lague, take_documents
 from tests.helpers import frame
 from tests.llm.corpus import rows_of, with_clashes
+from tests.scans import carrying, executed
 
 DDL = "doc_id bigint, text string, source string"
 
@@ -63,6 +66,25 @@ def test_a_small_source_reaches_its_target_beside_any_number_of_words(spark):
         assert abs(large.blocks * large.block_words - large.target) <= 3 and large.blocks * large.stride < 2**62
 
 
+@pytest.mark.parametrize(("seed", "share"), [(0, 1.0), (7, 0.3), (2**40, 2.2)])
+def test_documents_are_taken_as_planned_without_a_shuffle_of_their_texts(spark, set_conf, seed, share):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    chance, weights = random.Random(seed), {"a": 1, "b": 9, "c": 2, None: 3}
+    sources = ["a"] * 200 + ["b"] * 5 + ["c"] * 40 + [None] * 80 + ["unwanted"] * 20
+    rows = [(number % 300, "word " * chance.randrange(9), source) for number, source in enumerate(sources)]
+    documents = frame(spark, DDL, rows + rows[::7]).selectExpr("*", "1 AS seed", "2 AS last_pass", "3 AS of_source")
+    mixed = mix_sources(documents, weights, share=share, seed=seed)
+
+    groups = {}
+    for row in mixed.where("size > 0").drop("pieces").collect():
+        groups.setdefault((row.doc_id, row.source), []).append(row)
+    passes = {key: Fraction(sum(row.taken for row in own), sum(row.size for row in own)) for key, own in groups.items()}
+    wanted = Counter({key: len(own) * int(passes[key] + Fraction(1, 2)) for key, own in groups.items()})
+    taken = take_documents(documents, mixed)
+    assert Counter((row.doc_id, row.source) for row in taken.collect()) == wanted
+    assert taken.columns == documents.columns and not carrying(executed(taken), "Exchange", "row")
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " \n", "empty"), (3, "x y", "a"), (3, "x y", "a"), (None, "x\xa0y", "a")]
     rows += [(4, "word " * 300_000, "long"), (5, "not wanted", "other")]
