@@ -33,6 +33,7 @@ from lotledger.llm.blocking import (
 )
 from lotledger.llm.execution import in_slices, packed_row, settle, unpacked
 from lotledger.llm.links import SUMMARY_DDL, connect, summarize_links, with_classes, with_component
+from lotledger.llm.screening import screen
 from lotledger.llm.shingles import ordered_sets, rarity_order
 from lotledger.operators.keyed import aggregate
 
@@ -135,10 +136,9 @@ def drop_near_duplicates(
     verdicts = aggregate(classes, _DOCUMENT, "every(id = component_id) AS kept", "count(*) AS copies")
     surplus = settle(verdicts.where("copies > 1 OR NOT kept"))
 
-    rows = _identified(documents, id_column, text_column, packed_row())
-    repeated = rows.join(settle(surplus.where("kept")), _DOCUMENT, "left_semi")
-    once = aggregate(repeated, _DOCUMENT, "any_value(row) AS row")
-    return unpacked(rows.join(surplus, _DOCUMENT, "left_anti").union(once), {})
+    suspects, others = screen(_identified(documents, id_column, text_column, packed_row()), surplus)
+    once = aggregate(suspects, _DOCUMENT, "any_value(row) AS row")
+    return unpacked(others.unionByName(once.join(surplus.where("NOT kept"), _DOCUMENT, "left_anti")), {})
 
 
 def _identified(documents: DataFrame, id_column: str, text_column: str, content: Column) -> DataFrame:
@@ -163,7 +163,8 @@ def _classify(
     neighbours = neighbourhoods(_promising_postings(comparable, distinct, prefixes)).drop("indexed_keys")
     members = settle(neighbours.join(distinct.select("item", "id", "copies", "weight"), "item"))
     # Large groups are searched in several passes, none of which should move the texts of the whole corpus.
-    member_texts = settle(texts.select("id", "text").join(members, "id", "left_semi"))
+    likely, _ = screen(texts.select("id", "text"), members)
+    member_texts = settle(likely.join(members, "id", "left_semi"))
 
     def compare(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         parts = in_slices([rows], "text")

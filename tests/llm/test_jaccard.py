@@ -8,6 +8,7 @@ import pytest
 
 from lotledger.llm.jaccard import drop_near_duplicates, jaccard_components
 from tests.llm.corpus import all_pairs, rows_of, texts, words
+from tests.scans import carrying, executed
 
 
 def shingles(text, width):
@@ -90,3 +91,12 @@ def test_a_large_group_of_near_copies_enters_few_tiles(spark, tiny_tiles, tile_r
     fringe = [(600 + at, " ".join([*base, "own7", *[f"x{at}.{n}" for n in range(24 + at)]])) for at in (0, 1)]
     assert rows_of(drop_near_duplicates(texts(spark, copies + fringe)), "doc_id") == [(0,), (601,)]
     assert sum(tile_rows) < 8 * len(copies)
+
+
+def test_dropping_shuffles_only_the_documents_in_question(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    numbers = spark.range(300).union(spark.range(5, 7))
+    kept = drop_near_duplicates(numbers.selectExpr("id AS doc_id", "'text number ' || id % 290 AS text"))
+    exchanges = carrying(executed(kept), "Exchange", "text_hash")
+    assert 0 < max(node.longMetric("shuffleRecordsWritten").value() for node in exchanges) <= 10 + 2 * 2
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(290))
