@@ -23,6 +23,7 @@ from lotledger.llm.blocking import (
 )
 from lotledger.llm.edit_distance import MAX_EDITS, Strings, remainder_keys, segment_keys, within_edits
 from lotledger.llm.execution import array_literal, in_slices, let, packed_row, settle, unpacked
+from lotledger.llm.screening import screen
 from lotledger.operators.keyed import aggregate
 
 BLOCK_ROWS = 256
@@ -82,7 +83,8 @@ def dedup_lines(
         "n_removed": F.expr("bigint(coalesce(array_size(removed), 0))"),
         "n_near_removed": F.expr("bigint(coalesce(n_near, 0))"),
     }
-    return unpacked(documents.select(*identity, packed_row()).join(removals, _DOCUMENT, "left"), added)
+    likely, others = screen(documents.select(*identity, packed_row()), removals)
+    return unpacked(likely.join(removals, _DOCUMENT, "left").unionByName(others, allowMissingColumns=True), added)
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
@@ -163,7 +165,8 @@ def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda at: F.struct(at.alias("line_no"), lines[at].alias("line"))),
     )
-    return members.join(texts.join(requests, _DOCUMENT).select(*_DOCUMENT, F.inline(picked)), _PLACE)
+    likely, _ = screen(texts, members)
+    return members.join(likely.join(requests, _DOCUMENT).select(*_DOCUMENT, F.inline(picked)), _PLACE)
 
 
 def _near_repeats(members: DataFrame, max_edits: int, depth: int = 0) -> DataFrame:

@@ -9,6 +9,7 @@ from lotledger.llm import lines
 from lotledger.llm.edit_distance import Strings, remainder_keys, segment_keys, within_edits
 from lotledger.llm.lines import dedup_lines
 from tests.llm.corpus import CLASHING, levenshtein, misspelt, rows_of, texts
+from tests.scans import carrying, executed
 
 
 @pytest.mark.parametrize("edits", [0, 1, 3, 6])
@@ -122,3 +123,11 @@ def test_a_large_group_of_close_lines_enters_few_tiles(spark, tiny_tiles, tile_r
     found = dedup_lines(texts(spark, notices + fringe))
     assert rows_of(found.where("n_removed = 0"), "doc_id") == [(0,), (601,)]
     assert sum(tile_rows) < 8 * len(notices)
+
+
+def test_only_documents_that_lose_a_line_are_shuffled(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    cleaned = dedup_lines(texts(spark, [(number, f"line {number % 290}") for number in range(300)]))
+    (exchange,) = carrying(executed(cleaned), "Exchange", "row")
+    assert exchange.longMetric("shuffleRecordsWritten").value() == 10
+    assert rows_of(cleaned.where("n_removed > 0"), "doc_id", "text") == [(number, "") for number in range(290, 300)]
