@@ -27,7 +27,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Equal pre-tokens within this much text are merged once.
 _ENCODE_BYTES = 2**22
+# Splitting and ranking take many times the size of what they work on, so they go in smaller steps.
+_SPLIT_BYTES = 2**16
+_PAIRS_AT_ONCE = 2**17
 _ID = np.dtype("<u4")
+_POSITION = np.dtype(np.int32)
 
 
 class RankQueue:
@@ -35,7 +39,8 @@ class RankQueue:
 
     def __init__(self, ranks: int):
         self._ranks = ranks
-        self._buckets: dict[int, list[np.ndarray]] = {}
+        # Positions are copied in packed form, so that a bucket keeps no larger array alive.
+        self._buckets: dict[int, bytearray] = {}
         self._levels = [[0] * (ranks // 64 + 1)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * (len(self._levels[-1]) // 64 + 1))
@@ -47,15 +52,15 @@ class RankQueue:
         """Queue each position under its rank, unless that lies beyond the vocabulary."""
         known = np.flatnonzero(ranks < self._ranks)
         known = known[np.argsort(ranks[known])]
-        ranks, positions = ranks[known], positions[known]
+        ranks, packed = ranks[known], positions[known].astype(_POSITION).tobytes()
         bounds = arrays.run_bounds(ranks)
-        for rank, (start, end) in zip(ranks[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
+        for rank, (start, end) in zip(ranks[bounds[:-1]].tolist(), pairwise((bounds * _POSITION.itemsize).tolist())):
             if rank not in self._buckets:
-                self._buckets[rank], word = [], rank
+                self._buckets[rank], word = bytearray(), rank
                 for level in self._levels:
                     word, bit = divmod(word, 64)
                     level[word] |= 1 << bit
-            self._buckets[rank].append(positions[start:end])
+            self._buckets[rank] += packed[start:end]
 
     def pop(self) -> tuple[int, np.ndarray]:
         """Empty the lowest bucket, found by the first set bit of each level from the top."""
@@ -68,7 +73,7 @@ class RankQueue:
             level[word] ^= 1 << bit
             if level[word]:
                 break
-        return rank, np.concatenate(self._buckets.pop(rank))
+        return rank, np.frombuffer(self._buckets.pop(rank), _POSITION)
 
 
 @dataclass(frozen=True, eq=False)
@@ -120,6 +125,8 @@ class Vocabulary:
         stretches = arrays.as_binary(data, cuts).dictionary_encode()
 
         pieces, piece_bounds = _pre_tokens(stretches.dictionary)
+        # Arrow would hold on to what it has freed, also in a worker's earlier tasks, while numpy takes more to merge.
+        pa.default_memory_pool().release_unused()
         stretch_ids = _joined(self._encode_pieces(pieces.dictionary).take(pieces.indices), piece_bounds)
         return _joined(stretch_ids.take(stretches.indices), np.searchsorted(cuts, bounds))
 
@@ -153,11 +160,12 @@ class Vocabulary:
 
     def _merge(self, tokens: np.ndarray) -> np.ndarray:
         """Merge neighbours, lowest rank and then leftmost first. "No token" parts the pre-tokens and ends the list."""
-        positions = np.arange(len(tokens), dtype=np.int32)
-        following, preceding, alive = positions + 1, positions - 1, np.ones(len(tokens), bool)
-        pair_rank = self._rank_of(tokens, np.roll(tokens, -1))
-        queue = RankQueue(self.size)
-        queue.push(pair_rank, positions)
+        following, preceding = (np.arange(step, len(tokens) + step, dtype=_POSITION) for step in (1, -1))
+        pair_rank, alive, queue = np.full_like(tokens, self.size), np.ones(len(tokens), bool), RankQueue(self.size)
+        for start in range(0, len(tokens) - 1, _PAIRS_AT_ONCE):
+            lefts = np.arange(start, min(start + _PAIRS_AT_ONCE, len(tokens) - 1))
+            pair_rank[lefts] = self._rank_of(tokens[lefts], tokens[lefts + 1])
+            queue.push(pair_rank[lefts], lefts)
         while queue:
             rank, queued = queue.pop()
             # An entry is stale if either of its tokens has been merged since.
@@ -191,7 +199,7 @@ class Vocabulary:
 def _pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The matches of SPLIT_PATTERN, and the bounds of each text's matches."""
     split, pieces, counts = regex.compile(SPLIT_PATTERN).findall, [], []
-    for part in text_slices(texts):
+    for part in text_slices(texts, _SPLIT_BYTES):
         found = [split(text.decode(errors="replace")) for text in texts[part].to_numpy(zero_copy_only=False)]
         pieces.append(pa.array(chain.from_iterable(found), pa.binary()))
         counts += map(len, found)
