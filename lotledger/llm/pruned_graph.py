@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from lotledger.llm.arrays import expand, run_bounds
+from lotledger.llm.arrays import expand, run_bounds, sorted_distinct
 
 NO_NODE = -1
 # Searches start from this many points. From a single one, a dense cluster around it would trap them.
@@ -18,6 +18,10 @@ ENTRY_POINTS = 32
 # A step of a search expands this many of the best nodes that it has not expanded yet.
 _STEP_NODES = 4
 _BATCH_ROWS = 256
+# Coordinates are gathered in pieces of about this many, which stay in a core's cache until they are multiplied.
+_CACHED_VALUES = 2**16
+# A place in a beam that holds NO_NODE. It sorts last and counts as expanded.
+_VACANT = (2**31 - 1) << 32
 
 
 def batches(count: int, width: int) -> Iterator[slice]:
@@ -54,30 +58,45 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """The ``beam`` nearest nodes found for each query, in no order. A search ends when it has expanded them all."""
-    count, entries = len(queries), min(ENTRY_POINTS, beam, len(points))
-    nodes = np.full((count, beam), NO_NODE, np.int32)
-    scores = np.full((count, beam), -np.inf, points.dtype)
-    nodes[:, :entries], scores[:, :entries] = np.arange(entries), queries @ points[:entries].T
-    unexpanded = nodes != NO_NODE
-    # The spare last column stands for NO_NODE, which thereby always counts as seen.
-    seen = np.zeros((count, len(points) + 1), bool)
-    seen[:, :entries] = seen[:, NO_NODE] = True
-
-    while len(going := np.flatnonzero(unexpanded.any(axis=1))):
-        rows = going[:, None]
-        promise = np.where(unexpanded[going], scores[going], -np.inf)
-        reached = []
-        for slot in np.argsort(-promise, axis=1)[:, :_STEP_NODES].T:
-            neighbours = np.where(unexpanded[going, slot, None], edges[nodes[going, slot]], NO_NODE)
-            reached.append(np.where(seen[rows, neighbours], NO_NODE, neighbours))
-            seen[rows, neighbours], unexpanded[going, slot] = True, False
-        fresh = np.hstack(reached)
-        nearness = np.where(fresh == NO_NODE, -np.inf, (points.take(fresh, axis=0) @ queries[going, :, None])[..., 0])
-        best = np.argpartition(-np.hstack([scores[going], nearness]), beam - 1, axis=1)[:, :beam]
-        for held, offered in ((nodes, fresh), (scores, nearness), (unexpanded, fresh != NO_NODE)):
-            held[going] = np.take_along_axis(np.hstack([held[going], offered]), best, axis=1)
-    return nodes
+    """The ``beam`` nearest nodes found for each query, nearest first. A search ends when it has expanded them all."""
+    count, entries, stride = len(queries), min(ENTRY_POINTS, beam, len(points)), len(points) + 1
+    starts = np.full((count, beam), NO_NODE, np.int32)
+    starts[:, :entries] = np.arange(entries)
+    held = np.sort(_ranked(points, starts, queries), axis=1)
+    # Each query has a cell per node, behind one that stands for NO_NODE and so always counts as seen.
+    seen = np.tile(np.arange(stride) <= entries, count)
+    origins = (np.arange(count) * stride + 1).astype(np.int32 if len(seen) < 2**31 else np.int64)
+
+    while (unexpanded := (held & 1).astype(bool)).any():
+        row, slot = np.nonzero(unexpanded & (unexpanded.cumsum(axis=1, dtype=np.int32) <= _STEP_NODES))
+        held[row, slot] ^= 1
+        cells = (edges.take(_nodes(held[row, slot]), axis=0) + origins[row, None]).ravel()
+        if not len(cells := cells.compress(~seen.take(cells))):
+            continue
+        seen[cells := sorted_distinct(cells)] = True
+        reached = np.diff(cells.searchsorted(origins), append=len(cells))
+        going = np.flatnonzero(reached)
+        fresh = np.full((len(going), reached.max()), NO_NODE, np.int32)
+        fresh[np.arange(reached.max()) < reached[going, None]] = cells - origins.repeat(reached)
+        held[going] = np.sort(np.hstack([held[going], _ranked(points, fresh, queries[going])]), axis=1)[:, :beam]
+    return _nodes(held)
+
+
+def _ranked(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """A row of nodes per query as integers that sort nearest first, so that one plain sort merges them into a beam.
+
+    The upper half has the bits of the distance, the lower one the node and, in its last bit, that it is unexpanded.
+    """
+    distances, rows = np.empty(nodes.shape, np.float32), max(1, _CACHED_VALUES // (nodes.shape[1] * points.shape[1]))
+    for start in range(0, len(nodes), rows):
+        part = slice(start, start + rows)
+        distances[part] = 1 - (points.take(nodes[part], axis=0) @ queries[part, :, None])[..., 0]
+    bits = np.maximum(distances, 0).view(np.int32).astype(np.int64)
+    return np.where(nodes == NO_NODE, _VACANT, bits << 32 | 2 * nodes + 3)
+
+
+def _nodes(ranked: np.ndarray) -> np.ndarray:
+    return (ranked.astype(np.int32) >> 1) - 1
 
 
 def robust_prune(
@@ -91,17 +110,20 @@ def robust_prune(
     kept = np.full((len(nodes), degree), NO_NODE, np.int32)
     for part in batches(len(nodes), points.shape[1]):
         offered = candidates[part]
-        distances = _squared_distances(points[offered], points[nodes[part], None])[..., 0]
+        distances = _squared_distances(points.take(offered, axis=0), points[nodes[part], None])[..., 0]
         distances[offered == NO_NODE] = np.inf
         nearest_first = np.argsort(distances, axis=1)
         offered, distances = (np.take_along_axis(values, nearest_first, axis=1) for values in (offered, distances))
-        apart = _squared_distances(points[offered], points[offered])
+        vectors = points.take(offered, axis=0)
+        apart = _squared_distances(vectors, vectors)
 
         taken, to_taken = np.zeros(offered.shape, bool), np.full_like(distances, np.inf)
         filled = np.zeros(len(offered), np.int64)
         for factor in (1, alpha**2):
             for at in range(offered.shape[1]):
                 rows = np.flatnonzero(~taken[:, at] & (factor * to_taken[:, at] > distances[:, at]) & (filled < degree))
+                if not len(rows):
+                    continue
                 kept[part][rows, filled[rows]], taken[rows, at] = offered[rows, at], True
                 to_taken[rows, at:] = np.minimum(to_taken[rows, at:], apart[rows, at, at:])
                 filled[rows] += 1
@@ -109,7 +131,9 @@ def robust_prune(
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.maximum(2 - 2 * (left @ right.swapaxes(1, 2)), 0)
+    distances = left @ (-2 * right).swapaxes(1, 2)
+    distances += 2
+    return np.maximum(distances, 0, out=distances)
 
 
 def _link_back(points: np.ndarray, edges: np.ndarray, new: np.ndarray, degree: int, alpha: float) -> None:
