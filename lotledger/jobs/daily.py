@@ -20,7 +20,8 @@ def run_daily(store: Store, landing: TableFolder, run: Run, sites: Sequence[Site
     """Discover, ingest and transform, each on the state that the stage before left; returns the summaries.
 
     Each stage is one commit. After a failure, call this again with the same run id: it goes on with
-    the first stage that is not in the store, so nothing is lost and nothing is applied twice.
+    the first stage that is not in the store, so nothing is lost and nothing is applied twice. Ingest and
+    transform take up the documents that they had read and the tables that they had written.
     """
     discover(store, landing, run, sites)
     ingest_discovered(store, landing, run, sites)

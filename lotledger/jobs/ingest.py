@@ -52,12 +52,14 @@ def ingest_discovered(
     """
     job, run = job_name(JOB, dry_run), run.with_options(sites, landing.root, batch_size)
 
-    def plan() -> list[Write]:
-        outcomes = _judge_queues(store, landing, sites, attempts.judge_by_newest, batch_size)
+    def judge() -> DataFrame:
+        return _judge_queues(store, landing, sites, attempts.judge_by_newest, batch_size)
+
+    def plan(outcomes: DataFrame) -> list[Write]:
         journal = [_summary(outcomes, sites, run, job), rejects(outcomes, run, job)]
         return journal if dry_run else [*journal, *outcome_writes(store, outcomes, sites, run, job)]
 
-    run.commit_once(store, job, plan)
+    run.commit_resumably(store, job, judge, plan, lambda: [landing.extent(site.log_table) for site in sites])
     return run.recorded(store, job)
 
 

@@ -44,14 +44,16 @@ def transform_discovered(
     """
     job, run = job_name(JOB, dry_run), run.with_options(sites, rules, batch_size)
 
-    def plan() -> list[Write]:
+    def read_documents() -> DataFrame:
         batches = side_by_side(store.spark, lambda site: waiting_documents(store, site, batch_size), sites)
-        conformed = stage(conform(dict(zip(sites, batches)), rules))
+        return conform(dict(zip(sites, batches)), rules)
+
+    def plan(conformed: DataFrame) -> list[Write]:
         summary = with_summary(count_per_site(conformed, sites, COUNTERS), "Transform-discovered", COUNTERS)
         journal = [run.record(RUN_SUMMARIES, job, summary), failures(conformed, run, job)]
         return journal if dry_run else [*journal, *load_writes(store, conformed, sites, run)]
 
-    run.commit_once(store, job, plan)
+    run.commit_resumably(store, job, read_documents, plan)
     return run.recorded(store, job)
 
 

@@ -93,7 +93,7 @@ def _tries(site: Site, candidates: DataFrame, log: DataFrame) -> DataFrame:
 
 def _outcomes(site: Site, candidates: DataFrame, tries: DataFrame, log: DataFrame) -> DataFrame:
     """Judge each candidate by the try of highest ``preference`` that has a document; else count its ``tries``."""
-    decided = _first_documents(site, candidates, tries.where("place IS NOT NULL"), log)
+    decided = _first_documents(site, candidates, tries.where("place IS NOT NULL"), site.usable_responses(log))
     counts = aggregate(tries, LISTING_KEY, "count(*) AS tries")
     failed = candidates.join(decided, LISTING_KEY, "left_anti").join(counts, LISTING_KEY, "left")
     why = "IF(tries IS NULL, 'never fetched', 'fetch failed') AS reason"
@@ -104,8 +104,6 @@ def _first_documents(site: Site, candidates: DataFrame, untried: DataFrame, log:
     found = []
     for count in PASSES:
         chosen = stage(_preferred(untried, count).join(candidates, LISTING_KEY))
-        if found and chosen.isEmpty():
-            break
         judged = site.judge(with_documents(site.own(chosen), log, site.attempt_column))
         judged = judged.where("document IS NOT NULL").selectExpr(
             *LISTING_KEY,
@@ -117,7 +115,10 @@ def _first_documents(site: Site, candidates: DataFrame, untried: DataFrame, log:
             "preference",
         )
         found.append(stage(judged if count == 1 else latest(judged, LISTING_KEY, ["preference"])))
-        untried = untried.join(chosen, _ATTEMPT_KEY, "left_anti").join(found[-1], LISTING_KEY, "left_anti")
+        # Few tries are left, and staging them spares the later passes the joins over all of them.
+        untried = stage(untried.join(found[-1], LISTING_KEY, "left_anti").join(chosen, _ATTEMPT_KEY, "left_anti"))
+        if untried.isEmpty():
+            break
     return union_all(found)
 
 

@@ -115,3 +115,12 @@ def test_tasks_reduce_a_hot_listing_and_documents_travel_by_attempt(spark, tmp_p
     assert not any(re.search(r"(min|max)_by\((struct\()?(body|document)#", line) for line in described)
     moving = carrying(operators, "Exchange", "document") + carrying(operators, "Exchange", "body")
     assert len(moving) == 1 and "attempt_id" in moving[0].simpleString(1000)
+
+
+def test_responses_that_cannot_be_documents_are_not_shuffled(spark, tmp_path, staged, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    scripts = [response(1, seq, "1994-0", "x = 1", url="https://site2.example/app.js") for seq in range(4, 50)]
+    write_table(tmp_path, SITE2.log_table, [attempt(SITE2, 1, 0, june(1)), *scripts])
+    attempts.judge_by_newest(SITE2, candidates(spark, SITE2, [0]), TableFolder(spark, tmp_path).read(SITE2.log_table))
+    (moving,) = [node for query in staged for node in carrying(executed(query), "Exchange", "document")]
+    assert moving.longMetric("shuffleRecordsWritten").value() == 1

@@ -13,6 +13,7 @@ from lotledger.operators.keyed import fill_ids, latest, updated_rows, upserted_r
 from lotledger.operators.ordered import look_back, take_first
 from lotledger.operators.quantiles import describe
 from tests.helpers import assert_same, frame, tuples
+from tests.scans import carrying, executed
 
 pytestmark = pytest.mark.usefixtures("tiny_blocks")
 
@@ -91,3 +92,8 @@ def test_new_ids_are_unique_and_above_the_stored_ones(spark):
     filled = fill_ids(rows, ["key"], 50_000)
     figures = ["count(DISTINCT id)", "count_if(id = key)", "count_if(id > 50000)"]
     assert tuples(filled, *figures) == [(50_000, 10_000, 40_000)]
+
+
+def test_filling_in_ids_computes_the_rows_once(spark):
+    rows = spark.range(10).selectExpr("id AS key", "IF(id % 5 = 0, id, NULL) AS id")
+    assert len(carrying(executed(fill_ids(rows, ["key"], 10)), "Range", "id")) == 1
